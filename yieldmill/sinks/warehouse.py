@@ -1,0 +1,235 @@
+"""Parquet tables that a failed or repeated job can't damage.
+
+Plain Parquet has no transactions, so every change is *written, then published*: Spark writes the new rows to a new
+folder, and only then a small numbered JSON file names the folders that make up the table. Readers see the old
+rows or the new ones, never a mixture, and a job may read the table that it is replacing. Partitions that a change
+doesn't concern are neither read nor rewritten.
+
+    <warehouse>/<table>/versions/00000007.json
+    <warehouse>/<table>/data/<write>/period=1133/part-....parquet
+
+Nothing is ever deleted here. A table takes one writing process at a time.
+"""
+
+from __future__ import annotations
+
+import sys
+import threading
+import uuid
+from collections.abc import Collection, Container, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yieldmill.files import Folder
+from yieldmill.operators import merge
+from yieldmill.operators.filters import filter_periods
+from yieldmill.periods import Period
+from yieldmill.schemas import BY_MONTH, BY_PERIOD, Partitioning, TableSpec, ddl, quoted
+from yieldmill.session import scratch_folder
+from yieldmill.sources.tables import table_path
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a table consists of at one time.
+
+    `folders` maps each data folder to its partition. `inherited` is Parquet data from before the table existed,
+    read where it lies; `superseded` lists the partitions that have been rewritten since.
+    """
+
+    number: int
+    columns: Mapping[str, str]
+    folders: Mapping[str, int | None] = field(default_factory=dict)
+    inherited: str | None = None
+    superseded: Sequence[int] = ()
+
+
+class Table:
+    """One stored table. It is created, empty or with inherited rows, if it doesn't exist."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, inherited: str | None = None):
+        self.spark, self.path, self.spec = spark, path, spec
+        self._versions = Folder(spark, f"{path}/versions")
+        self._lock = threading.RLock()
+        if not self._versions.names():
+            self._publish(Version(0, {**spec.columns, **spec.lineage}, inherited=inherited))
+
+    def read(self, partitions: Collection[int] | None = None, lineage: bool = False) -> DataFrame:
+        """The rows as they are now, of all or some partitions. Later changes don't affect the result."""
+        rows = self._read(partitions)
+        if partitions is not None:
+            rows = rows.where(self._in_partitions(partitions))
+        return rows if lineage else rows.drop(*self.spec.lineage)
+
+    def read_periods(self, first: Period | None, last: Period) -> DataFrame:
+        """The rows of a range of periods, from a table that is partitioned by period."""
+        rows = self._read(self._span(BY_PERIOD, first and first.code, last.code))
+        return filter_periods(rows, first, last).drop(*self.spec.lineage)
+
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows of a range of dates, from a table that is partitioned by month."""
+        rows = self._read(self._span(BY_MONTH, *(day.year * 100 + day.month for day in (first, last))))
+        return rows.where(F.col("record_date").between(first, last)).drop(*self.spec.lineage)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the rows and the schema."""
+        with self._lock:
+            self._publish(Version(self.version().number + 1, dict(rows.dtypes), self._write(rows)))
+
+    def reload(self, rows: DataFrame) -> None:
+        """Replace the rows, converting them to the table's schema."""
+        self.replace(self._conform(rows))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking for repeats."""
+        self.replace_partitions(rows, ())
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
+        """Add the rows whose key isn't stored yet."""
+        with self._lock:
+            self.append(merge.new_rows(rows, self.read(lineage=True), keys or self.spec.key))
+
+    def upsert(self, rows: DataFrame, **rules: Sequence[str]) -> None:
+        """Insert or replace by key under the `rules` of `merge.upsert`, rewriting only the partitions concerned."""
+        rows = self._conform(rows)
+        with self._lock:
+            if self.spec.partitioning:
+                touched = self.partitions_of(rows) if self._has_data() else ()
+                merged = merge.upsert(self.read(touched, lineage=True), rows, self.spec.key, **rules)
+                self.replace_partitions(merged, touched)
+            else:
+                self.reload(merge.upsert(self.read(lineage=True), rows, self.spec.key, **rules))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Empty these partitions and add the rows, in one step."""
+        with self._lock:
+            old = self.version()
+            kept = {name: value for name, value in old.folders.items() if value not in partitions}
+            folders = kept | self._write(self._conform(rows))
+            superseded = sorted({*old.superseded, *partitions}) if old.inherited else ()
+            self._publish(replace(old, number=old.number + 1, folders=folders, superseded=superseded))
+
+    def replace_periods(self, rows: DataFrame, first: Period | None, last: Period) -> None:
+        """Swap a range of periods for these rows; a period for which none come in ends up empty."""
+        span = self._span(BY_PERIOD, first and first.code, last.code)
+        with self._lock:
+            version = self.version()
+            stored = self.partitions_of(self.read()) if version.inherited else version.folders.values()
+            self.replace_partitions(rows, {partition for partition in stored if partition in span})
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to: periods, months or a fixed number of buckets."""
+        return {value for (value,) in rows.selectExpr(self.spec.partitioning.expression).distinct().collect()}
+
+    def version(self) -> Version:
+        return Version(**self._versions.read_json(self._versions.names()[-1]))
+
+    def unused_folders(self) -> list[str]:
+        """The writes that the current version no longer reads, for whoever enforces retention."""
+        data = Folder(self.spark, f"{self.path}/data")
+        used = {name.partition("/")[0] for name in self.version().folders}
+        return [data / name for name in data.names() if name not in used]
+
+    def _read(self, partitions: Container[int] | None) -> DataFrame:
+        """The folders of these partitions, and all that is left of the inherited rows."""
+        version = self.version()
+        reader = self.spark.read.schema(ddl(version.columns))
+        parts = []
+        if version.inherited:
+            parts.append(reader.parquet(version.inherited).where(f"NOT {self._in_partitions(version.superseded)}"))
+        folders = [name for name, value in version.folders.items() if partitions is None or value in partitions]
+        if folders:
+            parts.append(reader.parquet(*(f"{self.path}/data/{name}" for name in folders)))
+        return merge.stack(*parts) if parts else self._no_rows(version)
+
+    def _span(self, partitioning: Partitioning, first: int | None, last: int) -> range:
+        if self.spec.partitioning != partitioning:
+            raise ValueError(f"{self.spec.name} is not partitioned by {partitioning.name}")
+        return range(-sys.maxsize if first is None else first, last + 1)
+
+    def _has_data(self) -> bool:
+        version = self.version()
+        return bool(version.folders or version.inherited)
+
+    def _no_rows(self, version: Version) -> DataFrame:
+        nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in version.columns.items())
+        return self.spark.range(0).where("false").selectExpr(*nulls)
+
+    def _in_partitions(self, partitions: Collection[int]) -> str:
+        listed = ", ".join(map(str, sorted(partitions)))
+        return f"({self.spec.partitioning.expression} IN ({listed}))" if partitions else "false"
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order and types. Only lineage columns may be left out."""
+        left_out = self.spec.lineage.keys() - set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({'NULL' if name in left_out else quoted(name)} AS {sql_type}) AS {quoted(name)}"
+                for name, sql_type in self.version().columns.items()
+            )
+        )
+
+    def _write(self, rows: DataFrame) -> dict[str, int | None]:
+        """Write to a new folder and return what was made, as in `Version.folders`."""
+        name = uuid.uuid4().hex
+        target = Folder(self.spark, f"{self.path}/data/{name}")
+        if not self.spec.partitioning:
+            (_sorted(rows, self.spec.order) if self.spec.order else rows).write.parquet(target.path)
+            return {name: None}
+        column, expression = self.spec.partitioning
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        arranged = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        arranged.sortWithinPartitions(column, *self.spec.order).write.partitionBy(column).parquet(target.path)
+        return {f"{name}/{part}": int(part.removeprefix(f"{column}=")) for part in target.names()}
+
+    def _publish(self, version: Version) -> None:
+        self._versions.write_json(f"{version.number:08d}.json", asdict(version))
+
+
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A total order in which the copies of one hot key may still spread over several files."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
+class Warehouse:
+    """A folder of tables."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._tables: dict[str, Table] = {}
+        self._lock = threading.Lock()
+
+    def __getitem__(self, spec: TableSpec) -> Table:
+        return self.ensure_table(spec)
+
+    def ensure_table(self, spec: TableSpec, inherited: str | None = None) -> Table:
+        """The table, created first if it is absent. A new one starts with the Parquet data at `inherited`.
+
+        That data is neither copied nor changed, and must stay where it is.
+        """
+        with self._lock:
+            if spec.name not in self._tables:
+                self._tables[spec.name] = Table(self.spark, f"{self.path}/{spec.name}", spec, inherited)
+            return self._tables[spec.name]
+
+    def inherit(self, data_dir: str, *specs: TableSpec) -> Warehouse:
+        """Let those of these tables that don't exist yet start with their rows in a data folder."""
+        for spec in specs:
+            self.ensure_table(spec, table_path(data_dir, spec))
+        return self
+
+    def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
+        """`table_name` and `row_count` for each table, counted from what is stored."""
+        counts = (
+            self[spec].read().select(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
+            for spec in specs
+        )
+        return merge.stack(*counts)
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared folder, for a run that must leave its inputs alone."""
+    return Warehouse(spark, scratch_folder(spark))
