@@ -74,6 +74,13 @@ class Table:
         rows = self._read(self._span(BY_MONTH, *(day.year * 100 + day.month for day in (first, last))))
         return rows.where(F.col("record_date").between(first, last)).drop(*self.spec.lineage)
 
+    def read_days(self, days: Collection[date], lineage: bool = False) -> DataFrame:
+        """The rows of single dates, from a table that is partitioned by month."""
+        self._require(BY_MONTH)
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        rows = self._read({day.year * 100 + day.month for day in days}).where(f"record_date IN ({listed})")
+        return rows if lineage else rows.drop(*self.spec.lineage)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the rows and the schema."""
         with self._lock:
@@ -97,7 +104,7 @@ class Table:
         rows = self._conform(rows)
         with self._lock:
             if self.spec.partitioning:
-                touched = self.partitions_of(rows) if self._has_data() else ()
+                touched = self.partitions_of(rows) if self.has_data() else ()
                 merged = merge.upsert(self.read(touched, lineage=True), rows, self.spec.key, **rules)
                 self.replace_partitions(merged, touched)
             else:
@@ -124,6 +131,11 @@ class Table:
         """The partitions that these rows belong to: periods, months or a fixed number of buckets."""
         return {value for (value,) in rows.selectExpr(self.spec.partitioning.expression).distinct().collect()}
 
+    def has_data(self) -> bool:
+        """Whether anything was written or inherited; the files aren't opened, and may hold no rows."""
+        version = self.version()
+        return bool(version.folders or version.inherited)
+
     def version(self) -> Version:
         return Version(**self._versions.read_json(self._versions.names()[-1]))
 
@@ -145,14 +157,13 @@ class Table:
             parts.append(reader.parquet(*(f"{self.path}/data/{name}" for name in folders)))
         return merge.stack(*parts) if parts else self._no_rows(version)
 
-    def _span(self, partitioning: Partitioning, first: int | None, last: int) -> range:
+    def _require(self, partitioning: Partitioning) -> None:
         if self.spec.partitioning != partitioning:
             raise ValueError(f"{self.spec.name} is not partitioned by {partitioning.name}")
-        return range(-sys.maxsize if first is None else first, last + 1)
 
-    def _has_data(self) -> bool:
-        version = self.version()
-        return bool(version.folders or version.inherited)
+    def _span(self, partitioning: Partitioning, first: int | None, last: int) -> range:
+        self._require(partitioning)
+        return range(-sys.maxsize if first is None else first, last + 1)
 
     def _no_rows(self, version: Version) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in version.columns.items())
