@@ -28,6 +28,10 @@ class Period:
         """A readable number that sorts like the period: 113 Q3 is 1133."""
         return self.year * 10 + self.quarter
 
+    @property
+    def first_day(self) -> date:
+        return date(self.year + ROC_OFFSET, self.quarter * 3 - 2, 1)
+
     @classmethod
     def last_finished(cls, day: date) -> Period:
         """The calendar quarter before the one that `day` is in."""

@@ -37,6 +37,13 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     return closes.select(*STOCK_DAY, "day_index", change.alias("stock_return")).where("stock_return IS NOT NULL")
 
 
+def return_series(prices: DataFrame) -> DataFrame:
+    """One sparse row of the return matrix per stock: `days`, the market dates counted from 0, and their `returns`."""
+    entry = F.struct((F.col("day_index") - 1).alias("days"), F.col("stock_return").alias("returns"))
+    stocks = daily_returns(prices).groupBy("stock_code").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return stocks.select("stock_code", "entries.days", "entries.returns")
+
+
 def with_market_return(returns: DataFrame) -> DataFrame:
     """Add `market_return`, the mean return of all stocks on that date. It is broadcast, having one row per day."""
     market = returns.groupBy("day_index").agg(F.avg("stock_return").alias("market_return"))

@@ -278,6 +278,21 @@ TRADED_STOCK_SKETCHES = TableSpec(
     "traded_stock_sketches", {"month_start": "date", "sketch": "binary"}, key=("month_start",)
 )
 
+# What the models have learned.
+
+CLUSTER_CENTRES = TableSpec(
+    "cluster_centres",
+    {"cluster_id": "int", "n_companies": "bigint", **_typed("double", "debt_share liquid_share short_debt_share")},
+    key=("cluster_id",),
+)
+FACTOR_SERIES = TableSpec("factor_series", {"factor": "int", "record_date": "date", "value": "double"})
+FACTOR_LOADINGS = TableSpec("factor_loadings", {"factor": "int", "stock_code": "string", "loading": "double"})
+INDUSTRY_NORMS = TableSpec(
+    "industry_norms",
+    {**_typed("string", "industry measure"), **_typed("double", "level spread_between spread_within")},
+    key=("industry", "measure"),
+)
+
 # Tables that streams keep current.
 
 DIVIDEND_RECOVERY = TableSpec(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,3 +69,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so that executors don't need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
