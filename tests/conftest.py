@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from yieldmill.session import build_session
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")

@@ -92,8 +92,8 @@ def test_evening_run_marks_what_the_new_quotes_filled(spark, data_dir, tmp_path)
 
 def test_full_refresh_fills_every_table(spark, data_dir, loaded_dir):
     expected = {spec.name: len(stored(loaded_dir, spec.name)) for spec in INPUT_TABLES if "body" not in spec.columns}
-    calculated = "company_industry income_ratios debt_ratios cashflow_ratio dividend_yield consistent_yield fill_dividend"
-    for name in calculated.split():
+    ratios = "income_ratios", "debt_ratios", "cashflow_ratio"
+    for name in ("company_industry", *ratios, "dividend_yield", "consistent_yield", "fill_dividend"):
         expected[name] = len(run_sql(loaded_dir, plain_sql(name)))
     for name in ("balance_sheet_raw_snapshot", "cashflow_raw_snapshot"):
         expected[name] = sum(cell["column_no"] == 1 for cell in getattr(brute_force, name)(data_dir))

@@ -1,4 +1,4 @@
-"""Find the ready-made queries by name."""
+"""Find the ready-made queries and the stored tables by name."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from yieldmill import schemas
+
 AREAS = ("companies", "statements", "prices", "dividends", "models", "streaming", "plans")
 
 
@@ -20,3 +22,10 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def tables() -> dict[str, schemas.TableSpec]:
+    """Every table that a warehouse may hold; landed tables, which have a `body`, are not among them."""
+    specs = [spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)]
+    specs += map(schemas.status_table, schemas.LOADED_BY_PERIOD)
+    return {spec.name: spec for spec in specs if "body" not in spec.columns}

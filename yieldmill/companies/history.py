@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from yieldmill.operators.ordered import OrderedGroups
 from yieldmill.schemas import COMPANY_VERSIONS, FETCH_ORDER
 from yieldmill.session import cached
-from yieldmill.sinks.warehouse import Table, Warehouse
 from yieldmill.sources.directory import company_rows, company_snapshots
+from yieldmill.warehouse import Table, Warehouse
 
 TRACKED = ("company_name", "company_abbreviation", "industry")
 

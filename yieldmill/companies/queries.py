@@ -9,10 +9,10 @@ from yieldmill.companies import history, register
 from yieldmill.schemas import COMPANY_INFO, DIRECTORY_PAGES, INDUSTRY
 from yieldmill.session import checkpoint
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sinks.warehouse import scratch_warehouse
 from yieldmill.sources.directory import listings
 from yieldmill.sources.documents import decode_documents, land_documents, read_documents
 from yieldmill.sources.tables import scan_table
+from yieldmill.warehouse import scratch_warehouse
 
 
 def company_info_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from yieldmill.operators.merge import newest
 from yieldmill.schemas import COMPANY_INDUSTRY, COMPANY_INFO, FETCH_ORDER, INDUSTRY
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sinks.warehouse import Table, Warehouse
 from yieldmill.sources.directory import company_rows, company_snapshots, industry_options
+from yieldmill.warehouse import Table, Warehouse
 
 # The companies and the industry (finance) that the analyses leave out.
 EXCLUDED_COMPANIES = ("1409", "1718", "2207", "2905")

@@ -18,8 +18,8 @@ from yieldmill.schemas import (
 )
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sinks.warehouse import Table, Warehouse
 from yieldmill.sources.dividends import announcement_tables, ex_dividend_rows
+from yieldmill.warehouse import Table, Warehouse
 
 # What a notice calls a payment in cash, in shares and in both.
 EVENT_TYPES = {"息": "cash", "權": "shares", "權息": "both"}
@@ -46,7 +46,8 @@ def load_new_announcements(warehouse: Warehouse, pages: DataFrame) -> Table:
     with cached(announcement_tables(pages)) as tables:
         log_errors(warehouse, error_entries(tables, DIVIDEND_ANNOUNCEMENTS.name, skipped_rows=lacks_a_key))
         notices = ex_dividend_rows(tables).dropna(subset=list(STOCK_EX_DATE))
-        warehouse[DIVIDEND_ANNOUNCEMENTS].append_new(earliest(notices, STOCK_EX_DATE, [*FETCH_ORDER, "row_no"]))
+        firsts = earliest(notices, STOCK_EX_DATE, [*FETCH_ORDER, "row_no"])
+        warehouse[DIVIDEND_ANNOUNCEMENTS].append_new(firsts, STOCK_EX_DATE)
     return warehouse[DIVIDEND_ANNOUNCEMENTS]
 
 

@@ -11,9 +11,9 @@ from yieldmill.schemas import DIVIDEND_HISTORY, EXPORTED_PAGES, FETCH_ORDER
 from yieldmill.session import cached
 from yieldmill.sinks.csv_folder import CsvFolder
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sinks.warehouse import Table, Warehouse
 from yieldmill.sources.directory import listings
 from yieldmill.sources.dividends import dividend_history_rows, history_crawls
+from yieldmill.warehouse import Table, Warehouse
 
 
 def history_folder(warehouse: Warehouse) -> CsvFolder:

@@ -20,8 +20,8 @@ from yieldmill.schemas import (
     STOCK_PRICES,
     TableSpec,
 )
-from yieldmill.sinks.warehouse import scratch_warehouse
 from yieldmill.sources.tables import scan_table, scan_tables
+from yieldmill.warehouse import scratch_warehouse
 
 
 def announcements_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yieldmill.operators.calendar import last_market_date, market_days, with_calendar_day
 from yieldmill.operators.timeline import so_far, timeline
 from yieldmill.schemas import FILL_DIVIDEND, STOCK_DAY, STOCK_EX_DATE, STOCK_PRICES
-from yieldmill.sinks.warehouse import Table, Warehouse
+from yieldmill.warehouse import Table, Warehouse
 
 # A price this close below the old one counts as having regained it.
 TOLERANCE = 0.01

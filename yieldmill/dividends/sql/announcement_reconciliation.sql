@@ -1,10 +1,12 @@
 -- Notices against the history.
 -- uses: announcements_typed, dividend_yield
 WITH a AS (
-    SELECT stock_code, ex_dividend_date, max(rights_dividend_value) AS dividend, max(pre_ex_dividend_close_price) AS price
+    SELECT stock_code, ex_dividend_date, max(rights_dividend_value) AS dividend,
+           max(pre_ex_dividend_close_price) AS price
     FROM announcements_typed WHERE event_type IN ('cash', 'both') GROUP BY ALL),
 h AS (
-    SELECT stock_code, ex_dividend_date, max(rights_dividend_value) AS dividend, max(pre_ex_dividend_close_price) AS price
+    SELECT stock_code, ex_dividend_date, max(rights_dividend_value) AS dividend,
+           max(pre_ex_dividend_close_price) AS price
     FROM dividend_yield
     WHERE ex_dividend_date BETWEEN (SELECT min(ex_dividend_date) FROM a) AND (SELECT max(ex_dividend_date) FROM a)
     GROUP BY ALL)

@@ -8,7 +8,8 @@ WITH RECURSIVE steps AS (
           WHERE rights_dividend_value > 0 AND rights_dividend_value < pre_ex_dividend_close_price
           QUALIFY row_number() OVER (PARTITION BY stock_code, ex_dividend_date ORDER BY paid DESC, cost DESC) = 1)),
 holdings AS (
-    SELECT DISTINCT stock_code, 0::BIGINT AS n, 0::HUGEINT AS bought, 1000::HUGEINT AS held, 0::HUGEINT AS cash FROM steps
+    SELECT DISTINCT stock_code, 0::BIGINT AS n, 0::HUGEINT AS bought, 1000::HUGEINT AS held, 0::HUGEINT AS cash
+    FROM steps
     UNION ALL
     SELECT s.stock_code, s.n, (cash + held * paid) // cost, held + (cash + held * paid) // cost,
            (cash + held * paid) % cost

@@ -1,6 +1,7 @@
 -- Runs of paying years.
 -- uses: dividend_payments
-WITH years AS (SELECT stock_code, year(ex_dividend_date) AS year, sum(dividend) AS paid FROM dividend_payments GROUP BY ALL)
+WITH years AS (
+    SELECT stock_code, year(ex_dividend_date) AS year, sum(dividend) AS paid FROM dividend_payments GROUP BY ALL)
 SELECT stock_code, first_year::INTEGER AS first_year, max(year)::INTEGER AS last_year, count(*)::INTEGER AS n_years,
        sum(paid)::DECIMAL(20, 4) AS total_dividend, count(*) FILTER (paid > paid_before)::INTEGER AS n_raises
 FROM (SELECT y.*, p.paid AS paid_before,

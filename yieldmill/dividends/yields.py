@@ -17,7 +17,7 @@ from yieldmill.schemas import (
     PRICE,
     STOCK_EX_DATE,
 )
-from yieldmill.sinks.warehouse import Table, Warehouse
+from yieldmill.warehouse import Table, Warehouse
 
 # A consistent payer has paid in each of this many calendar years, up to and including that of the run.
 PAYER_YEARS = 5

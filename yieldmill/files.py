@@ -14,12 +14,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The path with its file system, so that it means the same from anywhere."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 

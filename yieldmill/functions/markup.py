@@ -30,6 +30,7 @@ _MARKUP = (
 )
 
 
+
 def _start_tag(tag: str, having: tuple[str, str] | None = None) -> str:
     """A start tag; with `having`, only one whose named attribute lists the given word."""
     test = ""
@@ -42,7 +43,7 @@ def _start_tag(tag: str, having: tuple[str, str] | None = None) -> str:
 
 def _until(stop: str, passing: str | None = None) -> str:
     """Text and whole tags up to the first place where `stop` matches, stepping over whatever `passing` matches."""
-    step = f"[^<]++|(?!{stop})(?:{_MARKUP}|<)"
+    step = f"[^<]+|(?!{stop})(?:{_MARKUP}|<)"
     return f"(?:{step}|{passing})*+" if passing else f"(?:{step})*+"
 
 

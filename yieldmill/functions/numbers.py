@@ -7,19 +7,20 @@ with more digits. Spark's own cast is both too strict (`1,234`) and too lenient
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yieldmill.functions.text import strip
+from yieldmill.functions.text import first_match
 
 # Commas may stand anywhere in a number, so the pattern reads through them.
-NUMERIC_PATTERN = r"(?U:\s*+),*+[+-]?+,*+[0-9][0-9,]*+(?:\.,*+[0-9][0-9,]*+)?+(?U:\s*+)"
+_NUMERIC = r"(?U)\A\s*+(,*+[+-]?+,*+[0-9][0-9,]*+(?:\.,*+[0-9][0-9,]*+)?+)\s*+\z"
 
 
 def is_numeric(text: Column) -> Column:
     """Whether the text is numeric; null for null."""
-    return text.rlike(rf"\A{NUMERIC_PATTERN}\z")
+    return text.rlike(_NUMERIC)
 
 
 def without_commas(text: Column) -> Column:
@@ -33,7 +34,7 @@ def ungroup_digits(cell: Column) -> Column:
 
 def _digits(text: Column) -> Column:
     """The number as Spark's casts read it, or null if the text is not numeric."""
-    return F.when(is_numeric(text), without_commas(strip(text)))
+    return without_commas(first_match(text, _NUMERIC, 1))
 
 
 def finite_or(value: Column, default: float | None = None) -> Column:
@@ -43,7 +44,9 @@ def finite_or(value: Column, default: float | None = None) -> Column:
 
 def number_or_null(text: Column) -> Column:
     """Numeric text as a double; null for anything else."""
-    return finite_or(_digits(text).try_cast("double"))
+    value = _digits(text).try_cast("double")
+    # `finite_or` evaluates its argument twice, so it is kept for text that is long enough to overflow.
+    return F.when(F.octet_length(text) <= sys.float_info.max_10_exp, value).otherwise(finite_or(value))
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:

@@ -16,7 +16,7 @@ from yieldmill.functions.numbers import number_or_null
 from yieldmill.operators.merge import stack
 from yieldmill.schemas import COMPANY_PERIOD, INDUSTRY_NORMS
 from yieldmill.session import checkpoint
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 # Flows count from 1 January, so they are divided by the number of quarters they cover. The inverse hyperbolic sine
 # is a logarithm that also takes the zeros and negative amounts which faulty loads leave.
@@ -88,7 +88,8 @@ def scores(measured: DataFrame, norms: DataFrame, threshold: float) -> DataFrame
 
     The score is the distance between the two in standard deviations; from `threshold` on it `needs_review`.
     """
-    blended = F.expr(f"(n_quarters * own_spread + {INDUSTRY_WEIGHT} * spread_within) / (n_quarters + {INDUSTRY_WEIGHT})")
+    own_weight = F.col("n_quarters") / (F.col("n_quarters") + INDUSTRY_WEIGHT)
+    blended = own_weight * F.col("own_spread") + (1 - own_weight) * F.col("spread_within")
     deviation = _TO_DEVIATION * F.greatest(F.coalesce(blended, "spread_between"), F.lit(_SPREAD_FLOOR))
     expected = F.coalesce("own_level", "level")
     finding = F.struct(

@@ -12,7 +12,7 @@ from yieldmill.operators.matrices import top_singular_vectors
 from yieldmill.prices.market import return_series
 from yieldmill.schemas import FACTOR_LOADINGS, FACTOR_SERIES
 from yieldmill.session import checkpoint
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 
 def extract_factors(warehouse: Warehouse, prices: DataFrame, n_factors: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ from yieldmill.operators.timeline import by_day, timeline
 from yieldmill.prices.series import valid_closes
 from yieldmill.schemas import STOCK_EX_DATE
 from yieldmill.session import checkpoint
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 MODEL_NAME = "fill_probability"
 

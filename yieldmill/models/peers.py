@@ -12,7 +12,7 @@ from yieldmill.operators.merge import newest
 from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.schemas import CLUSTER_CENTRES, PERIOD
 from yieldmill.session import checkpoint
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 # The axes of a profile, each an amount as a share of total assets.
 PROFILE = {

@@ -17,8 +17,8 @@ from yieldmill.schemas import (
     INCOME_STATEMENT,
     STOCK_PRICES,
 )
-from yieldmill.sinks.warehouse import scratch_warehouse
 from yieldmill.sources.tables import scan_table, scan_tables
+from yieldmill.warehouse import scratch_warehouse
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:

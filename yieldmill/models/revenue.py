@@ -12,8 +12,8 @@ from yieldmill.models.store import save_model
 from yieldmill.operators.merge import stack
 from yieldmill.periods import Period
 from yieldmill.session import checkpoint
-from yieldmill.sinks.warehouse import Warehouse
 from yieldmill.statements.fundamentals import quarters_ago, single_quarters
+from yieldmill.warehouse import Warehouse
 
 MODEL_NAME = "revenue_forecast"
 
@@ -51,11 +51,12 @@ def examples(income: DataFrame) -> DataFrame:
     )
     features = [F.col("usual"), *(quarters_ago("surprise", n) for n in (1, 2, 3))]
     vector = array_to_vector(F.array(*map(F.zeroifnull, features))).alias("features")
-    return rows.select("stock_code", "period_index", "level", "label", "baseline", "actual", vector).dropna(subset="level")
+    described = rows.select("stock_code", "period_index", "level", "label", "baseline", "actual", vector)
+    return described.where("level IS NOT NULL")
 
 
 def fit(history: DataFrame) -> LinearRegressionModel:
-    """A robust linear model of the next step. A blank example with no step is the prior, so any history can be fitted."""
+    """A robust linear model of the next step. One blank example is the prior, so any history can be fitted."""
     prior = history.sparkSession.range(1, numPartitions=1).select(
         F.lit(0.0).alias("label"), array_to_vector(F.lit([0.0] * 4)).alias("features")
     )
@@ -79,7 +80,9 @@ def forecast_quarter(warehouse: Warehouse, income: DataFrame, target: Period) ->
     forecasts = model.transform(rows.where((period == last_known) & (F.col("baseline") > 0))).select(
         "stock_code", F.exp(F.col("level") + F.col("prediction")).alias("forecast"), "baseline", "actual"
     )
-    errors = (f"percentile_approx(abs({name} / double(actual) - 1), 0.5) AS {name}_error" for name in ("forecast", "baseline"))
+    errors = (
+        f"percentile_approx(abs({name} / double(actual) - 1), 0.5) AS {name}_error" for name in ("forecast", "baseline")
+    )
     quality = forecasts.where("actual > 0").selectExpr("count(*) AS n_companies", *errors).first()
     save_model(warehouse, MODEL_NAME, model, quality.asDict())
     return forecasts

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.ml.util import MLWritable
 
 from yieldmill.files import Folder
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -1,0 +1,21 @@
+"""Keep all cores busy when the input is small on disk but slow to parse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Pages compress tenfold and repeated fetches far more, so this much on disk is already worth a task.
+_BYTES_PER_TASK = 64 << 10
+
+# With this much per core the scan has enough splits of its own, and shuffling the bodies would only cost time.
+_PLENTY_PER_CORE = 512 << 20
+
+
+def spread(documents: DataFrame, id_column: str = "page_id") -> DataFrame:
+    """Deal the documents out evenly, unless there are very few or very many."""
+    if documents.isStreaming:
+        return documents
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    size = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(size // _BYTES_PER_TASK, cores)
+    return documents.repartition(tasks, id_column) if tasks > 1 and size < cores * _PLENTY_PER_CORE else documents

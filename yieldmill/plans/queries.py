@@ -24,11 +24,11 @@ from yieldmill.schemas import (
 )
 from yieldmill.session import cached, checkpoint
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sinks.warehouse import scratch_warehouse
 from yieldmill.sources.dividends import announcement_tables
 from yieldmill.sources.quotes import parse_quote_files
 from yieldmill.sources.statements import CASHFLOW_FORM, checked_tables
 from yieldmill.sources.tables import scan_table, scan_tables
+from yieldmill.warehouse import scratch_warehouse
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

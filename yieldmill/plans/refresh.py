@@ -19,10 +19,10 @@ from yieldmill.faults import LoadRefused
 from yieldmill.files import Folder
 from yieldmill.periods import FIRST_PERIOD, Period, backfill_cutoff
 from yieldmill.prices.loads import load_quotes
-from yieldmill.sinks.warehouse import Warehouse
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM
 from yieldmill.sources.tables import scan_table
 from yieldmill.statements import ratios, stacked, typed
+from yieldmill.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

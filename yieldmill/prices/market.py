@@ -11,7 +11,7 @@ from yieldmill.operators.calendar import calendar_days, market_days
 from yieldmill.operators.timeline import by_day, timeline
 from yieldmill.prices.series import daily_closes
 from yieldmill.schemas import STOCK_DAY, TRADED_STOCK_SKETCHES
-from yieldmill.sinks.warehouse import Table, Warehouse
+from yieldmill.warehouse import Table, Warehouse
 
 TURNOVER_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yieldmill.operators.calendar import last_market_date, market_days
 from yieldmill.operators.timeline import by_day
 from yieldmill.schemas import COMPACT_PRICES, STOCK_DAY, STOCK_PRICES
-from yieldmill.sinks.warehouse import Table, Warehouse
+from yieldmill.warehouse import Table, Warehouse
 
 # Volume only grows during a day, so the row with the most is the latest poll. The other columns settle ties.
 PRECEDENCE = ["transaction_volume", *(c for c in STOCK_PRICES.columns if c not in (*STOCK_DAY, "transaction_volume"))]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.prices import loads, market, quality, series
 from yieldmill.schemas import BALANCE_SHEET, COMPANY_INFO, QUOTE_FILES, STOCK_PRICES
-from yieldmill.sinks.warehouse import scratch_warehouse
 from yieldmill.sources.tables import scan_table, scan_tables
+from yieldmill.warehouse import scratch_warehouse
 
 
 def daily_prices_load(spark: SparkSession, data_dir: str) -> DataFrame:

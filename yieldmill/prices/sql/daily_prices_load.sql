@@ -13,7 +13,8 @@ accepted AS (
     SELECT * FROM fields
     QUALIFY bool_and(f[1] IS NOT NULL AND len([
         field FOR field IN f[3:9] || f[11:15]
-        IF NOT regexp_full_match(replace(field, ',', ''), '--|[+-]?[0-9]+(\.[0-9]+)?')]) = 0) OVER (PARTITION BY file_id))
+        IF NOT regexp_full_match(replace(field, ',', ''), '--|[+-]?[0-9]+(\.[0-9]+)?')]) = 0
+    ) OVER (PARTITION BY file_id))
 SELECT * FROM stock_prices
 UNION ALL
 SELECT record_date, f[1], f[2], n[3], n[4], n[5], n[6], n[7], n[8], n[9],

@@ -34,6 +34,14 @@ class TableSpec:
     def ddl(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        return {**self.columns, **self.lineage}
+
+    def path_in(self, data_dir: str) -> str:
+        """Where a data folder keeps this table."""
+        return f"{data_dir}/{self.name}.parquet"
+
 
 def quoted(name: str) -> str:
     """A column name as Spark SQL reads it, whatever characters it has."""
@@ -176,7 +184,6 @@ STOCK_PRICES = TableSpec(
         **_typed("double", "price_change last_bid_price last_bid_volume last_ask_price last_ask_volume"),
         **_typed("string", "pe_ratio additional_info"),
     },
-    key=STOCK_DAY,
     lineage={"file_id": "bigint"},
     partitioning=BY_MONTH,
     order=("record_date", "stock_code"),
@@ -192,7 +199,6 @@ DIVIDEND_ANNOUNCEMENTS = TableSpec(
         latest_report_earnings
         """,
     ),
-    key=STOCK_EX_DATE,
     lineage={"page_id": "bigint"},
 )
 DIVIDEND_HISTORY = TableSpec(
@@ -337,6 +343,7 @@ EXPORTED_PAGES = TableSpec("exported_pages", {"page_id": "bigint", "export_no":
 QUARANTINED_ANNOUNCEMENTS = TableSpec(
     "quarantined_announcements", {**DIVIDEND_ANNOUNCEMENTS.columns, "reason": "string"}
 )
+LOADED_BY_PERIOD = (BALANCE_SHEET, CASHFLOW_STATEMENT, INCOME_STATEMENT, BALANCE_SHEET_RAW, CASHFLOW_RAW)
 
 
 def status_table(loaded: TableSpec) -> TableSpec:

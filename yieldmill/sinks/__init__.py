@@ -1 +1 @@
-"""Where results go: Parquet tables, the error log, CSV folders and relational databases."""
+"""Where results go besides the warehouse's own tables: the error log, CSV folders and relational databases."""

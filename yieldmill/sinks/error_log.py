@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldmill.faults import FAULT_MESSAGES, Fault
 from yieldmill.functions.dates import market_time
 from yieldmill.schemas import ERROR_LOG
-from yieldmill.sinks.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse
 
 
 def error_entries(
@@ -37,4 +37,4 @@ def error_entries(
 
 def log_errors(warehouse: Warehouse, entries: DataFrame) -> None:
     """Append entries to the stored log; one that is already there isn't repeated."""
-    warehouse[ERROR_LOG].append_new(entries)
+    warehouse[ERROR_LOG].append_new(entries, ERROR_LOG.key)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
 from yieldmill.functions import markup
+from yieldmill.operators.spread import spread
 from yieldmill.schemas import ddl
 from yieldmill.sources.documents import decode_documents
 from yieldmill.sources.html_tables import all_but_first
@@ -28,7 +29,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parse(pages: DataFrame, kind: str, name: str, found: Column, fault: Column) -> DataFrame:
-    documents = decode_documents(pages.where(F.col("kind") == kind)).withColumn(name, found)
+    documents = decode_documents(spread(pages.where(F.col("kind") == kind))).withColumn(name, found)
     return documents.withColumn("fault", F.coalesce("fault", fault)).drop("content")
 
 

@@ -9,6 +9,7 @@ from yieldmill.faults import Fault
 from yieldmill.functions import markup
 from yieldmill.functions.text import is_blank
 from yieldmill.operators.headers import data_rows, rename_positional, ungroup_cells
+from yieldmill.operators.spread import spread
 from yieldmill.schemas import DIVIDEND_ANNOUNCEMENTS, FETCH_ORDER
 from yieldmill.sources.html_tables import parse_tables
 
@@ -49,7 +50,7 @@ def history_crawls(pages: DataFrame) -> DataFrame:
     body, entries = F.col("body"), F.col("entries")
     container = markup.element(body, "div", having=("class", "table-body"))
     items = markup.descendants(container, "li", having=("class", "List(n)"))
-    cut = pages.where("kind = 'history'").select(
+    cut = spread(pages.where("kind = 'history'")).select(
         *FETCH_ORDER,
         "stock_code",
         is_blank(body).alias("is_blank"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yieldmill.faults import Fault
 from yieldmill.functions import markup
 from yieldmill.functions.text import is_blank
+from yieldmill.operators.spread import spread
 
 
 def all_but_first(items: Column) -> Column:
@@ -22,7 +23,7 @@ def parse_tables(pages: DataFrame, table_index: int) -> DataFrame:
     """
     keys = [name for name in pages.columns if name != "body"]
     body, table_rows = F.col("body"), F.col("table_rows")
-    cut = pages.select(
+    cut = spread(pages).select(
         *keys,
         is_blank(body).alias("is_blank"),
         markup.children(markup.element(body, "table", table_index), "tr").alias("table_rows"),

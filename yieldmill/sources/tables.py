@@ -1,19 +1,21 @@
-"""Read a *data folder*, which holds each table as a Parquet file or folder named `<table>.parquet`."""
+"""Read a *data folder*, which holds each table as a Parquet file or folder named `<table>.parquet`.
+
+A warehouse serves as a data folder too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.schemas import TableSpec
-
-
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
+from yieldmill.warehouse import Warehouse, current_version
 
 
 def scan_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The table under its declared schema, so that no file is opened until a job runs."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
+    if current_version(spark, f"{data_dir}/{spec.name}"):
+        return Warehouse(spark, data_dir)[spec].read()
+    return spark.read.schema(spec.ddl).parquet(spec.path_in(data_dir))
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:

@@ -25,10 +25,10 @@ from yieldmill.schemas import (
     TableSpec,
 )
 from yieldmill.sinks.database import Database, embedded_database_url
-from yieldmill.sinks.warehouse import Warehouse, scratch_warehouse
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM, KINDS, StatementForm
 from yieldmill.sources.tables import scan_table, scan_tables
 from yieldmill.statements import audits, fundamentals, ratios, stacked, status, typed
+from yieldmill.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 

@@ -23,7 +23,7 @@ from yieldmill.schemas import (
     INCOME_RATIOS,
     INCOME_STATEMENT,
 )
-from yieldmill.sinks.warehouse import Table, Warehouse
+from yieldmill.warehouse import Table, Warehouse
 
 _MARGIN_INPUTS = ("operating_revenue", "operating_cost", "operating_profit", "net_profit", "basic_eps")
 

@@ -19,9 +19,9 @@ from yieldmill.operators.merge import newest
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, quoted, status_table
 from yieldmill.session import cached
-from yieldmill.sinks.warehouse import Table, Warehouse
 from yieldmill.sources.statements import statement_tables
 from yieldmill.statements.status import period_status, requests
+from yieldmill.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -11,9 +11,9 @@ from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, PERIOD, status_table
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sinks.warehouse import Table, Warehouse
 from yieldmill.sources.statements import COMPANY_HEADERS, StatementForm, checked_tables
 from yieldmill.statements.status import period_status, requests
+from yieldmill.warehouse import Table, Warehouse
 
 # What a code or name becomes if its page has no such column.
 ABSENT = "N/A"

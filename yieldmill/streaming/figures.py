@@ -28,9 +28,9 @@ from yieldmill.schemas import (
     STOCK_PRICES,
 )
 from yieldmill.session import cached
-from yieldmill.sinks.warehouse import Warehouse
 from yieldmill.statements import ratios
 from yieldmill.streaming.landing import Feed
+from yieldmill.warehouse import Warehouse
 
 _DIVIDEND = (*STOCK_EX_DATE, "pre_ex_dividend_close_price")
 

@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldmill.files import Folder
 from yieldmill.schemas import TableSpec
-from yieldmill.sinks.warehouse import Warehouse
-from yieldmill.sources.tables import table_path
+from yieldmill.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class Feed:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stream of a landed table's rows, under its declared schema."""
-        folder = Folder(self.warehouse.spark, table_path(self.landing_dir, spec))
+        folder = Folder(self.warehouse.spark, spec.path_in(self.landing_dir))
         folder.create()
         reader = self.warehouse.spark.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
         # By default the file source ignores a file that is a week older than the newest one it has seen.

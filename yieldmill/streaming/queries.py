@@ -19,10 +19,10 @@ from yieldmill.schemas import (
     STOCK_PRICES,
     TableSpec,
 )
-from yieldmill.sinks.warehouse import scratch_warehouse
 from yieldmill.streaming import figures, loads
 from yieldmill.streaming.landing import Feed
 from yieldmill.streaming.replay import in_any_order, in_fetch_order, replay
+from yieldmill.warehouse import scratch_warehouse
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

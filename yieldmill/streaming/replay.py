@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldmill.files import Folder
 from yieldmill.schemas import TableSpec
-from yieldmill.sources.tables import scan_table, table_path
+from yieldmill.sources.tables import scan_table
 from yieldmill.streaming.landing import Feed
 
 # Numbers the rows of a table by the delivery, from 0, in which they land.
@@ -43,7 +43,7 @@ def replay(
     staged = []
     for spec in tables:
         rows = scan_table(feed.warehouse.spark, archive_dir, spec)
-        landing = Folder(rows.sparkSession, table_path(feed.landing_dir, spec))
+        landing = Folder(rows.sparkSession, spec.path_in(feed.landing_dir))
         draft = Folder(rows.sparkSession, landing.draft_path())
         rows.withColumn("delivery", split(rows, deliveries)).write.partitionBy("delivery").parquet(draft.path)
         staged.append((landing, draft))

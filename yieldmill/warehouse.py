@@ -29,7 +29,6 @@ from yieldmill.operators.filters import filter_periods
 from yieldmill.periods import Period
 from yieldmill.schemas import BY_MONTH, BY_PERIOD, Partitioning, TableSpec, ddl, quoted
 from yieldmill.session import scratch_folder
-from yieldmill.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -47,44 +46,46 @@ class Version:
     superseded: Sequence[int] = ()
 
 
+def current_version(spark: SparkSession, table_folder: str) -> Version | None:
+    """The newest version of the table in a folder, or None if there is no table."""
+    versions = Folder(spark, f"{table_folder}/versions")
+    names = versions.names()
+    return Version(**versions.read_json(names[-1])) if names else None
+
+
 class Table:
-    """One stored table. It is created, empty or with inherited rows, if it doesn't exist."""
+    """One stored table. If it doesn't exist it is created, empty or with the contents of `start`."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, inherited: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, start: Version | None = None):
         self.spark, self.path, self.spec = spark, path, spec
-        self._versions = Folder(spark, f"{path}/versions")
         self._lock = threading.RLock()
-        if not self._versions.names():
-            self._publish(Version(0, {**spec.columns, **spec.lineage}, inherited=inherited))
+        if current_version(spark, path) is None:
+            self._publish(start or Version(0, spec.stored_columns))
 
     def read(self, partitions: Collection[int] | None = None, lineage: bool = False) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect the result."""
-        rows = self._read(partitions)
-        if partitions is not None:
-            rows = rows.where(self._in_partitions(partitions))
-        return rows if lineage else rows.drop(*self.spec.lineage)
+        rows = self._read(partitions, lineage)
+        return rows if partitions is None else rows.where(self._in_partitions(partitions))
 
     def read_periods(self, first: Period | None, last: Period) -> DataFrame:
         """The rows of a range of periods, from a table that is partitioned by period."""
-        rows = self._read(self._span(BY_PERIOD, first and first.code, last.code))
-        return filter_periods(rows, first, last).drop(*self.spec.lineage)
+        return filter_periods(self._read(self._periods(first, last)), first, last)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows of a range of dates, from a table that is partitioned by month."""
-        rows = self._read(self._span(BY_MONTH, *(day.year * 100 + day.month for day in (first, last))))
-        return rows.where(F.col("record_date").between(first, last)).drop(*self.spec.lineage)
+        months = range(self._month(first), self._month(last) + 1)
+        return self._read(months).where(F.col("record_date").between(first, last))
 
     def read_days(self, days: Collection[date], lineage: bool = False) -> DataFrame:
         """The rows of single dates, from a table that is partitioned by month."""
-        self._require(BY_MONTH)
         listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        rows = self._read({day.year * 100 + day.month for day in days}).where(f"record_date IN ({listed})")
-        return rows if lineage else rows.drop(*self.spec.lineage)
+        return self._read(set(map(self._month, days)), lineage).where(f"record_date IN ({listed})")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the rows and the schema."""
+        folders = self._write(rows)
         with self._lock:
-            self._publish(Version(self.version().number + 1, dict(rows.dtypes), self._write(rows)))
+            self._publish(Version(self.version().number + 1, dict(rows.dtypes), folders))
 
     def reload(self, rows: DataFrame) -> None:
         """Replace the rows, converting them to the table's schema."""
@@ -94,10 +95,9 @@ class Table:
         """Add rows without looking for repeats."""
         self.replace_partitions(rows, ())
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet."""
-        with self._lock:
-            self.append(merge.new_rows(rows, self.read(lineage=True), keys or self.spec.key))
+        self.append(merge.new_rows(rows, self.read(lineage=True), keys) if self.has_data() else rows)
 
     def upsert(self, rows: DataFrame, **rules: Sequence[str]) -> None:
         """Insert or replace by key under the `rules` of `merge.upsert`, rewriting only the partitions concerned."""
@@ -112,20 +112,20 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Empty these partitions and add the rows, in one step."""
+        written = self._write(self._conform(rows))
         with self._lock:
             old = self.version()
-            kept = {name: value for name, value in old.folders.items() if value not in partitions}
-            folders = kept | self._write(self._conform(rows))
+            kept = {folder: partition for folder, partition in old.folders.items() if partition not in partitions}
             superseded = sorted({*old.superseded, *partitions}) if old.inherited else ()
-            self._publish(replace(old, number=old.number + 1, folders=folders, superseded=superseded))
+            self._publish(replace(old, number=old.number + 1, folders=kept | written, superseded=superseded))
 
     def replace_periods(self, rows: DataFrame, first: Period | None, last: Period) -> None:
         """Swap a range of periods for these rows; a period for which none come in ends up empty."""
-        span = self._span(BY_PERIOD, first and first.code, last.code)
+        periods = self._periods(first, last)
         with self._lock:
             version = self.version()
             stored = self.partitions_of(self.read()) if version.inherited else version.folders.values()
-            self.replace_partitions(rows, {partition for partition in stored if partition in span})
+            self.replace_partitions(rows, {partition for partition in stored if partition in periods})
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong to: periods, months or a fixed number of buckets."""
@@ -137,67 +137,72 @@ class Table:
         return bool(version.folders or version.inherited)
 
     def version(self) -> Version:
-        return Version(**self._versions.read_json(self._versions.names()[-1]))
+        return current_version(self.spark, self.path)
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer reads, for whoever enforces retention."""
-        data = Folder(self.spark, f"{self.path}/data")
-        used = {name.partition("/")[0] for name in self.version().folders}
-        return [data / name for name in data.names() if name not in used]
+        data, used = Folder(self.spark, f"{self.path}/data"), self.version().folders
+        return [data / name for name in data.names() if not any(folder.startswith(data / name) for folder in used)]
 
-    def _read(self, partitions: Container[int] | None) -> DataFrame:
+    def _read(self, partitions: Container[int] | None, lineage: bool = False) -> DataFrame:
         """The folders of these partitions, and all that is left of the inherited rows."""
         version = self.version()
         reader = self.spark.read.schema(ddl(version.columns))
         parts = []
         if version.inherited:
             parts.append(reader.parquet(version.inherited).where(f"NOT {self._in_partitions(version.superseded)}"))
-        folders = [name for name, value in version.folders.items() if partitions is None or value in partitions]
-        if folders:
-            parts.append(reader.parquet(*(f"{self.path}/data/{name}" for name in folders)))
-        return merge.stack(*parts) if parts else self._no_rows(version)
+        if folders := [folder for folder, at in version.folders.items() if partitions is None or at in partitions]:
+            parts.append(reader.parquet(*folders))
+        rows = merge.stack(*parts) if parts else self._no_rows(version)
+        return rows if lineage else rows.drop(*self.spec.lineage)
+
+    def _no_rows(self, version: Version) -> DataFrame:
+        nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in version.columns.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _periods(self, first: Period | None, last: Period) -> range:
+        self._require(BY_PERIOD)
+        return range(first.code if first else -sys.maxsize, last.code + 1)
+
+    def _month(self, day: date) -> int:
+        self._require(BY_MONTH)
+        return day.year * 100 + day.month
 
     def _require(self, partitioning: Partitioning) -> None:
         if self.spec.partitioning != partitioning:
             raise ValueError(f"{self.spec.name} is not partitioned by {partitioning.name}")
 
-    def _span(self, partitioning: Partitioning, first: int | None, last: int) -> range:
-        self._require(partitioning)
-        return range(-sys.maxsize if first is None else first, last + 1)
-
-    def _no_rows(self, version: Version) -> DataFrame:
-        nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in version.columns.items())
-        return self.spark.range(0).where("false").selectExpr(*nulls)
-
     def _in_partitions(self, partitions: Collection[int]) -> str:
         listed = ", ".join(map(str, sorted(partitions)))
         return f"({self.spec.partitioning.expression} IN ({listed}))" if partitions else "false"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types. Only lineage columns may be left out."""
-        left_out = self.spec.lineage.keys() - set(rows.columns)
+        columns, given = self.version().columns, dict(rows.dtypes)
+        if list(given.items()) == list(columns.items()):
+            return rows
+        left_out = self.spec.lineage.keys() - given.keys()
         return rows.selectExpr(
             *(
                 f"CAST({'NULL' if name in left_out else quoted(name)} AS {sql_type}) AS {quoted(name)}"
-                for name, sql_type in self.version().columns.items()
+                for name, sql_type in columns.items()
             )
         )
 
     def _write(self, rows: DataFrame) -> dict[str, int | None]:
         """Write to a new folder and return what was made, as in `Version.folders`."""
-        name = uuid.uuid4().hex
-        target = Folder(self.spark, f"{self.path}/data/{name}")
+        target = Folder(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
         if not self.spec.partitioning:
             (_sorted(rows, self.spec.order) if self.spec.order else rows).write.parquet(target.path)
-            return {name: None}
+            return {target.path: None}
         column, expression = self.spec.partitioning
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         arranged = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
         arranged.sortWithinPartitions(column, *self.spec.order).write.partitionBy(column).parquet(target.path)
-        return {f"{name}/{part}": int(part.removeprefix(f"{column}=")) for part in target.names()}
+        return {target / name: int(name.removeprefix(f"{column}=")) for name in target.names()}
 
     def _publish(self, version: Version) -> None:
-        self._versions.write_json(f"{version.number:08d}.json", asdict(version))
+        Folder(self.spark, f"{self.path}/versions").write_json(f"{version.number:08d}.json", asdict(version))
 
 
 def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -209,27 +214,29 @@ class Warehouse:
     """A folder of tables."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+        self.spark, self.path = spark, Folder(spark, str(path)).absolute_path()
         self._tables: dict[str, Table] = {}
         self._lock = threading.Lock()
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return self.ensure_table(spec)
 
-    def ensure_table(self, spec: TableSpec, inherited: str | None = None) -> Table:
-        """The table, created first if it is absent. A new one starts with the Parquet data at `inherited`.
-
-        That data is neither copied nor changed, and must stay where it is.
-        """
+    def ensure_table(self, spec: TableSpec, start: Version | None = None) -> Table:
+        """The table, created first if it is absent."""
         with self._lock:
             if spec.name not in self._tables:
-                self._tables[spec.name] = Table(self.spark, f"{self.path}/{spec.name}", spec, inherited)
+                self._tables[spec.name] = Table(self.spark, f"{self.path}/{spec.name}", spec, start)
             return self._tables[spec.name]
 
     def inherit(self, data_dir: str, *specs: TableSpec) -> Warehouse:
-        """Let those of these tables that don't exist yet start with their rows in a data folder."""
+        """Let those of these tables that don't exist yet start with their rows in a data folder or another warehouse.
+
+        That data is neither copied nor changed, and must stay where it is.
+        """
+        source = Folder(self.spark, str(data_dir)).absolute_path()
         for spec in specs:
-            self.ensure_table(spec, table_path(data_dir, spec))
+            plain = Version(0, spec.stored_columns, inherited=spec.path_in(source))
+            self.ensure_table(spec, current_version(self.spark, f"{source}/{spec.name}") or plain)
         return self
 
     def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
