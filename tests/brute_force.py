@@ -339,23 +339,42 @@ def _taipei(document):
     return document["fetched_at"].replace(tzinfo=None) + timedelta(hours=8)
 
 
-def _quote_faults(data_dir):
-    known = {(row["record_date"], row["stock_code"]) for row in stored(data_dir, "stock_prices")}
+def _quote_files(data_dir):
+    """Each file with its date, its fault and the codes it has."""
     for file in _fetched(data_dir, "quote_files"):
         lines = [line.split('",') for line in re.split("\r?\n", file["text"]) if not line.startswith("=")]
         section = [[re.sub('[" ]', "", field) for field in line] for line in lines if len(line) == 17]
         numbers = [field for line in section[1:] for field in line[2:9] + line[10:15] if field not in ("", "--")]
-        keys = {(file["record_date"] or _taipei(file).date(), line[0]) for line in section[1:]}
+        codes, fault = {line[0] for line in section[1:]}, None
         if not section:
-            yield file, "no_table"
-        elif not all(map(_is_number, numbers)) or not all(code for _, code in keys):
-            yield file, "bad_value"
-        elif keys <= known:
-            yield file, "no_new_data"
+            fault = "no_table" if file["text"].strip() else "empty"
+        elif not all(map(_is_number, numbers)) or "" in codes:
+            fault = "bad_value"
+        yield file, file["record_date"] or _taipei(file).date(), fault, codes
+
+
+def _quote_faults(data_dir):
+    known = {(row["record_date"], row["stock_code"]) for row in stored(data_dir, "stock_prices")}
+    for file, day, fault, codes in _quote_files(data_dir):
+        keys = {(day, code) for code in codes}
+        if fault or keys <= known:
+            yield file, fault or "no_new_data"
         else:
             known |= keys
 
 
+def quote_refetch_list(data_dir):
+    attempts = defaultdict(list)
+    for file, day, fault, codes in _quote_files(data_dir):
+        attempts[file["market"], day].append((file["fetched_at"], fault or (None if codes else "no_entries")))
+    failed = {key: tries for key, tries in attempts.items() if all(fault for _, fault in tries)}
+    open_days = {row["record_date"] for row in stored(data_dir, "stock_prices")}
+    open_days |= {day for _, day in attempts.keys() - failed.keys()}
+    names = "market", "record_date", "n_attempts", "last_attempt", "reason"
+    rows = [(*key, len(tries), *tries[-1]) for key, tries in failed.items() if key[1] in open_days]
+    return [dict(zip(names, row, strict=True)) for row in rows]
+
+
 def load_error_log(data_dir):
     faults = [("stock_prices", file, reason, None) for file, reason in _quote_faults(data_dir)]
     for page in _notice_pages(data_dir):

@@ -98,3 +98,14 @@ def test_full_refresh_fills_every_table(spark, data_dir, loaded_dir):
     for name in ("balance_sheet_raw_snapshot", "cashflow_raw_snapshot"):
         expected[name] = sum(cell["column_no"] == 1 for cell in getattr(brute_force, name)(data_dir))
     assert dict(tuples(QUERIES["full_refresh_run"](spark, data_dir))) == expected
+
+
+@pytest.fixture(scope="module")
+def empty_dir(sample_dir, tmp_path_factory):
+    return str(with_tables(sample_dir, tmp_path_factory.mktemp("empty"), **{spec.name: [] for spec in INPUT_TABLES}))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_dir, name):
+    fixed_rows = {"full_refresh_run": 17, "fill_dividend_sensitivity": 6, "return_factors": 3}
+    assert len(tuples(QUERIES[name](spark, empty_dir))) == fixed_rows.get(name, 0)

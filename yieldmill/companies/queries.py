@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.companies import history, register
-from yieldmill.schemas import COMPANY_INFO, DIRECTORY_PAGES, INDUSTRY
+from yieldmill.schemas import (
+    BALANCE_SHEET,
+    CASHFLOW_STATEMENT,
+    COMPANY_INFO,
+    DIRECTORY_PAGES,
+    DIVIDEND_HISTORY,
+    INCOME_STATEMENT,
+    INDUSTRY,
+    STOCK_PRICES,
+)
 from yieldmill.session import checkpoint
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.directory import listings
 from yieldmill.sources.documents import decode_documents, land_documents, read_documents
-from yieldmill.sources.tables import scan_table
+from yieldmill.sources.tables import scan_table, scan_tables
 from yieldmill.warehouse import scratch_warehouse
 
 
@@ -30,14 +39,6 @@ def company_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.store_company_industry(scratch_warehouse(spark).inherit(data_dir, COMPANY_INFO, INDUSTRY)).read()
 
 
-def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies with their industry names, after both dimensions were reloaded from the landed documents."""
-    warehouse, pages = scratch_warehouse(spark), scan_table(spark, data_dir, DIRECTORY_PAGES)
-    register.load_companies(warehouse, pages)
-    register.load_industries(warehouse, pages)
-    return register.store_company_industry(warehouse).read()
-
-
 def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordinary shares that each market currently lists."""
     return register.listed_shares(listings(scan_table(spark, data_dir, DIRECTORY_PAGES)))
@@ -48,6 +49,13 @@ def company_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_company_versions(scratch_warehouse(spark), scan_table(spark, data_dir, DIRECTORY_PAGES)).read()
 
 
+def unclassified_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks with statements, quotes or dividends that no industry report can place, and why."""
+    specs = BALANCE_SHEET, CASHFLOW_STATEMENT, INCOME_STATEMENT, STOCK_PRICES, DIVIDEND_HISTORY
+    tables = {spec.name: scan_table(spark, data_dir, spec) for spec in specs}
+    return register.unclassified_stocks(tables, *scan_tables(spark, data_dir, COMPANY_INFO, INDUSTRY))
+
+
 def landed_documents_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory documents, landed as files and read back as text; blank and undecodable ones are logged."""
     warehouse = scratch_warehouse(spark)

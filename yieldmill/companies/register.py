@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldmill.functions.dates import roc_compact_date
 from yieldmill.functions.text import dash_to_null, listed_code, listed_name, split_industry_label
 from yieldmill.operators.filters import exclude_codes
-from yieldmill.operators.merge import newest
+from yieldmill.operators.merge import newest, stack
 from yieldmill.schemas import COMPANY_INDUSTRY, COMPANY_INFO, FETCH_ORDER, INDUSTRY
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
@@ -66,6 +66,21 @@ def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return rows.join(industry_of(companies), "stock_code", "left").fillna(UNKNOWN_INDUSTRY, "industry")
 
 
+def unclassified_stocks(tables: Mapping[str, DataFrame], companies: DataFrame, industries: DataFrame) -> DataFrame:
+    """The stocks of each named table that `join_industry` would lose, with their number of rows and the `reason`."""
+    codes = stack(*(rows.select(F.lit(name).alias("table_name"), "stock_code") for name, rows in tables.items()))
+    counts = codes.where("stock_code IS NOT NULL").groupBy("table_name", "stock_code").agg(F.count("*").alias("n_rows"))
+    registered = companies.select("stock_code", "industry", F.lit(True).alias("is_registered")).distinct()
+    classified = registered.join(industries, F.col("industry") == F.col("industry_code"), "left")
+    reason = (
+        F.when(F.isnull("is_registered"), "unregistered")
+        .when(F.isnull("industry"), "no_industry")
+        .otherwise("unknown_industry")
+    )
+    lost = counts.join(classified, "stock_code", "left").where("industry_code IS NULL")
+    return lost.select("table_name", "stock_code", "n_rows", reason.alias("reason"))
+
+
 def load_companies(warehouse: Warehouse, pages: DataFrame) -> Table:
     """Reload `company_info` from the directory pages and report the snapshots that can't be used."""
     with cached(company_snapshots(pages)) as snapshots:

@@ -60,15 +60,6 @@ def consistent_yield(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
     return yields.store_consistent_yield(scratch_warehouse(spark), paid, run_date.year).read()
 
 
-def dividend_pages_to_payers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """`consistent_yield` from the landed crawls alone, by way of the CSV export, the history and the yields."""
-    warehouse = scratch_warehouse(spark)
-    history.export_history(warehouse, *scan_tables(spark, data_dir, DIVIDEND_PAGES, DIRECTORY_PAGES))
-    history.load_exports(warehouse)
-    paid = yields.store_dividend_yield(warehouse).read()
-    return yields.store_consistent_yield(warehouse, paid, run_date.year).read()
-
-
 def dividend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of consecutive years in which each stock paid a dividend."""
     return yields.streaks(*_yields_and(spark, data_dir))
@@ -85,6 +76,21 @@ def dividend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.dividend_windows(*_yields_and(spark, data_dir, STOCK_PRICES))
 
 
+def open_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks that have yet to fill their current dividend, and how far they have to go."""
+    return recovery.open_dividends(*_yields_and(spark, data_dir, STOCK_PRICES))
+
+
+def dividend_close_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled pre-dividend closes that disagree with the exchange's own quotes."""
+    return yields.close_mismatches(*_yields_and(spark, data_dir, STOCK_PRICES))
+
+
+def dividend_payout_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's earnings was paid out, and whether they covered the dividend."""
+    return yields.payout_ratios(*_yields_and(spark, data_dir, INCOME_STATEMENT))
+
+
 def fill_rate_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast each industry fills its dividends, year by year and in all."""
     return studies.fill_rates(*_yields_and(spark, data_dir, STOCK_PRICES, COMPANY_INFO))

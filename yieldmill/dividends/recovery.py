@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from yieldmill.functions.numbers import percent
 from yieldmill.operators.calendar import last_market_date, market_days, with_calendar_day
+from yieldmill.operators.merge import newest
 from yieldmill.operators.timeline import so_far, timeline
 from yieldmill.schemas import FILL_DIVIDEND, STOCK_DAY, STOCK_EX_DATE, STOCK_PRICES
 from yieldmill.warehouse import Table, Warehouse
@@ -151,6 +153,35 @@ def dividend_windows(events: DataFrame, prices: DataFrame) -> DataFrame:
     ).where(ex_date.isNotNull())
 
 
+def open_dividends(events: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each stock's current dividend if it is still unfilled, with the rise in percent that its last close lacks.
+
+    `fill_dividend` says false both for "never" and for "not yet"; these are the second kind. A high on the last
+    market date already counts here, and of several closes given for one ex-date the lowest is the target.
+    """
+    due = events.where(F.col("ex_dividend_date") <= last_market_date(prices))
+    dividends = due.groupBy(*STOCK_EX_DATE).agg(F.min("pre_ex_dividend_close_price").alias("target_price"))
+    current = newest(dividends, ["stock_code"], ["ex_dividend_date"])
+    close_date = F.when(F.col("closing_price") > 0, F.col("record_date"))
+    since = (
+        timeline(prices.select(*STOCK_DAY, "highest_price", "closing_price"))
+        .join(current, "stock_code")
+        .where("record_date >= ex_dividend_date")
+        .groupBy(*STOCK_EX_DATE, "target_price")
+        .agg(F.max("highest_price").alias("best_high"), F.max_by("closing_price", close_date).alias("last_close"))
+        .where(F.col("best_high") < F.col("target_price").cast("double") - TOLERANCE)
+    )
+    dated = with_calendar_day(since, market_days(prices), "ex_dividend_date", "ex_day").where("ex_day IS NOT NULL")
+    return dated.select(
+        *STOCK_EX_DATE,
+        F.expr("1 + ex_day.n_market_days - ex_day.day_index").alias("days_open"),
+        "target_price",
+        "best_high",
+        "last_close",
+        (percent(F.col("target_price"), F.col("last_close")) - 100).alias("rise_needed"),
+    )
+
+
 def newly_filled(events: DataFrame, prices_before: DataFrame, prices_now: DataFrame) -> DataFrame:
     """`fill_dividend` over the present prices, marking the dividends that the earlier prices had not filled."""
     dividend = [*STOCK_EX_DATE, "pre_ex_dividend_close_price"]

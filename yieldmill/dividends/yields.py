@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import slashed_date, year_start
-from yieldmill.functions.numbers import percent, round_even, to_decimal
+from yieldmill.functions.numbers import percent, positive, round_even, to_decimal
+from yieldmill.operators.calendar import market_days, with_calendar_day
 from yieldmill.operators.filters import drop_incomplete, filter_years
+from yieldmill.periods import ROC_OFFSET
+from yieldmill.prices.series import daily_closes
 from yieldmill.schemas import (
+    AMOUNT,
     CONSISTENT_YIELD,
     DIVIDEND,
     DIVIDEND_HISTORY,
@@ -55,20 +59,17 @@ def consistent_yield(yields: DataFrame, last_year: int, n_years: int = PAYER_YEA
     return yearly.withColumn("paying_years", paying_years).where(F.col("paying_years") == n_years).drop("paying_years")
 
 
-def streaks(yields: DataFrame) -> DataFrame:
-    """Each unbroken run of years in which a stock paid, with its total and the number of yearly raises.
+def yearly_dividends(yields: DataFrame) -> DataFrame:
+    """What a share `paid` in each Gregorian `year`. Where crawls repeat or disagree, the highest amount counts."""
+    payments = yields.groupBy(*STOCK_EX_DATE).agg(F.max("rights_dividend_value").alias("dividend"))
+    return payments.groupBy("stock_code", F.year("ex_dividend_date").alias("year")).agg(F.sum("dividend").alias("paid"))
 
-    Where crawls repeat or disagree, the highest amount for an ex-date counts.
-    """
-    yearly = (
-        yields.groupBy(*STOCK_EX_DATE)
-        .agg(F.max("rights_dividend_value").alias("dividend"))
-        .groupBy("stock_code", F.year("ex_dividend_date").alias("year"))
-        .agg(F.sum("dividend").alias("paid"))
-    )
+
+def streaks(yields: DataFrame) -> DataFrame:
+    """Each unbroken run of years in which a stock paid, with its total and the number of yearly raises."""
     years = Window.partitionBy("stock_code").orderBy("year")
     raised = (F.lag("year").over(years) == F.col("year") - 1) & (F.col("paid") > F.lag("paid").over(years))
-    runs = yearly.withColumns({"run": F.col("year") - F.row_number().over(years), "raised": raised})
+    runs = yearly_dividends(yields).withColumns({"run": F.col("year") - F.row_number().over(years), "raised": raised})
     return (
         runs.groupBy("stock_code", "run")
         .agg(
@@ -82,6 +83,46 @@ def streaks(yields: DataFrame) -> DataFrame:
     )
 
 
+def close_mismatches(yields: DataFrame, prices: DataFrame) -> DataFrame:
+    """The dividends whose crawled close is missing or isn't the stored close of the market date before the ex-date.
+
+    That close is the divisor of the yield and the target of the recovery, so a wrong one spoils both.
+    """
+    days = market_days(prices)
+    crawled = yields.select(*STOCK_EX_DATE, F.col("pre_ex_dividend_close_price").alias("crawled_close")).distinct()
+    eve = F.expr("ex_day.day_index - int(ex_day.is_market_date)")
+    dividends = with_calendar_day(crawled, days, "ex_dividend_date", "ex_day").withColumn("day_index", eve)
+    closes = daily_closes(prices).join(F.broadcast(days.select("record_date", "day_index")), "record_date")
+    differs = ~F.col("crawled_close").eqNullSafe(F.col("close_price").try_cast(PRICE))
+    return (
+        dividends.join(closes, ["stock_code", "day_index"])
+        .where(differs)
+        .select(*STOCK_EX_DATE, "crawled_close", "record_date", F.col("close_price").alias("stored_close"))
+    )
+
+
+def payout_ratios(yields: DataFrame, income: DataFrame) -> DataFrame:
+    """A year's dividends per share in percent of the earnings per share of the year before, which they come from.
+
+    The ratio is null after a loss. `is_covered` says whether the earnings were enough to pay the dividends.
+    """
+    earnings = (
+        income.where("quarter = 4")
+        .groupBy("stock_code", (F.col("year") + ROC_OFFSET + 1).alias("year"))
+        .agg(F.max(to_decimal(F.col("basic_eps"), AMOUNT)).alias("eps"))
+    )
+    paid, eps = F.col("paid"), F.col("eps")
+    years = yearly_dividends(yields).join(earnings, ["stock_code", "year"])
+    return years.select(
+        "stock_code",
+        F.col("year").alias("ex_year"),
+        paid.cast(DIVIDEND_SUM).alias("dividend"),
+        eps,
+        percent(paid, positive(eps)).alias("payout_ratio"),
+        (paid <= eps).alias("is_covered"),
+    )
+
+
 def store_dividend_yield(warehouse: Warehouse) -> Table:
     """Reload `dividend_yield` from the stored history."""
     warehouse[DIVIDEND_YIELD].reload(dividend_yield(warehouse[DIVIDEND_HISTORY].read()))

@@ -6,23 +6,30 @@ keys of its page. Headers are looked up once per page, not once per row.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
+from yieldmill.functions.arrays import constant
 from yieldmill.functions.numbers import ungroup_digits
+from yieldmill.schemas import quoted
 
 
-def header_position(spellings: Sequence[str]) -> Column:
-    """The place, from 0, of the first of these spellings that the page has; null if it has none."""
-    return F.coalesce(*(F.nullifzero(F.array_position("headers", header)) for header in spellings)).cast("int") - 1
+def header_positions(wanted: Iterable[Sequence[str]]) -> Column:
+    """For each list of spellings, the place from 0 of the first one that the page has; null if it has none."""
+
+    def position(spellings: Column) -> Column:
+        places = F.transform(spellings, lambda header: F.array_position("headers", header))
+        return F.get(F.array_remove(places, 0), 0).cast("int") - 1
+
+    return F.transform(constant(list(wanted), "array<array<string>>"), position)
 
 
 def require_headers(tables: DataFrame, required: Collection[str], only: Column | None = None) -> DataFrame:
     """Reject the tables that lack one of these headers, listing them in `missing_headers`."""
-    missing = F.array_except(F.lit(sorted(required)).cast("array<string>"), "headers")
+    missing = F.array_except(constant(sorted(required), "array<string>"), "headers")
     rejected = F.col("fault").isNull() & (F.size(missing) > 0) & (F.lit(True) if only is None else only)
     return tables.withColumns(
         {
@@ -46,8 +53,7 @@ def map_headers(
     A later spelling serves only if the page lacks the earlier ones, not if their cell is empty. Where the page has
     none of them, the cell is `absent`.
     """
-    positions = F.array(*(header_position(spellings) for spellings in mapping.values())).cast("array<int>")
-    rows = data_rows(tables.withColumn("positions", positions), *kept, "positions")
+    rows = data_rows(tables.withColumn("positions", header_positions(mapping.values())), *kept, "positions")
     picked = F.transform("positions", lambda at: F.when(at.isNotNull(), F.get("cells", at)).otherwise(absent))
     return rows.select(*kept, "row_no", picked.alias("cells"))
 
@@ -59,4 +65,4 @@ def ungroup_cells(rows: DataFrame) -> DataFrame:
 
 def rename_positional(rows: DataFrame, names: Collection[str]) -> DataFrame:
     """Replace `cells` by one column per name, in order; a short row gives nulls."""
-    return rows.withColumns({name: F.expr(f"get(cells, {at})") for at, name in enumerate(names)}).drop("cells")
+    return rows.selectExpr("*", *(f"get(cells, {at}) AS {quoted(name)}" for at, name in enumerate(names))).drop("cells")

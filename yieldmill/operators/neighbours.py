@@ -22,20 +22,21 @@ _FINEST_LEVEL = 52
 
 def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k: int) -> DataFrame:
     """For each id its `k` nearest others as `peer`, with `distance` and `place` from 1; ties go to the lower id."""
+    points = points.select(F.col(id_column).alias("id"), *(F.col(axis).alias(f"x{n}") for n, axis in enumerate(axes)))
+    axes = points.columns[1:]
     # One more than k, because each point also finds itself.
     wanted = k + 1
-    sites = checkpoint(_with_radius(_sites(points, id_column, axes, wanted), axes, wanted))
-    closest = _closest(sites, axes, wanted)
-    others = F.slice(F.filter("closest", lambda other: other["peer"] != F.col(id_column)), 1, k)
-    found = points.join(closest, list(axes)).select(id_column, F.posexplode(others).alias("at", "other"))
-    return found.select(id_column, (F.col("at") + 1).alias("place"), "other.peer", "other.distance")
+    sites = checkpoint(_with_radius(_sites(points, axes, wanted), axes, wanted))
+    others = F.slice(F.filter("closest", lambda other: other["peer"] != F.col("id")), 1, k)
+    found = points.join(_closest(sites, axes, wanted), axes).select("id", F.posexplode(others).alias("at", "other"))
+    return found.select(F.col("id").alias(id_column), (F.col("at") + 1).alias("place"), "other.peer", "other.distance")
 
 
-def _sites(points: DataFrame, id_column: str, axes: Sequence[str], wanted: int) -> DataFrame:
+def _sites(points: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
     """The distinct points, each with its lowest `ids`. The others lose every tie, so they are nobody's neighbour."""
-    place = F.row_number().over(Window.partitionBy(*axes).orderBy(id_column))
+    place = F.row_number().over(Window.partitionBy(*axes).orderBy("id"))
     lowest = points.withColumn("place", place).where(F.col("place") <= wanted)
-    return lowest.groupBy(*axes).agg(F.collect_list(id_column).alias("ids"))
+    return lowest.groupBy(*axes).agg(F.collect_list("id").alias("ids"))
 
 
 def _distance(axes: Sequence[str], other: Column) -> Column:

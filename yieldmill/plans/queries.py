@@ -6,23 +6,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmill.dividends import recovery, yields
 from yieldmill.operators.merge import stack
-from yieldmill.periods import DEFAULT_RUN_DATE
-from yieldmill.plans.refresh import CUMULATIVE_TABLES, REFRESHED_TABLES, refresh
-from yieldmill.prices.loads import load_quotes, new_quotes, quote_dates, quote_errors
+from yieldmill.periods import DEFAULT_RUN_DATE, FIRST_PERIOD, Period
+from yieldmill.plans.evening import evening_run
+from yieldmill.plans.refresh import CUMULATIVE_TABLES, REFRESHED_TABLES, leading_to, refresh
+from yieldmill.prices.loads import new_quotes, quote_dates, quote_errors
 from yieldmill.schemas import (
+    BALANCE_SHEET,
+    CASHFLOW_RATIO,
     CASHFLOW_STATEMENT,
+    COMPANY_INDUSTRY,
+    COMPANY_PERIOD,
+    CONSISTENT_YIELD,
+    DEBT_RATIOS,
     DIVIDEND_ANNOUNCEMENTS,
     DIVIDEND_HISTORY,
     DIVIDEND_PAGES,
     ERROR_LOG,
-    FILL_DIVIDEND,
+    INCOME_RATIOS,
     QUOTE_FILES,
     STATEMENT_PAGES,
     STOCK_PRICES,
 )
-from yieldmill.session import cached, checkpoint
+from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.dividends import announcement_tables
 from yieldmill.sources.quotes import parse_quote_files
@@ -38,14 +44,41 @@ def full_refresh_run(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
     return warehouse.row_counts(REFRESHED_TABLES)
 
 
+def dimension_refresh(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Companies with their industry names, after both dimensions were reloaded from the landed documents."""
+    warehouse = scratch_warehouse(spark)
+    refresh(warehouse, data_dir, run_date, only=leading_to("company_industry"))
+    return warehouse[COMPANY_INDUSTRY].read()
+
+
+def statements_to_ratios(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Debt, current and cash-flow ratios side by side, after both kinds of statement were loaded from their pages."""
+    warehouse = scratch_warehouse(spark).inherit(data_dir, BALANCE_SHEET, CASHFLOW_STATEMENT)
+    jobs = leading_to("debt_ratios_backfill", "debt_ratios_latest", "cashflow_ratio")
+    refresh(warehouse, data_dir, run_date, only=jobs)
+    periods = FIRST_PERIOD, Period.last_finished(run_date)
+    cover = warehouse[CASHFLOW_RATIO].read_periods(*periods).select(*COMPANY_PERIOD, "cashflow_ratio")
+    return warehouse[DEBT_RATIOS].read_periods(*periods).join(cover, list(COMPANY_PERIOD), "full")
+
+
+def income_pages_to_ratios(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Profit margins, after the income statements were rebuilt from their pages; no rows if that was refused."""
+    warehouse = scratch_warehouse(spark)
+    refresh(warehouse, data_dir, run_date, only=leading_to("income_ratios"))
+    return warehouse[INCOME_RATIOS].read()
+
+
+def dividend_pages_to_payers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The five-year payers among the landed crawls alone, by way of the CSV export, the history and the yields."""
+    warehouse = scratch_warehouse(spark)
+    refresh(warehouse, data_dir, run_date, only=leading_to("consistent_yield"))
+    return warehouse[CONSISTENT_YIELD].read()
+
+
 def evening_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividend recovery after the day's quotes were loaded, marking the dividends that those quotes filled."""
     warehouse = scratch_warehouse(spark).inherit(data_dir, STOCK_PRICES, DIVIDEND_HISTORY)
-    before = warehouse[STOCK_PRICES].read()
-    now = load_quotes(warehouse, scan_table(spark, data_dir, QUOTE_FILES)).read()
-    results = checkpoint(recovery.newly_filled(yields.store_dividend_yield(warehouse).read(), before, now))
-    warehouse[FILL_DIVIDEND].reload(results)
-    return results
+    return evening_run(warehouse, scan_table(spark, data_dir, QUOTE_FILES))
 
 
 def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,6 +178,11 @@ class Journal:
         folder.write_json(f"{len(folder.names()):04d}.json", {"job": job, **facts})
 
 
+def leading_to(*jobs: str) -> set[str]:
+    """These jobs and all that they depend on, directly or not."""
+    return set(jobs).union(*(leading_to(*DEPENDENCIES[job]) for job in jobs))
+
+
 def refresh(
     warehouse: Warehouse,
     landing_dir: str,

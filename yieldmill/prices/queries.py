@@ -18,6 +18,11 @@ def daily_prices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_quotes(warehouse, scan_table(spark, data_dir, QUOTE_FILES)).read()
 
 
+def quote_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days for which every fetch of a market's quotes has failed."""
+    return loads.refetch_list(*scan_tables(spark, data_dir, QUOTE_FILES, STOCK_PRICES))
+
+
 def price_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history rewritten with a single quote per stock and date."""
     return quality.store_compact_prices(scratch_warehouse(spark).inherit(data_dir, STOCK_PRICES)).read()

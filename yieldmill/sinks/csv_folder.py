@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.files import Folder
+from yieldmill.functions.text import empty_to_null
 from yieldmill.schemas import ddl
 
 _PREFIX = "export-"
 
 # Cells may hold line breaks, so a file can't be split for reading and must stay small enough for one task.
-_READ_OPTIONS = {"escape": '"', "multiLine": True, "recursiveFileLookup": True}
+_READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": True, "recursiveFileLookup": True}
 _WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
@@ -46,7 +47,9 @@ class CsvFolder:
         paths = [self._folder.path] if numbers is None else [self._folder / _export_name(n) for n in numbers]
         rows = self.spark.read.schema(ddl(dict.fromkeys(self.columns, "string"))).options(**_READ_OPTIONS).csv(paths)
         number = F.regexp_extract("_metadata.file_path", f"/{_PREFIX}([0-9]+)/[^/]*$", 1)
-        return rows.withColumn("export_no", number.try_cast("int"))
+        # Detecting the line end would rewrite those inside cells, so the CR of other tools' files is removed here.
+        last_cell = empty_to_null(F.regexp_replace(self.columns[-1], r"\r\z", ""))
+        return rows.withColumns({self.columns[-1]: last_cell, "export_no": number.try_cast("int")})
 
 
 def _export_name(number: int) -> str:

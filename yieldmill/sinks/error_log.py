@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import FAULT_MESSAGES, Fault
+from yieldmill.functions.arrays import constant
 from yieldmill.functions.dates import market_time
 from yieldmill.schemas import ERROR_LOG
 from yieldmill.warehouse import Warehouse
@@ -31,7 +30,7 @@ def error_entries(
         missing.alias("missing_headers"),
         market_time(F.col("fetched_at")).alias("logged_at"),
     ).where("reason IS NOT NULL")
-    messages = F.create_map(*map(F.lit, chain.from_iterable(FAULT_MESSAGES.items())))
+    messages = constant(FAULT_MESSAGES, "map<string,string>")
     return entries.withColumn("error_message", F.concat_ws(": ", messages[F.col("reason")], "missing_headers"))
 
 

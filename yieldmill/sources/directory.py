@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
 from yieldmill.functions import markup
+from yieldmill.functions.arrays import all_but_first
 from yieldmill.operators.spread import spread
 from yieldmill.schemas import ddl
 from yieldmill.sources.documents import decode_documents
-from yieldmill.sources.html_tables import all_but_first
 
 # The JSON key of each column of the company register.
 COMPANY_KEYS = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
 from yieldmill.functions import markup
+from yieldmill.functions.arrays import constant
 from yieldmill.functions.text import is_blank
 from yieldmill.operators.headers import data_rows, rename_positional, ungroup_cells
 from yieldmill.operators.spread import spread
@@ -42,7 +43,8 @@ def ex_dividend_rows(tables: DataFrame) -> DataFrame:
 
 
 def _history_cells(divs: Column) -> Column:
-    return markup.cells(F.transform(F.lit(list(HISTORY_CELLS.values())), lambda at: F.get(divs, at)))
+    places = constant(list(HISTORY_CELLS.values()), "array<int>")
+    return markup.cells(F.transform(places, lambda at: F.get(divs, at)))
 
 
 def history_crawls(pages: DataFrame) -> DataFrame:

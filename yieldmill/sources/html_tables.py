@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
 from yieldmill.functions import markup
+from yieldmill.functions.arrays import all_but_first
 from yieldmill.functions.text import is_blank
 from yieldmill.operators.spread import spread
 
 
-def all_but_first(items: Column) -> Column:
-    return F.filter(items, lambda _, at: at > 0)
-
-
 def parse_tables(pages: DataFrame, table_index: int) -> DataFrame:
     """Swap each page's `body` for the `headers`, `rows` and `n_rows` of one of its tables, counted from 0.
 

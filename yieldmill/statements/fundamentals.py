@@ -15,6 +15,7 @@ from yieldmill.functions.numbers import number_or_null, percent, positive, ratio
 from yieldmill.operators.merge import stack
 from yieldmill.operators.ordered import exact_quantiles, value_positions
 from yieldmill.schemas import AMOUNT, COMPANY_PERIOD, PERIOD
+from yieldmill.session import checkpoint
 from yieldmill.statements import ratios
 
 SCORECARD_FIGURES = (
@@ -62,7 +63,7 @@ def debt_benchmarks(balance: DataFrame, companies: DataFrame) -> DataFrame:
     usable = with_industry(balance.where("total_assets > 0 AND total_liabilities IS NOT NULL"), companies)
     rows = usable.select(
         *PERIOD,
-        F.explode(F.array("industry", F.lit(ALL_INDUSTRIES))).alias("industry"),
+        F.explode(F.array_distinct(F.array("industry", F.lit(ALL_INDUSTRIES)))).alias("industry"),
         "total_liabilities",
         "total_assets",
         percent(F.col("total_liabilities"), F.col("total_assets")).alias("ratio"),
@@ -80,7 +81,7 @@ def margin_ranks(income: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's rank by net margin in its industry and period, and the places gained since the quarter before."""
     margin, peers = "net_profit_margin", [*PERIOD, "industry"]
     best = ratios.income_ratios(income).groupBy(*COMPANY_PERIOD).agg(F.max(margin).alias(margin))
-    margins = best.join(industry_of(companies), "stock_code")
+    margins = checkpoint(best.join(industry_of(companies), "stock_code"))
     ranked = margins.join(value_positions(margins, peers, margin), [*peers, margin]).select(
         *COMPANY_PERIOD,
         "industry",

@@ -16,9 +16,7 @@ from yieldmill.schemas import (
     CASHFLOW_RAW,
     CASHFLOW_STATEMENT,
     COMPANY_INFO,
-    COMPANY_PERIOD,
     DEBT_RATIOS,
-    INCOME_RATIOS,
     INCOME_STATEMENT,
     INDUSTRY,
     STATEMENT_PAGES,
@@ -28,7 +26,7 @@ from yieldmill.sinks.database import Database, embedded_database_url
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM, KINDS, StatementForm
 from yieldmill.sources.tables import scan_table, scan_tables
 from yieldmill.statements import audits, fundamentals, ratios, stacked, status, typed
-from yieldmill.warehouse import Warehouse, scratch_warehouse
+from yieldmill.warehouse import scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +51,11 @@ def cashflow_statement_load(spark: SparkSession, data_dir: str, run_date: date =
 
 def income_statement_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The income statements rebuilt from their pages; no rows if the pages don't have the expected columns."""
-    warehouse = scratch_warehouse(spark)
-    _try_income_load(warehouse, data_dir, run_date)
+    warehouse, pages = scratch_warehouse(spark), scan_table(spark, data_dir, STATEMENT_PAGES)
+    try:
+        stacked.load_income(warehouse, pages, FIRST_PERIOD, Period.in_season(run_date))
+    except LoadRefused as refusal:
+        log.error("The income statements were not loaded: %s", refusal)
     return warehouse[INCOME_STATEMENT].read()
 
 
@@ -93,25 +94,6 @@ def cashflow_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratios.store_cashflow_ratio(warehouse).read()
 
 
-def statements_to_ratios(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Debt, current and cash-flow ratios side by side, after both kinds of statement were loaded from their pages."""
-    warehouse = scratch_warehouse(spark).inherit(data_dir, BALANCE_SHEET, CASHFLOW_STATEMENT)
-    periods = FIRST_PERIOD, Period.last_finished(run_date)
-    for form in (BALANCE_FORM, CASHFLOW_FORM):
-        typed.load_statements(warehouse, scan_table(spark, data_dir, STATEMENT_PAGES), form, *periods)
-    debt = ratios.store_debt_ratios(warehouse, *periods).read_periods(*periods)
-    cover = ratios.store_cashflow_ratio(warehouse).read_periods(*periods)
-    return debt.join(cover.select(*COMPANY_PERIOD, "cashflow_ratio"), list(COMPANY_PERIOD), "full")
-
-
-def income_pages_to_ratios(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Profit margins, after the income statements were rebuilt from their pages; no rows if that was refused."""
-    warehouse = scratch_warehouse(spark)
-    if _try_income_load(warehouse, data_dir, run_date):
-        ratios.store_income_ratios(warehouse)
-    return warehouse[INCOME_RATIOS].read()
-
-
 def database_publish(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, url: str | None = None
 ) -> DataFrame:
@@ -196,13 +178,3 @@ def _snapshot(spark: SparkSession, data_dir: str, kind: str, target: TableSpec,
     pages, last = scan_table(spark, data_dir, STATEMENT_PAGES), Period.in_season(run_date)
     snapshot = stacked.load_snapshot(scratch_warehouse(spark), pages, kind, target, FIRST_PERIOD, last)
     return stacked.snapshot_cells(snapshot.read())
-
-
-def _try_income_load(warehouse: Warehouse, data_dir: str, run_date: date) -> bool:
-    pages = scan_table(warehouse.spark, data_dir, STATEMENT_PAGES)
-    try:
-        stacked.load_income(warehouse, pages, FIRST_PERIOD, Period.in_season(run_date))
-    except LoadRefused as refusal:
-        log.error("The income statements were not loaded: %s", refusal)
-        return False
-    return True

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import LoadRefused
+from yieldmill.functions.arrays import constant
 from yieldmill.operators.headers import map_headers, rename_positional, ungroup_cells
 from yieldmill.operators.merge import newest
 from yieldmill.periods import Period
@@ -66,7 +67,7 @@ def snapshot_cells(snapshot: DataFrame) -> DataFrame:
     """A raw snapshot in long form, one row per cell, which has the same columns however the headers drift."""
     keys = [*PAGE, "row_no"]
     names = snapshot.columns[len(keys) :]
-    headers = F.lit([name.partition("_")[2] for name in names]).cast("array<string>")
+    headers = constant([name.partition("_")[2] for name in names], "array<string>")
     cells = snapshot.select(*keys, F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("at", "cell"))
     return cells.select(*keys, (F.col("at") + 1).alias("column_no"), F.get(headers, "at").alias("header"), "cell")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import number_or_zero
-from yieldmill.operators.headers import header_position, map_headers, rename_positional
+from yieldmill.operators.headers import header_positions, map_headers, rename_positional
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, PERIOD, status_table
 from yieldmill.session import cached
@@ -41,8 +41,10 @@ def typed_rows(tables: DataFrame, form: StatementForm) -> DataFrame:
 
 def merge_tables(warehouse: Warehouse, tables: DataFrame, form: StatementForm) -> Table:
     """Upsert parsed pages and log those that were rejected or had rows without a code."""
-    code_at = header_position(form.headers["stock_code"])
-    lacks_a_code = code_at.isNotNull() & F.exists("rows", lambda cells: F.get(cells, code_at).isNull())
+    lacks_a_code = F.exists(
+        header_positions([form.headers["stock_code"]]),
+        lambda at: at.isNotNull() & F.exists("rows", lambda cells: F.get(cells, at).isNull()),
+    )
     log_errors(warehouse, error_entries(tables, form.table.name, skipped_rows=lacks_a_code))
     warehouse[form.table].upsert(typed_rows(tables, form), **MERGE_RULES)
     return warehouse[form.table]

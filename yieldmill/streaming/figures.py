@@ -46,10 +46,10 @@ def cashflow_ratio(feed: Feed) -> StreamingQuery:
         ratios.current_liabilities(feed.read(BALANCE_SHEET)),
     )
     known = (F.max(name).alias(name) for name in halves.columns if name not in COMPANY_PERIOD)
-    changed = ratios.with_cashflow_ratio(halves.groupBy(*COMPANY_PERIOD).agg(*known).where("has_statement"))
+    changed = halves.groupBy(*COMPANY_PERIOD).agg(*known).where("has_statement")
 
-    def load(rows: DataFrame) -> None:
-        with cached(rows):
+    def load(batch: DataFrame) -> None:
+        with cached(ratios.with_cashflow_ratio(batch)) as rows:
             ratios.upsert_cashflow_ratios(feed.warehouse, rows)
 
     return feed.start("cashflow_ratio", changed, load)

@@ -28,7 +28,7 @@ from yieldmill.operators import merge
 from yieldmill.operators.filters import filter_periods
 from yieldmill.periods import Period
 from yieldmill.schemas import BY_MONTH, BY_PERIOD, Partitioning, TableSpec, ddl, quoted
-from yieldmill.session import scratch_folder
+from yieldmill.session import cached, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -99,16 +99,21 @@ class Table:
         """Add the rows whose key isn't stored yet."""
         self.append(merge.new_rows(rows, self.read(lineage=True), keys) if self.has_data() else rows)
 
-    def upsert(self, rows: DataFrame, **rules: Sequence[str]) -> None:
-        """Insert or replace by key under the `rules` of `merge.upsert`, rewriting only the partitions concerned."""
+    def upsert(self, rows: DataFrame, order_by: Sequence[str] = (), **rules: Sequence[str]) -> None:
+        """Insert or replace by key as `merge.upsert` does, rewriting only the partitions concerned.
+
+        The rows may repeat a key only if `order_by` says which of them counts.
+        """
         rows = self._conform(rows)
         with self._lock:
-            if self.spec.partitioning:
-                touched = self.partitions_of(rows) if self.has_data() else ()
-                merged = merge.upsert(self.read(touched, lineage=True), rows, self.spec.key, **rules)
+            if not self.has_data() and not order_by:
+                self.append(rows)
+            elif self.spec.partitioning:
+                touched = self.partitions_of(rows)
+                merged = merge.upsert(self.read(touched, lineage=True), rows, self.spec.key, order_by, **rules)
                 self.replace_partitions(merged, touched)
             else:
-                self.reload(merge.upsert(self.read(lineage=True), rows, self.spec.key, **rules))
+                self.reload(merge.upsert(self.read(lineage=True), rows, self.spec.key, order_by, **rules))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Empty these partitions and add the rows, in one step."""
@@ -193,7 +198,7 @@ class Table:
         """Write to a new folder and return what was made, as in `Version.folders`."""
         target = Folder(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
         if not self.spec.partitioning:
-            (_sorted(rows, self.spec.order) if self.spec.order else rows).write.parquet(target.path)
+            _write_in_order(rows, self.spec.order, target.path)
             return {target.path: None}
         column, expression = self.spec.partitioning
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
@@ -205,9 +210,14 @@ class Table:
         Folder(self.spark, f"{self.path}/versions").write_json(f"{version.number:08d}.json", asdict(version))
 
 
-def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """A total order in which the copies of one hot key may still spread over several files."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+def _write_in_order(rows: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write the rows, sorted across all files if there is an order. Copies of one hot key may span several files."""
+    if not order:
+        rows.write.parquet(path)
+        return
+    # A total sort samples its input first, which would otherwise compute it twice.
+    with cached(rows.withColumn("_origin", F.spark_partition_id())) as placed:
+        placed.orderBy(*order, "_origin").drop("_origin").write.parquet(path)
 
 
 class Warehouse:
