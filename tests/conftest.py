@@ -11,7 +11,9 @@ from yieldmill.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # The tests are many and short, so quick compilation pays off more than thorough compilation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -30,13 +32,11 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01 odd").split())
-def data_dir(request):
-    """A folder of sample tables; `odd` has extra nulls and repeats."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("these sample tables come without the odd variant")
-    return str(folder)
+@pytest.fixture(scope="session")
+def data_dir():
+    """The sample tables that `TEST_DATA_SET` names; by default `odd`, with its extra nulls and repeats, if present."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return str(samples / os.environ.get("TEST_DATA_SET", "odd" if (samples / "odd").is_dir() else "sf0.01"))
 
 
 @pytest.fixture

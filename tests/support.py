@@ -74,10 +74,10 @@ def run_sql(data_dir, sql):
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
 
-def assert_same_rows(frame, expected):
-    """The frame has exactly these dicts as rows, in any order. Doubles may differ by rounding."""
-    assert not expected or frame.columns == list(expected[0])
-    actual, wanted = tuples(frame), in_order(tuple(row.values()) for row in expected)
+def assert_same_rows(rows, expected):
+    """Two lists of dicts are equal, in any order, and not trivially so. Doubles may differ by rounding."""
+    assert rows and expected and list(rows[0]) == list(expected[0])
+    actual, wanted = (in_order(tuple(row.values()) for row in side) for side in (rows, expected))
     assert len(actual) == len(wanted)
     for left, right in zip(actual, wanted, strict=True):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"

@@ -7,6 +7,7 @@ import pytest
 from yieldmill import catalog, schemas
 from yieldmill.dividends.recovery import fill_dividend
 from yieldmill.dividends.yields import dividend_yield
+from yieldmill.operators.joins import join_summary
 from yieldmill.periods import Period
 from yieldmill.prices.loads import new_quotes
 from yieldmill.sources.dividends import history_crawls
@@ -59,3 +60,36 @@ def test_rank_limits_apply_before_the_shuffle(spark, sample_dir, plan_of):
     files, prices = scan_tables(spark, sample_dir, schemas.QUOTE_FILES, schemas.STOCK_PRICES)
     for frame in (new_quotes(parse_quote_files(files), prices), QUERIES["turnover_leaders"](spark, sample_dir)):
         assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(frame))
+
+
+@pytest.fixture
+def large_data_settings(spark):
+    """Make adaptive execution treat kilobytes as it would treat gigabytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, plan_of, large_data_settings):
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_much_repeated_dividend_is_split(spark, sample_dir, plan_of, large_data_settings):
+    events = spark.range(0, 20_000, numPartitions=8).selectExpr(
+        "if(id < 0, 'a', 'b') AS stock_code",
+        "date_add(DATE '2024-07-01', int(id < 0)) AS ex_dividend_date",
+        "CAST(id AS decimal(10,2)) AS pre_ex_dividend_close_price",
+    )
+    results = fill_dividend(events, scan_table(spark, sample_dir, schemas.STOCK_PRICES))
+    assert len(results.collect()) == 20_000
+    assert "skew=true" in plan_of(results)

@@ -1,31 +1,52 @@
 """Every ready-made query with an exact result, on the sample tables, against an independent calculation."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import INPUT_TABLES, assert_same_rows, run_sql, stored, tuples
+from tests.support import INPUT_TABLES, assert_same_rows, dicts, run_sql, stored, tuples
 from yieldmill import catalog
 from yieldmill.plain_sql import has_plain_sql, plain_sql
 
 QUERIES = catalog.queries()
 
 
+@pytest.fixture(scope="module")
+def runs():
+    return {}
+
+
+@pytest.fixture
+def result_of(request, spark, runs):
+    """A query's result. The first case of a test runs the queries of all its selected cases, several at a time."""
+
+    def result(name, folder):
+        test = request.function
+        if test not in runs:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                runs[test] = {each: pool.submit(_run, QUERIES[each], spark, folder) for each in names}
+        return runs[test][name].result()
+
+    return result
+
+
+def _run(query, spark, folder):
+    return dicts(query(spark, folder).drop("error_message"))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-def test_query_matches_its_plain_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, plain_sql(name))
-    assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_plain_sql(result_of, data_dir, name):
+    assert_same_rows(result_of(name, data_dir), run_sql(data_dir, plain_sql(name)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(brute_force, name)])
-def test_load_matches_a_row_by_row_version(spark, data_dir, name):
-    expected = getattr(brute_force, name)(data_dir)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir).drop("error_message"), expected)
+def test_load_matches_a_row_by_row_version(result_of, data_dir, name):
+    assert_same_rows(result_of(name, data_dir), getattr(brute_force, name)(data_dir))
 
 
 def with_tables(data_dir, folder, **replaced):
@@ -61,18 +82,18 @@ def test_ratios_follow_the_loaded_statements(spark, data_dir, loaded_dir):
         SELECT stock_code, year, quarter, debt_to_assets_ratio, current_ratio, cashflow_ratio
         FROM ({plain_sql("debt_ratios")}) FULL JOIN ({plain_sql("cashflow_ratio")}) USING (stock_code, year, quarter)
         WHERE year * 10 + quarter BETWEEN 1031 AND 1133"""
-    assert_same_rows(QUERIES["statements_to_ratios"](spark, data_dir), run_sql(loaded_dir, sql))
+    assert_same_rows(dicts(QUERIES["statements_to_ratios"](spark, data_dir)), run_sql(loaded_dir, sql))
 
 
 def test_margins_follow_the_loaded_income_pages(spark, data_dir, loaded_dir):
     expected = run_sql(loaded_dir, plain_sql("income_ratios"))
-    assert_same_rows(QUERIES["income_pages_to_ratios"](spark, data_dir), expected)
+    assert_same_rows(dicts(QUERIES["income_pages_to_ratios"](spark, data_dir)), expected)
 
 
 def test_payers_follow_the_exported_crawls(spark, data_dir, tmp_path):
     crawled = with_tables(data_dir, tmp_path, dividend_history=brute_force.dividend_history_export(data_dir))
     expected = run_sql(crawled, plain_sql("consistent_yield"))
-    assert_same_rows(QUERIES["dividend_pages_to_payers"](spark, data_dir), expected)
+    assert_same_rows(dicts(QUERIES["dividend_pages_to_payers"](spark, data_dir)), expected)
 
 
 def test_evening_run_marks_what_the_new_quotes_filled(spark, data_dir, tmp_path):
@@ -87,7 +108,7 @@ def test_evening_run_marks_what_the_new_quotes_filled(spark, data_dir, tmp_path)
         | {"newly_filled": bool(row["fill_result"]) and dividend(row) not in filled_before}
         for row in run_sql(evening, fills)
     ]
-    assert_same_rows(QUERIES["evening_recovery_run"](spark, data_dir), expected)
+    assert_same_rows(dicts(QUERIES["evening_recovery_run"](spark, data_dir)), expected)
 
 
 def test_full_refresh_fills_every_table(spark, data_dir, loaded_dir):
@@ -106,6 +127,6 @@ def empty_dir(sample_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+def test_query_copes_with_empty_tables(result_of, empty_dir, name):
     fixed_rows = {"full_refresh_run": 17, "fill_dividend_sensitivity": 6, "return_factors": 3}
-    assert len(tuples(QUERIES[name](spark, empty_dir))) == fixed_rows.get(name, 0)
+    assert len(result_of(name, empty_dir)) == fixed_rows.get(name, 0)

@@ -82,6 +82,25 @@ def test_a_warehouse_can_be_queried_and_inherited_without_being_changed(spark, w
     assert contents(scan_table(spark, warehouse.path, DEBT_RATIOS)) == [("a", 1, 1)]
 
 
+def test_an_append_that_loses_a_race_goes_on_top_of_the_winner(spark, warehouse, monkeypatch):
+    def publish_after_a_rival(version):
+        monkeypatch.undo()
+        Warehouse(spark, warehouse.path)[DEBT_RATIOS].append(debts(spark, ("rival", 1, 1)))
+        warehouse[DEBT_RATIOS]._publish(version)
+
+    monkeypatch.setattr(warehouse[DEBT_RATIOS], "_publish", publish_after_a_rival)
+    warehouse[DEBT_RATIOS].append(debts(spark, ("a", 1, 1)))
+    assert contents(warehouse[DEBT_RATIOS].read()) == [("a", 1, 1), ("rival", 1, 1)]
+
+
+@pytest.mark.parametrize("spec", [DEBT_RATIOS, INDUSTRY])
+def test_consolidation_merges_folders_and_keeps_the_rows(spark, warehouse, spec):
+    for _ in range(3):
+        warehouse[spec].append(table(spark, spec, [{"year": 113, "quarter": 1}]))
+    warehouse[spec].consolidate(max_folders=2)
+    assert (len(warehouse[spec].version().folders), warehouse[spec].read().count()) == (1, 3)
+
+
 def test_a_date_range_opens_only_its_months(spark, warehouse):
     days = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 20), date(2024, 3, 1)]
     warehouse[STOCK_PRICES].append(table(spark, STOCK_PRICES, [{"record_date": day} for day in days]))

@@ -1,11 +1,11 @@
-"""The command line: run the daily refresh, a stream or a ready-made query, or publish a table to a database."""
+"""The command line: run the daily refresh, a stream or a ready-made query, and look after stored tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -81,6 +81,13 @@ def _publish(args: argparse.Namespace) -> None:
     (database.publish if spec.key else database.reload)(scan_table(spark, args.warehouse, spec), spec)
 
 
+def _tidy(args: argparse.Namespace) -> None:
+    """Merge the folders that many appends have left in a table, and print those that it no longer reads."""
+    table = Warehouse(build_session(), args.warehouse)[catalog.tables()[args.name]]
+    table.consolidate()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(build_session(), args.warehouse)
     return warehouse.inherit(args.inherit, *CUMULATIVE_TABLES) if args.inherit else warehouse
@@ -97,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yieldmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(function, names=None) -> argparse.ArgumentParser:
+    def command(function: Callable, names: Collection[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__, description=function.__doc__)
         added.set_defaults(command=function)
         if names:
@@ -106,8 +113,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list)
     query, run, stream = command(_query, catalog.queries()), command(_refresh), command(_stream, STREAMS)
-    table, publish = command(_table, catalog.tables()), command(_publish, catalog.tables())
-    for each in (run, stream, table, publish):
+    table, publish, tidy = (command(function, catalog.tables()) for function in (_table, _publish, _tidy))
+    for each in (run, stream, table, publish, tidy):
         each.add_argument("--warehouse", required=True, help="folder of the stored tables")
     for each in (run, stream):
         each.add_argument("--landing", required=True, help="data folder with the landed tables")

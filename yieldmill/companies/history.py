@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldmill.operators.joins import join_summary
 from yieldmill.operators.ordered import OrderedGroups
 from yieldmill.schemas import COMPANY_VERSIONS, FETCH_ORDER
 from yieldmill.session import cached
@@ -32,7 +33,7 @@ def company_versions(snapshots: DataFrame) -> DataFrame:
     )
     versions = starts.with_next("change", "end").with_running_total(F.lit(1), "n_earlier", "n_versions").rows
     last_sightings = history.rows.groupBy("stock_code").agg(F.max("fetched_at").alias("last_fetch"))
-    return versions.join(last_sightings, "stock_code").select(
+    return join_summary(versions, last_sightings, ["stock_code"]).select(
         "stock_code",
         (F.col("n_earlier") + 1).cast("int").alias("version_no"),
         "this.facts.*",

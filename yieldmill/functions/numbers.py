@@ -7,7 +7,7 @@ with more digits. Spark's own cast is both too strict (`1,234`) and too lenient
 from __future__ import annotations
 
 import math
-import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from yieldmill.functions.text import first_match
 # Commas may stand anywhere in a number, so the pattern reads through them.
 _NUMERIC = r"(?U)\A\s*+(,*+[+-]?+,*+[0-9][0-9,]*+(?:\.,*+[0-9][0-9,]*+)?+)\s*+\z"
 
+# The usual case, which is quicker to recognise: no padding, and too short to overflow a double.
+_PLAIN_NUMBER = r"\A-?[0-9][0-9,]{0,99}(?:\.[0-9]+)?\z"
+
 
 def is_numeric(text: Column) -> Column:
     """Whether the text is numeric; null for null."""
@@ -32,9 +35,10 @@ def ungroup_digits(cell: Column) -> Column:
     return F.when(cell.contains(",") & is_numeric(cell), without_commas(cell)).otherwise(cell)
 
 
-def _digits(text: Column) -> Column:
-    """The number as Spark's casts read it, or null if the text is not numeric."""
-    return without_commas(first_match(text, _NUMERIC, 1))
+def _number(text: Column, sql_type: str, check: Callable[[Column], Column] = lambda value: value) -> Column:
+    """Numeric text cast to the type, else null. Numbers that aren't plain also go through `check`."""
+    unusual = check(without_commas(first_match(text, _NUMERIC, 1)).try_cast(sql_type))
+    return F.when(text.rlike(_PLAIN_NUMBER), without_commas(text).try_cast(sql_type)).otherwise(unusual)
 
 
 def finite_or(value: Column, default: float | None = None) -> Column:
@@ -44,14 +48,12 @@ def finite_or(value: Column, default: float | None = None) -> Column:
 
 def number_or_null(text: Column) -> Column:
     """Numeric text as a double; null for anything else."""
-    value = _digits(text).try_cast("double")
-    # `finite_or` evaluates its argument twice, so it is kept for text that is long enough to overflow.
-    return F.when(F.octet_length(text) <= sys.float_info.max_10_exp, value).otherwise(finite_or(value))
+    return _number(text, "double", finite_or)
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """Numeric text rounded half away from zero; null for anything else and for numbers that don't fit."""
-    return _digits(text).try_cast(decimal_type)
+    return _number(text, decimal_type)
 
 
 def decimal_or_zero(value: Column, decimal_type: str) -> Column:
@@ -61,7 +63,7 @@ def decimal_or_zero(value: Column, decimal_type: str) -> Column:
 
 def number_or_zero(text: Column, decimal_type: str) -> Column:
     """The rule for statement amounts: whatever is missing or unreadable is stored as 0."""
-    return decimal_or_zero(_digits(text), decimal_type)
+    return F.coalesce(to_decimal(text, decimal_type), F.expr(f"CAST(0 AS {decimal_type})"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

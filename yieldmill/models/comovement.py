@@ -9,7 +9,6 @@ emits is one link per stock, from that stock to the least member of its group wi
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.companies.register import industry_of
 from yieldmill.operators.components import connected_components
+from yieldmill.operators.joins import join_summary
 from yieldmill.operators.matrices import dense_rows
 from yieldmill.prices.market import return_series
 from yieldmill.session import checkpoint, ship_by_value
@@ -37,15 +37,13 @@ def comovement_groups(
     """
     series = return_series(prices).where(F.size("days") >= min_days)
     stocks = checkpoint(series.join(industry_of(companies), "stock_code"))
-    compare = partial(_links, threshold=threshold, min_days=min_days)
     tiles = _tiles(stocks, block_size).groupBy("industry", "low_block", "high_block")
-    roots = connected_components(tiles.applyInArrow(lambda tile: compare(tile), "a string, b string"))
-    groups = roots.groupBy(F.col("root").alias("group_code")).agg(F.count("*").alias("n_others"))
-    members = stocks.join(roots, F.col("stock_code") == F.col("node"), "left")
-    return (
-        members.select("stock_code", "industry", F.coalesce("root", "stock_code").alias("group_code"))
-        .join(groups, "group_code", "left")
-        .select("stock_code", "industry", "group_code", (F.zeroifnull("n_others") + 1).alias("group_size"))
+    links = tiles.applyInArrow(lambda tile: _links(tile, threshold, min_days), "a string, b string")
+    roots = connected_components(links).selectExpr("node AS stock_code", "root AS group_code")
+    members = stocks.join(roots, "stock_code", "left").withColumn("group_code", F.coalesce("group_code", "stock_code"))
+    others = roots.groupBy("group_code").agg(F.count("*").alias("n_others"))
+    return join_summary(members, others, ["group_code"], "left").select(
+        "stock_code", "industry", "group_code", (F.zeroifnull("n_others") + 1).alias("group_size")
     )
 
 
@@ -53,7 +51,7 @@ def _tiles(stocks: DataFrame, block_size: int) -> DataFrame:
     """Each stock once for every pair of blocks of its industry that includes its own `block`."""
     sizes = stocks.groupBy("industry").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     return (
-        stocks.join(sizes, "industry")
+        join_summary(stocks, sizes, ["industry"])
         .withColumn("block", F.pmod(F.xxhash64("stock_code"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
@@ -62,6 +60,7 @@ def _tiles(stocks: DataFrame, block_size: int) -> DataFrame:
 
 def _links(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
     """Links that connect the stocks of a tile just as all its correlated pairs would."""
+    tile = tile.sort_by("stock_code")
     values, present = dense_rows(tile["days"], tile["returns"])
     # Correlation ignores a shift. Centring first keeps the sums of squares from cancelling.
     values -= present * (values.sum(axis=1) / present.sum(axis=1))[:, None]

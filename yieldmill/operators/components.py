@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldmill.operators.joins import join_summary
 from yieldmill.session import checkpoint
 
 
@@ -34,11 +35,11 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node at the least neighbour of what it pointed at."""
-    onward = edges.join(_lowest_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+    onward = join_summary(edges, _lowest_roots(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all that it pointed at, at the least of those."""
-    moved = edges.join(_lowest_roots(edges), "node")
+    moved = join_summary(edges, _lowest_roots(edges), ["node"])
     return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldmill.operators.joins import join_summary
 from yieldmill.session import checkpoint
 
 # Level L of the grid has cells of width 2^-L. Doubles tell apart nothing finer than the last level.
@@ -28,7 +29,8 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
     wanted = k + 1
     sites = checkpoint(_with_radius(_sites(points, axes, wanted), axes, wanted))
     others = F.slice(F.filter("closest", lambda other: other["peer"] != F.col("id")), 1, k)
-    found = points.join(_closest(sites, axes, wanted), axes).select("id", F.posexplode(others).alias("at", "other"))
+    matched = join_summary(points, _closest(sites, axes, wanted), axes)
+    found = matched.select("id", F.posexplode(others).alias("at", "other"))
     return found.select(F.col("id").alias(id_column), (F.col("at") + 1).alias("place"), "other.peer", "other.distance")
 
 

@@ -55,9 +55,12 @@ def raw_statements(tables: DataFrame) -> DataFrame:
     return stack_tables(tables, headers, [f"{number}_{header}" for number, header in enumerate(headers, 1)])
 
 
-def income_statements(tables: DataFrame) -> DataFrame:
-    """The stack under the columns of `income_statement`. Another width would misname amounts, so it is refused."""
-    headers = stacked_headers(tables)
+def income_statements(tables: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
+    """The stack under the columns of `income_statement`. Another width would misname amounts, so it is refused.
+
+    If the pages have drifted that far, `headers` can name the header of each column instead.
+    """
+    headers = headers or stacked_headers(tables)
     if len(headers) != len(INCOME_COLUMNS):
         raise LoadRefused(f"The income pages have {len(headers)} different headers, not {len(INCOME_COLUMNS)}")
     return stack_tables(tables, headers, INCOME_COLUMNS).select(*INCOME_STATEMENT.columns)

@@ -24,12 +24,14 @@ def daily_prices(feed: Feed) -> StreamingQuery:
 
 def announcements(feed: Feed) -> StreamingQuery:
     """Append each ex-dividend notice once, however often its page is fetched."""
-    return feed.start("announcements", feed.read(DIVIDEND_PAGES), partial(load_new_announcements, feed.warehouse))
+    pages = feed.read(DIVIDEND_PAGES).where("kind = 'announcements'")
+    return feed.start("announcements", pages, partial(load_new_announcements, feed.warehouse))
 
 
 def dividend_history(feed: Feed) -> StreamingQuery:
     """Replace a stock's dividend history when a newer crawl lands. Pages may land in any order."""
-    return feed.start("dividend_history", feed.read(DIVIDEND_PAGES), partial(replace_histories, feed.warehouse))
+    pages = feed.read(DIVIDEND_PAGES).where("kind = 'history'")
+    return feed.start("dividend_history", pages, partial(replace_histories, feed.warehouse))
 
 
 def balance_sheets(feed: Feed) -> StreamingQuery:
@@ -47,4 +49,4 @@ def _statements(feed: Feed, form: StatementForm) -> StreamingQuery:
         with cached(checked_tables(pages, form)) as tables:
             merge_tables(feed.warehouse, tables, form)
 
-    return feed.start(form.table.name, feed.read(STATEMENT_PAGES), load)
+    return feed.start(form.table.name, feed.read(STATEMENT_PAGES).where(f"kind = '{form.kind}'"), load)

@@ -8,7 +8,7 @@ doesn't concern are neither read nor rewritten.
     <warehouse>/<table>/versions/00000007.json
     <warehouse>/<table>/data/<write>/period=1133/part-....parquet
 
-Nothing is ever deleted here. A table takes one writing process at a time.
+Nothing is ever deleted here. Several processes may append to a table at once; any other change needs it alone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from __future__ import annotations
 import sys
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Container, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -92,8 +94,11 @@ class Table:
         self.replace(self._conform(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking for repeats."""
-        self.replace_partitions(rows, ())
+        """Add rows without looking for repeats. If another process publishes first, they go on top of its version."""
+        written = self._write(self._conform(rows))
+        while True:
+            with suppress(FileExistsError):
+                return self._swap((), written)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet."""
@@ -117,12 +122,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Empty these partitions and add the rows, in one step."""
-        written = self._write(self._conform(rows))
-        with self._lock:
-            old = self.version()
-            kept = {folder: partition for folder, partition in old.folders.items() if partition not in partitions}
-            superseded = sorted({*old.superseded, *partitions}) if old.inherited else ()
-            self._publish(replace(old, number=old.number + 1, folders=kept | written, superseded=superseded))
+        self._swap(partitions, self._write(self._conform(rows)))
 
     def replace_periods(self, rows: DataFrame, first: Period | None, last: Period) -> None:
         """Swap a range of periods for these rows; a period for which none come in ends up empty."""
@@ -132,6 +132,15 @@ class Table:
             stored = self.partitions_of(self.read()) if version.inherited else version.folders.values()
             self.replace_partitions(rows, {partition for partition in stored if partition in periods})
 
+    def consolidate(self, max_folders: int = 32) -> None:
+        """Rewrite as one folder each partition that appends have scattered over more than `max_folders`."""
+        with self._lock:
+            scattered = [at for at, n in Counter(self.version().folders.values()).items() if n > max_folders]
+            if scattered and self.spec.partitioning:
+                self.replace_partitions(self.read(scattered, lineage=True), scattered)
+            elif scattered:
+                self.reload(self.read(lineage=True).hint("rebalance"))
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong to: periods, months or a fixed number of buckets."""
         return {value for (value,) in rows.selectExpr(self.spec.partitioning.expression).distinct().collect()}
@@ -206,6 +215,13 @@ class Table:
         arranged.sortWithinPartitions(column, *self.spec.order).write.partitionBy(column).parquet(target.path)
         return {target / name: int(name.removeprefix(f"{column}=")) for name in target.names()}
 
+    def _swap(self, partitions: Collection[int], written: Mapping[str, int | None]) -> None:
+        with self._lock:
+            old = self.version()
+            kept = {folder: partition for folder, partition in old.folders.items() if partition not in partitions}
+            superseded = sorted({*old.superseded, *partitions}) if old.inherited else ()
+            self._publish(replace(old, number=old.number + 1, folders=kept | written, superseded=superseded))
+
     def _publish(self, version: Version) -> None:
         Folder(self.spark, f"{self.path}/versions").write_json(f"{version.number:08d}.json", asdict(version))
 
