@@ -1,9 +1,13 @@
+from datetime import date
+
 import pytest
 
-from tests.support import tuples
+from tests import documents as made
+from tests.support import table, tuples
 from yieldmill import cli, schemas
 from yieldmill.faults import LoadRefused
 from yieldmill.periods import DEFAULT_RUN_DATE
+from yieldmill.plans.evening import evening_run
 from yieldmill.plans.queries import full_refresh_run
 from yieldmill.plans.refresh import (
     CUMULATIVE_TABLES,
@@ -71,6 +75,27 @@ def test_a_refused_load_blocks_only_what_depends_on_it(sample_dir, warehouse, mo
     assert refresh(warehouse, sample_dir, DEFAULT_RUN_DATE, only=expected) == expected
 
 
+def test_a_repeated_evening_run_marks_the_same_dividends(spark, warehouse):
+    highs = {"long ago": (29, 10), "on the last date": (31, 10), "tonight": (31, 9), "still open": (31, 9)}
+    quotes = [
+        {"stock_code": code, "record_date": date(2024, 10, day), "highest_price": high}
+        for code, (day, high) in highs.items()
+    ]
+    terms = {"rights_dividend_value": "1", "pre_ex_dividend_close_price": "10", "ex_dividend_date": "2024/10/28"}
+    paid = [{"stock_code": code, "dropa": "", "dropb": "", **terms} for code in (*highs, "unpriced")]
+    warehouse[schemas.STOCK_PRICES].append(table(spark, schemas.STOCK_PRICES, quotes))
+    warehouse[schemas.DIVIDEND_HISTORY].append(table(spark, schemas.DIVIDEND_HISTORY, paid))
+    files = made.quote_files(spark, made.quotes(made.quote_line("tonight", "10.00")))
+    for _ in range(2):
+        assert tuples(evening_run(warehouse, files), "stock_code", "fill_result", "newly_filled") == [
+            ("long ago", True, False),
+            ("on the last date", True, True),
+            ("still open", False, False),
+            ("tonight", True, True),
+            ("unpriced", None, False),
+        ]
+
+
 def test_the_command_line_refreshes_a_warehouse_and_queries_it(spark, sample_dir, tmp_path, capsys):
     folder, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
     where = ["--warehouse", folder, "--landing", sample_dir, "--inherit", sample_dir]

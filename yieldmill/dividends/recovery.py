@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import percent
 from yieldmill.operators.calendar import last_market_date, market_days, with_calendar_day
-from yieldmill.operators.merge import newest
+from yieldmill.operators.merge import newest, stack
 from yieldmill.operators.timeline import so_far, timeline
 from yieldmill.schemas import FILL_DIVIDEND, STOCK_DAY, STOCK_EX_DATE, STOCK_PRICES
 from yieldmill.warehouse import Table, Warehouse
@@ -87,6 +87,11 @@ def with_first_hit(
     return rows.withColumn("first_hit", first_crossing(F.col(price_column), tolerance)).drop(price_column)
 
 
+def _counts(hit: Column, before_last_date: Column) -> Column:
+    """Whether there is a hit inside the window, which for a stock's latest dividend ends before the last date."""
+    return hit.isNotNull() & ((hit == F.col("ex_dividend_date")) | F.isnotnull("next_ex_date") | before_last_date)
+
+
 def settle(hits: DataFrame, days: DataFrame) -> DataFrame:
     """Add `fill_result`, `trading_days` and `fill_date` by placing each `first_hit` among the `market_days`.
 
@@ -96,15 +101,12 @@ def settle(hits: DataFrame, days: DataFrame) -> DataFrame:
     """
     placed = with_calendar_day(hits, days, "ex_dividend_date", "ex_day")
     placed = with_calendar_day(placed, days, "first_hit", "hit_day")
-    in_window = F.expr(
-        "first_hit = ex_dividend_date OR next_ex_date IS NOT NULL OR hit_day.day_index < hit_day.n_market_days"
-    )
-    fill_date = F.when(in_window, F.col("first_hit"))
+    filled = _counts(F.col("first_hit"), F.expr("hit_day.day_index < hit_day.n_market_days"))
     return placed.withColumns(
         {
-            "fill_result": F.when(F.isnotnull("first_quote_date"), fill_date.isNotNull()),
-            "trading_days": F.when(in_window, F.expr("1 + hit_day.day_index - coalesce(ex_day.day_index, 0)")),
-            "fill_date": fill_date,
+            "fill_result": F.when(F.isnotnull("first_quote_date"), filled),
+            "trading_days": F.when(filled, F.expr("1 + hit_day.day_index - coalesce(ex_day.day_index, 0)")),
+            "fill_date": F.when(filled, F.col("first_hit")),
         }
     ).drop("hit_day")
 
@@ -182,15 +184,17 @@ def open_dividends(events: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def newly_filled(events: DataFrame, prices_before: DataFrame, prices_now: DataFrame) -> DataFrame:
-    """`fill_dividend` over the present prices, marking the dividends that the earlier prices had not filled."""
-    dividend = [*STOCK_EX_DATE, "pre_ex_dividend_close_price"]
-    filled_before = recoveries(events.select(*dividend).distinct(), prices_before).where("fill_result")
-    results = recoveries(events, prices_now).join(
-        filled_before.select(*dividend, F.lit(True).alias("was_filled")), dividend, "left"
-    )
-    is_new = F.expr("fill_result IS TRUE AND was_filled IS NULL")
-    return results.select(*FILL_DIVIDEND.columns, is_new.alias("newly_filled"))
+def newly_filled(events: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """`fill_dividend` over both sets of prices, marking the dividends that the earlier ones alone had not filled.
+
+    The earlier highs are just a second price column, so both answers come from one pass.
+    """
+    prices = stack(earlier.withColumn("earlier_high", F.col("highest_price")), added)
+    highs = with_new_highs(events, prices, ["highest_price", "earlier_high"])
+    hit, earlier_hit = (first_crossing(F.col(name), TOLERANCE) for name in ("highest_price", "earlier_high"))
+    results = settle(highs.withColumns({"first_hit": hit, "earlier_hit": earlier_hit}), market_days(prices))
+    was_filled = _counts(F.col("earlier_hit"), F.col("earlier_hit") < last_market_date(earlier))
+    return results.select(*FILL_DIVIDEND.columns, (F.isnotnull("fill_date") & ~was_filled).alias("newly_filled"))
 
 
 def store_fill_dividend(warehouse: Warehouse, events: DataFrame) -> Table:

@@ -19,9 +19,10 @@ def evening_run(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     stop marks the same dividends.
     """
     prices = load_quotes(warehouse, files).read(lineage=True)
-    # Inherited quotes name no file. They go around the join, where they would all share one key.
-    from_other_files = prices.where("file_id IS NOT NULL").join(files.select("file_id"), "file_id", "left_anti")
-    earlier = prices.where("file_id IS NULL").unionByName(from_other_files)
-    results = checkpoint(newly_filled(store_dividend_yield(warehouse).read(), earlier, prices))
+    # Inherited quotes name no file. They go around the joins, where they would all share one key.
+    loaded, tonight = prices.where("file_id IS NOT NULL"), files.select("file_id")
+    earlier = prices.where("file_id IS NULL").unionByName(loaded.join(tonight, "file_id", "left_anti"))
+    added = loaded.join(tonight, "file_id", "left_semi")
+    results = checkpoint(newly_filled(store_dividend_yield(warehouse).read(), earlier, added))
     warehouse[FILL_DIVIDEND].reload(results)
     return results

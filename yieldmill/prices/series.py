@@ -13,7 +13,7 @@ from yieldmill.functions.dates import market_date
 from yieldmill.functions.numbers import positive, ratio
 from yieldmill.operators.calendar import market_days
 from yieldmill.operators.merge import stack
-from yieldmill.operators.timeline import by_day, so_far, timeline
+from yieldmill.operators.timeline import so_far, timeline
 from yieldmill.schemas import PERIOD, STOCK_DAY
 
 
@@ -73,45 +73,27 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
     )
 
 
-def with_trailing_high(closes: DataFrame, n_days: int, name: str) -> DataFrame:
-    """Add the greatest `close_price` of the last `n_days` calendar days, this one included.
-
-    Spark evaluates a sliding frame anew for every row. Cutting time into blocks of `n_days` needs two running
-    maxima instead: that of the block's closes so far, and that of the earlier closes which haven't expired yet. For
-    the second, each close leaves a marker on the last day that it counts.
-    """
-    rows = closes.selectExpr(
-        "stock_code",
-        f"""stack(2,
-            record_date, close_price, NULL,
-            date_add(record_date, {n_days - 1}), NULL, close_price
-        ) AS (record_date, close_price, expiring)""",
-    ).withColumn("block", F.floor(F.unix_date("record_date") / n_days))
-    block = Window.partitionBy("stock_code", "block")
-    high = F.greatest(
-        F.max("expiring").over(block.orderBy(F.desc("record_date"))),
-        F.max("close_price").over(block.orderBy("record_date")),
-    )
-    return rows.select(*STOCK_DAY, "close_price", high.alias(name)).where("close_price IS NOT NULL")
-
-
 def rolling_stats(prices: DataFrame) -> DataFrame:
     """Means of the last 20 and 60 closes, the deviation of the last 20 returns, and the high of the last 365 days.
 
     A mean or deviation is null until the series is long enough for it.
     """
-    close, last_20 = F.col("close_price"), by_day().rowsBetween(-19, 0)
-    # One shuffle by stock serves all the windows.
-    series = with_trailing_high(daily_closes(prices).repartition("stock_code"), 365, "high_365")
-    stats = series.withColumns(
-        {"n": F.row_number().over(by_day()), "change": close / F.lag(close).over(by_day()) - 1}
-    ).withColumns(
-        {
-            "mean_20": F.when(F.col("n") >= 20, F.avg(close).over(last_20)),
-            "volatility_20": F.when(F.col("n") > 20, F.stddev_samp("change").over(last_20)),
-        }
+    days = Window.partitionBy("stock_code").orderBy("day")
+    close, last_20 = F.col("close_price"), days.rowsBetween(-19, 0)
+    stats = (
+        daily_closes(prices)
+        .withColumn("day", F.unix_date("record_date"))
+        .withColumns({"n": F.row_number().over(days), "change": close / F.lag(close).over(days) - 1})
+        .withColumns(
+            {
+                "mean_20": F.when(F.col("n") >= 20, F.avg(close).over(last_20)),
+                "volatility_20": F.when(F.col("n") > 20, F.stddev_samp("change").over(last_20)),
+                "high_365": F.max(close).over(days.rangeBetween(-364, 0)),
+            }
+        )
     )
-    mean_60 = (F.col("mean_20") + F.lag("mean_20", 20).over(by_day()) + F.lag("mean_20", 40).over(by_day())) / 3
+    # Spark sums a sliding frame anew for every row, so the long mean is put together from three short ones.
+    mean_60 = (F.col("mean_20") + F.lag("mean_20", 20).over(days) + F.lag("mean_20", 40).over(days)) / 3
     return stats.select(*STOCK_DAY, close, "mean_20", mean_60.alias("mean_60"), "volatility_20", "high_365")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 
@@ -38,6 +38,10 @@ class TableSpec:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.lineage}
 
+    def only(self, *names: str) -> TableSpec:
+        """The same table as seen by a reader that needs just these columns."""
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def path_in(self, data_dir: str) -> str:
         """Where a data folder keeps this table."""
         return f"{data_dir}/{self.name}.parquet"

@@ -23,6 +23,7 @@ from yieldmill.schemas import (
     DIVIDEND_YIELD,
     MARKET_BREADTH,
     MARKET_DATES,
+    STOCK_DAY,
     STOCK_EX_DATE,
     STOCK_MOVES,
     STOCK_PRICES,
@@ -32,6 +33,10 @@ from yieldmill.statements import ratios
 from yieldmill.streaming.landing import Feed
 from yieldmill.warehouse import Warehouse
 
+# What the two quote streams read of a landed quote.
+QUOTED_HIGHS = STOCK_PRICES.only(*STOCK_DAY, "highest_price")
+QUOTED_MOVES = STOCK_PRICES.only(*STOCK_DAY, "price_change_symbol", "transaction_amount")
+
 _DIVIDEND = (*STOCK_EX_DATE, "pre_ex_dividend_close_price")
 
 
@@ -60,14 +65,12 @@ def dividend_recovery(feed: Feed) -> StreamingQuery:
     results = feed.warehouse[DIVIDEND_RECOVERY]
     if not results.has_data():
         results.reload(stack(results.read(), feed.warehouse[DIVIDEND_YIELD].read().select(*_DIVIDEND).distinct()))
-    quotes = feed.read(STOCK_PRICES).select("stock_code", "record_date", "highest_price")
-    return feed.start("dividend_recovery", quotes, partial(fold_into_recovery, feed.warehouse))
+    return feed.start("dividend_recovery", feed.read(QUOTED_HIGHS), partial(fold_into_recovery, feed.warehouse))
 
 
 def market_breadth(feed: Feed) -> StreamingQuery:
     """Keep the daily counts of rising and falling stocks in `market_breadth` current."""
-    quotes = feed.read(STOCK_PRICES).select("stock_code", "record_date", "price_change_symbol", "transaction_amount")
-    return feed.start("market_breadth", quotes, partial(fold_into_breadth, feed.warehouse))
+    return feed.start("market_breadth", feed.read(QUOTED_MOVES), partial(fold_into_breadth, feed.warehouse))
 
 
 def fold_into_recovery(warehouse: Warehouse, quotes: DataFrame) -> None:

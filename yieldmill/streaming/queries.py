@@ -71,14 +71,14 @@ def stream_fill_dividend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each distinct dividend was filled, after all quotes have streamed in."""
     feed = _feed(spark, data_dir, DIVIDEND_HISTORY)
     store_dividend_yield(feed.warehouse)
-    replay(feed, figures.dividend_recovery, data_dir, [STOCK_PRICES], in_any_order)
+    replay(feed, figures.dividend_recovery, data_dir, [figures.QUOTED_HIGHS], in_any_order)
     return feed.warehouse[DIVIDEND_RECOVERY].read()
 
 
 def stream_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rising and falling stocks and its turnover, after all quotes have streamed in."""
     feed = _feed(spark, data_dir)
-    replay(feed, figures.market_breadth, data_dir, [STOCK_PRICES], in_any_order)
+    replay(feed, figures.market_breadth, data_dir, [figures.QUOTED_MOVES], in_any_order)
     return feed.warehouse[MARKET_BREADTH].read()
 
 
