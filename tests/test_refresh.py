@@ -76,7 +76,7 @@ def test_a_refused_load_blocks_only_what_depends_on_it(sample_dir, warehouse, mo
 
 
 def test_a_repeated_evening_run_marks_the_same_dividends(spark, warehouse):
-    highs = {"long ago": (29, 10), "on the last date": (31, 10), "tonight": (31, 9), "still open": (31, 9)}
+    highs = {"long ago": (29, 10), "on the last date": (31, 10), "tonight": (31, 9), "too_new": (31, 9)}
     quotes = [
         {"stock_code": code, "record_date": date(2024, 10, day), "highest_price": high}
         for code, (day, high) in highs.items()
@@ -85,13 +85,15 @@ def test_a_repeated_evening_run_marks_the_same_dividends(spark, warehouse):
     paid = [{"stock_code": code, "dropa": "", "dropb": "", **terms} for code in (*highs, "unpriced")]
     warehouse[schemas.STOCK_PRICES].append(table(spark, schemas.STOCK_PRICES, quotes))
     warehouse[schemas.DIVIDEND_HISTORY].append(table(spark, schemas.DIVIDEND_HISTORY, paid))
-    files = made.quote_files(spark, made.quotes(made.quote_line("tonight", "10.00")))
+    # The hit of "too_new" is on the new last market date, so it doesn't count yet.
+    newest_day = {"record_date": date(2024, 11, 4), "body": made.quotes(made.quote_line("too_new", "10.00"))}
+    files = made.quote_files(spark, made.quotes(made.quote_line("tonight", "10.00")), newest_day)
     for _ in range(2):
         assert tuples(evening_run(warehouse, files), "stock_code", "fill_result", "newly_filled") == [
             ("long ago", True, False),
             ("on the last date", True, True),
-            ("still open", False, False),
             ("tonight", True, True),
+            ("too_new", False, False),
             ("unpriced", None, False),
         ]
 
