@@ -14,13 +14,14 @@ from yieldmill.companies.history import company_versions
 from yieldmill.dividends import announcements, history
 from yieldmill.faults import LoadRefused
 from yieldmill.periods import Period
-from yieldmill.prices.loads import load_quotes
+from yieldmill.prices.loads import load_quotes, refetch_list
 from yieldmill.sinks.csv_folder import CsvFolder
 from yieldmill.sources.directory import company_snapshots, listings
 from yieldmill.sources.documents import decode_documents, land_documents, read_documents
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM
 from yieldmill.statements import stacked
-from yieldmill.statements.audits import restatements
+from yieldmill.statements.audits import header_drift, restatements
+from yieldmill.statements.status import fetch_status
 from yieldmill.statements.typed import load_statements
 
 PERIODS = Period(113, 2), Period(113, 3)
@@ -93,13 +94,37 @@ def test_income_columns_are_named_after_stacking_and_another_width_is_refused(sp
 
 
 def test_a_raw_snapshot_takes_any_text_as_a_header(spark, warehouse):
-    headers = ["year", "YEAR", "a.b`c(d)", "", "year"]
+    headers = ["year", "YEAR", "a.b`c(d)${env:PATH}", "", "year"]
     pages = made.statement_pages(spark, made.statement(headers, ["1,000", "x,y", "", "4", "5", "6"]))
     snapshot = stacked.load_snapshot(warehouse, pages, "balance", schemas.BALANCE_SHEET_RAW, *PERIODS).read()
-    expected = [(1, "year", "1000"), (2, "YEAR", "x,y"), (3, "a.b`c(d)", None), (4, "", "4")]
+    expected = [(1, "year", "1000"), (2, "YEAR", "x,y"), (3, "a.b`c(d)${env:PATH}", None), (4, "", "4")]
     assert tuples(stacked.snapshot_cells(snapshot), "column_no", "header", "cell") == expected
 
 
+def test_a_respelled_header_shows_as_two_rows(spark):
+    pages = made.statement_pages(
+        spark,
+        {"quarter": 1, "body": made.statement(["old", "", "old"], ["1,000", "", "x"], ["--", "", "2"])},
+        {"quarter": 2, "body": made.statement(["", "o l d"], ["short"])},
+        made.statement(["new"]),
+        None,
+    )
+    assert tuples(header_drift(pages).drop("kind")) == [
+        ("new", 1, 1133, 1133, 1, 1, 0, 0),
+        ("old", 2, 1131, 1132, 1, 2, 1, 2),
+    ]
+
+
+def test_only_cashflow_pages_fail_for_their_headers(spark):
+    page = made.statement([CODE], ["a"], [""])
+    pages = made.statement_pages(spark, page, "", {"kind": "cashflow", "body": page}, {"kind": "income", "year": 99})
+    assert tuples(fetch_status(pages, PERIODS[1], PERIODS[1]), "kind", "n_pages", "status", "n_rows") == [
+        ("balance", 2, "success", 2),
+        ("cashflow", 1, "failed", 0),
+        ("income", 0, "failed", 0),
+    ]
+
+
 def test_restatements_of_a_much_refetched_company(spark, many_partitions):
     figures = ["5"] * 40 + ["--", "5", "0"] + ["0.004"] * 40 + ["7"]
     pages = made.statement_pages(spark, *(made.statement([CODE, "資產總計"], ["a", figure]) for figure in figures))
@@ -136,6 +161,13 @@ def test_quotes_come_from_the_first_accepted_file_and_loading_twice_changes_noth
     assert tuples(rows.where("additional_info = 'note'"), "stock_name", "pe_ratio") == [("aname", "1,2.5")]
 
 
+def test_only_failed_fetches_of_open_days_are_to_be_repeated(spark):
+    holiday, good = {"record_date": date(2024, 11, 3)}, {"market": "other", "body": made.quotes(made.quote_line("a"))}
+    files = made.quote_files(spark, None, made.quotes(), holiday, good, {"market": "other"})
+    wanted = refetch_list(files, table(spark, schemas.STOCK_PRICES, []))
+    assert tuples(wanted) == [("main", date(2024, 11, 1), 2, at(2), "no_entries")]
+
+
 def test_refetched_notices_repeat_but_a_page_is_never_appended_twice(spark, warehouse):
     page = made.notices(("113年7月1日", "a"))
     others = made.notices(("113年7月1日", "b"), width=14), made.notices(width=14), "<p>busy"

@@ -31,7 +31,7 @@ PROFILES = """
 
 @pytest.fixture(scope="module")
 def large_dir():
-    """Sample tables with enough rows to judge a model by."""
+    """Sample tables with enough rows to measure a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -9,7 +9,7 @@ from tests.support import in_order, table, tuples
 from yieldmill.periods import Period
 from yieldmill.schemas import DEBT_RATIOS, FILL_DIVIDEND, INDUSTRY, STOCK_PRICES
 from yieldmill.session import SHARED_FOLDER_SETTING, scratch_folder
-from yieldmill.sinks.csv_folder import CsvFolder
+from yieldmill.sinks.csv_folder import CsvFolder, new_export_name
 from yieldmill.sinks.database import Database, embedded_database_url
 from yieldmill.sources.tables import scan_table
 from yieldmill.warehouse import Warehouse, scratch_warehouse
@@ -121,14 +121,30 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_without_a_shared_folder_only_a_local_session_makes_its_own(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr("yieldmill.session.SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[0] if chosen else None)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="all executors share"):
+        patch.setattr(spark.sparkContext, "master", "yarn")
+        scratch_folder(spark)
+    assert scratch_folder(spark).startswith(chosen[0])
+
+
+def test_a_missing_table_can_not_be_inherited(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match=DEBT_RATIOS.name):
+        warehouse.inherit(tmp_path, DEBT_RATIOS)
+
+
 def test_csv_round_trip_keeps_awkward_text_and_accepts_a_byte_order_mark(spark, tmp_path):
     rows = [("0050", 'say "1,050"'), ("#7", "two\nlines"), (" 8", "back\\slash\\"), ("9", None), ("台泥", "a\r\nb")]
     folder = CsvFolder(spark, str(tmp_path), ["code", "text"])
     assert folder.read().isEmpty()
-    folder.export(spark.createDataFrame(rows, "code string, text string"), 1)
+    folder.export(spark.createDataFrame(rows, "code string, text string"), name := new_export_name())
     (tmp_path / "by_hand.csv").write_text("0001,股利\r\n0002,\r\n", encoding="utf-8-sig")
     assert tuples(folder.read(), "code", "text") == in_order([*rows, ("0001", "股利"), ("0002", None)])
-    assert tuples(folder.read([1]).select("export_no").distinct()) == [(1,)]
+    assert tuples(folder.read([name]), "export") == [(name,)] * len(rows)
 
 
 def test_publishing_a_key_again_replaces_its_row_and_a_failure_changes_nothing(spark):

@@ -17,7 +17,7 @@ from yieldmill.sinks.database import Database
 from yieldmill.sources.tables import scan_table
 from yieldmill.streaming import figures, loads
 from yieldmill.streaming.landing import Feed
-from yieldmill.warehouse import Warehouse
+from yieldmill.warehouse import Warehouse, offered_version
 
 STREAMS = {
     job.__name__: job
@@ -89,8 +89,12 @@ def _tidy(args: argparse.Namespace) -> None:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(build_session(), args.warehouse)
-    return warehouse.inherit(args.inherit, *CUMULATIVE_TABLES) if args.inherit else warehouse
+    """The warehouse, started from those cumulative tables that the folder to inherit from has."""
+    spark = build_session()
+    offered = [spec for spec in CUMULATIVE_TABLES if args.inherit and offered_version(spark, args.inherit, spec)]
+    if args.inherit and not offered:
+        raise SystemExit(f"There is no table to inherit in {args.inherit}")
+    return Warehouse(spark, args.warehouse).inherit(args.inherit, *offered)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

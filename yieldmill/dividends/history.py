@@ -9,7 +9,7 @@ from yieldmill.companies.register import listed_shares
 from yieldmill.operators.merge import newest, stack
 from yieldmill.schemas import DIVIDEND_HISTORY, EXPORTED_PAGES, FETCH_ORDER
 from yieldmill.session import cached
-from yieldmill.sinks.csv_folder import CsvFolder
+from yieldmill.sinks.csv_folder import CsvFolder, new_export_name
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.directory import listings
 from yieldmill.sources.dividends import dividend_history_rows, history_crawls
@@ -31,26 +31,26 @@ def listed_history_pages(pages: DataFrame, directory_pages: DataFrame) -> DataFr
 def export_history(warehouse: Warehouse, pages: DataFrame, directory_pages: DataFrame) -> CsvFolder:
     """Append the entries of the listed stocks' pages to the CSV folder, each page exactly once.
 
-    The pages are noted under the number of their export before it is written. A note counts only if that export
+    The pages are noted under the name of their export before it is written. A note counts only if that export
     exists, so the pages of a run that stopped in between are taken up again by the next.
     """
     folder, ledger = history_folder(warehouse), warehouse[EXPORTED_PAGES]
-    finished, number = folder.exports(), ledger.version().number + 1
-    exported = ledger.read().where(F.col("export_no").isin(finished))
+    exported = ledger.read().where(F.col("export").isin(folder.exports()))
     pending = listed_history_pages(pages, directory_pages).join(exported, "page_id", "left_anti")
     with cached(history_crawls(pending)) as crawls:
         _report(warehouse, crawls)
         if not crawls.isEmpty():
-            ledger.append(crawls.withColumn("export_no", F.lit(number)))
-            folder.export(dividend_history_rows(crawls), number)
+            name = new_export_name()
+            ledger.append(crawls.withColumn("export", F.lit(name)))
+            folder.export(dividend_history_rows(crawls), name)
     return folder
 
 
 def load_exports(warehouse: Warehouse) -> Table:
-    """Append to `dividend_history` the exports that it doesn't hold yet."""
+    """Append to `dividend_history` the exports that it doesn't hold yet; there is at most one per run."""
     folder, history = history_folder(warehouse), warehouse[DIVIDEND_HISTORY]
-    last_loaded = history.read(lineage=True).agg(F.max("export_no")).first()[0] or 0
-    if waiting := [number for number in folder.exports() if number > last_loaded]:
+    loaded = history.read(lineage=True).agg(F.collect_set("export")).first()[0]
+    if waiting := folder.exports().difference(loaded):
         history.append(folder.read(waiting))
     return history
 

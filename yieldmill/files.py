@@ -24,6 +24,10 @@ class Folder:
         """The path with its file system, so that it means the same from anywhere."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def uri(self) -> str:
+        """Like `absolute_path`, but percent-encoded."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 

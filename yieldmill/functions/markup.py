@@ -1,8 +1,8 @@
 """Cut elements and text out of HTML with Spark's regular expressions, so that pages never leave the JVM.
 
 Fetched pages are not XML, which rules out `xpath`. The patterns here accept tags in either case, any quoting of
-attributes, omitted end tags and nested elements, and they see no elements in comments or scripts. Every
-repetition is possessive: matching doesn't backtrack, and long pages don't overflow the stack.
+attributes, omitted end tags and nested elements, and they see no elements in comments or scripts. Their
+loops are possessive: matching doesn't backtrack, and long pages don't overflow the stack.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ MAX_NESTING = 24
 # Tags whose end tag may be left out, with the element that encloses them.
 _ENCLOSED_BY = {"tr": "table", "td": "table", "td|th": "table", "li": "ul|ol", "option": "optgroup"}
 
+# The pieces of a tag, and `_MARKUP`: a whole tag, comment, script or style sheet, none of which is text.
 _NAME_END = r"(?![^\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
@@ -30,7 +31,6 @@ _MARKUP = (
 )
 
 
-
 def _start_tag(tag: str, having: tuple[str, str] | None = None) -> str:
     """A start tag; with `having`, only one whose named attribute lists the given word."""
     test = ""
@@ -57,6 +57,7 @@ def _balanced(tag: str) -> tuple[str, str]:
 
 
 def _content(tag: str) -> str:
+    """All that follows a start tag up to its end tag or, if that may be omitted, to a sibling or the parent's end."""
     if tag not in _ENCLOSED_BY:
         return _balanced(tag)[0]
     siblings, parent = "td|th" if tag == "td" else tag, _ENCLOSED_BY[tag]

@@ -79,7 +79,7 @@ def percent(numerator: Column, denominator: Column) -> Column:
 def round_even(value: Column, digits: int) -> Column:
     """Scale, round half to even and scale back, all in doubles.
 
-    This differs from `bround`, which rounds the decimal text of a double: 1.015 is stored a little below
+    This differs from `bround`, which works on the decimal text of a double: 1.015 is stored a little below
     itself and gives 1.01 here.
     """
     scale = float(10**digits)

@@ -204,10 +204,13 @@ def refresh(
     futures: dict[str, Future[str]] = {}
 
     def when_ready(name: str) -> str:
-        if any([futures[earlier].result() not in (SUCCEEDED, SKIPPED) for earlier in DEPENDENCIES[name]]):
-            journal.record(name, outcome=BLOCKED)
-            return BLOCKED
-        return _attempt(journal, name, getattr(jobs, name)) if name in chosen else SKIPPED
+        ready = {futures[earlier].result() for earlier in DEPENDENCIES[name]} <= {SUCCEEDED, SKIPPED}
+        if name not in chosen:
+            return SKIPPED if ready else BLOCKED
+        if ready:
+            return _attempt(journal, name, getattr(jobs, name))
+        journal.record(name, outcome=BLOCKED)
+        return BLOCKED
 
     with ThreadPoolExecutor(concurrency) as pool:
         for name in DEPENDENCIES:

@@ -214,7 +214,7 @@ DIVIDEND_HISTORY = TableSpec(
         ex_dividend_date field_9 end_date field_11 days_text
         """,
     ),
-    lineage={**_SOURCE_PAGE, "export_no": "int"},
+    lineage={**_SOURCE_PAGE, "export": "string"},
     partitioning=BY_STOCK_BUCKET,
     order=("stock_code",),
 )
@@ -343,7 +343,7 @@ ERROR_LOG = TableSpec(
     },
     key=("table_name", "document_id", "reason"),
 )
-EXPORTED_PAGES = TableSpec("exported_pages", {"page_id": "bigint", "export_no": "int"}, key=("page_id",))
+EXPORTED_PAGES = TableSpec("exported_pages", {"page_id": "bigint", "export": "string"}, key=("page_id",))
 QUARANTINED_ANNOUNCEMENTS = TableSpec(
     "quarantined_announcements", {**DIVIDEND_ANNOUNCEMENTS.columns, "reason": "string"}
 )

@@ -1,14 +1,15 @@
-"""A folder of headerless UTF-8 CSV that grows by numbered exports, each of which appears whole or not at all."""
+"""A folder of headerless UTF-8 CSV that grows by named exports, each of which appears whole or not at all."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.files import Folder
-from yieldmill.functions.text import empty_to_null
+from yieldmill.functions.text import empty_to_null, first_match
 from yieldmill.schemas import ddl
 
 _PREFIX = "export-"
@@ -32,25 +33,25 @@ class CsvFolder:
         self._folder = Folder(spark, path)
         self._folder.create()
 
-    def exports(self) -> set[int]:
-        """The numbers of the finished exports."""
-        return {int(name.removeprefix(_PREFIX)) for name in self._folder.names() if name.startswith(_PREFIX)}
+    def exports(self) -> set[str]:
+        """The names of the finished exports."""
+        return {name for name in self._folder.names() if name.startswith(_PREFIX)}
 
-    def export(self, rows: DataFrame, number: int) -> None:
-        """Add the rows as a new export."""
+    def export(self, rows: DataFrame, name: str) -> None:
+        """Add the rows under a name from `new_export_name`."""
         draft = self._folder.draft_path()
         rows.select(*self.columns).write.options(**_WRITE_OPTIONS).csv(draft)
-        self._folder.publish(draft, _export_name(number))
+        self._folder.publish(draft, name)
 
-    def read(self, numbers: Collection[int] | None = None) -> DataFrame:
-        """All files or some exports, with `export_no`. Codes keep their leading zeros; a byte order mark is skipped."""
-        paths = [self._folder.path] if numbers is None else [self._folder / _export_name(n) for n in numbers]
+    def read(self, exports: Collection[str] | None = None) -> DataFrame:
+        """All files or some exports, with each row's `export`. Leading zeros stay; a byte order mark is skipped."""
+        paths = [self._folder.path] if exports is None else [self._folder / name for name in exports]
         rows = self.spark.read.schema(ddl(dict.fromkeys(self.columns, "string"))).options(**_READ_OPTIONS).csv(paths)
-        number = F.regexp_extract("_metadata.file_path", f"/{_PREFIX}([0-9]+)/[^/]*$", 1)
+        export = first_match(F.col("_metadata.file_path"), f"/({_PREFIX}[^/]*)/[^/]*$", 1)
         # Detecting the line end would rewrite those inside cells, so the CR of other tools' files is removed here.
         last_cell = empty_to_null(F.regexp_replace(self.columns[-1], r"\r\z", ""))
-        return rows.withColumns({self.columns[-1]: last_cell, "export_no": number.try_cast("int")})
+        return rows.withColumns({self.columns[-1]: last_cell, "export": export})
 
 
-def _export_name(number: int) -> str:
-    return f"{_PREFIX}{number:06d}"
+def new_export_name() -> str:
+    return _PREFIX + uuid.uuid4().hex

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -55,16 +54,16 @@ def land_documents(documents: DataFrame, folder: str) -> None:
 
     The executors write the files. Each appears under its final name in one step, so a retried task is harmless.
     """
-    Folder(documents.sparkSession, folder).create()
-    location = folder if urlparse(folder).scheme else os.path.abspath(folder)
-    keys = _PATH_KEYS
+    landing = Folder(documents.sparkSession, folder)
+    landing.create()
+    location = landing.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(location)
         attempt = TaskContext.get().taskAttemptId()
         for batch in batches:
             for row in batch.to_pylist():
-                parent = "/".join([root, *(f"{key}={quote(row[key], safe='')}" for key in keys)])
+                parent = "/".join([root, *(f"{key}={quote(row[key], safe='')}" for key in _PATH_KEYS)])
                 name = f"{row['page_id']}_{row['micros']}.{quote(row['charset'], safe='')}"
                 files.create_dir(parent)
                 with files.open_output_stream(f"{parent}/_{attempt}-{name}", compression=None) as stream:
@@ -73,7 +72,7 @@ def land_documents(documents: DataFrame, folder: str) -> None:
             yield batch.select(["page_id"])
 
     rows = documents.where(F.length("body") > 0).select(
-        "page_id", *keys, F.unix_micros("fetched_at").alias("micros"), "charset", "body"
+        "page_id", *_PATH_KEYS, F.unix_micros("fetched_at").alias("micros"), "charset", "body"
     )
     rows.mapInArrow(write, "page_id bigint").write.format("noop").mode("append").save()
 

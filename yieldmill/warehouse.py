@@ -55,6 +55,14 @@ def current_version(spark: SparkSession, table_folder: str) -> Version | None:
     return Version(**versions.read_json(names[-1])) if names else None
 
 
+def offered_version(spark: SparkSession, data_dir: str, spec: TableSpec) -> Version | None:
+    """What a warehouse or data folder holds of a table, or None if it doesn't have it."""
+    if version := current_version(spark, f"{data_dir}/{spec.name}"):
+        return version
+    plain = Folder(spark, spec.path_in(data_dir))
+    return Version(0, spec.stored_columns, inherited=plain.absolute_path()) if plain.exists() else None
+
+
 class Table:
     """One stored table. If it doesn't exist it is created, empty or with the contents of `start`."""
 
@@ -259,10 +267,10 @@ class Warehouse:
 
         That data is neither copied nor changed, and must stay where it is.
         """
-        source = Folder(self.spark, str(data_dir)).absolute_path()
         for spec in specs:
-            plain = Version(0, spec.stored_columns, inherited=spec.path_in(source))
-            self.ensure_table(spec, current_version(self.spark, f"{source}/{spec.name}") or plain)
+            if not (start := offered_version(self.spark, data_dir, spec)):
+                raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
+            self.ensure_table(spec, start)
         return self
 
     def row_counts(self, specs: Sequence[TableSpec]) -> DataFrame:
