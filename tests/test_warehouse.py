@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import in_order, table, tuples
 from yieldmill.periods import Period
-from yieldmill.schemas import DEBT_RATIOS, FILL_DIVIDEND, INDUSTRY, STOCK_PRICES
+from yieldmill.schemas import DEBT_RATIOS, ERROR_LOG, FILL_DIVIDEND, INDUSTRY, STOCK_PRICES
 from yieldmill.session import SHARED_FOLDER_SETTING, scratch_folder
 from yieldmill.sinks.csv_folder import CsvFolder, new_export_name
 from yieldmill.sinks.database import Database, embedded_database_url
@@ -157,6 +157,14 @@ def test_publishing_a_key_again_replaces_its_row_and_a_failure_changes_nothing(s
     assert contents(database.read(DEBT_RATIOS, "quarter")) == expected
 
 
+def test_text_times_and_their_nulls_survive_publishing(spark):
+    database = Database(spark, embedded_database_url(spark))
+    details = {"document_id": 2, "missing_headers": "公司代號", "logged_at": datetime(2024, 11, 29, 8)}
+    entries = table(spark, ERROR_LOG, [{"document_id": 1}, details], table_name="a", reason="b")
+    database.publish(entries, ERROR_LOG)
+    assert tuples(database.read(ERROR_LOG, "document_id")) == tuples(entries)
+
+
 def test_a_table_without_a_key_is_reloaded_in_the_database(spark):
     database = Database(spark, embedded_database_url(spark))
     for days in ([1], [2, 2, None]):
