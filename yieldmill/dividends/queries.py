@@ -46,7 +46,7 @@ def announcement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def dividend_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled dividends of all listed shares, as read back from the CSV folder they were exported to."""
     pages = scan_tables(spark, data_dir, DIVIDEND_PAGES, DIRECTORY_PAGES)
-    return history.export_history(scratch_warehouse(spark), *pages).read().drop("export_no")
+    return history.export_history(scratch_warehouse(spark), *pages).read().select(*DIVIDEND_HISTORY.columns)
 
 
 def dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from yieldmill.companies.register import with_industry
 from yieldmill.functions.dates import period_index
 from yieldmill.functions.numbers import number_or_null
 from yieldmill.operators.merge import stack
-from yieldmill.schemas import COMPANY_PERIOD, INDUSTRY_NORMS
+from yieldmill.schemas import AMOUNT, BALANCE_SHEET, CASHFLOW_STATEMENT, COMPANY_PERIOD, INDUSTRY_NORMS, TableSpec
 from yieldmill.session import checkpoint
 from yieldmill.warehouse import Warehouse
 
 # Flows count from 1 January, so they are divided by the number of quarters they cover. The inverse hyperbolic sine
-# is a logarithm that also takes the zeros and negative amounts which faulty loads leave.
+# is a logarithm that also takes the zeros and negative amounts which faulty loads leave. What a total's parts leave
+# unexplained is near 0 for everyone, so it exposes a slip even in a company's first statement.
 MEASURES = {
     "assets": "asinh(total_assets)",
     "debt_share": "try_divide(total_liabilities, total_assets)",
@@ -30,6 +31,9 @@ MEASURES = {
     "revenue": "asinh(operating_revenue / quarter)",
     "cost_share": "try_divide(operating_cost, operating_revenue)",
     "net_margin": "try_divide(net_profit, operating_revenue)",
+    "unexplained_assets": "try_divide(total_assets - current_assets - non_current_assets, total_assets)",
+    "unexplained_debt": "try_divide(total_liabilities - current_liabilities - non_current_liabilities, total_assets)",
+    "unexplained_cash": "try_divide(cash_end_of_period - cash_beginning_of_period - net_cash_increase, total_assets)",
 }
 
 # How many earlier quarters make a company's normal, and how many it needs before that replaces its industry's.
@@ -41,15 +45,14 @@ INDUSTRY_WEIGHT = 4
 # A median absolute deviation times this estimates a standard deviation. No spread counts as less than the floor.
 _TO_DEVIATION, _SPREAD_FLOOR = 1.4826, 0.01
 
-_BALANCE_AMOUNTS = ("total_assets", "total_liabilities", "total_equity", "current_assets", "current_liabilities")
 _INCOME_AMOUNTS = ("operating_revenue", "operating_cost", "net_profit")
 
 
 def measurements(balance: DataFrame, cashflow: DataFrame, income: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per company, period and measure: its `value`, and the company's own level, spread and history so far."""
     amounts = stack(
-        balance.select(*COMPANY_PERIOD, *(F.col(name).cast("double") for name in _BALANCE_AMOUNTS)),
-        cashflow.select(*COMPANY_PERIOD, F.col("operating_cashflow").cast("double")),
+        _as_doubles(balance, BALANCE_SHEET),
+        _as_doubles(cashflow, CASHFLOW_STATEMENT),
         income.select(*COMPANY_PERIOD, *(number_or_null(F.col(name)).alias(name) for name in _INCOME_AMOUNTS)),
     )
     statements = (
@@ -121,6 +124,11 @@ def score_statements(
     return scores(measured, warehouse[INDUSTRY_NORMS].read(), threshold)
 
 
+def _as_doubles(statements: DataFrame, spec: TableSpec) -> DataFrame:
+    amounts = (F.col(name).cast("double") for name, sql_type in spec.columns.items() if sql_type == AMOUNT)
+    return statements.select(*COMPANY_PERIOD, *amounts)
+
+
 def _median(values: Column) -> Column:
     ordered, n = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))) / 2
