@@ -77,6 +77,7 @@ def test_a_ratio_is_revised_when_its_balance_sheet_arrives(spark, warehouse, del
     assert land(schemas.CASHFLOW_STATEMENT, "a", operating_cashflow=1) == [("a", None, 0)]
     assert land(schemas.BALANCE_SHEET, "a", current_liabilities=4) == [("a", 4, 25)]
     assert land(schemas.CASHFLOW_STATEMENT, "b", operating_cashflow=1) == [("a", 4, 25), ("b", 2, 50)]
+    assert land(schemas.BALANCE_SHEET, "a", current_liabilities=1) == [("a", 1, 100), ("b", 2, 50)]
 
 
 def test_late_quotes_move_hits_bounds_and_day_counts(spark, warehouse, deliver):

@@ -65,19 +65,10 @@ def with_cashflow_ratio(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cashflow_ratio", decimal_or_zero(cover, CASHFLOW_RATIO.columns["cashflow_ratio"]))
 
 
-def operating_flows(cashflow: DataFrame, first: Period = FIRST_PERIOD) -> DataFrame:
-    """The cash-flow side of the cash-flow ratio."""
-    return filter_periods(cashflow, first).select(*COMPANY_PERIOD, "company_name", "operating_cashflow")
-
-
-def current_liabilities(balance: DataFrame, first: Period = FIRST_PERIOD) -> DataFrame:
-    """The balance-sheet side of the cash-flow ratio."""
-    return filter_periods(balance, first).select(*COMPANY_PERIOD, "current_liabilities")
-
-
 def cashflow_ratio(cashflow: DataFrame, balance: DataFrame, first: Period = FIRST_PERIOD) -> DataFrame:
     """How far each statement's operating cash covers the current liabilities of the same company and period."""
-    flows, liabilities = operating_flows(cashflow, first), current_liabilities(balance, first)
+    flows = filter_periods(cashflow, first).select(*COMPANY_PERIOD, "company_name", "operating_cashflow")
+    liabilities = filter_periods(balance, first).select(*COMPANY_PERIOD, "current_liabilities")
     return with_cashflow_ratio(flows.join(liabilities, list(COMPANY_PERIOD), "left"))
 
 

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldmill.dividends import recovery
 from yieldmill.operators.calendar import market_days
+from yieldmill.operators.filters import filter_periods
 from yieldmill.operators.merge import stack
+from yieldmill.periods import FIRST_PERIOD
 from yieldmill.prices import market
 from yieldmill.schemas import (
     BALANCE_SHEET,
@@ -27,6 +29,7 @@ from yieldmill.schemas import (
     STOCK_EX_DATE,
     STOCK_MOVES,
     STOCK_PRICES,
+    TableSpec,
 )
 from yieldmill.session import cached
 from yieldmill.statements import ratios
@@ -44,20 +47,27 @@ def cashflow_ratio(feed: Feed) -> StreamingQuery:
     """Keep `cashflow_ratio` current; a ratio is 0 until its balance sheet arrives, and is then revised.
 
     An outer join of two streams needs a watermark, which would drop late filers. Instead both streams feed one
-    aggregation, whose state per company and period is the half that has arrived so far.
+    aggregation, whose state per company and period is the last version of each half that has landed.
     """
-    halves = stack(
-        ratios.operating_flows(feed.read(CASHFLOW_STATEMENT)).withColumn("has_statement", F.lit(True)),
-        ratios.current_liabilities(feed.read(BALANCE_SHEET)),
+
+    def half(spec: TableSpec, *figures: str) -> DataFrame:
+        version = F.struct("_metadata.file_modification_time", *figures).alias(spec.name)
+        return filter_periods(feed.read(spec), FIRST_PERIOD).select(*COMPANY_PERIOD, version)
+
+    flows = half(CASHFLOW_STATEMENT, "company_name", "operating_cashflow")
+    changed = (
+        stack(flows, half(BALANCE_SHEET, "current_liabilities"))
+        .groupBy(*COMPANY_PERIOD)
+        .agg(F.max(CASHFLOW_STATEMENT.name).alias("flows"), F.max(BALANCE_SHEET.name).alias("balance"))
+        .where("flows IS NOT NULL")
+        .select(*COMPANY_PERIOD, "flows.company_name", "flows.operating_cashflow", "balance.current_liabilities")
     )
-    known = (F.max(name).alias(name) for name in halves.columns if name not in COMPANY_PERIOD)
-    changed = halves.groupBy(*COMPANY_PERIOD).agg(*known).where("has_statement")
 
     def load(batch: DataFrame) -> None:
         with cached(ratios.with_cashflow_ratio(batch)) as rows:
             ratios.upsert_cashflow_ratios(feed.warehouse, rows)
 
-    return feed.start("cashflow_ratio", changed, load)
+    return feed.start_with_state("cashflow_ratio", changed, load)
 
 
 def dividend_recovery(feed: Feed) -> StreamingQuery:

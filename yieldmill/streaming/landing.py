@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldmill.files import Folder
 from yieldmill.schemas import TableSpec
+from yieldmill.session import overridden
 from yieldmill.warehouse import Warehouse
 
 
@@ -24,13 +25,15 @@ class Feed:
 
     `landing_dir` is a data folder whose tables are folders to which Parquet files are added. With an `interval`
     such as "5 minutes" a stream keeps running; without one it takes in what has landed and stops. A backlog is cut
-    into batches of `max_batch_bytes` in the order of the files' modification times.
+    into batches of `max_batch_bytes` in the order of the files' modification times. `state_partitions` is fixed
+    when a stream with state first starts, and is the session's number of shuffle partitions unless given.
     """
 
     warehouse: Warehouse
     landing_dir: str
     interval: str | None = None
     max_batch_bytes: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stream of a landed table's rows, under its declared schema."""
@@ -53,3 +56,9 @@ class Feed:
             .trigger(**trigger)
             .start()
         )
+
+    def start_with_state(self, name: str, rows: DataFrame, load: Callable[[DataFrame], object]) -> StreamingQuery:
+        """`start` for an aggregation. A stream copies the session's settings, so they change only while it starts."""
+        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with overridden(rows.sparkSession, sizing):
+            return self.start(name, rows, load)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.dividends.yields import store_dividend_yield
@@ -62,7 +64,7 @@ def stream_dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cashflow_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash-flow ratios, after cash-flow statements and balance sheets have streamed in separately."""
-    feed = _feed(spark, data_dir)
+    feed = replace(_feed(spark, data_dir), state_partitions=spark.sparkContext.defaultParallelism)
     replay(feed, figures.cashflow_ratio, data_dir, [CASHFLOW_STATEMENT, BALANCE_SHEET], in_any_order)
     return feed.warehouse[CASHFLOW_RATIO].read()
 
