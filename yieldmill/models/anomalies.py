@@ -19,8 +19,8 @@ from yieldmill.session import checkpoint
 from yieldmill.warehouse import Warehouse
 
 # Flows count from 1 January, so they are divided by the number of quarters they cover. The inverse hyperbolic sine
-# is a logarithm that also takes the zeros and negative amounts which faulty loads leave. What a total's parts leave
-# unexplained is near 0 for everyone, so it exposes a slip even in a company's first statement.
+# is a logarithm that also takes the zeros and negative amounts which faulty loads leave. Debt that is neither current
+# nor non-current is near 0 for everyone, so it exposes a slip even in a company's first statement.
 MEASURES = {
     "assets": "asinh(total_assets)",
     "debt_share": "try_divide(total_liabilities, total_assets)",
@@ -31,9 +31,7 @@ MEASURES = {
     "revenue": "asinh(operating_revenue / quarter)",
     "cost_share": "try_divide(operating_cost, operating_revenue)",
     "net_margin": "try_divide(net_profit, operating_revenue)",
-    "unexplained_assets": "try_divide(total_assets - current_assets - non_current_assets, total_assets)",
     "unexplained_debt": "try_divide(total_liabilities - current_liabilities - non_current_liabilities, total_assets)",
-    "unexplained_cash": "try_divide(cash_end_of_period - cash_beginning_of_period - net_cash_increase, total_assets)",
 }
 
 # How many earlier quarters make a company's normal, and how many it needs before that replaces its industry's.
