@@ -116,13 +116,13 @@ def test_nearest_neighbours_match_brute_force(spark, many_partitions, size):
     assert tuples(nearest_neighbours(rows, "id", ["x", "y", "z"], 5)) == expected
 
 
-@pytest.mark.parametrize("max_gram_width", [100, 1])
-def test_singular_values_match_numpy_by_either_method(spark, max_gram_width):
+@pytest.mark.parametrize("shape", [(50, 7), (50, 70), (200, 5000)])
+def test_singular_values_of_narrow_and_wide_matrices_match_numpy(spark, shape):
     draw = np.random.default_rng(4)
-    matrix = draw.normal(size=(50, 70)) * (draw.random((50, 70)) < 0.6)
+    matrix = draw.normal(size=shape) * (draw.random(shape) < 0.6)
     sparse = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in matrix]
     rows = spark.createDataFrame(sparse, "at array<int>, values array<double>")
-    found, vectors = top_singular_vectors(rows, 70, 3, max_gram_width)
+    found, vectors = top_singular_vectors(rows.coalesce(2), shape[1], 3)
     assert found == pytest.approx(np.linalg.svd(matrix).S[:3])
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(found)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +16,8 @@ def constant(value: list | dict, sql_type: str) -> Column:
 
 def all_but_first(items: Column) -> Column:
     return F.filter(items, lambda _, at: at > 0)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

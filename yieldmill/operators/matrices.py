@@ -1,25 +1,23 @@
-"""Linear algebra on a matrix with any number of rows, each held as an array of column numbers and one of values."""
+"""Linear algebra on matrices with any number of rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from yieldmill.session import ship_by_value
 
 ship_by_value(__name__)
 
-# Up to this width the Gram matrix takes at most 128 MB, and one pass over the rows is enough.
-MAX_GRAM_WIDTH = 4096
-
-_ROWS_AT_A_TIME = 1024
-_BAND_HEIGHT = 32
+_CELLS_AT_A_TIME = 1 << 20
+_PARTIAL_SUMS = 16
+_SPARE_VECTORS = 61
+_BLOCKS_KEPT = 6
 
 
 def dense_rows(columns: pa.Array, values: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -30,50 +28,54 @@ def dense_rows(columns: pa.Array, values: pa.Array, width: int | None = None) ->
     return filled, present
 
 
-def top_singular_vectors(
-    rows: DataFrame, width: int, k: int, max_gram_width: int = MAX_GRAM_WIDTH
-) -> tuple[np.ndarray, np.ndarray]:
+def sum_over_batches(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], batch_rows: int
+) -> np.ndarray:
+    """The sum of an array of fixed shape over all batches of rows: in each task, then in a few groups of tasks."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(first, batch_rows) for batch in batches for first in range(0, len(batch), batch_rows))
+        total = sum(map(term, parts), np.zeros(shape))
+        if total.any():
+            yield pa.record_batch({"group": [TaskContext.get().partitionId() % _PARTIAL_SUMS], "sum": [total.tobytes()]})
+
+    def sum_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch["sum"])
+        yield pa.record_batch({"sum": [total.tobytes()]})
+
+    sums = rows.mapInArrow(sum_partition, "group long, sum binary").groupBy("group").applyInArrow(sum_group, "sum binary")
+    return sum((np.frombuffer(cells).reshape(shape) for (cells,) in sums.collect()), np.zeros(shape))
+
+
+def top_singular_vectors(rows: DataFrame, width: int, k: int, tolerance: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
     """The `k` largest singular values and, as columns, their right vectors; both are 0 beyond the matrix's rank.
 
-    `rows` has two columns: the ascending column numbers from 0, and the values. A matrix too wide for its Gram
-    matrix goes to MLlib's iterative solver, which takes many passes but little memory.
+    `rows` has two array columns: the column numbers from 0, and the values. This is a block Krylov iteration. Each
+    pass over the rows multiplies a narrow block of vectors by the matrix and its transpose, until the residuals of
+    the wanted vectors are below `tolerance` times the largest squared value. Memory is linear in the width.
     """
-    rows = rows.toDF("columns", "values")
-    if width <= max_gram_width:
-        squares, found = np.linalg.eigh(_gram(rows, width))
-        strengths, found = np.sqrt(squares[::-1][:k].clip(0)), found[:, ::-1][:, :k]
-    else:
-        sparse = rows.rdd.map(lambda row: Vectors.sparse(width, *row))
-        decomposition = RowMatrix(sparse, numCols=width).computeSVD(min(k, width))
-        strengths, found = decomposition.s.toArray(), decomposition.V.toArray()
+    block_size = min(k + _SPARE_VECTORS, width)
+    basis, images = np.zeros((2, width, 0))
+    residuals = np.random.default_rng(0).normal(size=(width, block_size))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, _gram_times(rows, block)])
+        squares, rotation = (part[..., ::-1][..., : _BLOCKS_KEPT * block_size] for part in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ rotation, images @ rotation
+        residuals = (images - basis * squares)[:, :block_size]
+        if basis.shape[1] == width or np.linalg.norm(residuals[:, :k], axis=0).max() <= tolerance * squares[0]:
+            break
+    strengths = np.sqrt(squares[:k].clip(0))
     # Squaring the matrix leaves the root of the rounding error where a singular value should be 0.
-    rank = int((strengths > strengths.max(initial=0) * 1e-7).sum())
+    rank = int((strengths > strengths[0] * 1e-7).sum())
     values, vectors = np.zeros(k), np.zeros((width, k))
-    values[:rank], vectors[:, :rank] = strengths[:rank], found[:, :rank]
+    values[:rank], vectors[:, :rank] = strengths[:rank], basis[:, :rank]
     return values, vectors
 
 
-def _gram(rows: DataFrame, width: int) -> np.ndarray:
-    """The matrix's transpose times itself. Each task sums over its rows, and Spark adds the sums band by band."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
-                block, _ = dense_rows(*batch.slice(start, _ROWS_AT_A_TIME).columns, width)
-                total += block.T @ block
-        for top in range(0, width, _BAND_HEIGHT):
-            if (band := total[top : top + _BAND_HEIGHT]).any():
-                yield pa.record_batch({"top": [top], "cells": [band.tobytes()]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            total = total + sum(np.frombuffer(cells.as_buffer()) for cells in batch["cells"])
-        yield pa.record_batch({"top": batch["top"][:1], "cells": [total.tobytes()]})
-
-    schema = "top bigint, cells binary"
-    gram = np.zeros((width, width))
-    for top, cells in rows.mapInArrow(multiply, schema).groupBy("top").applyInArrow(add, schema).collect():
-        gram[top : top + _BAND_HEIGHT] = np.frombuffer(cells).reshape(-1, width)
-    return gram
+def _gram_times(rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    def term(batch: pa.RecordBatch) -> np.ndarray:
+        part, _ = dense_rows(*batch.columns, len(block))
+        return part.T @ (part @ block)
+
+    return sum_over_batches(rows, term, block.shape, _CELLS_AT_A_TIME // len(block) + 1)
