@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from yieldmill.llm.page_tokens import TEXT, remembered
 from yieldmill.llm.wrappers import GROUP, Slot, Term, Wrapper, slots_in
@@ -21,8 +22,8 @@ _DESCRIBING = re.compile(r"\s(?:category|has|no|tag|with|without)[-_]\S*")
 # The elements that running text is made of.
 _PROSE_TAGS = frozenset([TEXT, GROUP, *"blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
 
-# A text must have been the same this often to count as part of the site's template.
-_TEMPLATE_EVIDENCE = 4
+# A text belongs to the site's template if it never varies and is on half of the pages, and on at least this many.
+_TEMPLATE_PAGES = 4
 
 Path = tuple[Term, ...]
 
@@ -34,17 +35,19 @@ def article_blocks(wrapper: Wrapper) -> list[int]:
     all the site's pages. The article is the `article` element around the body, or else what runs from the headline
     to the body's end. Furniture, template text and lists of links within it are left out.
     """
-    page = Term("html", _pruned(wrapper, any(slot.constant is None for slot in _own_slots(wrapper))))
-    bodies = list(_paths((page,)))
+    # Where no slot varies, the pages are all copies and show nothing about the template.
+    n_pages = max((slot.n_texts for slot in _single_slots(wrapper) if slot.constant is None), default=math.inf)
+    page = Term("html", _pruned(wrapper, max(n_pages / 2, _TEMPLATE_PAGES)))
+    bodies = [path for path in _paths((page,)) if any(slot.blocks for slot in _prose(path[-1]))]
     marked = [path for path in bodies if any(_tag(term) in ("article", "main") for term in path)]
-    path = max(marked or bodies, key=_promise)
+    path = max(marked or bodies, key=_promise, default=(page,))
     if articles := [term for term in path if _tag(term) == "article"]:
         return sorted(_content(articles[-1:], path))
-    body = next((term for term in path[-2:] if term.repeated), path[-1])
-    blocks = _content([body], path)
-    headlines = [n for p in bodies for term in p[-1].inner if _tag(term) == "h1" for n in _content([term], path)]
-    first = max((n for n in headlines if n <= min(blocks, default=-1)), default=min(blocks, default=0))
-    return sorted(n for n in _content([page], path) if first <= n <= max(blocks, default=-1))
+    # A repeated body, such as a run of sections, is one article together with its siblings.
+    body = _content([next((term for term in path[-2:] if term.repeated), path[-1])], path) or [-1]
+    headlines = [number for number in _content(_find(page.inner, "h1"), path) if number <= min(body)]
+    first, last = max(headlines, default=min(body)), max(body)
+    return sorted(number for number in _content([page], path) if first <= number <= last)
 
 
 def _tag(term: Term) -> str:
@@ -52,33 +55,40 @@ def _tag(term: Term) -> str:
 
 
 @remembered
-def _is_furniture(label: str) -> bool:
+def _names_furniture(label: str) -> bool:
     tag, _, names = _DESCRIBING.sub("", label).partition(" ")
     return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(re.split(r"[\W_]+", names))
 
 
-def _own_slots(terms: Wrapper) -> Iterator[Slot]:
-    """The slots outside of furniture that a page has at most once. If none varies, the pages are all copies."""
+def _is_furniture(term: Term) -> bool:
+    """Whatever it is called, an element that wraps the page's content is not; some sites put it all in a form."""
+    if not _names_furniture(term.label) or any(_find([term], "main")):
+        return False
+    articles = list(_find([term], "article"))
+    return not (articles or any(_find([term], "h1"))) if _tag(term) == "form" else not any(_find(articles, "h1"))
+
+
+def _single_slots(terms: Wrapper) -> Iterator[Slot]:
+    """The slots outside of furniture that a page has at most once."""
     for term in terms:
-        if not term.repeated and not _is_furniture(term.label):
-            yield from [term.slot] if term.slot else _own_slots(term.inner)
+        if not term.repeated and not _names_furniture(term.label):
+            yield from [term.slot] if term.slot else _single_slots(term.inner)
 
 
-def _find(terms: Wrapper, tag: str) -> Iterator[Term]:
+def _find(terms: Iterable[Term], tag: str) -> Iterator[Term]:
     for term in terms:
         yield from [term] if _tag(term) == tag else _find(term.inner, tag)
 
 
-def _pruned(terms: Wrapper, pages_differ: bool, in_article: bool = False) -> Wrapper:
-    """The terms that this page has, less furniture and template text. An article's own header keeps its headline."""
+def _pruned(terms: Iterable[Term], template_pages: float, in_article: bool = False) -> Wrapper:
+    """The terms less furniture and template text. An article's own header keeps its headline."""
     kept = []
     for term in terms:
         if term.slot:
-            is_template = pages_differ and term.slot.constant is not None and term.slot.n_texts >= _TEMPLATE_EVIDENCE
-            kept += [term] if term.slot.blocks and not is_template else []
-        elif _is_furniture(term.label) and not any(_find((term,), "main")):
-            kept += _pruned(tuple(_find(term.inner, "h1")), pages_differ) if in_article else []
-        elif inner := _pruned(term.inner, pages_differ, in_article or _tag(term) in ("article", "main")):
+            kept += [term] if term.slot.constant is None or term.slot.n_texts < template_pages else []
+        elif _is_furniture(term):
+            kept += _pruned(_find(term.inner, "h1"), template_pages) if in_article else []
+        elif inner := _pruned(term.inner, template_pages, in_article or _tag(term) in ("article", "main")):
             kept.append(term._replace(inner=inner))
     return tuple(kept)
 
@@ -91,22 +101,23 @@ def _paths(path: Path) -> Iterator[Path]:
         yield from _paths((*path, term))
 
 
-def _promise(path: Path) -> float:
-    """An element's unlinked prose. Inside a repeated record, such as a reader's comment, it counts far less."""
+def _prose(element: Term) -> Iterator[Slot]:
+    for term in element.inner:
+        if _tag(term) in _PROSE_TAGS:
+            yield from [term.slot] if term.slot else _prose(term)
 
-    def prose(terms: Wrapper) -> int:
-        own = (term for term in terms if _tag(term) in _PROSE_TAGS)
-        return sum(term.slot.n_chars - term.slot.n_linked if term.slot else prose(term.inner) for term in own)
 
-    return prose(path[-1].inner) / (8 if any(term.repeated for term in path) else 1)
+def _promise(path: Path) -> float:
+    """An element's unlinked prose. Inside a repeated record, such as a reader's comment, it counts far less."""
+    n_chars = sum(slot.n_chars - slot.n_linked for slot in _prose(path[-1]))
+    return n_chars / (8 if any(term.repeated for term in path) else 1)
 
 
-def _content(terms: Wrapper | list[Term], body: Path) -> list[int]:
+def _content(terms: Iterable[Term], body: Path) -> list[int]:
     """The page's blocks under the terms, less those of boxes and lists that are nearly all links."""
     blocks = []
     for term in terms:
-        slots = list(slots_in((term,)))
         is_box = _tag(term) in ("div", "section", "ul", "ol") and not any(term is above for above in body)
-        if not (is_box and sum(slot.n_linked for slot in slots) > 0.8 * sum(slot.n_chars for slot in slots)):
+        if not (is_box and sum(slot.n_linked - 0.8 * slot.n_chars for slot in slots_in(term.inner)) > 0):
             blocks += term.slot.blocks if term.slot else _content(term.inner, body)
     return blocks
