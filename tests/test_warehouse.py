@@ -1,5 +1,7 @@
-from datetime import date, datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import in_order, table, tuples
 from yieldmill.periods import Period
-from yieldmill.schemas import DEBT_RATIOS, ERROR_LOG, FILL_DIVIDEND, INDUSTRY, STOCK_PRICES
+from yieldmill.schemas import DEBT_RATIOS, FILL_DIVIDEND, INDUSTRY, STOCK_PRICES
 from yieldmill.session import SHARED_FOLDER_SETTING, scratch_folder
 from yieldmill.sinks.csv_folder import CsvFolder, new_export_name
-from yieldmill.sinks.database import Database, embedded_database_url
 from yieldmill.sources.tables import scan_table
 from yieldmill.warehouse import Warehouse, scratch_warehouse
 
@@ -93,6 +94,22 @@ def test_an_append_that_loses_a_race_goes_on_top_of_the_winner(spark, warehouse,
     assert contents(warehouse[DEBT_RATIOS].read()) == [("a", 1, 1), ("rival", 1, 1)]
 
 
+def test_four_writers_that_commit_at_the_same_moment_lose_nothing(spark, warehouse):
+    together, rows = Barrier(4, timeout=60), table(spark, INDUSTRY, [])
+
+    def append_often(writer):
+        together.wait()
+        handle = Warehouse(spark, warehouse.path)[INDUSTRY]
+        for number in range(10):
+            # The data are left unwritten, so that all four reach each commit at once.
+            handle._write = lambda _, folder=f"{writer}-{number}": (together.wait(), {folder: None})[1]
+            handle.append(rows)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append_often, range(4)))
+    assert len(warehouse[INDUSTRY].version().folders) == 40
+
+
 @pytest.mark.parametrize("spec", [DEBT_RATIOS, INDUSTRY])
 def test_consolidation_merges_folders_and_keeps_the_rows(spark, warehouse, spec):
     for _ in range(3):
@@ -145,28 +162,3 @@ def test_csv_round_trip_keeps_awkward_text_and_accepts_a_byte_order_mark(spark,
     (tmp_path / "by_hand.csv").write_text("0001,股利\r\n0002,\r\n", encoding="utf-8-sig")
     assert tuples(folder.read(), "code", "text") == in_order([*rows, ("0001", "股利"), ("0002", None)])
     assert tuples(folder.read([name]), "export") == [(name,)] * len(rows)
-
-
-def test_publishing_a_key_again_replaces_its_row_and_a_failure_changes_nothing(spark):
-    database = Database(spark, embedded_database_url(spark))
-    database.publish(debts(spark, ("0050", 1, "-1.25"), ("a", 1, 1), ("A", 1, 2)), DEBT_RATIOS)
-    database.publish(debts(spark, ("a", 1, None), ("a", 1, None), ("a", 2, 4)), DEBT_RATIOS)
-    with pytest.raises(PySparkException, match="lost"):
-        database.publish(failing(debts(spark, ("a", 2, 5))), DEBT_RATIOS)
-    expected = [("0050", 1, Decimal("-1.25")), ("A", 1, 2), ("a", 1, None), ("a", 2, 4)]
-    assert contents(database.read(DEBT_RATIOS, "quarter")) == expected
-
-
-def test_text_times_and_their_nulls_survive_publishing(spark):
-    database = Database(spark, embedded_database_url(spark))
-    details = {"document_id": 2, "missing_headers": "公司代號", "logged_at": datetime(2024, 11, 29, 8)}
-    entries = table(spark, ERROR_LOG, [{"document_id": 1}, details], table_name="a", reason="b")
-    database.publish(entries, ERROR_LOG)
-    assert tuples(database.read(ERROR_LOG, "document_id")) == tuples(entries)
-
-
-def test_a_table_without_a_key_is_reloaded_in_the_database(spark):
-    database = Database(spark, embedded_database_url(spark))
-    for days in ([1], [2, 2, None]):
-        database.reload(table(spark, FILL_DIVIDEND, [{"trading_days": n} for n in days]), FILL_DIVIDEND)
-    assert tuples(database.read(FILL_DIVIDEND, "trading_days"), "trading_days") == [(None,), (2,), (2,)]

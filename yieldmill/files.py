@@ -1,4 +1,4 @@
-"""Small-file operations on any file system that Spark is configured for. Nothing here deletes."""
+"""Small-file operations on any file system that Spark is configured for. Nothing that was published is deleted."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +17,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -28,6 +30,10 @@ class Folder:
         """Like `absolute_path`, but percent-encoded."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The file system's settings that start with `prefix`, without it."""
+        return dict(self._fs.getConf().getPropsWithPrefix(prefix))
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 
@@ -46,12 +52,10 @@ class Folder:
         return self / f"_draft-{uuid.uuid4().hex}"
 
     def publish(self, draft: str, name: str) -> None:
-        """Make a finished file or folder visible under `name` in one step, never replacing an entry."""
-        target = self._hadoop_path(self / name)
-        if self._fs.exists(target):
-            raise FileExistsError(self / name)
-        if not self._fs.rename(self._hadoop_path(draft), target):
-            raise OSError(f"Could not publish {draft} as {self / name}")
+        """Make a finished file or folder visible under `name` in one step. Of rival files for a name, one gets it."""
+        source, target = self._hadoop_path(draft), self._hadoop_path(self / name)
+        if self._fs.exists(target) or not self._move(source, target):
+            raise FileExistsError(self / name) if self._fs.exists(target) else OSError(f"Could not publish {draft}")
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._hadoop_path(self / name))
@@ -69,3 +73,15 @@ class Folder:
         finally:
             stream.close()
         self.publish(draft, name)
+
+    def _move(self, source, target) -> bool:
+        """HDFS refuses to rename a file onto another. A local rename replaces it, but a hard link doesn't."""
+        if self._fs.getUri().getScheme() != "file" or self._fs.getFileStatus(source).isDirectory():
+            return self._fs.rename(source, target)
+        try:
+            self._jvm.java.nio.file.Files.createLink(*(self._fs.pathToFile(path).toPath() for path in (target, source)))
+        except Py4JJavaError:
+            if not self._fs.exists(target):
+                raise
+            return False
+        return self._fs.delete(source, False)

@@ -68,7 +68,9 @@ DIVIDEND_SUM = "decimal(20,4)"
 
 BY_PERIOD = Partitioning("period", "year * 10 + quarter")
 BY_MONTH = Partitioning("month", "year(record_date) * 100 + month(record_date)")
-BY_STOCK_BUCKET = Partitioning("bucket", "pmod(hash(stock_code), 16)")
+BY_EX_YEAR = Partitioning("ex_year", "year(ex_dividend_date)")
+# The number of buckets is a property of each stored table; see `Table.rebucket`.
+BY_STOCK_BUCKET = Partitioning("bucket", "pmod(hash(stock_code), {buckets})")
 
 PERIOD = ("year", "quarter")
 COMPANY_PERIOD = ("stock_code", *PERIOD)
@@ -235,6 +237,15 @@ COMPANY_VERSIONS = TableSpec(
     },
     key=("stock_code", "version_no"),
 )
+SECURITIES = TableSpec(
+    "securities",
+    {
+        **_typed("string", "market stock_code stock_name"),
+        **_typed("timestamp", "first_seen last_seen"),
+        "is_listed": "boolean",
+    },
+    key=("market", "stock_code"),
+)
 INCOME_RATIOS = TableSpec(
     "income_ratios",
     {
@@ -267,6 +278,14 @@ DIVIDEND_YIELD = TableSpec(
         "dividend_yield": "double",
     },
 )
+COMBINED_YIELD = TableSpec(
+    "combined_yield", {"stock_code": "string", **DIVIDEND_YIELD.columns, "source": "string"}, key=STOCK_EX_DATE
+)
+YIELD_PORTFOLIOS = TableSpec(
+    "yield_portfolios",
+    {**_typed("int", "hold_year portfolio"), "stock_code": "string", **_typed("double", "mean_yield factor")},
+    key=("hold_year", "stock_code"),
+)
 CONSISTENT_YIELD = TableSpec(
     "consistent_yield",
     {"format_year": "timestamp_ntz", "stock_code": "string", "avg_dividend_yield": "double"},
@@ -315,7 +334,10 @@ DIVIDEND_RECOVERY = TableSpec(
         "trading_days": "int",
         "fill_date": "date",
     },
+    key=(*STOCK_EX_DATE, "pre_ex_dividend_close_price"),
     lineage=_typed("date", "first_quote_date first_hit"),
+    partitioning=BY_EX_YEAR,
+    order=("stock_code",),
 )
 MARKET_DATES = TableSpec("market_dates", {"record_date": "date"}, key=("record_date",))
 STOCK_MOVES = TableSpec(
@@ -344,6 +366,8 @@ ERROR_LOG = TableSpec(
     key=("table_name", "document_id", "reason"),
 )
 EXPORTED_PAGES = TableSpec("exported_pages", {"page_id": "bigint", "export": "string"}, key=("page_id",))
+LOADED_QUOTE_FILES = TableSpec("loaded_quote_files", {"file_id": "bigint"}, key=("file_id",))
+LOADED_NOTICE_PAGES = TableSpec("loaded_notice_pages", {"page_id": "bigint"}, key=("page_id",))
 QUARANTINED_ANNOUNCEMENTS = TableSpec(
     "quarantined_announcements", {**DIVIDEND_ANNOUNCEMENTS.columns, "reason": "string"}
 )
@@ -363,3 +387,9 @@ def status_table(loaded: TableSpec) -> TableSpec:
         },
         key=("market", "kind", *PERIOD),
     )
+
+
+def page_ledger(loaded: TableSpec) -> TableSpec:
+    """The table of the statement pages that the load of `loaded` has parsed, each with its outcome."""
+    keys = {name: sql_type for name, sql_type in STATEMENT_PAGES.columns.items() if name != "body"}
+    return TableSpec(f"{loaded.name}_pages", {**keys, "fault": "string", "n_rows": "int"}, key=("page_id",))

@@ -85,6 +85,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a table: compressed, readable by column, and of a size that the planner knows."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of one block. Lineage stays, so lost partitions are computed again."""

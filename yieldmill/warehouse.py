@@ -8,7 +8,8 @@ doesn't concern are neither read nor rewritten.
     <warehouse>/<table>/versions/00000007.json
     <warehouse>/<table>/data/<write>/period=1133/part-....parquet
 
-Nothing is ever deleted here. Several processes may append to a table at once; any other change needs it alone.
+Nothing is ever deleted here. Several processes may append to a table at once, wherever only one of them can claim
+a file name: locally, on HDFS and on stores with atomic renames, but not on S3. Any other change needs it alone.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import sys
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Collection, Container, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Collection, Container, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -29,7 +30,7 @@ from yieldmill.files import Folder
 from yieldmill.operators import merge
 from yieldmill.operators.filters import filter_periods
 from yieldmill.periods import Period
-from yieldmill.schemas import BY_MONTH, BY_PERIOD, Partitioning, TableSpec, ddl, quoted
+from yieldmill.schemas import BY_MONTH, BY_PERIOD, BY_STOCK_BUCKET, Partitioning, TableSpec, ddl, quoted
 from yieldmill.session import cached, scratch_folder
 
 
@@ -38,7 +39,8 @@ class Version:
     """What a table consists of at one time.
 
     `folders` maps each data folder to its partition. `inherited` is Parquet data from before the table existed,
-    read where it lies; `superseded` lists the partitions that have been rewritten since.
+    read where it lies; `superseded` lists the partitions that have been rewritten since. `sources` notes, for a
+    calculated table, the versions of the tables that it was last brought up to date with.
     """
 
     number: int
@@ -46,6 +48,8 @@ class Version:
     folders: Mapping[str, int | None] = field(default_factory=dict)
     inherited: str | None = None
     superseded: Sequence[int] = ()
+    buckets: int = 16
+    sources: Mapping[str, int] = field(default_factory=dict)
 
 
 def current_version(spark: SparkSession, table_folder: str) -> Version | None:
@@ -70,7 +74,8 @@ class Table:
         self.spark, self.path, self.spec = spark, path, spec
         self._lock = threading.RLock()
         if current_version(spark, path) is None:
-            self._publish(start or Version(0, spec.stored_columns))
+            with suppress(FileExistsError):
+                self._publish(start or Version(0, spec.stored_columns))
 
     def read(self, partitions: Collection[int] | None = None, lineage: bool = False) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect the result."""
@@ -91,11 +96,38 @@ class Table:
         listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
         return self._read(set(map(self._month, days)), lineage).where(f"record_date IN ({listed})")
 
-    def replace(self, rows: DataFrame) -> None:
+    def read_around(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of an earlier version, and those that were written since."""
+        then, now = self.version(number), self.version()
+        added = {folder: at for folder, at in now.folders.items() if folder not in then.folders}
+        return self._read(None, version=then), self._read(None, version=Version(now.number, now.columns, added))
+
+    def changed_since(self, number: int) -> set[int] | None:
+        """The partitions that differ from those of an earlier version; None if that could be any of them."""
+        then, now = self.version(number), self.version()
+        moved = {at for _, at in then.folders.items() ^ now.folders.items()} | {*then.superseded} ^ {*now.superseded}
+        return moved if then.inherited == now.inherited else None
+
+    @contextmanager
+    def catching_up(self, scope: str, *sources: Table) -> Iterator[set[int] | None]:
+        """Yield the partitions of the sources that changed since the last such block of this `scope` succeeded.
+
+        That is None, meaning all, the first time. The block is to bring this table up to date with them.
+        """
+        now = {f"{scope} {source.path}": source.version().number for source in sources}
+        then = self.version().sources
+        changes = [source.changed_since(then[name]) if name in then else None for name, source in zip(now, sources)]
+        yield None if None in changes else set().union(*changes)
+        with self._lock:
+            old = self.version()
+            self._publish(replace(old, number=old.number + 1, sources={**old.sources, **now}))
+
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Replace the rows and the schema."""
-        folders = self._write(rows)
+        folders = self._write(rows, buckets)
         with self._lock:
-            self._publish(Version(self.version().number + 1, dict(rows.dtypes), folders))
+            old = self.version()
+            self._publish(Version(old.number + 1, dict(rows.dtypes), folders, buckets=buckets or old.buckets))
 
     def reload(self, rows: DataFrame) -> None:
         """Replace the rows, converting them to the table's schema."""
@@ -112,17 +144,20 @@ class Table:
         """Add the rows whose key isn't stored yet."""
         self.append(merge.new_rows(rows, self.read(lineage=True), keys) if self.has_data() else rows)
 
-    def upsert(self, rows: DataFrame, order_by: Sequence[str] = (), **rules: Sequence[str]) -> None:
+    def upsert(
+        self, rows: DataFrame, order_by: Sequence[str] = (), within: Collection[int] | None = None, **rules: Sequence[str]
+    ) -> None:
         """Insert or replace by key as `merge.upsert` does, rewriting only the partitions concerned.
 
-        The rows may repeat a key only if `order_by` says which of them counts.
+        The rows may repeat a key only if `order_by` says which of them counts. A caller that knows the partitions
+        they lie `within` spares them being computed twice.
         """
         rows = self._conform(rows)
         with self._lock:
             if not self.has_data() and not order_by:
                 self.append(rows)
             elif self.spec.partitioning:
-                touched = self.partitions_of(rows)
+                touched = self.partitions_of(rows) if within is None else within
                 merged = merge.upsert(self.read(touched, lineage=True), rows, self.spec.key, order_by, **rules)
                 self.replace_partitions(merged, touched)
             else:
@@ -149,26 +184,33 @@ class Table:
             elif scattered:
                 self.reload(self.read(lineage=True).hint("rebalance"))
 
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite a bucketed table. A change rewrites the buckets it touches, so have far more than it has stocks."""
+        self._require(BY_STOCK_BUCKET)
+        self.replace(self.read(lineage=True), buckets)
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that these rows belong to: periods, months or a fixed number of buckets."""
-        return {value for (value,) in rows.selectExpr(self.spec.partitioning.expression).distinct().collect()}
+        """The partitions that these rows belong to: periods, months or buckets."""
+        return {value for (value,) in rows.selectExpr(self._partition()).distinct().collect()}
 
     def has_data(self) -> bool:
         """Whether anything was written or inherited; the files aren't opened, and may hold no rows."""
         version = self.version()
         return bool(version.folders or version.inherited)
 
-    def version(self) -> Version:
-        return current_version(self.spark, self.path)
+    def version(self, number: int | None = None) -> Version:
+        if number is None:
+            return current_version(self.spark, self.path)
+        return Version(**Folder(self.spark, f"{self.path}/versions").read_json(f"{number:08d}.json"))
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer reads, for whoever enforces retention."""
         data, used = Folder(self.spark, f"{self.path}/data"), self.version().folders
         return [data / name for name in data.names() if not any(folder.startswith(data / name) for folder in used)]
 
-    def _read(self, partitions: Container[int] | None, lineage: bool = False) -> DataFrame:
+    def _read(self, partitions: Container[int] | None, lineage: bool = False, version: Version | None = None) -> DataFrame:
         """The folders of these partitions, and all that is left of the inherited rows."""
-        version = self.version()
+        version = version or self.version()
         reader = self.spark.read.schema(ddl(version.columns))
         parts = []
         if version.inherited:
@@ -194,9 +236,12 @@ class Table:
         if self.spec.partitioning != partitioning:
             raise ValueError(f"{self.spec.name} is not partitioned by {partitioning.name}")
 
+    def _partition(self, buckets: int | None = None) -> str:
+        return self.spec.partitioning.expression.format(buckets=buckets or self.version().buckets)
+
     def _in_partitions(self, partitions: Collection[int]) -> str:
         listed = ", ".join(map(str, sorted(partitions)))
-        return f"({self.spec.partitioning.expression} IN ({listed}))" if partitions else "false"
+        return f"({self._partition()} IN ({listed}))" if partitions else "false"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types. Only lineage columns may be left out."""
@@ -211,13 +256,13 @@ class Table:
             )
         )
 
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
+    def _write(self, rows: DataFrame, buckets: int | None = None) -> dict[str, int | None]:
         """Write to a new folder and return what was made, as in `Version.folders`."""
         target = Folder(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
         if not self.spec.partitioning:
             _write_in_order(rows, self.spec.order, target.path)
             return {target.path: None}
-        column, expression = self.spec.partitioning
+        column, expression = self.spec.partitioning.name, self._partition(buckets)
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         arranged = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
         arranged.sortWithinPartitions(column, *self.spec.order).write.partitionBy(column).parquet(target.path)
