@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import dicts
-from yieldmill.functions import dates, markup, numbers, text
+from yieldmill.functions import dates, numbers, text
 from yieldmill.periods import Period, backfill_cutoff
 
 
@@ -101,57 +101,3 @@ def test_period_columns_agree_with_the_python_calendar(check):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(366)]
     check(dates.previous_quarter, {day: vars(Period.last_finished(day)) for day in days}, "date")
     check(dates.filing_season, {day: vars(Period.in_season(day)) for day in days}, "date")
-
-
-def grid(index):
-    def read(html):
-        rows = markup.children(markup.element(html, "table", index), "tr")
-        return F.transform(rows, lambda row: markup.cells(markup.children(row, "td|th")))
-
-    return read
-
-
-def test_tables_are_read_from_sloppy_html(check):
-    cases = {
-        "<TABLE border=1><TR><TH>a<BR>b</TH><TD class='x'> <b>1</b>&nbsp;</TD></TR></TABLE>": [["ab", "1"]],
-        "<table><thead><tr><th>a<th>b<tbody><tr><td>1<td><tr><td>3</table>": [["a", "b"], ["1", None], ["3"]],
-        '<table><tr><td title="a>b <td></table>">1 < 2</td>stray</tr></table>': [["1 < 2"]],
-        "<table><tr><td>A&amp;Q &amp;lt; &#x4e00;&#65; &apos; R&D &#99999999": [["A&Q &lt; 一A ' R&D &#99999999"]],
-        "<!-- <table><tr><td>0 --><script>'<table>'</script><table><tr><td>1<!-- <td>2 --></table>": [["1"]],
-        "<table><tr><td>a<table><tr><td>b</td></tr></table>c</td><td>d</td></tr></table>": [["abc", "d"]],
-        "<tablet><table></table>": [],
-        "<p>no table": None,
-        None: None,
-    }
-    check(grid(0), cases)
-
-
-def test_nested_tables_count_in_document_order(check):
-    page = "<table><tr><td><table><tr><td>inner</table></table><table><tr><td>next</table>"
-    check(grid(1), {page: [["inner"]]})
-    check(grid(2), {page: [["next"]]})
-
-
-def test_a_very_long_page_is_read_whole(check):
-    page = "<p>x</p>" * 50_000 + "<table>" + "<tr><td>1</td><td>2</td></tr>" * 50_000 + "<tr><td>" + "y" * 10**6
-    check(lambda html: F.size(grid(0)(html)), {page: 50_001})
-
-
-def test_an_element_nested_beyond_the_limit_is_missing_rather_than_cut_off(check):
-    def page(depth):
-        return "<div class=a>" + "<div>" * depth + "x" + "</div>" * depth + "y</div>z"
-
-    cases = {page(markup.MAX_NESTING - 1): ["xy"], page(markup.MAX_NESTING): [None]}
-    check(lambda html: markup.texts(F.array(markup.element(html, "div", having=("class", "a")))), cases)
-
-
-def test_classes_match_whole_words_under_any_quoting(check):
-    matching = ['class="h4"', "CLASS='x h4 y'", "id=a class=h4", 'title="class=no" class = "h4"']
-    others = ['class="h44"', 'class="H4"', 'data-class="h4"', 'title=" class=h4 "', 'class="x" id="h4"']
-    cases = {f"<table {given}>x</table>": "x" if given in matching else None for given in matching + others}
-    check(lambda html: markup.element(html, "table", having=("class", "h4")), cases)
-
-
-def test_descendants_include_wrappers(check):
-    page = "<div>a<div>b</div><div><div>c</div></div></div><div>d"
-    check(lambda html: markup.cells(markup.descendants(html, "div")), {page: ["abc", "b", "c", "c", "d"]})

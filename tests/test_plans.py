@@ -48,12 +48,14 @@ def test_recovery_reads_three_price_columns(spark, sample_dir, plan_of):
     assert scans == {"record_date:date", "record_date:date,stock_code:string,highest_price:double"}
 
 
-def test_pages_are_chosen_in_the_scan_and_parsed_once_in_the_jvm(spark, sample_dir, plan_of):
+def test_pages_are_chosen_in_the_scan_and_parsed_once(spark, sample_dir, plan_of):
     pages, period = scan_table(spark, sample_dir, schemas.STATEMENT_PAGES), Period(113, 3)
     plan = plan_of(typed_rows(checked_tables(pages, BALANCE_FORM, period, period), BALANCE_FORM))
     assert re.search(r"PushedFilters: .*year,113.*", plan) and "EqualTo(kind,balance)" in plan
-    assert plan.count("regexp_extract_all(body") == 1
-    assert "Python" not in plan + plan_of(history_crawls(scan_table(spark, sample_dir, schemas.DIVIDEND_PAGES)))
+    crawls = plan_of(history_crawls(scan_table(spark, sample_dir, schemas.DIVIDEND_PAGES)).where("fault IS NULL"))
+    for each in (plan, crawls):
+        assert each.count("read_html(body") == 1
+        assert not re.search("BatchEvalPython|Exchange", each)
 
 
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir, plan_of):

@@ -1,4 +1,4 @@
-"""The history of names and industries, which reloading the register throws away."""
+"""The history of names, industries and listings, which reloading the dimensions throws away."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from yieldmill.operators.joins import join_summary
 from yieldmill.operators.ordered import OrderedGroups
-from yieldmill.schemas import COMPANY_VERSIONS, FETCH_ORDER
+from yieldmill.schemas import COMPANY_VERSIONS, FETCH_ORDER, SECURITIES
 from yieldmill.session import cached
-from yieldmill.sources.directory import company_rows, company_snapshots
+from yieldmill.sinks.error_log import error_entries, log_errors
+from yieldmill.sources.directory import company_rows, company_snapshots, listings
 from yieldmill.warehouse import Table, Warehouse
 
 TRACKED = ("company_name", "company_abbreviation", "industry")
@@ -47,3 +48,27 @@ def store_company_versions(warehouse: Warehouse, pages: DataFrame) -> Table:
     """Rebuild `company_versions` from every snapshot among the directory pages."""
     warehouse[COMPANY_VERSIONS].reload(company_versions(company_snapshots(pages)))
     return warehouse[COMPANY_VERSIONS]
+
+
+def securities(snapshots: DataFrame) -> DataFrame:
+    """Every code that a market ever listed: its latest name, when it was first and last seen, and if it still is."""
+    usable = snapshots.where("fault IS NULL").withColumn("fetch", F.struct(*FETCH_ORDER))
+    cells = usable.select("market", "fetch", F.posexplode("securities").alias("position", "cell"))
+    parts = F.split("cell", "\u3000", 2)
+    seen = cells.where(F.size(parts) == 2).groupBy("market", parts[0].alias("stock_code"))
+    spans = seen.agg(
+        F.max_by(parts[1], F.struct("fetch", -F.col("position"))).alias("stock_name"),
+        F.min("fetch.fetched_at").alias("first_seen"),
+        F.max("fetch").alias("last"),
+    )
+    marked = join_summary(spans, usable.groupBy("market").agg(F.max("fetch").alias("newest")), ["market"])
+    ends = {"last_seen": F.col("last.fetched_at"), "is_listed": F.col("last") == F.col("newest")}
+    return marked.withColumns(ends).select(*SECURITIES.columns)
+
+
+def store_securities(warehouse: Warehouse, pages: DataFrame) -> Table:
+    """Reload `securities` from all listings, losing none to rare or broken characters, and report unusable ones."""
+    with cached(listings(pages, tolerant=True)) as snapshots:
+        log_errors(warehouse, error_entries(snapshots, SECURITIES.name))
+        warehouse[SECURITIES].reload(securities(snapshots))
+    return warehouse[SECURITIES]

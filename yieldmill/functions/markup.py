@@ -1,109 +1,135 @@
-"""Cut elements and text out of HTML with Spark's regular expressions, so that pages never leave the JVM.
+"""Find elements and their text in fetched HTML, which is not XML.
 
-Fetched pages are not XML, which rules out `xpath`. The patterns here accept tags in either case, any quoting of
-attributes, omitted end tags and nested elements, and they see no elements in comments or scripts. Their
-loops are possessive: matching doesn't backtrack, and long pages don't overflow the stack.
+Tags may come in either case and attributes with any quoting, end tags may be missing, and comments and scripts hold
+no elements. A page is scanned once, for the few kinds of tag that its reader cares about, and a stack follows their
+nesting to any depth.
 """
 
 from __future__ import annotations
 
+import html
 import re
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from yieldmill.functions.text import first_match, strip
+from yieldmill.functions.text import WHITE_SPACE
+from yieldmill.session import ship_by_value
 
-# A pattern can follow only so many levels of one tag inside itself. An element that nests deeper is not found
-# at all, so that its page is reported as unusable instead of being read in part.
-MAX_NESTING = 24
+ship_by_value(__name__)
 
-# Tags whose end tag may be left out, with the element that encloses them.
-_ENCLOSED_BY = {"tr": "table", "td": "table", "td|th": "table", "li": "ul|ol", "option": "optgroup"}
+# Tags whose end tag may be left out: the siblings that end them, and the elements that enclose them.
+_CELL = ("td", "th"), ("table",)
+_OPEN_ENDED = {"td": _CELL, "th": _CELL, "tr": (("tr",), ("table",)), "li": (("li",), ("ul", "ol"))}
+_OPEN_ENDED["option"] = ("option",), ("select",)
 
-# The pieces of a tag, and `_MARKUP`: a whole tag, comment, script or style sheet, none of which is text.
+# These patterns mean the same to Python and to Java. Their loops are possessive, so matching never backtracks.
 _NAME_END = r"(?![^\s/>])"
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_MARKUP = (
-    r"<(?>!--.*?(?:-->|\z)|script\b.*?(?:</script\s*>|\z)|style\b.*?(?:</style\s*>|\z)"
-    rf"|[/!?]?[a-z]{_REST_OF_TAG})"
-)
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_MARKUP = rf"<(?>!--.*?(?:-->|$)|script\b.*?(?:</script\s*>|$)|style\b.*?(?:</style\s*>|$)|[/!?]?[a-z]{_IN_TAG}>?)"
+_ANY_MARKUP = re.compile(f"(?is){_MARKUP}")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 
 
-def _start_tag(tag: str, having: tuple[str, str] | None = None) -> str:
-    """A start tag; with `having`, only one whose named attribute lists the given word."""
-    test = ""
-    if having:
-        attribute, word = having[0], f"(?-i:{re.escape(having[1])})"
-        value = rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
-        test = rf"(?=(?:{_ATTRIBUTE})*?[\s/]*+{attribute}\s*+=\s*+{value})"
-    return f"<(?:{tag}){_NAME_END}{test}{_REST_OF_TAG}"
+class Element:
+    """An element, whose content is a range of the pieces into which the scanned tags cut the page."""
 
+    def __init__(self, name: str, attributes: str, pieces: list[str]):
+        self.name, self.attributes, self.children = name, attributes, []
+        self.pieces, self.start, self.stop = pieces, len(pieces), None
 
-def _until(stop: str, passing: str | None = None) -> str:
-    """Text and whole tags up to the first place where `stop` matches, stepping over whatever `passing` matches."""
-    step = f"[^<]+|(?!{stop})(?:{_MARKUP}|<)"
-    return f"(?:{step}|{passing})*+" if passing else f"(?:{step})*+"
+    def find(self, *names: str, having: tuple[str, str] | None = None, nested: bool = True) -> Iterator[Element]:
+        """The matching elements inside, in document order; unless `nested`, only the outermost ones.
 
+        With `having`, an element matches only if the named attribute lists the given word.
+        """
+        waiting = self.children[::-1]
+        while waiting:
+            element = waiting.pop()
+            if matches := element.name in names and (not having or element._lists(*having)):
+                yield element
+            if nested or not matches:
+                waiting += element.children[::-1]
 
-def _balanced(tag: str) -> tuple[str, str]:
-    """Patterns for the content of an element that may hold others of its kind, and for the whole element."""
-    whole = None
-    for _ in range(MAX_NESTING):
-        content = _until(f"</?(?:{tag}){_NAME_END}", whole)
-        whole = rf"{_start_tag(tag)}{content}(?:</[^>]*+>|\z)"
-    return rf"{content}(?=</|\z)", whole
+    def first(self, name: str, index: int = 0, having: tuple[str, str] | None = None) -> Element | None:
+        return next(islice(self.find(name, having=having), index, None), None)
 
+    def text(self) -> str:
+        """With tags dropped, entities decoded and padding kept."""
+        content = "<i>".join(self.pieces[self.start : self.stop])
+        return "".join(map(decode_entities, _ANY_MARKUP.split(content))) if "<" in content else decode_entities(content)
 
-def _content(tag: str) -> str:
-    """All that follows a start tag up to its end tag or, if that may be omitted, to a sibling or the parent's end."""
-    if tag not in _ENCLOSED_BY:
-        return _balanced(tag)[0]
-    siblings, parent = "td|th" if tag == "td" else tag, _ENCLOSED_BY[tag]
-    return _until(f"</?(?:{siblings}|{parent}){_NAME_END}", None if tag == "option" else _balanced(parent)[1])
+    def cell(self) -> str | None:
+        return self.text().strip(WHITE_SPACE) or None
 
+    def _lists(self, attribute: str, word: str) -> bool:
+        values = ("".join(value) for name, *value in _ATTRIBUTE.findall(self.attributes) if name.lower() == attribute)
+        return word in next(values, "").split()
 
-def element(html: Column, tag: str, index: int = 0, having: tuple[str, str] | None = None) -> Column:
-    """The inner HTML of the matching element at `index` in document order; null if there are fewer."""
-    start = _start_tag(tag, having)
-    return first_match(html, rf"(?is)\A(?>{_until(start)}{start}){{{index + 1}}}({_content(tag)})", 1)
 
+def parse(page: str, *names: str) -> Element:
+    """The tree of the elements with these names; all other tags are just part of their content."""
+    pieces: list[str] = []
+    stack, depths = [Element("", "", pieces)], {name: [0] for name in names}
 
-def descendants(html: Column, tag: str, having: tuple[str, str] | None = None) -> Column:
-    """The inner HTML of every matching element in document order, those inside another included."""
-    start = _start_tag(tag, having)
-    return F.regexp_extract_all(html, F.lit(rf"(?is)\G{_until(start)}{start}(?=({_content(tag)}))"), 1)
+    def close(depth: int) -> None:
+        while depth and len(stack) > depth:
+            stack[-1].stop = len(pieces)
+            depths[stack.pop().name].pop()
 
+    tag = f"</?(?:{'|'.join(names)}){_NAME_END}"
+    for before, opening, attributes in re.findall(f"(?is)({_until(tag)})(?:({tag})({_IN_TAG})>?)?", page, re.ASCII):
+        pieces.append(before)
+        name, is_end = opening.lstrip("</").lower(), opening.startswith("</")
+        if name in _OPEN_ENDED:
+            sibling, parent = [max([depths[each][-1] for each in group]) for group in _OPEN_ENDED[name]]
+            close(sibling if sibling > parent else 0)
+        elif is_end:
+            close(depths[name][-1])
+        if name and not is_end:
+            depths[name].append(len(stack))
+            stack.append(Element(name, attributes, pieces))
+            stack[-2].children.append(stack[-1])
+    return stack[0]
 
-def children(html: Column, tag: str) -> Column:
-    """The inner HTML of the outermost matching elements: a table's own rows, a row's own cells."""
-    start = _start_tag(tag)
-    return F.regexp_extract_all(html, F.lit(rf"(?is)\G{_until(start)}{start}({_content(tag)})"), 1)
 
+def table_rows(page: str, index: int = 0, having: tuple[str, str] | None = None) -> list[list[Element]] | None:
+    """The cells of each row of a table, counted in document order; None if the page has fewer."""
+    table = parse(page, "table", "tr", "td", "th").first("table", index, having)
+    return table and [list(row.find("td", "th", nested=False)) for row in table.find("tr", nested=False)]
 
-def has_element(html: Column, tag: str) -> Column:
-    start = _start_tag(tag)
-    return html.rlike(rf"(?is)\A{_until(start)}{start}")
 
+def decode_entities(text: str) -> str:
+    """By the rules of HTML5. Overlong numbers are shortened first, since Python refuses to read them."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
-def _without_tags(html: Column) -> Column:
-    text = F.when(html.contains("<"), F.regexp_replace(html, f"(?is){_MARKUP}", "")).otherwise(html)
-    return F.replace(text, F.lit("&nbsp;"), F.lit("\xa0"))
 
+def read_pages(pages: Column, reader: Callable[[str], object], sql_type: str) -> Column:
+    """What `reader` makes of each page, in Arrow batches; null for a null page."""
+    spark_type = DataType.fromDDL(sql_type)
+    arrow_type = to_arrow_type(spark_type)
 
-def _unescaped(text: Column) -> Column:
-    """Decode entities with the Commons Text library that ships with Spark; few cells get this far."""
-    html4 = F.replace(text, F.lit("&apos;"), F.lit("'"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), html4)
-    return F.coalesce(F.when(text.contains("&"), decoded), text)
+    @F.arrow_udf(spark_type)
+    def read_html(batch: pa.Array) -> pa.Array:
+        found = (pa.array([reader(page.as_py()) if page.is_valid else None], arrow_type) for page in batch)
+        return pa.chunked_array(found, arrow_type).combine_chunks()
 
+    # Otherwise a filter on the result would be pushed below it, and parse every page a second time.
+    return read_html.asNondeterministic()(pages)
 
-def texts(fragments: Column) -> Column:
-    """The text of each HTML fragment in an array: tags dropped, entities decoded, padding kept."""
-    return F.transform(F.transform(fragments, _without_tags), _unescaped)
 
+def has_table(pages: Column, index: int) -> Column:
+    """Whether `table_rows` would find that table. This only counts start tags, and stays in the JVM."""
+    start = f"<table{_NAME_END}"
+    return pages.rlike(rf"(?is)\A(?>{_until(start)}{start}{_IN_TAG}){{{index + 1}}}")
 
-def cells(fragments: Column) -> Column:
-    """Like `texts`, but stripped, and null where nothing is left."""
-    return F.transform(F.transform(texts(fragments), strip), lambda text: F.when(text != "", text))
+
+def _until(stop: str) -> str:
+    """Text and whole tags up to the first place where `stop` matches."""
+    return f"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"

@@ -64,4 +64,6 @@ def ungroup_cells(rows: DataFrame) -> DataFrame:
 
 def rename_positional(rows: DataFrame, names: Collection[str]) -> DataFrame:
     """Replace `cells` by one column per name, in order; a short row gives nulls."""
-    return rows.withColumns({name: F.expr(f"get(cells, {at})") for at, name in enumerate(names)}).drop("cells")
+    kept = [name for name in rows.columns if name != "cells"]
+    # Names may come from pages, so they are kept out of SQL text, in which Spark would expand variables.
+    return rows.selectExpr("* EXCEPT (cells)", *(f"get(cells, {at})" for at in range(len(names)))).toDF(*kept, *names)

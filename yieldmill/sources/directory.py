@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
-from yieldmill.functions import markup
-from yieldmill.functions.arrays import all_but_first
-from yieldmill.operators.spread import spread
+from yieldmill.functions.markup import parse, read_pages, table_rows
 from yieldmill.schemas import ddl
 from yieldmill.sources.documents import decode_documents
 
@@ -28,8 +26,8 @@ COMPANY_KEYS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse(pages: DataFrame, kind: str, name: str, found: Column, fault: Column) -> DataFrame:
-    documents = decode_documents(spread(pages.where(F.col("kind") == kind))).withColumn(name, found)
+def _parse(pages: DataFrame, kind: str, name: str, found: Column, fault: Column, tolerant: bool = False) -> DataFrame:
+    documents = decode_documents(pages.where(F.col("kind") == kind), tolerant).withColumn(name, found)
     return documents.withColumn("fault", F.coalesce("fault", fault)).drop("content")
 
 
@@ -56,18 +54,25 @@ def company_rows(snapshots: DataFrame) -> DataFrame:
 
 def industry_options(pages: DataFrame) -> DataFrame:
     """Each fetch of the query form, with the `labels` of its industry menu after the placeholder."""
-    menu = markup.element(F.col("content"), "select", having=("name", "industry_code"))
-    labels = markup.texts(all_but_first(markup.children(menu, "option")))
+
+    def read(page: str) -> list[str] | None:
+        menu = parse(page, "select", "optgroup", "option").first("select", having=("name", "industry_code"))
+        return menu and [option.text() for option in menu.find("option")][1:]
+
+    labels = read_pages(F.col("content"), read, "array<string>")
     return _parse(pages, "industries", "labels", labels, F.when(F.isnull("labels"), Fault.NO_TABLE))
 
 
-def listings(pages: DataFrame) -> DataFrame:
+def listings(pages: DataFrame, tolerant: bool = False) -> DataFrame:
     """Each fetch of a market's listing, with the first cell of each of its `securities`.
 
-    The title row and the section rows, which have a single cell, are not securities.
+    The title row and the section rows, which have a single cell, are not securities. For `tolerant`, see
+    `decode_documents`.
     """
-    table = markup.element(F.col("content"), "table", having=("class", "h4"))
-    rows = F.transform(all_but_first(markup.children(table, "tr")), lambda row: markup.children(row, "td"))
-    first_cells = F.transform(F.filter(rows, lambda row: F.size(row) > 1), lambda row: F.get(row, 0))
-    fault = F.when(F.isnull("securities"), Fault.NO_TABLE)
-    return _parse(pages, "listing", "securities", markup.cells(first_cells), fault)
+
+    def read(page: str) -> list[str | None] | None:
+        rows = table_rows(page, having=("class", "h4"))
+        return rows and [cells[0].cell() for row in rows[1:] if len(cells := [c for c in row if c.name == "td"]) > 1]
+
+    securities = read_pages(F.col("content"), read, "array<string>")
+    return _parse(pages, "listing", "securities", securities, F.when(F.isnull("securities"), Fault.NO_TABLE), tolerant)

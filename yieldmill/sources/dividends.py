@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import islice
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
-from yieldmill.functions import markup
-from yieldmill.functions.arrays import constant
+from yieldmill.functions.markup import parse, read_pages
 from yieldmill.functions.text import is_blank
 from yieldmill.operators.headers import data_rows, rename_positional, ungroup_cells
-from yieldmill.operators.spread import spread
 from yieldmill.schemas import DIVIDEND_ANNOUNCEMENTS, FETCH_ORDER
 from yieldmill.sources.html_tables import parse_tables
 
@@ -42,23 +42,24 @@ def ex_dividend_rows(tables: DataFrame) -> DataFrame:
     return rename_positional(ungroup_cells(data_rows(tables, *FETCH_ORDER)), DIVIDEND_ANNOUNCEMENTS.columns)
 
 
-def _history_cells(divs: Column) -> Column:
-    places = constant(list(HISTORY_CELLS.values()), "array<int>")
-    return markup.cells(F.transform(places, lambda at: F.get(divs, at)))
-
-
 def history_crawls(pages: DataFrame) -> DataFrame:
     """Each crawl of a stock's history, with its complete entries as `rows` and the others counted in `n_short`."""
+    width = max(HISTORY_CELLS.values()) + 1
+
+    def read(page: str) -> list[list[str | None] | None] | None:
+        if not (container := parse(page, "div", "ul", "ol", "li").first("div", having=("class", "table-body"))):
+            return None
+        found = (list(islice(item.find("div"), width)) for item in container.find("li", having=("class", "List(n)")))
+        return [[divs[at].cell() for at in HISTORY_CELLS.values()] if len(divs) == width else None for divs in found]
+
     body, entries = F.col("body"), F.col("entries")
-    container = markup.element(body, "div", having=("class", "table-body"))
-    items = markup.descendants(container, "li", having=("class", "List(n)"))
-    cut = spread(pages.where("kind = 'history'")).select(
+    cut = pages.where("kind = 'history'").select(
         *FETCH_ORDER,
         "stock_code",
         is_blank(body).alias("is_blank"),
-        F.transform(items, lambda item: markup.descendants(item, "div")).alias("entries"),
+        read_pages(body, read, "array<array<string>>").alias("entries"),
     )
-    complete = F.filter(entries, lambda divs: F.size(divs) > max(HISTORY_CELLS.values()))
+    complete = F.array_compact(entries)
     fault = (
         F.when(F.col("is_blank"), Fault.EMPTY)
         .when(entries.isNull(), Fault.NO_TABLE)
@@ -68,7 +69,7 @@ def history_crawls(pages: DataFrame) -> DataFrame:
     return cut.select(
         *FETCH_ORDER,
         "stock_code",
-        F.transform(complete, _history_cells).alias("rows"),
+        complete.alias("rows"),
         (F.array_size(entries) - F.array_size(complete)).alias("n_short"),
         fault.alias("fault"),
     )

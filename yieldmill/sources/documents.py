@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +13,19 @@ from pyspark.sql import functions as F
 from yieldmill.faults import Fault
 from yieldmill.files import Folder
 from yieldmill.functions.text import is_blank
+from yieldmill.sinks.task_files import TaskFiles, arrow_location
 
 # Path of a landed file below its landing folder. Keys are percent-encoded; the time is in microseconds.
 _PATH_KEYS = ("kind", "market")
 _PATH_PATTERN = r"/kind=([^/]*)/market=([^/]*)/(-?[0-9]+)_(-?[0-9]+)\.([^/]*)\z"
 
 
-def _from_big5(body: Column) -> Column:
+def _from_big5(body: Column, codec: str, errors: str) -> Column:
     """Spark decodes Big5 only under a session-wide legacy setting, and then can't return null for bad bytes."""
 
     def text(data: bytes | None) -> str | None:
         try:
-            return None if data is None else data.decode("big5")
+            return None if data is None else data.decode(codec, errors)
         except UnicodeDecodeError:
             return None
 
@@ -36,15 +36,19 @@ def _from_big5(body: Column) -> Column:
     return from_big5(body)
 
 
-def decode_documents(documents: DataFrame) -> DataFrame:
-    """Swap `body` and `charset` for `content`, which is null unless the bytes are valid UTF-8 or Big5 as stated."""
+def decode_documents(documents: DataFrame, tolerant: bool = False) -> DataFrame:
+    """Swap `body` and `charset` for `content`, which is null unless the bytes are valid UTF-8 or Big5 as stated.
+
+    `tolerant` decoding rejects nothing. It reads Big5 as Windows code page 950, which adds characters such as the
+    one in 宏碁, reads any other charset as UTF-8, and puts U+FFFD for invalid bytes.
+    """
     body, charset, content = F.col("body"), F.col("charset"), F.col("content")
-    decoded = documents.withColumn(
-        "content",
-        F.when(charset == "utf-8", F.try_validate_utf8(body.cast("string"))).otherwise(
-            _from_big5(F.when(charset == "big5", body))
-        ),
-    )
+    if tolerant:
+        big5, utf8 = ("cp950", "replace"), F.make_valid_utf8(body.cast("string"))
+    else:
+        big5, utf8 = ("big5", "strict"), F.when(charset == "utf-8", F.try_validate_utf8(body.cast("string")))
+    is_big5 = charset == "big5"
+    decoded = documents.withColumn("content", F.when(is_big5, _from_big5(F.when(is_big5, body), *big5)).otherwise(utf8))
     fault = F.when(content.isNull() & (F.length(body) > 0), Fault.UNDECODABLE).when(is_blank(content), Fault.EMPTY)
     return decoded.withColumn("fault", fault).drop("body", "charset")
 
@@ -56,19 +60,14 @@ def land_documents(documents: DataFrame, folder: str) -> None:
     """
     landing = Folder(documents.sparkSession, folder)
     landing.create()
-    location = landing.uri()
+    location = arrow_location(landing.uri(), landing.settings)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(location)
-        attempt = TaskContext.get().taskAttemptId()
+        files = TaskFiles(location, TaskContext.get().taskAttemptId())
         for batch in batches:
             for row in batch.to_pylist():
-                parent = "/".join([root, *(f"{key}={quote(row[key], safe='')}" for key in _PATH_KEYS)])
-                name = f"{row['page_id']}_{row['micros']}.{quote(row['charset'], safe='')}"
-                files.create_dir(parent)
-                with files.open_output_stream(f"{parent}/_{attempt}-{name}", compression=None) as stream:
-                    stream.write(row["body"])
-                files.move(f"{parent}/_{attempt}-{name}", f"{parent}/{name}")
+                parent = "/".join(f"{key}={quote(row[key], safe='')}" for key in _PATH_KEYS)
+                files.put(parent, f"{row['page_id']}_{row['micros']}.{quote(row['charset'], safe='')}", row["body"])
             yield batch.select(["page_id"])
 
     rows = documents.where(F.length("body") > 0).select(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.faults import Fault
-from yieldmill.functions import markup
-from yieldmill.functions.arrays import all_but_first
-from yieldmill.functions.text import is_blank
-from yieldmill.operators.spread import spread
+from yieldmill.functions.markup import read_pages, table_rows
+from yieldmill.functions.text import WHITE_SPACE, is_blank
+
+_NO_WHITE_SPACE = str.maketrans("", "", WHITE_SPACE)
 
 
 def parse_tables(pages: DataFrame, table_index: int) -> DataFrame:
@@ -18,24 +18,21 @@ def parse_tables(pages: DataFrame, table_index: int) -> DataFrame:
     The first row holds the headers. They lose all white space, as the same header comes with a space, a line
     break or neither. Later rows count as data if they have a `td` cell, which leaves out repeated header rows.
     """
+
+    def read(page: str) -> list[list[str | None]] | None:
+        if (rows := table_rows(page, table_index)) is None:
+            return None
+        headers = [cell.text().translate(_NO_WHITE_SPACE) for row in rows[:1] for cell in row]
+        return [headers, *([cell.cell() for cell in row] for row in rows[1:] if any(cell.name == "td" for cell in row))]
+
     keys = [name for name in pages.columns if name != "body"]
-    body, table_rows = F.col("body"), F.col("table_rows")
-    cut = spread(pages).select(
+    body, grid = F.col("body"), F.col("grid")
+    parsed = pages.select(*keys, is_blank(body).alias("is_blank"), read_pages(body, read, "array<array<string>>").alias("grid"))
+    n_rows = F.array_size(grid) - 1
+    return parsed.select(
         *keys,
-        is_blank(body).alias("is_blank"),
-        markup.children(markup.element(body, "table", table_index), "tr").alias("table_rows"),
-    )
-    header_row = F.when(table_rows.isNotNull(), F.coalesce(F.get(table_rows, 0), F.lit("")))
-    split = cut.select(
-        *keys,
-        F.when(F.col("is_blank"), Fault.EMPTY).when(table_rows.isNull(), Fault.NO_TABLE).alias("fault"),
-        markup.texts(markup.children(header_row, "td|th")).alias("headers"),
-        F.filter(all_but_first(table_rows), lambda row: markup.has_element(row, "td")).alias("rows"),
-    )
-    return split.withColumns(
-        {
-            "headers": F.transform("headers", lambda header: F.regexp_replace(header, r"(?U)\s+", "")),
-            "rows": F.transform("rows", lambda row: markup.cells(markup.children(row, "td|th"))),
-            "n_rows": F.array_size("rows"),
-        }
+        F.when(F.col("is_blank"), Fault.EMPTY).when(grid.isNull(), Fault.NO_TABLE).alias("fault"),
+        grid[0].alias("headers"),
+        F.slice(grid, 2, n_rows).alias("rows"),
+        n_rows.alias("n_rows"),
     )

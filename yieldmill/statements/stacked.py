@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from yieldmill.faults import LoadRefused
 from yieldmill.functions.arrays import constant
+from yieldmill.functions.markup import has_table
+from yieldmill.operators.filters import filter_periods
 from yieldmill.operators.headers import map_headers, rename_positional, ungroup_cells
 from yieldmill.operators.merge import newest
 from yieldmill.periods import Period
-from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, quoted, status_table
+from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, status_table
 from yieldmill.session import cached
-from yieldmill.sources.statements import statement_tables
+from yieldmill.sources.statements import DATA_TABLE_INDEX, statement_tables
 from yieldmill.statements.status import period_status, requests
 from yieldmill.warehouse import Table, Warehouse
 
@@ -29,18 +31,13 @@ log = logging.getLogger(__name__)
 PAGE = ["market", *PERIOD]
 INCOME_COLUMNS = [name for name in INCOME_STATEMENT.columns if name not in PERIOD]
 
-# Headers become a schema. Real statements have a few dozen; thousands mean that the pages are something else.
-MAX_COLUMNS = 4096
-
 
 def stacked_headers(tables: DataFrame) -> list[str]:
     """The distinct headers of the tables, ordered by the period, market and position where each first appears."""
     places = tables.select(*PAGE, F.posexplode("headers").alias("position", "header"))
     firsts = places.groupBy("header").agg(F.min(F.struct(*PERIOD, "market", "position")).alias("first"))
-    headers = [row.header for row in firsts.orderBy("first").take(MAX_COLUMNS + 1)]
-    if len(headers) > MAX_COLUMNS:
-        raise LoadRefused(f"The pages have more than {MAX_COLUMNS} different headers")
-    return headers
+    # The headers become a schema, so they are the one thing that leaves Spark.
+    return firsts.select(F.sort_array(F.collect_list(F.struct("first", "header")))["header"]).first()[0]
 
 
 def stack_tables(tables: DataFrame, headers: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -71,7 +68,8 @@ def snapshot_cells(snapshot: DataFrame) -> DataFrame:
     keys = [*PAGE, "row_no"]
     names = snapshot.columns[len(keys) :]
     headers = constant([name.partition("_")[2] for name in names], "array<string>")
-    cells = snapshot.select(*keys, F.posexplode(F.array(*map(quoted, names)).cast("array<string>")).alias("at", "cell"))
+    row = F.expr(f"array(* EXCEPT ({', '.join(keys)}))").cast("array<string>")
+    cells = snapshot.select(*keys, F.posexplode(row).alias("at", "cell"))
     return cells.select(*keys, (F.col("at") + 1).alias("column_no"), F.get(headers, "at").alias("header"), "cell")
 
 
@@ -93,10 +91,15 @@ def load_snapshot(
 def _newest_tables(
     warehouse: Warehouse, pages: DataFrame, kind: str, target: TableSpec, first: Period, last: Period
 ) -> Iterator[DataFrame]:
-    """The newest usable page of each market and period, after recording which periods have none."""
-    with cached(statement_tables(pages, kind, first, last)) as tables:
-        warehouse[status_table(target)].reload(period_status(requests(pages, [kind], first, last), tables))
-        yield newest(tables.where("fault IS NULL"), PAGE, FETCH_ORDER)
+    """The newest usable page of each market and period, after recording which periods have none.
+
+    Superseded pages are only counted; they are never split into cells.
+    """
+    due = filter_periods(pages, first, last).where(F.col("kind") == kind)
+    winners = newest(due.where(has_table(F.col("body"), DATA_TABLE_INDEX)), PAGE, FETCH_ORDER)
+    with cached(statement_tables(winners)) as tables:
+        warehouse[status_table(target)].reload(period_status(requests(pages, [kind], first, last), tables, fetched=due))
+        yield tables
 
 
 def _replace(table: Table, rows: DataFrame) -> Table:

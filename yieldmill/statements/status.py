@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import period_columns
 from yieldmill.operators.headers import require_headers
+from yieldmill.operators.merge import stack
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, PERIOD
 from yieldmill.sources.statements import CASHFLOW_FORM, KINDS, statement_tables
@@ -29,10 +30,15 @@ def requests(pages: DataFrame, kinds: Sequence[str], first: Period, last: Period
     return period_range(markets.withColumn("kind", F.explode(F.lit(list(kinds)))), first, last)
 
 
-def period_status(requested: DataFrame, tables: DataFrame) -> DataFrame:
-    """For each request: its number of pages, `success` if one is usable, and the rows of the newest such page."""
-    version = F.when(F.isnull("fault"), F.struct(*FETCH_ORDER))
-    outcomes = tables.groupBy(*REQUEST).agg(F.count("*").alias("n_pages"), F.max_by("n_rows", version).alias("n_rows"))
+def period_status(requested: DataFrame, tables: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """For each request: its number of pages, `success` if one is usable, and the rows of the newest such page.
+
+    If only some of the `fetched` pages were parsed into `tables`, the former are what is counted.
+    """
+    counted = (tables if fetched is None else fetched.select(*REQUEST)).withColumn("counted", F.lit(True))
+    pages = (counted if fetched is None else stack(counted, tables)).groupBy(*REQUEST)
+    version = F.when(F.isnull("fault") & F.isnotnull("n_rows"), F.struct(*FETCH_ORDER))
+    outcomes = pages.agg(F.count("counted").alias("n_pages"), F.max_by("n_rows", version).alias("n_rows"))
     return requested.join(outcomes, REQUEST, "left").select(
         *REQUEST,
         F.zeroifnull("n_pages").alias("n_pages"),
