@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import documents as made
 from tests.support import table, tuples
@@ -16,8 +17,10 @@ from yieldmill.plans.refresh import (
     Jobs,
     Journal,
     RefreshFailed,
+    leading_to,
     refresh,
 )
+from yieldmill.sources.statements import CASHFLOW_FORM
 from yieldmill.warehouse import Warehouse
 
 
@@ -75,7 +78,7 @@ def test_a_refused_load_blocks_only_what_depends_on_it(sample_dir, warehouse, mo
     assert refresh(warehouse, sample_dir, DEFAULT_RUN_DATE, only=expected) == expected
 
 
-def test_a_repeated_evening_run_marks_the_same_dividends(spark, warehouse):
+def test_a_repeated_evening_run_marks_the_same_dividends_and_the_next_one_does_not(spark, warehouse):
     highs = {"long ago": (29, 10), "on the last date": (31, 10), "tonight": (31, 9), "too_new": (31, 9)}
     quotes = [
         {"stock_code": code, "record_date": date(2024, 10, day), "highest_price": high}
@@ -89,13 +92,47 @@ def test_a_repeated_evening_run_marks_the_same_dividends(spark, warehouse):
     newest_day = {"record_date": date(2024, 11, 4), "body": made.quotes(made.quote_line("too_new", "10.00"))}
     files = made.quote_files(spark, made.quotes(made.quote_line("tonight", "10.00")), newest_day)
     for _ in range(2):
-        assert tuples(evening_run(warehouse, files), "stock_code", "fill_result", "newly_filled") == [
+        assert tuples(evening_run(warehouse, files, "first"), "stock_code", "fill_result", "newly_filled") == [
             ("long ago", True, False),
             ("on the last date", True, True),
             ("tonight", True, True),
             ("too_new", False, False),
             ("unpriced", None, False),
         ]
+    next_day = {"file_id": 3, "record_date": date(2024, 11, 5), "body": made.quotes(made.quote_line("other"))}
+    results = evening_run(warehouse, files.union(made.quote_files(spark, next_day)), "second")
+    assert tuples(results.where("newly_filled"), "stock_code") == [("too_new",)]
+
+
+def test_the_next_day_parses_only_new_documents_and_rewrites_only_their_periods(spark, warehouse, tmp_path):
+    def sheet(quarter, debt):
+        return {"quarter": quarter, "body": made.statement([made.CODE, "資產總計", "負債總計", "流動負債"], ["a", 10, debt, debt])}
+
+    def land(name, *late_pages, body="body"):
+        flows = made.statement(CASHFLOW_FORM.required_headers, ["a", "name", *[1] * 7])
+        pages = [sheet(1, 1), sheet(2, 2), sheet(3, 3), *({"kind": "cashflow", "quarter": q, "body": flows} for q in (1, 2))]
+        landed = {
+            "statement_pages": made.statement_pages(spark, *pages, *late_pages),
+            "quote_files": made.quote_files(spark, made.quotes(made.quote_line("a"))),
+            "dividend_pages": made.dividend_pages(spark, "announcements", made.notices(("113年7月1日", "a"))),
+        }
+        for kind, rows in landed.items():
+            rows.withColumn("body", F.expr(body)).coalesce(1).write.parquet(f"{tmp_path}/{name}/{kind}.parquet")
+        return f"{tmp_path}/{name}"
+
+    jobs = leading_to("debt_ratios_backfill", "debt_ratios_latest", "cashflow_ratio", "daily_prices_load", "announcements_load")
+    quarterly = schemas.BALANCE_SHEET, schemas.DEBT_RATIOS, schemas.CASHFLOW_RATIO, schemas.CASHFLOW_STATEMENT
+    refresh(warehouse, land("first"), DEFAULT_RUN_DATE, only=jobs)
+    before = [warehouse[spec].version().number for spec in quarterly]
+
+    # Yesterday's documents are blanked, so parsing any of them again would show in the error log.
+    refresh(warehouse, land("second", sheet(1, 777), body="if(body LIKE '%777%', body, '')"), date(2024, 12, 2), only=jobs)
+    assert [warehouse[spec].changed_since(n) for spec, n in zip(quarterly, before)] == [{1131}, {1131}, {1131}, set()]
+    afresh = Warehouse(spark, tmp_path / "afresh")
+    refresh(afresh, land("all", sheet(1, 777)), date(2024, 12, 2), only=jobs)
+    others = schemas.STOCK_PRICES, schemas.DIVIDEND_ANNOUNCEMENTS, schemas.ERROR_LOG, schemas.status_table(quarterly[0])
+    for spec in (*quarterly, *others):
+        assert tuples(warehouse[spec].read()) == tuples(afresh[spec].read())
 
 
 def test_the_command_line_refreshes_a_warehouse_and_queries_it(spark, sample_dir, tmp_path, capsys):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def export_history(warehouse: Warehouse, pages: DataFrame, directory_pages: Data
     exists, so the pages of a run that stopped in between are taken up again by the next.
     """
     folder, ledger = history_folder(warehouse), warehouse[EXPORTED_PAGES]
-    exported = ledger.read().where(F.col("export").isin(folder.exports()))
+    exported = ledger.read().join(_export_names(folder), "export", "left_semi")
     pending = listed_history_pages(pages, directory_pages).join(exported, "page_id", "left_anti")
     with cached(history_crawls(pending)) as crawls:
         _report(warehouse, crawls)
@@ -49,16 +50,16 @@ def export_history(warehouse: Warehouse, pages: DataFrame, directory_pages: Data
 def load_exports(warehouse: Warehouse) -> Table:
     """Append to `dividend_history` the exports that it doesn't hold yet; there is at most one per run."""
     folder, history = history_folder(warehouse), warehouse[DIVIDEND_HISTORY]
-    loaded = history.read(lineage=True).agg(F.collect_set("export")).first()[0]
-    if waiting := folder.exports().difference(loaded):
-        history.append(folder.read(waiting))
+    loaded = history.read(lineage=True).select("export").distinct()
+    if waiting := _export_names(folder).join(loaded, "export", "left_anti").collect():
+        history.append(folder.read([name for (name,) in waiting]))
     return history
 
 
 def replace_histories(warehouse: Warehouse, pages: DataFrame) -> Table:
     """Give each stock the rows of its newest usable crawl, unless its stored rows come from a newer one.
 
-    Only the buckets of the crawled stocks are rewritten.
+    Only the buckets of the crawled stocks are rewritten; `Table.rebucket` sets how many there are.
     """
     history = warehouse[DIVIDEND_HISTORY]
     with cached(history_crawls(pages)) as crawls:
@@ -72,5 +73,9 @@ def replace_histories(warehouse: Warehouse, pages: DataFrame) -> Table:
     return history
 
 
+def _export_names(folder: CsvFolder) -> DataFrame:
+    return folder.spark.createDataFrame(pa.table({"export": pa.array(folder.exports(), pa.string())}))
+
+
 def _report(warehouse: Warehouse, crawls: DataFrame) -> None:
     log_errors(warehouse, error_entries(crawls, DIVIDEND_HISTORY.name, skipped_rows=F.col("n_short") > 0))

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 
 from yieldmill.dividends.recovery import newly_filled
 from yieldmill.dividends.yields import store_dividend_yield
+from yieldmill.plans.refresh import Journal
 from yieldmill.prices.loads import load_quotes
-from yieldmill.schemas import FILL_DIVIDEND
+from yieldmill.schemas import FILL_DIVIDEND, LOADED_QUOTE_FILES, STOCK_PRICES
 from yieldmill.session import checkpoint
+from yieldmill.sources.pending import pending
 from yieldmill.warehouse import Warehouse
 
 
-def evening_run(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Load the quote files, reload `dividend_yield` and `fill_dividend`, and return the latter with `newly_filled`.
+def evening_run(warehouse: Warehouse, files: DataFrame, run: str) -> DataFrame:
+    """Load the new quote files, reload `dividend_yield` and `fill_dividend`, and return the latter with `newly_filled`.
 
-    The quotes of these files are told from the earlier ones by their lineage, so a run that is repeated after a
-    stop marks the same dividends.
+    That mark compares with the prices as they stood when the `run`, such as the date, first started. So a run that
+    is repeated after a stop marks the same dividends, and the next evening doesn't mark them again.
     """
-    prices = load_quotes(warehouse, files).read(lineage=True)
-    # Inherited quotes name no file. They go around the joins, where they would all share one key.
-    loaded, tonight = prices.where("file_id IS NOT NULL"), files.select("file_id")
-    earlier = prices.where("file_id IS NULL").unionByName(loaded.join(tonight, "file_id", "left_anti"))
-    added = loaded.join(tonight, "file_id", "left_semi")
+    journal = Journal(warehouse, run)
+    if not journal.attempts("evening_run"):
+        journal.record("evening_run", prices_version=warehouse[STOCK_PRICES].version().number)
+    with pending(files, warehouse[LOADED_QUOTE_FILES]) as new_files:
+        load_quotes(warehouse, new_files)
+    earlier, added = warehouse[STOCK_PRICES].read_around(journal.attempts("evening_run")[0]["prices_version"])
     results = checkpoint(newly_filled(store_dividend_yield(warehouse).read(), earlier, added))
     warehouse[FILL_DIVIDEND].reload(results)
     return results

@@ -1,4 +1,8 @@
-"""The daily refresh: every load and calculation, each after the jobs that write its inputs."""
+"""The daily refresh: every load and calculation, each after the jobs that write its inputs.
+
+The cumulative loads parse only documents that they have not seen, and the quarterly ratios follow only the periods
+that changed, so a day costs what landed that day. Dimensions, stacked statements and yields are rebuilt whole.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +23,7 @@ from yieldmill.faults import LoadRefused
 from yieldmill.files import Folder
 from yieldmill.periods import FIRST_PERIOD, Period, backfill_cutoff
 from yieldmill.prices.loads import load_quotes
+from yieldmill.sources.pending import pending
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM
 from yieldmill.sources.tables import scan_table
 from yieldmill.statements import ratios, stacked, typed
@@ -128,10 +133,13 @@ class Jobs:
         ratios.store_cashflow_ratio(self.warehouse)
 
     def daily_prices_load(self) -> None:
-        load_quotes(self.warehouse, self._landed(schemas.QUOTE_FILES))
+        with pending(self._landed(schemas.QUOTE_FILES), self.warehouse[schemas.LOADED_QUOTE_FILES]) as files:
+            load_quotes(self.warehouse, files)
 
     def announcements_load(self) -> None:
-        announcements.load_announcements(self.warehouse, self._landed(schemas.DIVIDEND_PAGES))
+        landed = self._landed(schemas.DIVIDEND_PAGES).where("kind = 'announcements'")
+        with pending(landed, self.warehouse[schemas.LOADED_NOTICE_PAGES]) as pages:
+            announcements.load_announcements(self.warehouse, pages)
 
     def dividend_history_export(self) -> None:
         pages = self._landed(schemas.DIVIDEND_PAGES), self._landed(schemas.DIRECTORY_PAGES)

@@ -5,6 +5,7 @@ Each table has its own rule for a ratio that can't be calculated: margins drop t
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -79,19 +80,29 @@ def store_income_ratios(warehouse: Warehouse) -> Table:
 
 
 def store_debt_ratios(warehouse: Warehouse, first: Period | None, last: Period) -> Table:
-    """Recalculate a range of periods in `debt_ratios`, leaving the others alone."""
-    warehouse[DEBT_RATIOS].replace_periods(debt_ratios(warehouse[BALANCE_SHEET].read_periods(first, last)), first, last)
-    return warehouse[DEBT_RATIOS]
-
-
-def upsert_cashflow_ratios(warehouse: Warehouse, ratios: DataFrame, loaded_at: datetime | None = None) -> Table:
+    """Recalculate a range of periods in `debt_ratios`; when repeated, those whose balance sheets have changed."""
+    ratios, balance = warehouse[DEBT_RATIOS], warehouse[BALANCE_SHEET]
+    with ratios.catching_up(f"{first and first.code}-{last.code}", balance) as changed:
+        if changed is None:
+            ratios.replace_periods(debt_ratios(balance.read_periods(first, last)), first, last)
+        elif periods := {code for code in changed if code <= last.code and (not first or first.code <= code)}:
+            ratios.replace_partitions(debt_ratios(balance.read(periods)), periods)
+    return ratios
+
+
+def upsert_cashflow_ratios(
+    warehouse: Warehouse, ratios: DataFrame, loaded_at: datetime | None = None, periods: Collection[int] | None = None
+) -> Table:
     """Merge rows into `cashflow_ratio`. A new key is stamped with `loaded_at`, by default the present time."""
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
-    warehouse[CASHFLOW_RATIO].upsert(ratios.withColumn("created_at", stamp), preserve=["created_at"])
+    warehouse[CASHFLOW_RATIO].upsert(ratios.withColumn("created_at", stamp), within=periods, preserve=["created_at"])
     return warehouse[CASHFLOW_RATIO]
 
 
 def store_cashflow_ratio(warehouse: Warehouse, loaded_at: datetime | None = None) -> Table:
-    """Bring `cashflow_ratio` up to date with the stored statements."""
-    ratios = cashflow_ratio(warehouse[CASHFLOW_STATEMENT].read(), warehouse[BALANCE_SHEET].read())
-    return upsert_cashflow_ratios(warehouse, ratios, loaded_at)
+    """Bring `cashflow_ratio` up to date, for the periods in which either kind of statement has changed."""
+    flows, balance = warehouse[CASHFLOW_STATEMENT], warehouse[BALANCE_SHEET]
+    with warehouse[CASHFLOW_RATIO].catching_up("all", flows, balance) as changed:
+        if changed is None or changed:
+            upsert_cashflow_ratios(warehouse, cashflow_ratio(flows.read(changed), balance.read(changed)), loaded_at, changed)
+    return warehouse[CASHFLOW_RATIO]

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import number_or_zero
+from yieldmill.operators.filters import filter_periods
 from yieldmill.operators.headers import header_positions, map_headers, rename_positional
 from yieldmill.periods import Period
-from yieldmill.schemas import FETCH_ORDER, PERIOD, status_table
+from yieldmill.schemas import FETCH_ORDER, PERIOD, page_ledger, status_table
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
+from yieldmill.sources.pending import unseen
 from yieldmill.sources.statements import COMPANY_HEADERS, StatementForm, checked_tables
 from yieldmill.statements.status import period_status, requests
 from yieldmill.warehouse import Table, Warehouse
@@ -51,8 +53,14 @@ def merge_tables(warehouse: Warehouse, tables: DataFrame, form: StatementForm) -
 
 
 def load_statements(warehouse: Warehouse, pages: DataFrame, form: StatementForm, first: Period, last: Period) -> Table:
-    """Load a range of periods and record the outcome of each. Loading the same pages again changes nothing."""
-    with cached(checked_tables(pages, form, first, last)) as tables:
+    """Load a range of periods and record the outcome of each.
+
+    Only pages that no earlier load has parsed are read, however old their period, and only their periods rewritten.
+    """
+    ledger = warehouse[page_ledger(form.table)]
+    due = filter_periods(pages, first, last).where(F.col("kind") == form.kind)
+    with cached(checked_tables(unseen(due, ledger), form)) as tables:
         loaded = merge_tables(warehouse, tables, form)
-        warehouse[status_table(form.table)].upsert(period_status(requests(pages, [form.kind], first, last), tables))
+        ledger.append(tables)
+    warehouse[status_table(form.table)].upsert(period_status(requests(pages, [form.kind], first, last), ledger.read()))
     return loaded
