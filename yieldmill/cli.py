@@ -11,7 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from yieldmill import catalog
+from yieldmill.operators.filters import filter_periods
+from yieldmill.periods import Period
+from yieldmill.plans.in_database import publish_new_quotes
 from yieldmill.plans.refresh import CUMULATIVE_TABLES, DEPENDENCIES, REFRESHED_TABLES, SKIPPED, SUCCEEDED, refresh
+from yieldmill.schemas import STOCK_PRICES
 from yieldmill.session import build_session
 from yieldmill.sinks.database import Database
 from yieldmill.sources.tables import scan_table
@@ -75,15 +79,23 @@ def _table(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Copy a stored table to a relational database: by key if it has one, else by replacing all rows."""
+    """Copy a stored table to a relational database: new quotes, one period, by key, or else by replacing all rows."""
     spark, spec = build_session(), catalog.tables()[args.name]
-    database = Database(spark, args.url)
-    (database.publish if spec.key else database.reload)(scan_table(spark, args.warehouse, spec), spec)
+    database, rows = Database(spark, args.url), scan_table(spark, args.warehouse, spec)
+    if args.period:
+        period = Period(*args.period)
+        database.replace_period(filter_periods(rows, period, period), spec, period)
+    elif spec is STOCK_PRICES:
+        publish_new_quotes(database, rows.where(rows.record_date >= args.since) if args.since else rows)
+    else:
+        (database.publish if spec.key else database.reload)(rows, spec)
 
 
 def _tidy(args: argparse.Namespace) -> None:
     """Merge the folders that many appends have left in a table, and print those that it no longer reads."""
     table = Warehouse(build_session(), args.warehouse)[catalog.tables()[args.name]]
+    if args.buckets:
+        table.rebucket(args.buckets)
     table.consolidate()
     print(*table.unused_folders(), sep="\n")
 
@@ -133,4 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running at this pace, such as '5 minutes'; else stop when caught up")
     stream.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches of about this size")
     publish.add_argument("--url", required=True, help="JDBC address of the database")
+    publish.add_argument("--period", type=int, nargs=2, metavar=("YEAR", "QUARTER"), help="replace just this period")
+    publish.add_argument("--since", type=date.fromisoformat, help="of the quotes, offer only those from this date on")
+    tidy.add_argument("--buckets", type=int, help="rewrite a bucketed table with this many buckets")
     return parser

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldmill.operators.merge import stack
 from yieldmill.periods import DEFAULT_RUN_DATE, FIRST_PERIOD, Period
 from yieldmill.plans.evening import evening_run
+from yieldmill.plans.in_database import append_quotes, rebuild_recovery
 from yieldmill.plans.refresh import CUMULATIVE_TABLES, REFRESHED_TABLES, leading_to, refresh
 from yieldmill.prices.loads import new_quotes, quote_dates, quote_errors
 from yieldmill.schemas import (
@@ -23,12 +24,15 @@ from yieldmill.schemas import (
     DIVIDEND_HISTORY,
     DIVIDEND_PAGES,
     ERROR_LOG,
+    FILL_DIVIDEND,
     INCOME_RATIOS,
     QUOTE_FILES,
     STATEMENT_PAGES,
     STOCK_PRICES,
+    TableSpec,
 )
 from yieldmill.session import cached
+from yieldmill.sinks.database import Database, embedded_database_url
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.dividends import announcement_tables
 from yieldmill.sources.quotes import parse_quote_files
@@ -75,10 +79,10 @@ def dividend_pages_to_payers(spark: SparkSession, data_dir: str, run_date: date
     return warehouse[CONSISTENT_YIELD].read()
 
 
-def evening_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def evening_recovery_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Dividend recovery after the day's quotes were loaded, marking the dividends that those quotes filled."""
     warehouse = scratch_warehouse(spark).inherit(data_dir, STOCK_PRICES, DIVIDEND_HISTORY)
-    return evening_run(warehouse, scan_table(spark, data_dir, QUOTE_FILES))
+    return evening_run(warehouse, scan_table(spark, data_dir, QUOTE_FILES), run_date.isoformat())
 
 
 def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +98,25 @@ def load_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         log_errors(warehouse, entries)
     return warehouse[ERROR_LOG].read()
+
+
+def database_recovery_run(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Dividend recovery, calculated from and stored in a database that is first given the history and the prices."""
+    database = _database_with(spark, data_dir, url, DIVIDEND_HISTORY, STOCK_PRICES)
+    rebuild_recovery(database)
+    return database.read(FILL_DIVIDEND, split_on="stock_code")
+
+
+def database_quotes_append(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """A database's price table, which is first given the stored quotes, after the new landed ones were inserted."""
+    database = _database_with(spark, data_dir, url, STOCK_PRICES)
+    append_quotes(database, scan_table(spark, data_dir, QUOTE_FILES))
+    return database.read(STOCK_PRICES, split_on="record_date")
+
+
+def _database_with(spark: SparkSession, data_dir: str, url: str | None, *specs: TableSpec) -> Database:
+    """A database whose tables of these names are replaced by the folder's. Without `url` it is an embedded one."""
+    database = Database(spark, url or embedded_database_url(spark))
+    for spec in specs:
+        database.reload(scan_table(spark, data_dir, spec), spec)
+    return database
