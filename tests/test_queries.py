@@ -90,6 +90,11 @@ def test_margins_follow_the_loaded_income_pages(spark, data_dir, loaded_dir):
     assert_same_rows(dicts(QUERIES["income_pages_to_ratios"](spark, data_dir)), expected)
 
 
+def test_combined_yields_follow_the_loaded_notices(spark, data_dir, tmp_path):
+    loaded = with_tables(data_dir, tmp_path, dividend_announcements=brute_force.announcements_load(data_dir))
+    assert_same_rows(dicts(QUERIES["notices_to_yields"](spark, data_dir)), run_sql(loaded, plain_sql("combined_yield")))
+
+
 def test_payers_follow_the_exported_crawls(spark, data_dir, tmp_path):
     crawled = with_tables(data_dir, tmp_path, dividend_history=brute_force.dividend_history_export(data_dir))
     expected = run_sql(crawled, plain_sql("consistent_yield"))

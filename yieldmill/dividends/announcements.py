@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import roc_text_date
-from yieldmill.functions.numbers import to_decimal
-from yieldmill.operators.merge import earliest
+from yieldmill.functions.numbers import percent, round_even, to_decimal
+from yieldmill.operators.merge import earliest, newest, stack
 from yieldmill.schemas import (
+    COMBINED_YIELD,
     DIVIDEND,
     DIVIDEND_ANNOUNCEMENTS,
     FETCH_ORDER,
@@ -95,3 +96,25 @@ def reconcile(events: DataFrame, yields: DataFrame) -> DataFrame:
     both = side(cash, "announced").join(side(history, "history"), list(STOCK_EX_DATE), "full")
     figures = "announced_dividend", "history_dividend", "announced_price", "history_price"
     return both.select(*STOCK_EX_DATE, *figures, status.alias("status"))
+
+
+def combined_yields(events: DataFrame, yields: DataFrame) -> DataFrame:
+    """One yield per stock and ex-date that the crawl or a cash notice knows, with its `source`.
+
+    Price and dividend come from one row: first one with a price above 0, then a crawled one, then that with the
+    highest dividend and the highest price. Other notices don't count, since their amounts may include shares.
+    """
+    amount, price = F.col("rights_dividend_value"), F.col("pre_ex_dividend_close_price")
+    notices = events.where("event_type = 'cash'").withColumn("source", F.lit("notice"))
+    offers = stack(yields.withColumn("source", F.lit("history")), notices).where(amount > 0)
+    merit = F.struct((price > 0).eqNullSafe(True), F.col("source") == "history", amount, price)
+    best = newest(offers.withColumn("merit", merit), STOCK_EX_DATE, ["merit"])
+    return best.withColumn("dividend_yield", round_even(percent(amount, price), 3)).select(*COMBINED_YIELD.columns)
+
+
+def store_combined_yields(warehouse: Warehouse, pages: DataFrame, yields: DataFrame) -> Table:
+    """Load the pages' notices, set the unreadable ones aside, and only then replace `combined_yield`."""
+    notices = load_announcements(warehouse, pages).read()
+    quarantine_announcements(warehouse)
+    warehouse[COMBINED_YIELD].reload(combined_yields(typed_announcements(notices), yields))
+    return warehouse[COMBINED_YIELD]

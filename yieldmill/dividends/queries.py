@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmill.dividends import announcements, history, recovery, returns, studies, yields
+from yieldmill.dividends import announcements, history, portfolios, recovery, returns, studies, yields
 from yieldmill.periods import DEFAULT_RUN_DATE
 from yieldmill.schemas import (
     BALANCE_SHEET,
@@ -43,6 +43,13 @@ def announcement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return announcements.reconcile(announcements.typed_announcements(notices), paid)
 
 
+def notices_to_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield of every cash dividend that the crawled history or the exchange's notices know."""
+    warehouse = scratch_warehouse(spark).inherit(data_dir, DIVIDEND_ANNOUNCEMENTS)
+    paid, pages = _yields_and(spark, data_dir, DIVIDEND_PAGES)
+    return announcements.store_combined_yields(warehouse, pages, paid).read()
+
+
 def dividend_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled dividends of all listed shares, as read back from the CSV folder they were exported to."""
     pages = scan_tables(spark, data_dir, DIVIDEND_PAGES, DIRECTORY_PAGES)
@@ -137,6 +144,17 @@ def holding_irr(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.holding_irr(*_yields_and(spark, data_dir, STOCK_PRICES))
 
 
+def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's daily index with cash dividends added back, beside its price index."""
+    return portfolios.total_return_index(*_yields_and(spark, data_dir, STOCK_PRICES, COMPANY_INFO))
+
+
+def yield_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five portfolios of five-year payers, sorted by yield, fared in the year after they were formed."""
+    held = portfolios.store_holdings(scratch_warehouse(spark), *_yields_and(spark, data_dir, STOCK_PRICES))
+    return portfolios.backtest(held.read())
+
+
 def _yields_and(spark: SparkSession, data_dir: str, *others: TableSpec) -> list[DataFrame]:
     """The yields of the stored dividend history, followed by the other tables."""
     paid = yields.dividend_yield(scan_table(spark, data_dir, DIVIDEND_HISTORY))

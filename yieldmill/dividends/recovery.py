@@ -159,24 +159,28 @@ def open_dividends(events: DataFrame, prices: DataFrame) -> DataFrame:
     """Each stock's current dividend if it is still unfilled, with the rise in percent that its last close lacks.
 
     `fill_dividend` says false both for "never" and for "not yet"; these are the second kind. A high on the last
-    market date already counts here, and of several closes given for one ex-date the lowest is the target.
+    market date already counts here, and of several closes given for one ex-date the lowest is the target. A stock
+    that has not traded since has no `best_high`, and its last close is an earlier one. Of a stock without any quote
+    nothing is known, so it isn't listed.
     """
     due = events.where(F.col("ex_dividend_date") <= last_market_date(prices))
     dividends = due.groupBy(*STOCK_EX_DATE).agg(F.min("pre_ex_dividend_close_price").alias("target_price"))
     current = newest(dividends, ["stock_code"], ["ex_dividend_date"])
+    high_since = F.when(F.col("record_date") >= F.col("ex_dividend_date"), F.col("highest_price"))
     close_date = F.when(F.col("closing_price") > 0, F.col("record_date"))
-    since = (
+    regained = F.col("best_high") >= F.col("target_price").cast("double") - TOLERANCE
+    unfilled = (
         timeline(prices.select(*STOCK_DAY, "highest_price", "closing_price"))
         .join(current, "stock_code")
-        .where("record_date >= ex_dividend_date")
         .groupBy(*STOCK_EX_DATE, "target_price")
-        .agg(F.max("highest_price").alias("best_high"), F.max_by("closing_price", close_date).alias("last_close"))
-        .where(F.col("best_high") < F.col("target_price").cast("double") - TOLERANCE)
+        .agg(F.max(high_since).alias("best_high"), F.max_by("closing_price", close_date).alias("last_close"))
+        .where(~regained.eqNullSafe(True))
     )
-    dated = with_calendar_day(since, market_days(prices), "ex_dividend_date", "ex_day").where("ex_day IS NOT NULL")
-    return dated.select(
+    days = market_days(prices)
+    n_market_days = days.select(F.max("n_market_days")).scalar()
+    return with_calendar_day(unfilled, days, "ex_dividend_date", "ex_day").select(
         *STOCK_EX_DATE,
-        F.expr("1 + ex_day.n_market_days - ex_day.day_index").alias("days_open"),
+        (1 + n_market_days - F.zeroifnull("ex_day.day_index")).alias("days_open"),
         "target_price",
         "best_high",
         "last_close",

@@ -20,6 +20,7 @@ DAYS_PER_YEAR = 365
 
 # Newton's method on the logarithm of the present value, which is convex and nearly straight, needs about six.
 _NEWTON_STEPS = 24
+_RATE_TOLERANCE = 1e-10
 
 
 def _plausible(yields: DataFrame) -> DataFrame:
@@ -146,7 +147,8 @@ def _continuous_rate(receipts: Column) -> Column:
     """The continuously compounded rate at which receipts, each a `share` of the cost after some `years`, sum to 1.
 
     The search starts at the highest rate at which one receipt alone would do. That is never above the answer, so
-    the steps approach it from one side and no term can overflow.
+    the steps approach it from one side and no term can overflow. If a further step would still move the
+    result, the job fails rather than report it.
     """
 
     def step(rate: Column, _: Column) -> Column:
@@ -156,5 +158,9 @@ def _continuous_rate(receipts: Column) -> Column:
 
         return F.aggregate(receipts, F.lit([0.0, 0.0]), add, lambda sums: rate + F.ln(sums[0]) * sums[0] / sums[1])
 
+    def settled(rate: Column) -> Column:
+        converged = F.abs(step(rate, F.lit(0)) - rate) <= _RATE_TOLERANCE * (1 + F.abs(rate))
+        return F.when(converged, rate).otherwise(F.raise_error(F.lit("A rate of return did not converge")))
+
     start = F.array_max(F.transform(receipts, lambda receipt: F.ln(receipt["share"]) / receipt["years"]))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, step, settled)
