@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests import documents as made
 from tests.support import at, table, tuples
 from yieldmill import schemas
+from yieldmill.dividends.history import replace_histories
 from yieldmill.streaming import figures, loads
 from yieldmill.streaming.landing import Feed
 
@@ -68,6 +69,29 @@ def test_only_a_newer_usable_crawl_replaces_a_history(spark, warehouse, deliver)
     assert rows == [("0050", "2"), ("0050", "2"), ("kept", None)]
 
 
+def test_a_small_batch_of_crawls_leaves_most_buckets_unwritten(spark, warehouse):
+    stored = warehouse[schemas.DIVIDEND_HISTORY]
+    stored.append(table(spark, schemas.DIVIDEND_HISTORY, [{"stock_code": str(n)} for n in range(1000)]))
+    stored.rebucket(128)
+    before, crawls = stored.version(), [{"stock_code": str(n), "body": made.history("1")} for n in range(10)]
+    replace_histories(warehouse, made.dividend_pages(spark, "history", *crawls))
+    assert len(stored.changed_since(before.number)) <= 10 and len(before.folders) > 120
+    assert dict(stored.read().groupBy("rights_dividend_value").count().collect()) == {None: 990, "1": 10}
+
+
+def test_quotes_rewrite_only_the_years_of_dividends_that_they_change(spark, warehouse):
+    def fold(*days):
+        quotes = [{"record_date": day, "highest_price": 10} for day in days]
+        figures.fold_into_recovery(warehouse, table(spark, schemas.STOCK_PRICES, quotes, stock_code="a"))
+
+    results, paid = warehouse[schemas.DIVIDEND_RECOVERY], [{"ex_dividend_date": date(y, 7, 1)} for y in range(2020, 2025)]
+    results.append(table(spark, schemas.DIVIDEND_RECOVERY, paid, stock_code="a", pre_ex_dividend_close_price=10))
+    fold(date(2020, 7, 1), date(2022, 7, 5), date(2023, 7, 1))
+    before = results.version().number
+    fold(date(2024, 7, 2), date(2024, 7, 3))
+    assert results.changed_since(before) == {2024}
+
+
 def test_a_ratio_is_revised_when_its_balance_sheet_arrives(spark, warehouse, deliver):
     def land(spec, code, **amount):
         deliver(figures.cashflow_ratio, spec, table(spark, spec, [amount], stock_code=code, year=113, quarter=1))

@@ -26,7 +26,6 @@ from yieldmill.schemas import (
     MARKET_BREADTH,
     MARKET_DATES,
     STOCK_DAY,
-    STOCK_EX_DATE,
     STOCK_MOVES,
     STOCK_PRICES,
     TableSpec,
@@ -40,7 +39,7 @@ from yieldmill.warehouse import Warehouse
 QUOTED_HIGHS = STOCK_PRICES.only(*STOCK_DAY, "highest_price")
 QUOTED_MOVES = STOCK_PRICES.only(*STOCK_DAY, "price_change_symbol", "transaction_amount")
 
-_DIVIDEND = (*STOCK_EX_DATE, "pre_ex_dividend_close_price")
+_DIVIDEND = DIVIDEND_RECOVERY.key
 
 
 def cashflow_ratio(feed: Feed) -> StreamingQuery:
@@ -86,15 +85,27 @@ def market_breadth(feed: Feed) -> StreamingQuery:
 def fold_into_recovery(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Move each dividend's first hit and its stock's first quote earlier where the batch does, then count again.
 
-    The days are counted anew for all dividends, since a late quote can add a market date anywhere.
+    Besides the batch's own stocks, only those are counted again whose hit a new market date could move or confirm.
+    Only the years of the dividends that changed are rewritten.
     """
     results, dates = warehouse[DIVIDEND_RECOVERY], warehouse[MARKET_DATES]
-    dates.reload(stack(dates.read(), quotes.select("record_date")).distinct())
-    events = results.read(lineage=True).select(*_DIVIDEND, F.struct(*DIVIDEND_RECOVERY.lineage).alias("before"))
+    stored, quoted = results.read(lineage=True), quotes.select("record_date").distinct()
+    earliest_new = quoted.join(dates.read(), "record_date", "left_anti").agg(F.min("record_date")).first()[0]
+    hit, new_date = F.col("first_hit"), F.lit(earliest_new).cast("date")
+    unsettled = stored.where((hit >= new_date) | (hit < new_date) & ~F.col("fill_result"))
+    stocks = quotes.select("stock_code").union(unsettled.select("stock_code")).distinct()
+
+    state = F.struct(*(name for name in stored.columns if name not in _DIVIDEND))
+    events = stored.join(stocks, "stock_code", "left_semi").select(*_DIVIDEND, state.alias("before"))
     hits = recovery.with_first_hit(events, quotes).withColumns(
         {name: F.least(name, f"before.{name}") for name in DIVIDEND_RECOVERY.lineage}
     )
-    results.reload(recovery.settle(hits, market_days(dates.read())))
+    calendar = dates.read().union(quoted).distinct()
+    with cached(recovery.settle(hits, market_days(calendar)).where(state != F.col("before"))) as changed:
+        results.upsert(changed)
+    # The dates go last: a batch that is delivered again must still find them new.
+    if earliest_new:
+        dates.reload(calendar)
 
 
 def fold_into_breadth(warehouse: Warehouse, quotes: DataFrame) -> None:

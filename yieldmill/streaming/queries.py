@@ -21,11 +21,14 @@ from yieldmill.schemas import (
     STOCK_PRICES,
     TableSpec,
 )
+from yieldmill.sources.tables import scan_table
 from yieldmill.streaming import figures, loads
 from yieldmill.streaming.landing import Feed
 from yieldmill.streaming.replay import in_any_order, in_fetch_order, replay
 from yieldmill.warehouse import scratch_warehouse
 
+_KEYS_PER_STATE_PARTITION = 250_000
+
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history, after the quote files have streamed into it."""
@@ -64,7 +67,9 @@ def stream_dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cashflow_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash-flow ratios, after cash-flow statements and balance sheets have streamed in separately."""
-    feed = replace(_feed(spark, data_dir), state_partitions=spark.sparkContext.defaultParallelism)
+    # The state has an entry per statement, and its partitions are fixed at the first start.
+    needed = scan_table(spark, data_dir, CASHFLOW_STATEMENT).count() // _KEYS_PER_STATE_PARTITION
+    feed = replace(_feed(spark, data_dir), state_partitions=max(needed, spark.sparkContext.defaultParallelism))
     replay(feed, figures.cashflow_ratio, data_dir, [CASHFLOW_STATEMENT, BALANCE_SHEET], in_any_order)
     return feed.warehouse[CASHFLOW_RATIO].read()
 
