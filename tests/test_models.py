@@ -188,3 +188,15 @@ def test_planted_slips_are_flagged_and_most_statements_are_not(spark, data_dir,
     planted = tuples(balance.where(slip), *schemas.COMPANY_PERIOD)
     assert planted and all(scores[key] for key in planted)
     assert sum(scores.values()) < 0.08 * len(scores)
+
+
+@pytest.mark.parametrize("column", ["non_current_assets", "cash_end_of_period", "operating_cashflow", "financing_cashflow"])
+def test_slips_in_other_columns_are_flagged_and_every_statement_has_a_row(spark, large_dir, warehouse, column):
+    specs = schemas.BALANCE_SHEET, schemas.CASHFLOW_STATEMENT, schemas.INCOME_STATEMENT, schemas.COMPANY_INFO
+    tables, at = scan_tables(spark, large_dir, *specs), int(column in schemas.CASHFLOW_STATEMENT.columns)
+    slip = f"year = 111 AND quarter = 3 AND hash(stock_code) % 5 = 0 AND {column} != 0"
+    planted = tuples(tables[at].where(slip), *schemas.COMPANY_PERIOD)
+    tables[at] = tables[at].withColumn(column, F.expr(f"{column} * if({slip}, 10, 1)"))
+    flagged = {row[:3]: row[-1] for row in tuples(anomalies.score_statements(warehouse, *tables))}
+    assert sum(flagged[key] for key in planted) > 0.9 * len(planted)
+    assert flagged.keys() == {key for rows in tables[:3] for key in tuples(rows, *schemas.COMPANY_PERIOD) if key[0]}

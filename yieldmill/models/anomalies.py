@@ -16,11 +16,11 @@ from yieldmill.functions.numbers import number_or_null
 from yieldmill.operators.merge import stack
 from yieldmill.schemas import AMOUNT, BALANCE_SHEET, CASHFLOW_STATEMENT, COMPANY_PERIOD, INDUSTRY_NORMS, TableSpec
 from yieldmill.session import checkpoint
+from yieldmill.statements.audits import BALANCE_IDENTITIES, CASHFLOW_IDENTITIES
 from yieldmill.warehouse import Warehouse
 
 # Flows count from 1 January, so they are divided by the number of quarters they cover. The inverse hyperbolic sine
-# is a logarithm that also takes the zeros and negative amounts which faulty loads leave. Debt that is neither current
-# nor non-current is near 0 for everyone, so it exposes a slip even in a company's first statement.
+# is a logarithm that also takes the zeros and negative amounts which faulty loads leave.
 MEASURES = {
     "assets": "asinh(total_assets)",
     "debt_share": "try_divide(total_liabilities, total_assets)",
@@ -31,9 +31,22 @@ MEASURES = {
     "revenue": "asinh(operating_revenue / quarter)",
     "cost_share": "try_divide(operating_cost, operating_revenue)",
     "net_margin": "try_divide(net_profit, operating_revenue)",
-    "unexplained_debt": "try_divide(total_liabilities - current_liabilities - non_current_liabilities, total_assets)",
 }
 
+
+def _unexplained(identity: str) -> str:
+    """What an identity leaves over, as a share of its largest term; nothing if a 0 may stand for a missing amount."""
+    terms = identity.split(" - ")
+    given = " AND ".join(f"{term} != 0" for term in terms if term != "exchange_rate_effect")
+    return f"if({given}, ({identity}) / greatest({', '.join(f'abs({term})' for term in terms)}), NULL)"
+
+
+# These are near 0 for everyone, so they expose a slip in any of their terms, even in a company's first statement.
+MEASURES |= {f"unexplained_{name}": _unexplained(terms) for name, terms in (BALANCE_IDENTITIES | CASHFLOW_IDENTITIES).items()}
+
+# The measure of a statement from which no other can be calculated. It scores 0 but always needs review.
+NO_FIGURES = "no_figures"
+
 # How many earlier quarters make a company's normal, and how many it needs before that replaces its industry's.
 HISTORY, MIN_HISTORY = 8, 3
 
@@ -59,6 +72,7 @@ def measurements(balance: DataFrame, cashflow: DataFrame, income: DataFrame, com
         .agg(*(F.max(name).alias(name) for name in amounts.columns if name not in COMPANY_PERIOD))
     )
     measures = [F.expr(formula).alias(name) for name, formula in MEASURES.items()]
+    measures.append(F.when(F.coalesce(*measures).isNull(), 0.0).alias(NO_FIGURES))
     values = with_industry(statements.repartition("stock_code"), companies).unpivot(
         [*COMPANY_PERIOD, "industry"], measures, "measure", "value"
     )
@@ -104,7 +118,7 @@ def scores(measured: DataFrame, norms: DataFrame, threshold: float) -> DataFrame
     return (
         oddest.agg(F.max(finding).alias("finding"))
         .select(*COMPANY_PERIOD, "industry", "finding.*")
-        .withColumn("needs_review", F.col("score") >= threshold)
+        .withColumn("needs_review", (F.col("score") >= threshold) | (F.col("measure") == NO_FIGURES))
     )
 
 

@@ -1,9 +1,10 @@
 """Groups of stocks in an industry whose returns are strongly correlated, directly or through other stocks.
 
-Each pair is judged on the dates that both have, so no hashing or indexing can rule pairs out with certainty, and
-an exact answer takes work that is quadratic in the size of an industry. That work is kept out of the shuffle: an
-industry is cut into blocks of bounded size, a task compares two blocks with a few matrix products, and all that it
-emits is one link per stock, from that stock to the least member of its group within the two blocks.
+Each pair is judged on the dates that both have, so no hashing or indexing can rule out with certainty two stocks that
+traded side by side, and the work is quadratic in their number. What can be ruled out is: stocks are ordered by the
+dates they span and cut into blocks, a stock meets only blocks with which it can share enough dates, and stocks that
+are already connected are not compared. A task compares two blocks with a few matrix products, and all that it emits
+is one link per stock, from that stock to the least member of its group within the two blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from yieldmill.companies.register import industry_of
 from yieldmill.operators.components import connected_components
 from yieldmill.operators.joins import join_summary
 from yieldmill.operators.matrices import dense_rows
+from yieldmill.operators.ordered import OrderedGroups
 from yieldmill.prices.market import return_series
 from yieldmill.session import checkpoint, ship_by_value
 
@@ -29,16 +32,22 @@ _STRIP = 128
 
 
 def comovement_groups(
-    prices: DataFrame, companies: DataFrame, threshold: float = 0.8, min_days: int = 60, block_size: int = 2048
+    prices: DataFrame,
+    companies: DataFrame,
+    threshold: float = 0.8,
+    min_days: int = 60,
+    block_size: int = 2048,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
     """Each stock with an industry and `min_days` returns, with the least code and the size of its group.
 
     Two stocks are linked if they share `min_days` dates and their correlation over those reaches `threshold`.
+    `comparisons` counts the pairs whose correlation had to be calculated.
     """
     series = return_series(prices).where(F.size("days") >= min_days)
     stocks = checkpoint(series.join(industry_of(companies), "stock_code"))
-    tiles = _tiles(stocks, block_size).groupBy("industry", "low_block", "high_block")
-    links = tiles.applyInArrow(lambda tile: _links(tile, threshold, min_days), "a string, b string")
+    tiles = _tiles(stocks, block_size, min_days).groupBy("industry", "low_block", "high_block")
+    links = tiles.applyInArrow(lambda tile: _links(tile, threshold, min_days, comparisons), "a string, b string")
     roots = connected_components(links).selectExpr("node AS stock_code", "root AS group_code")
     members = stocks.join(roots, "stock_code", "left").withColumn("group_code", F.coalesce("group_code", "stock_code"))
     others = roots.groupBy("group_code").agg(F.count("*").alias("n_others"))
@@ -47,35 +56,45 @@ def comovement_groups(
     )
 
 
-def _tiles(stocks: DataFrame, block_size: int) -> DataFrame:
-    """Each stock once for every pair of blocks of its industry that includes its own `block`."""
-    sizes = stocks.groupBy("industry").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    return (
-        join_summary(stocks, sizes, ["industry"])
-        .withColumn("block", F.pmod(F.xxhash64("stock_code"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+def _tiles(stocks: DataFrame, block_size: int, min_days: int) -> DataFrame:
+    """Each stock once for its own `block` and for each other of its industry whose dates it overlaps enough."""
+    spans = stocks.select("stock_code", "industry", F.array_min("days").alias("first"), F.array_max("days").alias("last"))
+    ordered = OrderedGroups(spans, ["industry"], ["first", "last", "stock_code"]).with_running_total(F.lit(1), "n", "total")
+    placed = checkpoint(ordered.rows.select(*spans.columns, F.floor(F.col("n") / block_size).alias("block")))
+    blocks = placed.groupBy("industry", F.col("block").alias("partner")).agg(
+        F.min("first").alias("opens"), F.max("last").alias("closes")
+    )
+    overlap = F.least("last", "closes") - F.greatest("first", "opens") + 1
+    meetings = join_summary(placed, blocks, ["industry"]).where(overlap >= min_days)
+    return meetings.join(stocks.drop("industry"), "stock_code").withColumns(
+        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     )
 
 
-def _links(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
+def _links(tile: pa.Table, threshold: float, min_days: int, comparisons: Accumulator | None) -> pa.Table:
     """Links that connect the stocks of a tile just as all its correlated pairs would."""
     tile = tile.sort_by("stock_code")
     values, present = dense_rows(tile["days"], tile["returns"])
     # Correlation ignores a shift. Centring first keeps the sums of squares from cancelling.
     values -= present * (values.sum(axis=1) / present.sum(axis=1))[:, None]
-    by_start, blocks = np.argsort(present.argmax(axis=1)), tile["block"].to_numpy()
+    first, last, blocks = (tile[name].to_numpy() for name in ("first", "last", "block"))
+    by_start = np.lexsort((last, first))
     low, high = (by_start[blocks[by_start] == tile[side][0].as_py()] for side in ("low_block", "high_block"))
-    high_side = values[high], present[high], values[high] ** 2
     labels = np.arange(tile.num_rows)
     for strip in _strips(low):
-        dates = np.flatnonzero(present[strip].any(axis=0))
-        span = slice(dates[0], dates[-1] + 1)
-        linked = _correlated(
-            values[strip, span], present[strip, span], *(side[:, span] for side in high_side), threshold, min_days
-        )
-        rows, columns = np.nonzero(linked)
-        labels = _merged(labels, strip[rows], high[columns])
+        span = slice(first[strip].min(), last[strip].max() + 1)
+        overlap = np.minimum(last[high] + 1, span.stop) - np.maximum(first[high], span.start)
+        for others in _strips(high[overlap >= min_days]):
+            if np.ptp(labels[np.append(strip, others)]) == 0:
+                continue
+            x, y = values[strip, span], values[others, span]
+            linked = _correlated(x, present[strip, span], y, present[others, span], y * y, threshold, min_days)
+            rows, columns = np.nonzero(linked)
+            labels = _merged(labels, strip[rows], others[columns])
+            if comparisons:
+                comparisons.add(linked.size)
+        # Within one block, the strips that follow have now met this one.
+        high = high[~np.isin(high, strip)]
     moved = np.flatnonzero(labels != np.arange(tile.num_rows))
     return pa.table({"a": tile["stock_code"].take(moved), "b": tile["stock_code"].take(labels[moved])})
 
