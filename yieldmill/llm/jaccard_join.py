@@ -1,4 +1,9 @@
-"""Exact Jaccard self-join of word shingles, as a blocked product of the incidence matrix with its transpose."""
+"""Exact Jaccard self-join of word shingles, as a blocked product of the incidence matrix with its transpose.
+
+`incidence` reduces the matrix and names the *anchors* under which rows can link. The rows of an anchor are dealt
+into *strips* of bounded size, and a task multiplies two strips, a *tile*. It keeps the overlaps that reach what the
+two sizes call for, and emits one edge per row, never the pairs.
+"""
 
 from __future__ import annotations
 
@@ -21,14 +26,20 @@ _ROW_BYTES = 8 << 10
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, block_bytes: int = 8 << 20, tile_rows: int = 2048
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    count_links: bool = False,
+    block_bytes: int = 8 << 20,
+    tile_rows: int = 1024,
 ) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `n_links`.
+    """Per document: `doc_id`, `n_shingles` and `component_id`, the least id that its links lead to.
 
     Words are what lies between ASCII white space, with A-Z in lower case. A document's set holds its distinct runs
     of `width` words, or all its words as one if it has fewer. Two documents link if their sets have a Jaccard
-    similarity of `threshold` or more. Every link is found and counted, though none is written out as a pair;
-    shingles are told apart by 52-bit hashes. `block_bytes` and `tile_rows` bound what a task holds at once.
+    similarity of `threshold` or more; shingles are told apart by 52-bit hashes. `block_bytes` and `tile_rows` bound
+    what a task holds at once. `count_links` adds `n_links`. That takes every tile of a group of near copies, which
+    is quadratic in its size, whereas the components alone need no tile of rows that are already connected.
 
     A null or blank text has an empty set and links with nothing. Rows without an id are left out. Rows that repeat
     an id are compared and returned as separate documents.
@@ -46,18 +57,18 @@ def jaccard_join(
     alike = active.groupBy("pattern", "n_shingles", "columns", "weights", "anchors")
     patterns = staged(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")))
 
-    tiles = _tiles(patterns, tile_rows).groupBy("anchor", "low", "high")
-    schema = "pattern binary, node long, root long, n_links long"
-    found = staged(tiles.applyInArrow(lambda tile: _multiply(tile, bound), schema))
+    members = patterns.withColumn("anchor", F.explode("anchors"))
+    found = _products(_strips(members, tile_rows), bound) if count_links else _connect(members, tile_rows, bound)
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
-    links = found.groupBy("pattern").agg(F.sum("n_links").alias("n_links"))
-    verdicts = patterns.join(links, "pattern", "left").join(roots, "node", "left")
-    verdicts = verdicts.selectExpr(
-        "pattern", "coalesce(root, node) AS component_id", "coalesce(n_links, 0) + n_copies - 1 AS n_links"
-    )
-    linked = join_summary(active.select("doc_id", "n_shingles", "pattern"), verdicts, ["pattern"]).drop("pattern")
-    alone = rows.where("pattern IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-    return alone.unionByName(linked)
+    verdicts = patterns.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
+    added = ["component_id"]
+    if count_links:
+        links = found.groupBy("pattern").agg(F.sum("n_links").alias("n_links"))
+        verdicts = verdicts.join(links, "pattern", "left").withColumn("n_links", F.expr("zeroifnull(n_links) + n_copies - 1"))
+        added.append("n_links")
+    linked = join_summary(active, verdicts.select("pattern", *added), ["pattern"]).select("doc_id", "n_shingles", *added)
+    alone = rows.where("pattern IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    return linked.union(alone.select(*linked.columns))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -70,36 +81,69 @@ def _links(overlap, size, other_size, bound: Fraction):
     return overlap * (bound.numerator + bound.denominator) >= (size + other_size) * bound.numerator
 
 
-def _tiles(patterns: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal the rows of each anchor into strips of bounded size; every two strips, `low` and `high`, form a tile."""
-    placed = patterns.withColumn("anchor", F.explode("anchors"))
-    n_strips = F.ceil(F.sum(1 + F.octet_length("columns") / _ROW_BYTES) / tile_rows)
-    blocks = placed.groupBy("anchor").agg(F.count("*").alias("n_rows"), n_strips.alias("n_strips")).where("n_rows > 1")
-    rows = join_summary(placed, blocks, ["anchor"]).withColumn("strip", F.pmod(F.xxhash64("pattern"), "n_strips"))
-    return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))).select(
+def _connect(members: DataFrame, tile_rows: int, bound: Fraction) -> DataFrame:
+    """Edges that connect the rows just as all their links would.
+
+    Every row first meets the first strip of its anchor, which attaches most of a large group to one root. Those rows
+    are *settled* among themselves, and only the others have to meet all.
+    """
+    strips = _strips(members, tile_rows)
+    first = _products(strips.withColumn("n_open", F.lit(1)), bound)
+    sizes = first.groupBy("anchor", "root").count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    settled = first.join(largest, ["anchor", "root"]).select("anchor", "pattern", F.lit(True).alias("settled"))
+    rest = strips.where("strip > 0").select(*members.columns).join(settled, ["anchor", "pattern"], "left")
+    return first.union(_products(_strips(staged(rest), tile_rows, F.isnull("settled")), bound))
+
+
+def _strips(members: DataFrame, tile_rows: int, is_open: Column | None = None) -> DataFrame:
+    """Give each row a `strip` among the `n_strips` of its anchor. The first `n_open` hold the rows that are open."""
+    is_open = F.lit(True) if is_open is None else is_open
+
+    def needed_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(chosen.cast("int") * (1 + F.octet_length("columns") / _ROW_BYTES)) / tile_rows)
+
+    blocks = members.groupBy("anchor").agg(
+        F.count("*").alias("n_rows"), needed_for(is_open).alias("n_open"), needed_for(~is_open).alias("n_closed")
+    )
+    draw = F.xxhash64("pattern")
+    strip = F.when(is_open, F.pmod(draw, "n_open")).otherwise(F.col("n_open") + F.pmod(draw, "n_closed"))
+    placed = join_summary(members, blocks.where("n_rows > 1 AND n_open > 0"), ["anchor"])
+    return placed.withColumns({"strip": strip, "n_strips": F.col("n_open") + F.col("n_closed")})
+
+
+def _products(strips: DataFrame, bound: Fraction) -> DataFrame:
+    """Multiply every two strips of an anchor, `low` and `high`, of which at least one is open."""
+    n_partners = F.when(F.col("strip") < F.col("n_open"), F.col("n_strips")).otherwise(F.col("n_open"))
+    tiles = strips.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1))).select(
         "anchor",
         F.least("strip", "other").alias("low"),
         F.greatest("strip", "other").alias("high"),
         F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier_anchors"),
         *("strip", "pattern", "node", "n_copies", "n_shingles", "columns", "weights"),
     )
+    schema = "anchor long, pattern binary, node long, root long, n_links long"
+    return staged(tiles.groupBy("anchor", "low", "high").applyInArrow(lambda tile: _multiply(tile, bound), schema))
 
 
 def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:
-    """For each row with links in the tile: their number, and the least node that they lead to."""
+    """For each row with links in the tile: their number, and as `root` the least node of the low strip they lead to."""
     strips, low, high = tile["strip"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     sides = tile.filter(strips == low), tile.filter(strips == high)
     sizes, nodes, copies = ([side[name].to_numpy() for side in sides] for name in ("n_shingles", "node", "n_copies"))
     weights = Ragged.from_binary(sides[0]["weights"], np.uint32).values.astype(np.float64)
     shared = overlaps(*(Ragged.from_binary(side["columns"], np.uint64) for side in sides), weights)
     linked = _links(shared, sizes[0][:, None], sizes[1], bound)
-    # A pair with several anchors in common counts under the first of them.
-    linked &= overlaps(*(Ragged.from_lists(side["earlier_anchors"]) for side in sides)) == 0
+    if low == high:
+        np.fill_diagonal(linked, True)
+    roots = least_reachable(linked, nodes[0])
     if low == high:
         np.fill_diagonal(linked, False)
-    results = zip(sides, least_reachable(linked, *nodes), (linked @ copies[1], copies[0] @ linked))
+    # A pair with several anchors in common counts under the first of them.
+    counted = linked & (overlaps(*(Ragged.from_lists(side["earlier_anchors"]) for side in sides)) == 0)
+    results = zip(sides, roots, (counted @ copies[1], copies[0] @ counted), (linked.any(axis=1), linked.any(axis=0)))
     tables = [
-        pa.table({"pattern": side["pattern"], "node": side["node"], "root": roots, "n_links": counts}).filter(counts > 0)
-        for side, roots, counts in results
+        side.select(["anchor", "pattern", "node"]).append_column("root", [root]).append_column("n_links", [n]).filter(kept)
+        for side, root, n, kept in results
     ]
     return tables[0] if low == high else pa.concat_tables(tables)

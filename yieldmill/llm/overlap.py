@@ -38,11 +38,11 @@ def overlaps(left: Ragged, right: Ragged, weights: np.ndarray | None = None) ->
     return result
 
 
-def least_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the nodes on both sides of a matrix of links, the least node that each can reach."""
+def least_reachable(linked: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows and the columns of a matrix of links, the least of the rows' nodes, `left`, that each can reach."""
     beyond = np.iinfo(np.int64).max
     while True:
-        right = np.minimum(right, np.broadcast_to(left[:, None], linked.shape).min(0, where=linked, initial=beyond))
+        right = np.broadcast_to(left[:, None], linked.shape).min(0, where=linked, initial=beyond)
         lower = np.minimum(left, np.broadcast_to(right, linked.shape).min(1, where=linked, initial=beyond))
         if (lower == left).all():
             return left, right
