@@ -39,17 +39,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the documents, without a shuffle, into those that may be among `ids` and those that surely are not.
+def sift(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose whole-number `key` may be `wanted` and those whose surely isn't.
 
-    The sieve is a Bloom filter of bounded size. A join that follows it shuffles only the texts that got through;
-    the more ids there are, the more texts do, until it is the plain join.
+    The sieve is a Bloom filter of bounded size. A join that follows it shuffles only the rows that got through;
+    the more keys are wanted, the more rows do, until it is the plain join.
     """
-    word, bits = unused_name(docs, "sieve_word"), unused_name(docs, "sieve_bits")
-    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    word, bits = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_bits")
+    hashed = F.xxhash64(F.col(key).cast("long"))
     place, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), _bit_at(F.pmod(hashed, F.lit(64)))
-    sieve = ids.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
-    marked = docs.join(F.broadcast(sieve), place == F.col(word), "left")
+    sieve = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    marked = rows.join(F.broadcast(sieve), place == F.col(word), "left")
     passes = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit) != 0
     return marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)
 

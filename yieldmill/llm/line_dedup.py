@@ -5,9 +5,9 @@ one, makes them equal. So every line emits these *variants* as hashed keys that
 one key are within the bound of one another, and each only has to be compared with the earliest of them.
 
 A line has as many variants as characters, and nearly all of them match nothing. They are therefore emitted from
-coarse to fine: a line first deletes each of its halves, then each stretch of a half whose deletion matched another
-line's, and last each character of a stretch that matched. This loses nothing, because lines that agree outside one
-character also agree outside any stretch around it.
+coarse to fine. A line that shares an end with another deletes each of its halves, then each stretch of a half whose
+deletion matched another line's, and last each character of a stretch that matched. This loses nothing, because
+lines that agree outside one character also agree outside any stretch around it.
 """
 
 from __future__ import annotations
@@ -55,30 +55,31 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, count_column: str = "n_remo
 def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """The `place` of each line that `dedup_lines` removes. Only hashes of most lines are ever shuffled."""
     line = F.col("line")
-    coarse = F.flatten(F.transform(_spellings(line, max_edits), lambda text: _halves(text)["key"]))
-    prints = staged(_lines(docs).select("place", F.xxhash64(line).alias("digest"), coarse.alias("keys")))
-    firsts = staged(prints.groupBy("digest", "keys").agg(F.min("place").alias("first"), F.count("*").alias("n")))
-    copies = prints.join(firsts.where("n > 1"), ["digest", "keys"]).where("place != first").select("place")
+    ends = F.array_distinct(F.flatten(F.transform(_spellings(line, max_edits), _ends)))
+    prints = staged(_lines(docs).select("place", F.xxhash64(line).alias("digest"), ends.alias("ends")))
+    firsts = staged(prints.groupBy("digest", "ends").agg(F.min("place").alias("first"), F.count("*").alias("n")))
+    repeated = firsts.where("n > 1")
+    copies = sift(prints, repeated, "digest")[0].join(repeated, ["digest", "ends"]).where("place != first")
     if not max_edits:
-        return copies
-    suspects = staged(_matching(firsts.select(F.col("first").alias("place"), F.explode("keys").alias("key"))).select("place"))
+        return copies.select("place")
+    suspects = staged(_matching(firsts.select(F.col("first").alias("place"), F.explode("ends").alias("key"))))
     nearby, _ = sift(docs, suspects.select("place.document.doc_id"))
-    return copies.union(_near_copies(staged(_lines(nearby).join(suspects, "place", "left_semi").distinct()), max_edits))
+    lines = staged(_lines(nearby).join(suspects, "place", "left_semi").distinct())
+    return copies.select("place").union(_near_copies(lines, max_edits))
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """Of lines that all differ, the `place` of those within the bound of an earlier one."""
-    spellings = lines.select("place", F.explode(_spellings(F.col("line"), max_edits)).alias("line"))
-    halves = staged(_matching(spellings.select("place", F.inline(_halves(F.col("line"))))))
-    cut = F.col("key"), F.col("gap"), F.col("surplus")
-    n_stretches = F.ceil(F.sqrt(F.length("gap") - F.col("surplus") + 1)).cast("int")
-    stretches = staged(_matching(halves.select("place", F.inline(_delete_stretches(*cut, n_stretches)))))
+    spellings = lines.select("place", F.explode(_spellings(F.col("line"), max_edits)).alias("gap"))
+    variants = spellings.withColumn("key", F.lit(0)).withColumn("surplus", F.explode(F.lit([0, 1])))
+    for n_stretches in (F.lit(2), F.ceil(F.sqrt(F.length("gap") - F.col("surplus") + 1)).cast("int")):
+        variants = _matching(variants.select("place", F.inline(_delete_stretches(n_stretches))))
+    variants = staged(variants.select("place", F.explode(_delete_characters()).alias("key")))
 
-    variants = stretches.select("place", F.explode(_delete_characters(*cut)).alias("key"))
     groups = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     pairs = join_summary(variants, groups, ["key"]).where("earliest < place").select("place", "earliest").distinct()
     texts = pairs.join(lines, "place").join(lines.toDF("earliest", "earlier_line"), "earliest")
-    return texts.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+    return texts.where(_within(F.col("line"), F.col("earlier_line"), max_edits)).select("place")
 
 
 def _document() -> Column:
@@ -95,7 +96,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _matching(variants: DataFrame) -> DataFrame:
     """The rows whose `key` occurs more than once."""
-    return join_summary(variants, variants.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
+    shared = staged(variants.groupBy("key").count().where("count > 1").select("key"))
+    return sift(variants, shared, "key")[0].join(shared, "key", "left_semi")
 
 
 def _spellings(line: Column, max_edits: int) -> Column:
@@ -113,23 +115,32 @@ def _spellings(line: Column, max_edits: int) -> Column:
     return spellings
 
 
-def _halves(text: Column) -> Column:
-    """The coarsest variants of a text, for partners of at least its length and for those one character shorter."""
-    return F.concat(*(_delete_stretches(F.lit(0), text, F.lit(surplus), F.lit(2)) for surplus in (0, 1)))
+def _ends(text: Column) -> Column:
+    """Keys of which a text shares one with every text that is an edit away: its rough length, with either end.
 
+    The ends are cut by bytes, which unlike characters need no counting, and neither reaches past the middle.
+    """
+
+    def keys(length: Column) -> Column:
+        raw, size = text.cast("binary"), F.shiftright(length, 3) * 4
+        return F.array(F.xxhash64(F.lit(0), F.substring(raw, 1, size)), F.xxhash64(F.lit(1), F.substring(raw, -size, size)))
+
+    return let(F.length(text), lambda length: F.concat(keys(length), keys(length - 1)))
 
-def _delete_stretches(key: Column, text: Column, surplus: Column, n_stretches: Column) -> Column:
-    """For each stretch of the text: a `key` for all that lies outside of it, and the stretch itself as `gap`.
 
-    The cuts are those of the shorter partner, so a text with a `surplus` character has it inside every gap.
+def _delete_stretches(n_stretches: Column) -> Column:
+    """For each stretch of a variant's `gap`: a `key` for all that lies outside of it, and the stretch as next `gap`.
+
+    The cuts are those of the shorter partner, so a line with a `surplus` character has it inside every gap.
     """
+    text, surplus = F.col("gap"), F.col("surplus")
 
     def variants(length: Column) -> Column:
         def variant(number: Column) -> Column:
             start, stop = (F.floor(length.cast("long") * n / n_stretches).cast("int") for n in (number, number + 1))
-            before, after = F.substr(text, F.lit(1), start), F.substr(text, stop + surplus + 1)
+            before, after = F.left(text, start), F.substr(text, stop + surplus + 1)
             return F.struct(
-                F.xxhash64(key, length, number, before, after).alias("key"),
+                F.xxhash64("key", length, number, before, after).alias("key"),
                 F.substr(text, start + 1, stop + surplus - start).alias("gap"),
                 surplus.alias("surplus"),
             )
@@ -139,13 +150,28 @@ def _delete_stretches(key: Column, text: Column, surplus: Column, n_stretches: C
     return let(F.length(text) - surplus, variants)
 
 
-def _delete_characters(key: Column, text: Column, surplus: Column) -> Column:
-    """A key for the text without each character and, unless it is the longer partner, for it whole at each place."""
+def _delete_characters() -> Column:
+    """A key for the `gap` without each character and, unless it is the longer partner, for it whole at each place."""
 
     def keys(deleted: int) -> Column:
         def variant(_: Column, place: Column) -> Column:
-            return F.xxhash64(key, place, F.substr(text, F.lit(1), place), F.substr(text, place + deleted + 1))
+            return F.xxhash64("key", place, F.left("gap", place), F.substr("gap", place + deleted + 1))
+
+        return F.transform(F.array_repeat(F.lit(0), F.length("gap") + 1 - deleted), variant)
+
+    return F.when(F.col("surplus") == 0, F.concat(keys(1), keys(0))).otherwise(keys(1))
+
+
+def _within(line: Column, other: Column, max_edits: int) -> Column:
+    """Verify the edit distance. Spark takes quadratic time over it, so it is given only the part that differs."""
+
+    def past_common_start(pair: Column) -> Column:
+        def extend(known: Column, step: Column) -> Column:
+            return F.when(F.left(pair[0], known + step) == F.left(pair[1], known + step), known + step).otherwise(known)
 
-        return F.transform(F.array_repeat(F.lit(0), F.length(text) + 1 - deleted), variant)
+        steps = F.filter(F.lit([1 << bit for bit in range(29, -1, -1)]), lambda step: step <= F.octet_length(pair[0]))
+        common = F.aggregate(steps, F.lit(0), extend)
+        return let(common, lambda n: F.transform(pair, lambda text: F.reverse(F.substr(text, n + 1))))
 
-    return F.when(surplus == 0, F.concat(keys(1), keys(0))).otherwise(keys(1))
+    middles = let(let(F.array(line, other), past_common_start), past_common_start)
+    return let(middles, lambda pair: F.levenshtein(pair[0], pair[1], max_edits) >= 0)
