@@ -12,7 +12,7 @@ from yieldmill.llm.tables import read_table
 
 SCHEMA = "page_id long, url string, html string"
 
-# Made-up sites. The first names its parts; the others give no hint of what is what.
+# Made-up sites. Some name their parts; the others give no hint of what is what.
 SITES = {
     "named.example": """<html><head><title>{title}</title><script>x = "</p><p>no";</script></head>
         <body class="has-sidebar"><header><h1>The Daily</h1></header><nav>{links}</nav>
@@ -22,6 +22,9 @@ SITES = {
     "opaque.example": """<div class=a>{links}</div><div class=b><div class=c><h1>{title}</h1>
         <div class=d>{body}<div class=e>Tell your friends about us.</div><div class=f>{links}</div></div></div>
         <div class=g>{comments}</div></div><div class=h>{noise}</div><div class=i>{legal}</div>""",
+    "blog.example": """<div id=header><h1>My blog</h1>{links}</div><div class="post tag-social">
+        <div class=post-header><h1>{title}</h1><p>{noise}</p></div><div class=entry>{body}</div></div>
+        <ol class=commentlist><li>{comments}</ol><div id=sidebar-2><p>{legal}{noise}</p></div>""",
     "tables.example": """<TABLE><TR><TD class=l>{links}<TD class=m><H1>{title}</H1>{body}<TD class=r>{legal}</TABLE>""",
 }
 
@@ -79,6 +82,8 @@ def test_odd_pages_have_their_stated_results(spark):
         ("http://a.example/", "", ""),
         ("http://a.example/", "<nav>only a menu</nav>", ""),
         (None, "<nav>menu</nav><p>no url", "no url"),
+        (None, "<a name=top><div><ul><li>one<br>line<br> <br>two</ul></div>", "one line\n\ntwo"),
+        (None, f"<p>&#{'9' * 5000};", "\ufffd"),
         ("not a url", "plain text", "plain text"),
         ("http://b.example/", "<div>" * 3000 + "<p>deep</p><p>down</p>", "deep\n\ndown"),
         ("http://c.example/", "<article><p>" + "<p>".join(long), "\n\n".join(long)),

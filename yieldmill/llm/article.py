@@ -10,7 +10,7 @@ from yieldmill.llm.page_tokens import TEXT, remembered
 from yieldmill.llm.wrappers import GROUP, Slot, Term, Wrapper, slots_in
 
 # Tags, and words in classes, ids and roles, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation "
@@ -81,13 +81,14 @@ def _find(terms: Iterable[Term], tag: str) -> Iterator[Term]:
 
 
 def _pruned(terms: Iterable[Term], template_pages: float, in_article: bool = False) -> Wrapper:
-    """The terms less furniture and template text. An article's own header keeps its headline."""
+    """The terms less furniture and template text. A header keeps a headline that is the article's or varies."""
     kept = []
     for term in terms:
         if term.slot:
             kept += [term] if term.slot.constant is None or term.slot.n_texts < template_pages else []
         elif _is_furniture(term):
-            kept += _pruned(_find(term.inner, "h1"), template_pages) if in_article else []
+            headlines = _pruned(_find(term.inner, "h1"), template_pages) if "header" in term.label else ()
+            kept += (h1 for h1 in headlines if in_article or all(slot.constant is None for slot in slots_in(h1.inner)))
         elif inner := _pruned(term.inner, template_pages, in_article or _tag(term) in ("article", "main")):
             kept.append(term._replace(inner=inner))
     return tuple(kept)

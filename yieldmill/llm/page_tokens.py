@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import html
 import re
 from collections.abc import Callable
 from typing import NamedTuple
 
+from yieldmill.functions.markup import decode_entities
+
 TEXT, CLOSE = "#", "/"
 
 # Tags that don't interrupt a block of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr picture source svg circle g path rect use".split()
 )
 # Tags that end a block but hold nothing, or that a page may leave out.
-_BREAKS = frozenset("area base body col embed head hr html input link meta param source tbody track".split())
+_BREAKS = frozenset("area base body col embed head hr html input link meta param tbody track".split())
 # For a start tag, the open elements that it ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
@@ -81,17 +82,18 @@ class _Reader:
         self.labels: list[str] = []
         # An element enters the stream with its first text; this many of the open ones have.
         self.n_announced = 0
-        self.n_linked, self.in_link = 0, False
+        self.n_linked, self.link_depth, self.line_is_empty = 0, None, True
 
     def add_text(self, text: str) -> None:
-        self.parts.append(html.unescape(text))
-        self.n_linked += len(text) * self.in_link
+        self.parts.append(decode_entities(text))
+        self.n_linked += len(text) * (self.link_depth is not None)
+        self.line_is_empty &= text.isspace()
 
     def add_tag(self, name: str, attributes: str, closes: bool) -> None:
         if name == "a":
-            self.in_link = not closes
+            self.link_depth = None if closes or "href" not in attributes.lower() else len(self.names)
         elif name == "br":
-            self.parts.append(" ")
+            self._break_line()
         elif name not in _INLINE:
             self._end_block()
             if closes and name in self.names:
@@ -107,6 +109,13 @@ class _Reader:
         self._close_down_to(0)
         return Page(tuple(self.tokens), self.blocks)
 
+    def _break_line(self) -> None:
+        """One line break is white space; two in a row part paragraphs."""
+        if self.line_is_empty:
+            self._end_block()
+        self.parts.append(" ")
+        self.line_is_empty = True
+
     def _end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             self.tokens += [*self.labels[self.n_announced : _NESTED_LEVELS], TEXT]
@@ -116,6 +125,8 @@ class _Reader:
 
     def _close_down_to(self, depth: int) -> None:
         del self.names[depth:], self.labels[depth:]
+        if depth < (self.link_depth or 0):
+            self.link_depth = None
         if self.n_announced > depth:
             self.tokens += [CLOSE] * (self.n_announced - depth)
             self.n_announced = depth
