@@ -140,7 +140,8 @@ def _rerank(width: int, k: int, window: int | None, queries: pa.Table, members:
     """Each query's `k` nearest among the members, or among those within `window` places of it."""
     asking, offered = _units(queries["embedding"], width), _units(members["embedding"], width)
     query_ids, member_ids = queries["point"].to_numpy(), members["point"].to_numpy()
-    found, step = [np.empty((2, 0), int)], max(1, _WORKING_CELLS // max(len(offered), 1))
+    found = [pa.table({"query": query_ids[:0], "point": member_ids[:0], "score": np.empty(0)})]
+    step = max(1, _WORKING_CELLS // max(len(offered), 1))
     for first in range(0, len(asking) if len(offered) else 0, step):
         rough = asking[first : first + step] @ offered.T
         if window is not None:
@@ -148,11 +149,12 @@ def _rerank(width: int, k: int, window: int | None, queries: pa.Table, members:
             rough[np.abs(members["place"].to_numpy() - origins) > window] = -np.inf
         cut = np.partition(rough, -min(k, len(offered)), axis=1)[:, -min(k, len(offered)), None]
         # A matrix product rounds differently from block to block, so it only shortlists, with some room.
-        found.append(np.array(np.nonzero(rough > cut - 1e-12)) + [[first], [0]])
-    asked, met = np.concatenate(found, axis=1)
-    scores = (asking[asked] * offered[met]).sum(axis=1)
-    best = best_per_group(asked, scores, member_ids[met], k)
-    return pa.table({"query": query_ids[asked[best]], "point": member_ids[met[best]], "score": scores[best]})
+        asked, met = shortlist = np.array(np.nonzero(rough > cut - 1e-12)) + [[first], [0]]
+        parts = np.array_split(shortlist, len(asked) * width // _WORKING_CELLS + 1, axis=1)
+        scores = np.concatenate([(asking[ours] * offered[theirs]).sum(axis=1) for ours, theirs in parts])
+        best = best_per_group(asked, scores, member_ids[met], k)
+        found.append(pa.table({"query": query_ids[asked[best]], "point": member_ids[met[best]], "score": scores[best]}))
+    return pa.concat_tables(found)
 
 
 def _units(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
