@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
@@ -134,6 +135,29 @@ def test_comovement_follows_chains_across_blocks(spark, block_size):
     assert tuples(groups, "stock_code", "group_code", "group_size") == expected
 
 
+def test_pruned_comovement_equals_comparing_all_pairs_with_fewer_comparisons(spark):
+    draw, n_stocks = np.random.default_rng(0), 600
+    moves = draw.normal(0, 0.01, (40, 500))[draw.integers(40, size=n_stocks)] + draw.normal(0, 0.005, (n_stocks, 500))
+    starts = draw.integers(400, size=(n_stocks, 1))
+    listed = (starts <= np.arange(500)) & (np.arange(500) < starts + 100)
+    closes = pd.DataFrame(
+        np.where(listed, np.cumprod(1 + moves, axis=1), np.nan).T, columns=[f"{n:03d}" for n in range(n_stocks)]
+    )
+
+    linked = (closes / closes.shift() - 1).corr(min_periods=60).to_numpy() >= 0.8
+    roots = np.arange(n_stocks)
+    while (roots != (lower := np.where(linked, roots, n_stocks).min(axis=1))).any():
+        roots = lower
+
+    quotes = closes.set_index(pd.date_range("2020-01-01", periods=500).date).stack().reset_index().dropna()
+    prices = spark.createDataFrame(quotes, "record_date date, stock_code string, closing_price double")
+    companies = prices.selectExpr("stock_code", "'01' AS industry")
+    comparisons = spark.sparkContext.accumulator(0)
+    groups = comovement.comovement_groups(prices, companies, block_size=50, comparisons=comparisons)
+    assert [int(code) for _, code in tuples(groups, "stock_code", "group_code")] == roots.tolist()
+    assert 0 < comparisons.value < 0.3 * math.comb(n_stocks, 2)
+
+
 def test_fill_model_ranks_held_out_events_and_never_looks_ahead(spark, large_dir, warehouse):
     def score(quotes):
         paid = dividend_yield(history)
@@ -190,7 +214,9 @@ def test_planted_slips_are_flagged_and_most_statements_are_not(spark, data_dir,
     assert sum(scores.values()) < 0.08 * len(scores)
 
 
-@pytest.mark.parametrize("column", ["non_current_assets", "cash_end_of_period", "operating_cashflow", "financing_cashflow"])
+@pytest.mark.parametrize(
+    "column", ["non_current_assets", "cash_end_of_period", "operating_cashflow", "financing_cashflow"]
+)
 def test_slips_in_other_columns_are_flagged_and_every_statement_has_a_row(spark, large_dir, warehouse, column):
     specs = schemas.BALANCE_SHEET, schemas.CASHFLOW_STATEMENT, schemas.INCOME_STATEMENT, schemas.COMPANY_INFO
     tables, at = scan_tables(spark, large_dir, *specs), int(column in schemas.CASHFLOW_STATEMENT.columns)

@@ -110,7 +110,12 @@ def test_the_next_day_parses_only_new_documents_and_rewrites_only_their_periods(
 
     def land(name, *late_pages, body="body"):
         flows = made.statement(CASHFLOW_FORM.required_headers, ["a", "name", *[1] * 7])
-        pages = [sheet(1, 1), sheet(2, 2), sheet(3, 3), *({"kind": "cashflow", "quarter": q, "body": flows} for q in (1, 2))]
+        pages = [
+            sheet(1, 1),
+            sheet(2, 2),
+            sheet(3, 3),
+            *({"kind": "cashflow", "quarter": q, "body": flows} for q in (1, 2)),
+        ]
         landed = {
             "statement_pages": made.statement_pages(spark, *pages, *late_pages),
             "quote_files": made.quote_files(spark, made.quotes(made.quote_line("a"))),
@@ -120,13 +125,17 @@ def test_the_next_day_parses_only_new_documents_and_rewrites_only_their_periods(
             rows.withColumn("body", F.expr(body)).coalesce(1).write.parquet(f"{tmp_path}/{name}/{kind}.parquet")
         return f"{tmp_path}/{name}"
 
-    jobs = leading_to("debt_ratios_backfill", "debt_ratios_latest", "cashflow_ratio", "daily_prices_load", "announcements_load")
+    jobs = leading_to(
+        "debt_ratios_backfill", "debt_ratios_latest", "cashflow_ratio", "daily_prices_load", "announcements_load"
+    )
     quarterly = schemas.BALANCE_SHEET, schemas.DEBT_RATIOS, schemas.CASHFLOW_RATIO, schemas.CASHFLOW_STATEMENT
     refresh(warehouse, land("first"), DEFAULT_RUN_DATE, only=jobs)
     before = [warehouse[spec].version().number for spec in quarterly]
 
     # Yesterday's documents are blanked, so parsing any of them again would show in the error log.
-    refresh(warehouse, land("second", sheet(1, 777), body="if(body LIKE '%777%', body, '')"), date(2024, 12, 2), only=jobs)
+    refresh(
+        warehouse, land("second", sheet(1, 777), body="if(body LIKE '%777%', body, '')"), date(2024, 12, 2), only=jobs
+    )
     assert [warehouse[spec].changed_since(n) for spec, n in zip(quarterly, before)] == [{1131}, {1131}, {1131}, set()]
     afresh = Warehouse(spark, tmp_path / "afresh")
     refresh(afresh, land("all", sheet(1, 777)), date(2024, 12, 2), only=jobs)

@@ -84,7 +84,9 @@ def test_quotes_rewrite_only_the_years_of_dividends_that_they_change(spark, ware
         quotes = [{"record_date": day, "highest_price": 10} for day in days]
         figures.fold_into_recovery(warehouse, table(spark, schemas.STOCK_PRICES, quotes, stock_code="a"))
 
-    results, paid = warehouse[schemas.DIVIDEND_RECOVERY], [{"ex_dividend_date": date(y, 7, 1)} for y in range(2020, 2025)]
+    results, paid = warehouse[schemas.DIVIDEND_RECOVERY], [
+        {"ex_dividend_date": date(y, 7, 1)} for y in range(2020, 2025)
+    ]
     results.append(table(spark, schemas.DIVIDEND_RECOVERY, paid, stock_code="a", pre_ex_dividend_close_price=10))
     fold(date(2020, 7, 1), date(2022, 7, 5), date(2023, 7, 1))
     before = results.version().number

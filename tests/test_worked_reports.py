@@ -31,7 +31,9 @@ def industries(spark):
 def test_scorecard_keeps_a_period_that_any_statement_has(spark):
     key = {"stock_code": "a", "year": 113}
     sheet = "quarter total_assets total_liabilities current_assets current_liabilities", (1, 200, 50, 60, 40)
-    result = "quarter operating_revenue operating_cost operating_profit net_profit basic_eps", (2, "200", "150", "20", "10", "1.5")
+    result = "quarter operating_revenue operating_cost operating_profit net_profit basic_eps", (
+        2, "200", "150", "20", "10", "1.5"
+    )
     found = fundamentals.scorecard(
         rows_of(spark, schemas.BALANCE_SHEET, *sheet, **key),
         rows_of(spark, schemas.CASHFLOW_STATEMENT, "quarter operating_cashflow", (1, 10), **key),
@@ -58,7 +60,9 @@ def test_growth_compares_single_quarters(spark):
 def test_return_on_equity_uses_the_mean_of_two_year_ends(spark):
     key = {"stock_code": "a", "quarter": 4}
     results = "year operating_revenue net_profit", (111, "1", "1"), (112, "600", "30")
-    balance = rows_of(spark, schemas.BALANCE_SHEET, "year total_assets total_equity", (111, 200, 80), (112, 400, 120), **key)
+    balance = rows_of(
+        spark, schemas.BALANCE_SHEET, "year total_assets total_equity", (111, 200, 80), (112, 400, 120), **key
+    )
     found = fundamentals.return_on_equity(rows_of(spark, schemas.INCOME_STATEMENT, *results, **key), balance)
     assert tuples(found) == [approx(("a", 112, 5, 2, 3, 30))]
 
@@ -66,7 +70,9 @@ def test_return_on_equity_uses_the_mean_of_two_year_ends(spark):
 def test_recovery_curve_allows_for_a_window_that_ended_early(spark):
     paid = dividends(spark, *((code, july(1), 10, 1) for code in "abc"), ("late", july(3), 10, 1))
     prices = highs(
-        spark, ("a", july(1), 10), ("b", july(1), 9), ("b", july(3), 10), ("late", july(2), 9), *(("c", july(n), 9) for n in (1, 4, 5))
+        spark, ("a", july(1), 10), ("b", july(1), 9), ("b", july(3), 10), ("late", july(2), 9), *(
+            ("c", july(n), 9) for n in (1, 4, 5)
+        )
     )
     expected = [(1, 4, 1, 0, 0.75), (2, 3, 0, 1, 0.75), (3, 2, 1, 0, 0.375), (4, 1, 0, 1, 0.375)]
     assert tuples(studies.recovery_curve(paid, prices)) == expected
@@ -80,7 +86,9 @@ def test_event_study_starts_on_the_first_market_date_from_the_ex_date(spark):
 
 
 def test_adjustment_multiplies_the_later_dividends_that_are_due(spark):
-    paid = dividends(spark, ("a", july(2), 100, 10), ("a", july(2), 100, 10), ("a", july(3), 90, 45), ("a", july(9), 45, 9))
+    paid = dividends(
+        spark, ("a", july(2), 100, 10), ("a", july(2), 100, 10), ("a", july(3), 90, 45), ("a", july(9), 45, 9)
+    )
     prices = closes(spark, ("a", july(1), 100), ("a", july(2), 90), ("a", july(3), 45))
     found = tuples(returns.adjusted_prices(paid, prices), "adjustment", "adjusted_close")
     assert found == [approx((0.45, 45)), approx((0.5, 45)), (1, 45)]
@@ -109,7 +117,13 @@ def test_windows_end_at_the_next_ex_date_or_the_last_market_date(spark):
 
 
 def test_gaps_count_market_dates(spark):
-    prices = closes(spark, *(("always", july(n), 1) for n in (1, 2, 5, 8, 9)), ("a", july(1), 1), ("a", july(2), 0), ("a", july(8), 1))
+    prices = closes(
+        spark,
+        *(("always", july(n), 1) for n in (1, 2, 5, 8, 9)),
+        ("a", july(1), 1),
+        ("a", july(2), 0),
+        ("a", july(8), 1),
+    )
     assert tuples(quality.trading_gaps(prices)) == [("a", july(2), july(5), 2, True), ("a", july(9), july(9), 1, False)]
 
 
@@ -121,7 +135,9 @@ def test_a_crawled_close_is_held_against_the_market_date_before(spark):
 
 
 def test_dividends_are_paid_from_the_year_before(spark):
-    paid = dividends(spark, ("a", july(1), 10, 1), ("a", july(1), 10, 1), ("a", july(9), 10, 2), ("loss", july(1), 10, 1))
+    paid = dividends(
+        spark, ("a", july(1), 10, 1), ("a", july(1), 10, 1), ("a", july(9), 10, 2), ("loss", july(1), 10, 1)
+    )
     earned = "stock_code year basic_eps", ("a", 112, "4"), ("a", 113, "1"), ("loss", 112, "-2")
     found = yields.payout_ratios(paid, rows_of(spark, schemas.INCOME_STATEMENT, *earned, quarter=4))
     assert tuples(found) == [("a", 2024, 3, 4, 75, True), ("loss", 2024, 1, -2, None, False)]
@@ -131,7 +147,11 @@ def test_each_reason_for_being_unclassified(spark):
     companies = members(spark, ("a", "01"), ("b", None), ("c", "1"), ("c", "1"))
     prices = closes(spark, *((code, july(1), 1) for code in "abcdd"))
     found = tuples(register.unclassified_stocks({"prices": prices}, companies, industries(spark)))
-    assert [row[1:] for row in found] == [("b", 1, "no_industry"), ("c", 1, "unknown_industry"), ("d", 2, "unregistered")]
+    assert [row[1:] for row in found] == [
+        ("b", 1, "no_industry"),
+        ("c", 1, "unknown_industry"),
+        ("d", 2, "unregistered"),
+    ]
 
 
 def test_a_suspended_stock_has_an_open_dividend(spark):
@@ -152,16 +172,22 @@ def test_a_rate_that_has_not_converged_is_not_reported(spark, monkeypatch):
 def test_total_return_adds_back_dividends_of_closed_days_too(spark):
     prices = closes(spark, ("a", july(5), 100), ("a", july(8), 90), ("b", july(5), 10), ("b", july(8), 12))
     paid = dividends(spark, ("a", july(5), 1, 50), ("a", july(6), 1, 3), ("a", july(6), 1, 4), ("a", july(8), 1, 6))
-    ((_, day, *figures),) = tuples(portfolios.total_return_index(paid, prices, members(spark, ("a", "01"), ("b", "01"))))
+    ((_, day, *figures),) = tuples(
+        portfolios.total_return_index(paid, prices, members(spark, ("a", "01"), ("b", "01")))
+    )
     assert (day, figures) == (july(8), approx([2, 2, 1.1, 110, 105]))
 
 
 def test_portfolios_hold_five_year_payers_by_yield(spark):
     history = [("high", 2019, 8), ("low", 2019, 2), ("young", 2020, 9), ("late", 2019, 9)]
     paid = ((code, date(year, 7, 2), 1, level) for code, first, level in history for year in range(first, 2025))
-    paid = rows_of(spark, schemas.DIVIDEND_YIELD, "stock_code ex_dividend_date rights_dividend_value dividend_yield", *paid)
+    paid = rows_of(
+        spark, schemas.DIVIDEND_YIELD, "stock_code ex_dividend_date rights_dividend_value dividend_yield", *paid
+    )
     opening = ((code, july(1), 10) for code in ("high", "low", "young"))
-    found = portfolios.backtest(portfolios.holdings(paid, closes(spark, *opening, ("high", july(3), 14), ("late", july(3), 1))))
+    found = portfolios.backtest(
+        portfolios.holdings(paid, closes(spark, *opening, ("high", july(3), 14), ("late", july(3), 1)))
+    )
     assert tuples(found) == [(2024, 1, 1, 8, 1.5, 1.25, 1.5), (2024, 3, 1, 2, 1, 1.25, 1)]
 
 
@@ -169,5 +195,11 @@ def test_a_notice_counts_where_the_crawl_has_no_price(spark):
     crawled = dividends(spark, ("both", july(1), 50, 1), ("no price", july(1), 0, 9))
     cash = dividends(spark, *((code, july(1), 40, 2) for code in ("both", "no price", "notice only")))
     events = cash.selectExpr("* EXCEPT (dividend_yield)", "'cash' AS event_type")
-    found = tuples(announcements.combined_yields(events, crawled), "stock_code", "rights_dividend_value", "dividend_yield", "source")
+    found = tuples(
+        announcements.combined_yields(events, crawled),
+        "stock_code",
+        "rights_dividend_value",
+        "dividend_yield",
+        "source",
+    )
     assert found == [("both", Decimal(1), 2, "history"), ("no price", 2, 5, "notice"), ("notice only", 2, 5, "notice")]

@@ -23,8 +23,9 @@ def closes_with_payments(yields: DataFrame, prices: DataFrame) -> DataFrame:
     payments = yields.where("rights_dividend_value > 0").selectExpr(
         "stock_code", "ex_dividend_date AS record_date", "rights_dividend_value AS dividend"
     )
-    totals = F.zeroifnull(F.sum("dividend").over(so_far())).alias("paid"), F.count("dividend").over(so_far()).alias("n_paid")
-    return timeline(valid_closes(prices), payments).select(*STOCK_DAY, "close_price", *totals).dropna()
+    paid = F.zeroifnull(F.sum("dividend").over(so_far())).alias("paid")
+    n_paid = F.count("dividend").over(so_far()).alias("n_paid")
+    return timeline(valid_closes(prices), payments).select(*STOCK_DAY, "close_price", paid, n_paid).dropna()
 
 
 def total_return_index(yields: DataFrame, prices: DataFrame, companies: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def holdings(yields: DataFrame, prices: DataFrame, n_portfolios: int = 5) -> Dat
     """
     past = Window.partitionBy("stock_code").orderBy("hold_year").rangeBetween(1 - PAYER_YEARS, 0)
     years = yearly_mean_yield(yields).withColumn("hold_year", F.year("format_year") + 1)
-    payers = years.withColumns({"n_years": F.count("*").over(past), "mean_yield": F.avg("avg_dividend_yield").over(past)})
+    payers = years.withColumns(
+        {"n_years": F.count("*").over(past), "mean_yield": F.avg("avg_dividend_yield").over(past)}
+    )
     payers = payers.where((F.col("n_years") == PAYER_YEARS) & F.isnotnull("mean_yield"))
 
     hold_year, close = F.year("record_date").alias("hold_year"), F.struct("record_date", "close_price", "paid")
@@ -80,7 +83,8 @@ def holdings(yields: DataFrame, prices: DataFrame, n_portfolios: int = 5) -> Dat
             "(sold.close_price + double(sold.paid - bought.paid)) / bought.close_price AS factor",
         )
     )
-    ranked = OrderedGroups(candidates, ["hold_year"], ["standing", "stock_code"]).with_running_total(F.lit(1), "place", "n")
+    ordered = OrderedGroups(candidates, ["hold_year"], ["standing", "stock_code"])
+    ranked = ordered.with_running_total(F.lit(1), "place", "n")
     portfolio = F.expr(f"int(1 + {n_portfolios:d} * place div n)")
     return ranked.rows.withColumn("portfolio", portfolio).select(*YIELD_PORTFOLIOS.columns)
 

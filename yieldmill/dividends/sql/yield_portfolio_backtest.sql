@@ -1,7 +1,10 @@
 -- Five yearly portfolios of five-year payers by yield, with their total returns.
 -- uses: dividend_yield, dividend_payments, market_dates, daily_closes
-WITH openings AS (SELECT year(record_date)::INTEGER AS hold_year, min(record_date) AS opening FROM market_dates GROUP BY ALL),
-yearly AS (SELECT stock_code, year(ex_dividend_date) AS paid_in, avg(y.dividend_yield) AS value FROM dividend_yield y GROUP BY ALL),
+WITH openings AS (
+    SELECT year(record_date)::INTEGER AS hold_year, min(record_date) AS opening FROM market_dates GROUP BY ALL),
+yearly AS (
+    SELECT stock_code, year(ex_dividend_date) AS paid_in, avg(y.dividend_yield) AS value
+    FROM dividend_yield y GROUP BY ALL),
 payers AS (
     SELECT stock_code, hold_year, opening, avg(value) AS past_yield
     FROM yearly JOIN openings ON paid_in BETWEEN hold_year - 5 AND hold_year - 1

@@ -42,7 +42,9 @@ def _unexplained(identity: str) -> str:
 
 
 # These are near 0 for everyone, so they expose a slip in any of their terms, even in a company's first statement.
-MEASURES |= {f"unexplained_{name}": _unexplained(terms) for name, terms in (BALANCE_IDENTITIES | CASHFLOW_IDENTITIES).items()}
+MEASURES |= {
+    f"unexplained_{name}": _unexplained(terms) for name, terms in (BALANCE_IDENTITIES | CASHFLOW_IDENTITIES).items()
+}
 
 # The measure of a statement from which no other can be calculated. It scores 0 but always needs review.
 NO_FIGURES = "no_figures"

@@ -58,9 +58,12 @@ def comovement_groups(
 
 def _tiles(stocks: DataFrame, block_size: int, min_days: int) -> DataFrame:
     """Each stock once for its own `block` and for each other of its industry whose dates it overlaps enough."""
-    spans = stocks.select("stock_code", "industry", F.array_min("days").alias("first"), F.array_max("days").alias("last"))
-    ordered = OrderedGroups(spans, ["industry"], ["first", "last", "stock_code"]).with_running_total(F.lit(1), "n", "total")
-    placed = checkpoint(ordered.rows.select(*spans.columns, F.floor(F.col("n") / block_size).alias("block")))
+    spans = stocks.select(
+        "stock_code", "industry", F.array_min("days").alias("first"), F.array_max("days").alias("last")
+    )
+    ordered = OrderedGroups(spans, ["industry"], ["first", "last", "stock_code"])
+    numbered = ordered.with_running_total(F.lit(1), "n", "total").rows
+    placed = checkpoint(numbered.select(*spans.columns, F.floor(F.col("n") / block_size).alias("block")))
     blocks = placed.groupBy("industry", F.col("block").alias("partner")).agg(
         F.min("first").alias("opens"), F.max("last").alias("closes")
     )

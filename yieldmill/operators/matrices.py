@@ -37,13 +37,16 @@ def sum_over_batches(
         parts = (batch.slice(first, batch_rows) for batch in batches for first in range(0, len(batch), batch_rows))
         total = sum(map(term, parts), np.zeros(shape))
         if total.any():
-            yield pa.record_batch({"group": [TaskContext.get().partitionId() % _PARTIAL_SUMS], "sum": [total.tobytes()]})
+            yield pa.record_batch(
+                {"group": [TaskContext.get().partitionId() % _PARTIAL_SUMS], "sum": [total.tobytes()]}
+            )
 
     def sum_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch["sum"])
         yield pa.record_batch({"sum": [total.tobytes()]})
 
-    sums = rows.mapInArrow(sum_partition, "group long, sum binary").groupBy("group").applyInArrow(sum_group, "sum binary")
+    groups = rows.mapInArrow(sum_partition, "group long, sum binary").groupBy("group")
+    sums = groups.applyInArrow(sum_group, "sum binary")
     return sum((np.frombuffer(cells).reshape(shape) for (cells,) in sums.collect()), np.zeros(shape))
 
 
@@ -60,7 +63,9 @@ def top_singular_vectors(rows: DataFrame, width: int, k: int, tolerance: float =
     while True:
         block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
         basis, images = np.hstack([basis, block]), np.hstack([images, _gram_times(rows, block)])
-        squares, rotation = (part[..., ::-1][..., : _BLOCKS_KEPT * block_size] for part in np.linalg.eigh(basis.T @ images))
+        squares, rotation = np.linalg.eigh(basis.T @ images)
+        largest = np.argsort(-squares)[: _BLOCKS_KEPT * block_size]
+        squares, rotation = squares[largest], rotation[:, largest]
         basis, images = basis @ rotation, images @ rotation
         residuals = (images - basis * squares)[:, :block_size]
         if basis.shape[1] == width or np.linalg.norm(residuals[:, :k], axis=0).max() <= tolerance * squares[0]:

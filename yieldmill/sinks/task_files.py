@@ -39,7 +39,9 @@ def arrow_location(uri: str, settings: Callable[[str], Mapping[str, str]]) -> Lo
         return Location("LocalFileSystem", {}, path)
     if address.scheme in ("s3", "s3a", "s3n"):
         given = {**settings("fs.s3a."), **settings(f"fs.s3a.bucket.{host}.")}
-        return Location("S3FileSystem", {new: given[old] for old, new in _S3_OPTIONS.items() if given.get(old)}, host + path)
+        return Location(
+            "S3FileSystem", {new: given[old] for old, new in _S3_OPTIONS.items() if given.get(old)}, host + path
+        )
     if address.scheme == "gs":
         return Location("GcsFileSystem", {}, host + path)
     if address.scheme in ("abfs", "abfss", "wasb", "wasbs"):
@@ -47,7 +49,9 @@ def arrow_location(uri: str, settings: Callable[[str], Mapping[str, str]]) -> Lo
         return Location("AzureFileSystem", account, address.username + path)
     # Arrow's HDFS client runs Hadoop's own, which knows every other scheme.
     given = {prefix + name: value for prefix in ("fs.", "dfs.") for name, value in settings(prefix).items()}
-    return Location("HadoopFileSystem", {"host": f"{address.scheme}://{address.netloc}", "port": 0, "extra_conf": given}, path)
+    return Location(
+        "HadoopFileSystem", {"host": f"{address.scheme}://{address.netloc}", "port": 0, "extra_conf": given}, path
+    )
 
 
 class TaskFiles:

@@ -27,7 +27,9 @@ def parse_tables(pages: DataFrame, table_index: int) -> DataFrame:
 
     keys = [name for name in pages.columns if name != "body"]
     body, grid = F.col("body"), F.col("grid")
-    parsed = pages.select(*keys, is_blank(body).alias("is_blank"), read_pages(body, read, "array<array<string>>").alias("grid"))
+    parsed = pages.select(
+        *keys, is_blank(body).alias("is_blank"), read_pages(body, read, "array<array<string>>").alias("grid")
+    )
     n_rows = F.array_size(grid) - 1
     return parsed.select(
         *keys,

@@ -104,5 +104,7 @@ def store_cashflow_ratio(warehouse: Warehouse, loaded_at: datetime | None = None
     flows, balance = warehouse[CASHFLOW_STATEMENT], warehouse[BALANCE_SHEET]
     with warehouse[CASHFLOW_RATIO].catching_up("all", flows, balance) as changed:
         if changed is None or changed:
-            upsert_cashflow_ratios(warehouse, cashflow_ratio(flows.read(changed), balance.read(changed)), loaded_at, changed)
+            upsert_cashflow_ratios(
+                warehouse, cashflow_ratio(flows.read(changed), balance.read(changed)), loaded_at, changed
+            )
     return warehouse[CASHFLOW_RATIO]

@@ -145,7 +145,9 @@ class Table:
         self.append(merge.new_rows(rows, self.read(lineage=True), keys) if self.has_data() else rows)
 
     def upsert(
-        self, rows: DataFrame, order_by: Sequence[str] = (), within: Collection[int] | None = None, **rules: Sequence[str]
+        self, rows: DataFrame, order_by: Sequence[str] = (), within: Collection[int] | None = None, **rules: Sequence[
+            str
+        ]
     ) -> None:
         """Insert or replace by key as `merge.upsert` does, rewriting only the partitions concerned.
 
@@ -208,7 +210,9 @@ class Table:
         data, used = Folder(self.spark, f"{self.path}/data"), self.version().folders
         return [data / name for name in data.names() if not any(folder.startswith(data / name) for folder in used)]
 
-    def _read(self, partitions: Container[int] | None, lineage: bool = False, version: Version | None = None) -> DataFrame:
+    def _read(
+        self, partitions: Container[int] | None, lineage: bool = False, version: Version | None = None
+    ) -> DataFrame:
         """The folders of these partitions, and all that is left of the inherited rows."""
         version = version or self.version()
         reader = self.spark.read.schema(ddl(version.columns))
