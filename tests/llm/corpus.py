@@ -8,7 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
-CLASHING = "row key line place owner numbers host wrapper draw copy law pattern point label sieve_word sieve_bits".split()
+CLASHING = """
+    row key _key line place owner numbers removed version host wrapper draw copy law pattern point label sieve_word
+    sieve_bits
+""".split()
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 WORDS = [a + b for a in _SYLLABLES for b in _SYLLABLES] + [a + b + "ñé" for a in _SYLLABLES for b in _SYLLABLES]

@@ -36,9 +36,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, count_column: str = "n_remo
     if max_edits < 0:
         raise ValueError("max_edits can't be negative.")
     owner, numbers = unused_name(docs, "owner"), unused_name(docs, "numbers")
-    places = repeated_lines(docs, max_edits)
-    removals = places.groupBy(F.col("place.document").alias(owner)).agg(F.collect_set("place.number").alias(numbers))
-    marked = join_summary(docs.withColumn(owner, _document()), removals, [owner], "left")
+    by_document = repeated_lines(docs, max_edits).groupBy("place.document.doc_id", "place.document.version")
+    removals = by_document.agg(F.collect_set("place.number").alias(numbers))
+    removals = removals.select(F.struct("doc_id", "version").alias(owner), numbers)
+    marked = docs.join(removals, _document() == F.col(owner), "left")
 
     def kept(lines: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda n: lines[n])
