@@ -26,6 +26,7 @@ from yieldmill.llm.frames import ids_and_texts, staged
 from yieldmill.llm.rans import FrequencyTable, decode_block, encode_block
 from yieldmill.llm.tokens import SharedTokenizer, pooled
 
+_TOKENIZED = "doc_id long, ids binary, counts map<long, long>"
 _BLOCKS = "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, lengths array<long>, bytes binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -48,8 +49,8 @@ def write_tokens(
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file, end_id)
-    tokens = staged(ids_and_texts(docs).mapInArrow(partial(_tokenize, tokenizer), "doc_id long, ids binary"))
-    counts = _count_ids(tokens, tokenizer.id_type)
+    tokenized = staged(ids_and_texts(docs).mapInArrow(partial(_tokenize, tokenizer), _TOKENIZED))
+    tokens, counts = tokenized.where("ids IS NOT NULL").drop("counts"), _total_counts(tokenized)
     table = FrequencyTable.from_counts(counts)
 
     n_shards = min(int(counts.sum()) // shard_tokens + 1, _MAX_SHARDS)
@@ -83,23 +84,20 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenize(tokenizer: SharedTokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the `ids` of each document, and a last one with the `counts` of all those ids."""
+    counts, counts_type = np.zeros(tokenizer.n_ids, np.int64), pa.map_(pa.int64(), pa.int64())
     for doc_ids, ids in tokenizer.encode(batches):
-        yield pa.record_batch({"doc_id": doc_ids, "ids": ids.with_values(ids.values.astype(tokenizer.id_type)).to_binary()})
+        counts += np.bincount(ids.values, minlength=len(counts))
+        packed = ids.with_values(ids.values.astype(tokenizer.id_type)).to_binary()
+        yield pa.record_batch({"doc_id": doc_ids, "ids": packed, "counts": pa.nulls(len(ids), counts_type)})
+    seen = np.flatnonzero(counts)
+    total = pa.MapArray.from_arrays([0, len(seen)], seen, counts[seen])
+    yield pa.record_batch({"doc_id": pa.nulls(1, pa.int64()), "ids": pa.nulls(1, pa.binary()), "counts": total})
 
 
-def _count_ids(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
+def _total_counts(tokenized: DataFrame) -> np.ndarray:
     """How often each id of the vocabulary occurs in the whole corpus."""
-
-    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            ids = Ragged.from_binary(batch["ids"], id_type).values
-            for part in np.array_split(ids, len(ids) // (1 << 20) + 1):
-                more = np.bincount(part, minlength=len(total))
-                total = more + np.pad(total, (0, len(more) - len(total)))
-        yield pa.record_batch({"id": np.flatnonzero(total), "n": total[total > 0]})
-
-    found = tokens.select("ids").mapInArrow(count_partition, "id long, n long").groupBy("id").sum("n").toArrow()
+    found = tokenized.select(F.explode("counts")).groupBy("key").sum("value").toArrow()
     ids, numbers = (column.to_numpy() for column in found.columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = numbers

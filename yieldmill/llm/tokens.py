@@ -8,23 +8,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from yieldmill.llm.arrays import Ragged, positions_in, spans
-from yieldmill.llm.words import hashes_of, split_words, text_chunks
+from yieldmill.llm.words import Words, hashes_of, split_words, text_chunks
 
 _REMEMBERED_IDS = 1 << 24
 _WORDS_PER_CALL = 256
-_PROBE = " One\ttwo,  3\n\nfour's\r\n\x0b\x0c(five) "
+_PROBE = " One\ttwo,  3\n\nfour's\r\n\x0b\x0c(five) SIX. Éé?! "
+_PUNCTUATION = ".,;:!?"
 _SEPARATOR = "~"
 
 
 class Encoder:
     """A tokenizer that remembers words.
 
-    A vocabulary that drops white space gives each word the same ids wherever it stands, so the library is asked
-    only about words that have not come up before. Any other vocabulary is given the texts as they are.
+    A vocabulary that drops white space and case, and parts letters from punctuation, gives a word the same ids
+    wherever it stands. The library is then asked only about words that have not come up before. A probe tells
+    whether that holds; any other vocabulary is given the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -32,18 +35,20 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
-        self._by_word = len(self._separator) == 1 and self._ids(_PROBE) == self._each(_PROBE.split()).values.tolist()
         self._forget()
+        self._remembers = len(self._separator) == 1 and self._ids(_PROBE) == self._by_word(pa.array([_PROBE]))[0].tolist()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens added. A null text is empty."""
-        if not self._by_word:
-            return self._each(texts.fill_null("").to_pylist())
+        return self._by_word(texts) if self._remembers else self._each(texts.fill_null("").to_pylist())
+
+    def _by_word(self, texts: pa.Array) -> Ragged:
         if len(self._known.values) > _REMEMBERED_IDS:
             self._forget()
         words = split_words(texts)
-        rows = self._rows_of(words.vocabulary)
-        return words.texts.expand(self._known.take(rows))
+        parts = _plain_parts(words.vocabulary)
+        rows = self._rows_of(parts.vocabulary)
+        return words.texts.expand(parts.texts.with_values(rows[parts.texts.values]).expand(self._known))
 
     def _forget(self) -> None:
         self._known, self._hashes, self._rows = self._each([]), np.empty(0, np.uint64), np.empty(0, np.int32)
@@ -80,12 +85,27 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _plain_parts(words: pa.Array) -> Words:
+    """Turn a word like `Then,` into `then` and `,`. One with anything but letters before its punctuation stays whole."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    plain = pc.utf8_is_alpha(stems)
+    content = Ragged.from_binary(pc.if_else(plain, pc.ascii_lower(words), words), np.uint8)
+    ends = content.offsets[:-1] + pc.binary_length(stems).to_numpy()
+    cut = np.asarray(plain) & (ends < content.offsets[1:])
+    # Only an ASCII letter is sure to remain a letter under normalization, and so to stay apart from what follows.
+    cut[cut] = content.values[ends[cut] - 1] < 128
+    offsets = np.insert(content.offsets, np.flatnonzero(cut) + 1, ends[cut])
+    parts = Ragged(content.values, offsets).to_binary().view(pa.string()).dictionary_encode()
+    return Words(parts.dictionary, Ragged.of_lengths(parts.indices.to_numpy(), 1 + cut))
+
+
 class SharedTokenizer:
     """A vocabulary file sent to the executors, which need no copy of it. Each document ends with `end_id`."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
-        self.id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+        self.n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+        self.id_type = np.min_scalar_type(self.n_ids - 1)
         self._shared, self._end_id = spark.sparkContext.broadcast({"definition": definition}), end_id
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
