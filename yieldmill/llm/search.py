@@ -114,10 +114,10 @@ def _similar_together(terms: Ragged, n_groups: int = 8) -> np.ndarray:
     The commonest term among the documents that are left picks the next group. Any order gives the same results.
     """
     slots, rows = (terms.values & 0xFFFFF).astype(np.int32), terms.rows.astype(np.int32)
-    groups = np.full(len(terms), n_groups)
+    groups = np.full(len(terms), n_groups, np.uint8)
     for group in range(n_groups):
         groups[rows[slots == np.bincount(slots, minlength=1).argmax()]] = group
-        left = groups.take(rows) == n_groups
+        left = groups[rows] == n_groups
         slots, rows = slots[left], rows[left]
     return np.lexsort((-terms.lengths, groups))
 

@@ -28,7 +28,7 @@ RESOLUTION = 2.0**-16
 _BLOCK_DOCS = 128
 _LONG_LIST_SHARE = 16
 _QUERIES_AT_ONCE = 256
-_POSTINGS_AT_ONCE = 1 << 16
+_POSTINGS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -65,18 +65,20 @@ class Shard:
     """A stored shard, with the impacts and maxima that follow from the statistics of the whole corpus."""
 
     def __init__(self, row: pa.RecordBatch, bm25: Bm25):
-        self.doc_ids, lengths, self.terms, sizes = (Ragged.from_lists(column).values for column in row.columns[:4])
-        self.postings = Ragged.of_lengths(Ragged.from_binary(row["postings"], "<u2").values, sizes)
-        self.impacts = bm25.impacts(Ragged.from_binary(row["counts"], "<u4").values, lengths.take(self.postings.values))
-        self.sizes, self.list_maxima = sizes, self.postings.with_values(self.impacts).reduce(np.maximum)
-
-        long = np.flatnonzero(sizes * _LONG_LIST_SHARE >= max(len(lengths), _BLOCK_DOCS))
-        self.long_list = np.full(len(sizes), -1)
+        self.doc_ids, lengths, self.terms, self.sizes = (Ragged.from_lists(column).values for column in row.columns[:4])
+        docs = Ragged.of_lengths(Ragged.from_binary(row["postings"], "<u2").values, self.sizes)
+        impacts = bm25.impacts(Ragged.from_binary(row["counts"], "<u4").values, lengths.take(docs.values))
+        self.postings, self.starts = np.empty(len(impacts), [("doc", "i4"), ("impact", "f4")]), docs.offsets[:-1]
+        self.postings["doc"], self.postings["impact"] = docs.values, impacts
+        self.list_maxima = docs.with_values(impacts).reduce(np.maximum)
+
+        long = np.flatnonzero(self.sizes * _LONG_LIST_SHARE >= max(len(lengths), _BLOCK_DOCS))
+        self.long_list = np.full(len(self.sizes), -1, np.int32)
         self.long_list[long] = np.arange(len(long))
-        entries = Ragged.of_lengths(ranges(self.postings.offsets[long], sizes[long]), sizes[long])
-        block, place = np.divmod(self.postings.values[entries.values], _BLOCK_DOCS)
+        entries = docs.with_values(self.postings).take(long)
+        block, place = np.divmod(entries.values["doc"], _BLOCK_DOCS)
         self.blocks = np.zeros((-(-len(lengths) // _BLOCK_DOCS), len(long), _BLOCK_DOCS))
-        self.blocks[block, entries.rows, place] = self.impacts[entries.values]
+        self.blocks[block, entries.rows, place] = entries.values["impact"]
         self.block_maxima = self.blocks.max(axis=2).T
 
 
@@ -138,11 +140,14 @@ class Search:
 def _walk_short_lists(shard: Shard, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per query, block and document: the score from the given lists."""
     scores, sizes = np.zeros((n_queries, len(shard.blocks), _BLOCK_DOCS)), shard.sizes[lists]
+    starts, rows = shard.starts[lists], owners * scores[0].size
     for start, stop in spans(sizes, _POSTINGS_AT_ONCE):
         part = slice(start, stop)
-        entries = ranges(shard.postings.offsets[lists[part]], sizes[part])
-        cells = np.repeat(owners[part] * scores[0].size, sizes[part]) + shard.postings.values.take(entries)
-        np.add.at(scores.ravel(), cells, np.repeat(weights[part], sizes[part]) * shard.impacts.take(entries))
+        postings = shard.postings.take(ranges(starts[part], sizes[part]))
+        cells, gains = np.repeat(rows[part], sizes[part]), np.repeat(weights[part], sizes[part])
+        cells += postings["doc"]
+        gains *= postings["impact"]
+        np.add.at(scores.ravel(), cells, gains)
     return scores
 
 
