@@ -33,6 +33,8 @@ _ROW_MASK = np.uint64((1 << _ROW_BITS) - 1)
 _CROWD = np.dtype([("entry", "u8"), ("party", "u4"), ("n_rows", "u2")])
 _ANSWER = np.dtype([("column", "u8"), ("leader", "u8"), ("n_rows", "u8"), ("party", "u4"), ("weight", "u4")])
 
+_BLOCKS_PER_TASK = 16
+
 _MESSAGES = "column_block long, row_block long, singles binary, crowds binary, roster binary"
 _ANSWERS = "row_block long, answers binary, roster binary"
 _ROWS = "row_id long, doc_id long, n_shingles long, n_shared long, columns binary, weights binary, anchors array<long>"
@@ -46,7 +48,7 @@ def reduced_rows(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     in common. A document that shares too little for its size has neither anchors nor columns.
     """
     n_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    n_tasks = max(n_blocks // 2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(n_blocks // _BLOCKS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Sorting makes a task that is run again form the same row blocks.
     ordered = docs.sortWithinPartitions("doc_id", "text")
     messages = ordered.mapInArrow(partial(_send_shingles, width, n_blocks, block_bytes), _MESSAGES)
@@ -74,7 +76,6 @@ def shingle_hashes(texts: pa.Array, width: int) -> Ragged:
 def _send_shingles(
     width: int, n_blocks: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    lowest = (np.arange(n_blocks, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n_blocks)) & ~_ROW_MASK
     for number, chunk in enumerate(text_chunks(batches, block_bytes, 1 << _ROW_BITS)):
         row_block = TaskContext.get().partitionId() << 24 | number
         shingles = Ragged.stack([shingle_hashes(part["text"], width) for part in text_chunks([chunk])])
@@ -88,17 +89,18 @@ def _send_shingles(
         crowds = np.rec.fromarrays([firsts[n_holders > 1], len(chunk) + parties, shared.lengths], _CROWD)
         roster = _pack_roster(chunk["doc_id"], np.bincount(holders.values, minlength=len(chunk)), shared.take(examples))
 
-        singles = firsts[n_holders == 1]
-        singles = Ragged(singles, np.append(np.searchsorted(singles, lowest), len(singles)))
-        crowds = Ragged(crowds, np.append(np.searchsorted(crowds["entry"], lowest), len(crowds)))
+        # Column blocks are ranges of hashes, so each one's entries already lie together.
+        blocks = ((firsts >> 32) * n_blocks >> 32).view(np.int64)
         escort = int(scrambled(np.array([row_block]))[0]) % n_blocks
-        to = np.union1d(np.flatnonzero(singles.lengths + crowds.lengths), [escort])
+        to = np.union1d(blocks[run_offsets(blocks)[:-1]], [escort])
+        singles = Ragged(firsts[n_holders == 1], np.searchsorted(blocks[n_holders == 1], np.append(to, n_blocks)))
+        crowds = Ragged(crowds, np.searchsorted(blocks[n_holders > 1], np.append(to, n_blocks)))
         yield pa.record_batch(
             {
                 "column_block": to,
                 "row_block": np.full(len(to), row_block),
-                "singles": singles.to_binary().take(to),
-                "crowds": crowds.to_binary().take(to),
+                "singles": singles.to_binary(),
+                "crowds": crowds.to_binary(),
                 "roster": Ragged.of_lengths(roster, (to == escort) * len(roster)).to_binary(),
             }
         )

@@ -30,7 +30,7 @@ def jaccard_join(
     width: int = 5,
     threshold: float = 0.75,
     count_links: bool = False,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
     tile_rows: int = 1024,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles` and `component_id`, the least id that its links lead to.
