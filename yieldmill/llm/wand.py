@@ -86,7 +86,9 @@ class Search:
     """The `k` best documents so far of each query. Queries list places in the sorted `vocabulary`, with weights."""
 
     def __init__(self, vocabulary: np.ndarray, queries: Ragged, weights: np.ndarray, k: int):
-        self.vocabulary, self.queries, self.weights, self.k = vocabulary, queries, queries.with_values(weights), k
+        self.vocabulary, self.queries, self.k = vocabulary, queries, k
+        # An unpickled array has a copy of its dtype, for which `np.add.at` takes a far slower path.
+        self.weights = queries.with_values(weights.view(np.float64))
         self.scores, self.doc_ids = np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64)
         self.blocks_read = 0
 
