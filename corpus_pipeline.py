@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.llm.frames import staged, unused_name
+from yieldmill.llm.frames import unused_name
 from yieldmill.llm.jaccard_join import drop_near_duplicates
 from yieldmill.llm.line_dedup import dedup_lines
 from yieldmill.llm.mixing import mix_sources
@@ -17,6 +17,7 @@ from yieldmill.llm.packing import pack_sequences
 from yieldmill.llm.scoring import keep_below
 from yieldmill.llm.tables import read_table, tokenizer_file, training_labels
 from yieldmill.llm.toxicity import fit_toxicity
+from yieldmill.session import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

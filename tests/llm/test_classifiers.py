@@ -57,7 +57,8 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 def test_isotonic_regression_pools_violators_by_weight():
-    assert isotonic(np.array([0.1, 0.8, 0.6, 0.2, 0.9]), np.array([1, 1, 1, 3, 1])) == pytest.approx([0.1, 0.4, 0.4, 0.4, 0.9])
+    pooled = isotonic(np.array([0.1, 0.8, 0.6, 0.2, 0.9]), np.array([1, 1, 1, 3, 1]))
+    assert pooled == pytest.approx([0.1, 0.4, 0.4, 0.4, 0.9])
 
 
 def test_quality_is_learnt_and_calibrated_to_noisy_labels(spark):
@@ -92,7 +93,9 @@ def test_an_insult_with_a_group_is_learnt_where_weights_alone_fail(spark):
 
 def test_a_few_words_at_the_end_of_a_very_long_text_are_caught(spark):
     draw = random.Random(1)
-    examples = [(f"{words(draw, draw.randrange(300))} {'zork, QUIB!' * (n % 5 == 0)}", int(n % 5 == 0)) for n in range(600)]
+    examples = [
+        (f"{words(draw, draw.randrange(300))} {'zork, QUIB!' * (n % 5 == 0)}", int(n % 5 == 0)) for n in range(600)
+    ]
     model, book = fitted(spark, fit_toxicity, examples, max_examples=400), words(draw, 200_000)
     kept = keep_below(documents(spark, [(1, book), (2, f"{book} Zork quib"), (3, None), (4, "")]), model, 0.5)
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [1, 3, 4]

@@ -32,11 +32,11 @@ SITES = {
 def made_up_page(draw, template):
     title, paragraphs = words(draw, 5), [words(draw, draw.randint(20, 60)) for _ in range(draw.randint(1, 6))]
     forms = ["<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>"]
-    comment = "<div class=x><div class=y>{}</div><p>{}</p></div>"
+    comment, link = "<div class=x><div class=y>{}</div><p>{}</p></div>", "<li><a href='/x?a>b'>{}</a>"
     page = template.format(
         title=title,
         body="".join(draw.choice(forms).format(text) for text in paragraphs),
-        links="<ul>" + "".join(f"<li><a href='/x?a>b'>{words(draw, 2)}</a>" for _ in range(draw.randint(2, 9))) + "</ul>",
+        links="<ul>" + "".join(link.format(words(draw, 2)) for _ in range(draw.randint(2, 9))) + "</ul>",
         comments="".join(comment.format(words(draw, 1), words(draw, 80)) for _ in range(draw.randrange(6))),
         noise=words(draw, 12),
         legal="All rights are reserved. " * 80,
@@ -45,7 +45,9 @@ def made_up_page(draw, template):
 
 
 def texts(spark, rows):
-    return sorted(map(tuple, extract_main_text(documents(spark, rows, schema=SCHEMA)).select("page_id", "text").collect()))
+    return sorted(
+        map(tuple, extract_main_text(documents(spark, rows, schema=SCHEMA)).select("page_id", "text").collect())
+    )
 
 
 def test_mismatches_become_fields_repeats_and_options(spark):
@@ -71,12 +73,15 @@ def test_articles_are_found_with_and_without_hints(spark):
 
 
 def test_blocks_are_decoded_and_their_white_space_is_folded():
-    page = read_page("<p> a&amp;b&nbsp;&#x6F22;\n <i>c</i>d<br>&lt;p&gt; 1 < 2<!-- <p>no --><style>p{}</style><p>&copy<p> <img")
+    page = read_page(
+        "<p> a&amp;b&nbsp;&#x6F22;\n <i>c</i>d<br>&lt;p&gt; 1 < 2<!-- <p>no --><style>p{}</style><p>&copy<p> <img"
+    )
     assert [block.text for block in page.blocks] == ["a&b 漢 cd <p> 1 < 2", "©"]
 
 
 def test_odd_pages_have_their_stated_results(spark):
     long = [f"paragraph {number}" for number in range(20_000)]
+    copied = "<article><h1>Same</h1><p>every time</p><p>again</p></article>"
     cases = [
         ("http://a.example/", None, ""),
         ("http://a.example/", "", ""),
@@ -88,7 +93,7 @@ def test_odd_pages_have_their_stated_results(spark):
         ("http://b.example/", "<div>" * 3000 + "<p>deep</p><p>down</p>", "deep\n\ndown"),
         ("http://c.example/", "<article><p>" + "<p>".join(long), "\n\n".join(long)),
         ("http://d.example/", "<form><nav>menu</nav><article><p>in a form</p></article></form>", "in a form"),
-        *[("http://e.example/", "<article><h1>Same</h1><p>every time</p><p>again</p></article>", "Same\n\nevery time\n\nagain")] * 9,
+        *[("http://e.example/", copied, "Same\n\nevery time\n\nagain")] * 9,
     ]
     rows = [(number, url, page) for number, (url, page, _) in enumerate(cases)]
     assert texts(spark, rows + rows[-1:]) == [(row[0], cases[row[0]][2]) for row in rows + rows[-1:]]
@@ -107,5 +112,7 @@ def test_the_query_returns_the_article_elements_of_the_sample_pages(spark, reque
         return "\n\n".join(" ".join(block) for block in blocks if block)
 
     folder = request.getfixturevalue(folder)
-    expected = [(*page[:2], text := article(page.html), len(text)) for page in read_table(spark, folder, "pages").collect()]
+    expected = [
+        (*page[:2], text := article(page.html), len(text)) for page in read_table(spark, folder, "pages").collect()
+    ]
     assert sorted(map(tuple, queries.page_texts(spark, folder).collect())) == sorted(expected)

@@ -73,7 +73,13 @@ def test_other_widths_and_thresholds(spark):
 
 
 def test_a_pair_exactly_at_the_threshold_links_and_the_least_id_stays(spark):
-    rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "k l m n o p"), (4, "k l m n o p q"), (None, "a b c d e f g")]
+    rows = [
+        (1, "a b c d e f g"),
+        (2, "a b c d e f g h"),
+        (3, "k l m n o p"),
+        (4, "k l m n o p q"),
+        (None, "a b c d e f g"),
+    ]
     kept = drop_near_duplicates(documents(spark, rows))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert {row.doc_id for row in kept.collect()} == {1, 3, 4, None}

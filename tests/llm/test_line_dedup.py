@@ -35,7 +35,8 @@ def edited(draw, line, n_edits):
 @pytest.mark.parametrize("edits", [0, 1, 2])
 def test_result_equals_comparing_all_lines(spark, edits):
     draw = random.Random(edits)
-    bases = [words(draw, draw.randint(1, 4 if edits == 2 else 30)) for _ in range(60)] + ["a" * 12, "abab" * 3, "ab", "", " "]
+    bases = [words(draw, draw.randint(1, 4 if edits == 2 else 30)) for _ in range(60)]
+    bases += ["a" * 12, "abab" * 3, "ab", "", " "]
     rows = [(n, "\n".join(edited(draw, draw.choice(bases), draw.randrange(4)) for _ in range(4))) for n in range(90)]
     found = dedup_lines(documents(spark, rows), edits).select("doc_id", "text", "n_removed_lines")
     assert sorted(map(tuple, found.collect())) == compare_all_lines(rows, edits)

@@ -41,7 +41,9 @@ def test_the_curve_visits_every_cell_in_single_steps(n_axes, bits):
 def test_narrow_windows_suffice_for_clustered_vectors(spark, many_partitions):
     draw = np.random.default_rng(0)
     rows = list(enumerate((draw.normal(size=(300, 32)).repeat(10, axis=0) + draw.normal(0, 0.2, (3000, 32))).tolist()))
-    found = nearest_neighbours(documents(spark, rows, schema=SCHEMA), F.col("vec_id") % 20 == 0, window=16, segment_size=500)
+    found = nearest_neighbours(
+        documents(spark, rows, schema=SCHEMA), F.col("vec_id") % 20 == 0, window=16, segment_size=500
+    )
     assert recall(found, compare_all_vectors(rows, 20)) > 0.95
 
 
@@ -53,7 +55,15 @@ def test_a_window_measured_on_few_queries_holds_for_the_others(spark):
 
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     rows = [(number, [1.0, 0.0]) for number in range(100, 400)] + [(7, [1e300, 1e300]), (7, [1e300, 1e300])]
-    rows += [(0, None), (1, [0.0, 0.0]), (2, [1.0, None]), (3, [math.nan, 1.0]), (4, [math.inf, 1.0]), (5, [1.0]), (6, [])]
+    rows += [
+        (0, None),
+        (1, [0.0, 0.0]),
+        (2, [1.0, None]),
+        (3, [math.nan, 1.0]),
+        (4, [math.inf, 1.0]),
+        (5, [1.0]),
+        (6, []),
+    ]
     vectors = documents(spark, [*rows, (None, [1.0, 0.0])], schema=SCHEMA)
     found = nearest_neighbours(vectors, (F.col("vec_id") < 101) | (F.col("vec_id") == 300), k=2)
     assert sorted(row[:3] for row in found.collect()) == [

@@ -35,7 +35,15 @@ def test_no_window_overflows_or_stays_empty(sizes):
 
 def test_every_id_lies_in_exactly_one_piece(spark, token_ids):
     draw = random.Random(0)
-    rows = [(None, "no id"), (-3, None), (-2, ""), (-1, words(draw, 20_000)), (0, "twice"), (0, "twice"), (1, "a " * 255)]
+    rows = [
+        (None, "no id"),
+        (-3, None),
+        (-2, ""),
+        (-1, words(draw, 20_000)),
+        (0, "twice"),
+        (0, "twice"),
+        (1, "a " * 255),
+    ]
     rows += [(number, words(draw, draw.randrange(150))) for number in range(2, 300)]
     packed = pack_sequences(documents(spark, rows), tokenizer_file(), 2, capacity=256, pool_windows=40)
     sequences = with_padded_ids(packed, pad_id=9, capacity=256).collect()

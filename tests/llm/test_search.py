@@ -45,7 +45,15 @@ def test_hits_equal_scoring_every_document(spark, tmp_path, shard_docs, batch_te
     texts += ["Tied, tied TEXT!"] * 300 + [None, "", "?!", words(draw, 50_000) + " needle"]
     draw.shuffle(texts)
     rows = [*enumerate(texts), (5, texts[5])]
-    asked = [*rows[:40], (50, "needle"), (51, "tied"), (52, "unheard"), (53, None), (54, WORDS[0]), (55, words(draw, 5000))]
+    asked = [
+        *rows[:40],
+        (50, "needle"),
+        (51, "tied"),
+        (52, "unheard"),
+        (53, None),
+        (54, WORDS[0]),
+        (55, words(draw, 5000)),
+    ]
     build_index(documents(spark, [*rows, (None, "needle")]), str(tmp_path), shard_docs)
     questions = documents(spark, [*asked, asked[0], (None, "needle")], schema=QUERIES)
     found = search(Index.open(spark, str(tmp_path)), questions, k=7, batch_terms=batch_terms)

@@ -17,7 +17,25 @@ from yieldmill.llm.tables import read_table, tokenizer_file
 from yieldmill.llm.token_store import read_tokens, write_tokens
 from yieldmill.llm.tokens import Encoder
 
-PIECES = [" ", "\n", "\x1c", "\x85", "\xa0", "~", "'s", "'", "́", "Σ", "İ", "\u0958", "e", "Word", "12", "...", "<|endoftext|>"]
+PIECES = [
+    " ",
+    "\n",
+    "\x1c",
+    "\x85",
+    "\xa0",
+    "~",
+    "'s",
+    "'",
+    "́",
+    "Σ",
+    "İ",
+    "\u0958",
+    "e",
+    "Word",
+    "12",
+    "...",
+    "<|endoftext|>",
+]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

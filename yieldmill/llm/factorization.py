@@ -20,7 +20,9 @@ class FactorizationMachine:
     def forward(self, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each row's probability, and the sums of its factors. All pairs are scored in time linear in the row."""
         own = self.weights - 0.5 * np.einsum("ij,ij->j", self.factors, self.factors)
-        totals = np.array([rows.with_values(values.take(rows.values)).reduce(np.add) for values in (own, *self.factors)])
+        totals = np.array(
+            [rows.with_values(values.take(rows.values)).reduce(np.add) for values in (own, *self.factors)]
+        )
         logits = self.bias + totals[0] + 0.5 * (totals[1:] ** 2).sum(axis=0)
         return 0.5 + 0.5 * np.tanh(logits / 2), totals[1:]
 
@@ -28,7 +30,9 @@ class FactorizationMachine:
         """Of the summed loss, for the bias, the weights and the factors."""
         probabilities, sums = self.forward(rows)
         errors, lengths = probabilities - labels, rows.lengths
-        spread = [np.bincount(rows.values, np.repeat(x, lengths), len(self.weights)) for x in (errors, *(errors * sums))]
+        spread = [
+            np.bincount(rows.values, np.repeat(x, lengths), len(self.weights)) for x in (errors, *(errors * sums))
+        ]
         return errors.sum(), spread[0], np.reshape(spread[1:], self.factors.shape) - self.factors * spread[0]
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from yieldmill.llm import wrappers
 from yieldmill.llm.article import article_blocks
-from yieldmill.llm.frames import staged, unused_name
+from yieldmill.llm.frames import unused_name
 from yieldmill.llm.page_tokens import Page, read_page, remembered
 from yieldmill.llm.words import text_chunks
 from yieldmill.llm.wrappers import Slot, Wrapper
+from yieldmill.session import staged
 
 _WRAPPERS = "host string, wrapper string"
 _MERGED_AT_ONCE = 256

@@ -133,7 +133,9 @@ def _answer(messages: pa.Table) -> pa.Table:
     shingle = examples[merged]
     fields = [column[shingle], leader[shingle], n_rows[shingle], held["party"][entry], weight[merged]]
     answers = Ragged.of_rows(np.rec.fromarrays(fields, _ANSWER), senders[entry], len(messages))
-    replies = pa.table({"row_block": messages["row_block"], "answers": answers.to_binary(), "roster": messages["roster"]})
+    replies = pa.table(
+        {"row_block": messages["row_block"], "answers": answers.to_binary(), "roster": messages["roster"]}
+    )
     return replies.filter(answers.lengths + pc.binary_length(messages["roster"]).to_numpy() > 0)
 
 

@@ -11,19 +11,23 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged
-from yieldmill.llm.frames import ids_and_texts, staged, without_ids
+from yieldmill.llm.frames import ids_and_texts, without_ids
 from yieldmill.llm.incidence import reduced_rows
 from yieldmill.llm.overlap import least_reachable, overlaps
 from yieldmill.operators.components import connected_components
 from yieldmill.operators.joins import join_summary
+from yieldmill.schemas import ddl
+from yieldmill.session import staged
 
 # A row of this many bytes takes the room of one more row in a tile.
 _ROW_BYTES = 8 << 10
 
+_FOUND = {"anchor": "long", "pattern": "binary", "node": "long", "root": "long", "n_links": "long"}
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -60,15 +64,16 @@ def jaccard_join(
     members = patterns.withColumn("anchor", F.explode("anchors"))
     found = _products(_strips(members, tile_rows), bound) if count_links else _connect(members, tile_rows, bound)
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
-    verdicts = patterns.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
+    grouped = patterns.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
     added = ["component_id"]
     if count_links:
         links = found.groupBy("pattern").agg(F.sum("n_links").alias("n_links"))
-        verdicts = verdicts.join(links, "pattern", "left").withColumn("n_links", F.expr("zeroifnull(n_links) + n_copies - 1"))
+        with_copies = F.expr("zeroifnull(n_links) + n_copies - 1")
+        grouped = grouped.join(links, "pattern", "left").withColumn("n_links", with_copies)
         added.append("n_links")
-    linked = join_summary(active, verdicts.select("pattern", *added), ["pattern"]).select("doc_id", "n_shingles", *added)
+    linked = join_summary(active, grouped.select("pattern", *added), ["pattern"])
     alone = rows.where("pattern IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    return linked.union(alone.select(*linked.columns))
+    return linked.select("doc_id", "n_shingles", *added).union(alone.select("doc_id", "n_shingles", *added))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -122,8 +127,7 @@ def _products(strips: DataFrame, bound: Fraction) -> DataFrame:
         F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier_anchors"),
         *("strip", "pattern", "node", "n_copies", "n_shingles", "columns", "weights"),
     )
-    schema = "anchor long, pattern binary, node long, root long, n_links long"
-    return staged(tiles.groupBy("anchor", "low", "high").applyInArrow(lambda tile: _multiply(tile, bound), schema))
+    return staged(tiles.groupBy("anchor", "low", "high").applyInArrow(lambda tile: _multiply(tile, bound), ddl(_FOUND)))
 
 
 def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:
@@ -143,7 +147,7 @@ def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:
     counted = linked & (overlaps(*(Ragged.from_lists(side["earlier_anchors"]) for side in sides)) == 0)
     results = zip(sides, roots, (counted @ copies[1], copies[0] @ counted), (linked.any(axis=1), linked.any(axis=0)))
     tables = [
-        side.select(["anchor", "pattern", "node"]).append_column("root", [root]).append_column("n_links", [n]).filter(kept)
+        pa.table([side["anchor"], side["pattern"], side["node"], root, n], names=list(_FOUND)).filter(kept)
         for side, root, n, kept in results
     ]
     return tables[0] if low == high else pa.concat_tables(tables)

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.arrays import let
-from yieldmill.llm.frames import sift, staged, unused_name
+from yieldmill.llm.frames import sift, unused_name
 from yieldmill.operators.joins import join_summary
+from yieldmill.session import staged
 
 _PADDING = " \t\r\x0b\x0c"
 
@@ -124,7 +125,9 @@ def _ends(text: Column) -> Column:
 
     def keys(length: Column) -> Column:
         raw, size = text.cast("binary"), F.shiftright(length, 3) * 4
-        return F.array(F.xxhash64(F.lit(0), F.substring(raw, 1, size)), F.xxhash64(F.lit(1), F.substring(raw, -size, size)))
+        return F.array(
+            F.xxhash64(F.lit(0), F.substring(raw, 1, size)), F.xxhash64(F.lit(1), F.substring(raw, -size, size))
+        )
 
     return let(F.length(text), lambda length: F.concat(keys(length), keys(length - 1)))
 

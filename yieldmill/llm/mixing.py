@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.arrays import all_but_first, let
-from yieldmill.llm.frames import staged
+from yieldmill.session import staged
 
 
 def mix_sources(
@@ -58,7 +58,9 @@ def repetition_rates(
     if weights is None:
         sources = sources.withColumn("weight", F.pow("size", 1 / temperature))
     else:
-        given = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], "named string, weight double")
+        given = docs.sparkSession.createDataFrame(
+            [(k, float(v)) for k, v in weights.items()], "named string, weight double"
+        )
         sources = sources.join(given, F.col("source").eqNullSafe(F.col("named")), "left")
     sources = staged(sources.selectExpr("source", "size", "if(size > 0, coalesce(weight, 0), 0) AS weight"))
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()

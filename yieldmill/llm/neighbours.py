@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import best_per_group, lists_of, matrix_of
-from yieldmill.llm.frames import staged
+from yieldmill.session import staged
 from yieldmill.llm.hilbert import Curves
 from yieldmill.operators.ordered import OrderedGroups
 
@@ -96,9 +96,10 @@ def _places(points: DataFrame, curves: Curves, width: int) -> DataFrame:
             yield pa.record_batch({"point": batch["point"], "keys": lists_of(keys)})
 
     keys = points.select("point", "embedding").mapInArrow(keyed, "point long, keys array<long>")
-    ordered = OrderedGroups(keys.select("point", F.posexplode("keys").alias("curve", "key")), ["curve"], ["key", "point"])
-    ranked = ordered.with_running_total(F.lit(1), "place", "n_points").rows
-    return ranked.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("curve", "place")))["place"].alias("places"))
+    entries = keys.select("point", F.posexplode("keys").alias("curve", "key"))
+    ranked = OrderedGroups(entries, ["curve"], ["key", "point"]).with_running_total(F.lit(1), "place", "n_points").rows
+    by_curve = F.sort_array(F.collect_list(F.struct("curve", "place")))
+    return ranked.groupBy("point").agg(by_curve["place"].alias("places"))
 
 
 def _exact_hits(points: DataFrame, probes: pa.Table, width: int, k: int) -> DataFrame:
@@ -123,7 +124,9 @@ def _window_hits(points: DataFrame, places: DataFrame, window: int, segment_size
     window = max(window, k)
     n_points, n_queries = points.agg(F.count("*"), F.count_if("asks")).first()
     n_turns = min(n_queries, segment_size + 2 * window) // _QUERIES_PER_TASK + 1
-    placed = points.join(places, "point").select("point", "embedding", "asks", F.posexplode("places").alias("curve", "place"))
+    placed = points.join(places, "point").select(
+        "point", "embedding", "asks", F.posexplode("places").alias("curve", "place")
+    )
 
     def segment(shift: int) -> Column:
         return F.floor(F.least(F.greatest(F.col("place") + shift, F.lit(0)), F.lit(n_points - 1)) / segment_size)

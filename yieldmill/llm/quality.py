@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yieldmill.llm.arrays import lists_of, matrix_of
-from yieldmill.llm.frames import binary_labels, ids_and_texts, sift, staged
+from yieldmill.llm.frames import binary_labels, ids_and_texts, sift
 from yieldmill.llm.statistics import text_statistics
 from yieldmill.llm.words import text_chunks
 from yieldmill.operators.matrices import sum_over_batches
+from yieldmill.session import staged
 
 _ROWS_AT_ONCE = 4096
 
@@ -52,7 +53,12 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, n_frequencies: int = 256, bandwidth: float = 4.0, penalty: float = 0.1, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    n_frequencies: int = 256,
+    bandwidth: float = 4.0,
+    penalty: float = 0.1,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from all documents that have a `label` of 0 or 1; `scoring.score_documents` applies the model.
 

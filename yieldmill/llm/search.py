@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged, positions_in
-from yieldmill.llm.frames import ids_and_texts, staged
+from yieldmill.llm.frames import ids_and_texts
 from yieldmill.llm.wand import SHARD, Bm25, Search, Shard, invert
 from yieldmill.llm.words import count_distinct, hashes_of, split_terms, text_chunks
 from yieldmill.operators.ordered import OrderedGroups
-from yieldmill.session import scratch_folder
+from yieldmill.session import scratch_folder, staged
 
 # Hits sort best first: by their negated score, then by id.
 _HITS = "query_id long, hits array<struct<negated double, doc_id long>>"
@@ -54,7 +54,8 @@ def build_index(docs: DataFrame, path: str, shard_docs: int = 2048) -> Index:
     known = ids_and_texts(docs).where("doc_id IS NOT NULL")
     shards = known.mapInArrow(partial(_build_shards, shard_docs), SHARD)
     shards.write.option("parquet.enable.dictionary", False).parquet(f"{path}/shards", compression="zstd")
-    lists = docs.sparkSession.read.schema(SHARD).parquet(f"{path}/shards").select(F.inline(F.arrays_zip("terms", "n_docs")))
+    stored = docs.sparkSession.read.schema(SHARD).parquet(f"{path}/shards")
+    lists = stored.select(F.inline(F.arrays_zip("terms", "n_docs")))
     lists.groupBy(F.col("terms").alias("term")).agg(F.sum("n_docs").alias("n_docs")).write.parquet(f"{path}/terms")
     return Index.open(docs.sparkSession, path)
 
@@ -95,7 +96,8 @@ def _term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     for chunk in text_chunks([pa.record_batch({"text": texts})]):
         words = split_terms(chunk["text"])
         terms, counts = count_distinct(words.texts)
-        parts.append((terms.with_values(hashes_of(words.vocabulary).view(np.int64)[terms.values]), counts.astype(np.int32)))
+        hashes = hashes_of(words.vocabulary).view(np.int64)
+        parts.append((terms.with_values(hashes[terms.values]), counts.astype(np.int32)))
     return Ragged.stack([terms for terms, _ in parts]), np.concatenate([counts for _, counts in parts])
 
 
@@ -128,9 +130,8 @@ def _query_batches(queries: DataFrame, k: int, batch_terms: int) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             terms, counts = _term_counts(chunk["text"])
-            yield chunk.select(["query_id"]).append_column("terms", terms.to_lists()).append_column(
-                "counts", terms.with_values(counts).to_lists()
-            )
+            lists = {"terms": terms.to_lists(), "counts": terms.with_values(counts).to_lists()}
+            yield pa.record_batch({"query_id": chunk["query_id"], **lists})
 
     texts = queries.select(F.col("query_id").cast("long"), F.col("text").cast("string")).where("query_id IS NOT NULL")
     texts = texts.groupBy("query_id").agg(F.max("text").alias("text"))
@@ -153,9 +154,13 @@ def _weighted(queries: pa.Table, vocabulary: pa.Table, bm25: Bm25) -> dict[str,
     }
 
 
-def _search_partition(batch: Broadcast, bm25: Bm25, k: int, shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_partition(
+    batch: Broadcast, bm25: Bm25, k: int, shards: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     queries = batch.value
-    state = Search(queries["vocabulary"], Ragged.of_lengths(queries["places"], queries["lengths"]), queries["weights"], k)
+    state = Search(
+        queries["vocabulary"], Ragged.of_lengths(queries["places"], queries["lengths"]), queries["weights"], k
+    )
     for rows in shards:
         for number in range(len(rows)):
             state.visit(Shard(rows.slice(number, 1), bm25))

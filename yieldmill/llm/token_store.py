@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from yieldmill.files import Folder
 from yieldmill.llm.arrays import Ragged, offsets_of
-from yieldmill.llm.frames import ids_and_texts, staged
+from yieldmill.llm.frames import ids_and_texts
 from yieldmill.llm.rans import FrequencyTable, decode_block, encode_block
 from yieldmill.llm.tokens import SharedTokenizer, pooled
+from yieldmill.session import staged
 
 _TOKENIZED = "doc_id long, ids binary, counts map<long, long>"
 _BLOCKS = "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, lengths array<long>, bytes binary"
@@ -61,7 +62,10 @@ def write_tokens(
     sizes = np.zeros(_MAX_SHARDS, np.int64)
     for shard, n_tokens in _blocks(spark, path).groupBy("shard").sum("n_tokens").collect():
         sizes[shard] = n_tokens
-    manifest = {"frequencies": table.frequencies.tolist(), "shard_starts": offsets_of(np.trim_zeros(sizes, "b")).tolist()}
+    manifest = {
+        "frequencies": table.frequencies.tolist(),
+        "shard_starts": offsets_of(np.trim_zeros(sizes, "b")).tolist(),
+    }
     Folder(spark, path).write_json("manifest.json", manifest)
 
 

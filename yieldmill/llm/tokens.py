@@ -36,7 +36,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
         self._forget()
-        self._remembers = len(self._separator) == 1 and self._ids(_PROBE) == self._by_word(pa.array([_PROBE]))[0].tolist()
+        probe = pa.array([_PROBE])
+        self._remembers = len(self._separator) == 1 and self._ids(_PROBE) == self._by_word(probe)[0].tolist()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens added. A null text is empty."""
@@ -86,7 +87,7 @@ class Encoder:
 
 
 def _plain_parts(words: pa.Array) -> Words:
-    """Turn a word like `Then,` into `then` and `,`. One with anything but letters before its punctuation stays whole."""
+    """Turn a word like `Then,` into `then` and `,`. One with other signs or digits in it stays whole."""
     stems = pc.ascii_rtrim(words, _PUNCTUATION)
     plain = pc.utf8_is_alpha(stems)
     content = Ragged.from_binary(pc.if_else(plain, pc.ascii_lower(words), words), np.uint8)

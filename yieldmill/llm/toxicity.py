@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged, positions_in
 from yieldmill.llm.factorization import FactorizationMachine, fit_machine
-from yieldmill.llm.frames import binary_labels, ids_and_texts, staged
+from yieldmill.llm.frames import binary_labels, ids_and_texts
 from yieldmill.llm.words import count_distinct, hashes_of, split_terms, text_chunks
+from yieldmill.session import staged
 
 _STEM_LETTERS = 4
 _FEWEST_DOCUMENTS = 3

@@ -42,7 +42,8 @@ class Bm25:
         return _rounded(np.log1p((self.n_docs - n_holders + 0.5) / (n_holders + 0.5)))
 
     def impacts(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return _rounded(counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b / self.mean_length * lengths)))
+        damping = self.k1 * (1 - self.b + self.b / self.mean_length * lengths)
+        return _rounded(counts * (self.k1 + 1) / (counts + damping))
 
 
 def invert(doc_ids: np.ndarray, terms: Ragged, counts: np.ndarray) -> pa.RecordBatch:
@@ -103,7 +104,9 @@ class Search:
             known = np.flatnonzero(lists.take(terms.values) >= 0)
             self._traverse(shard, chosen, terms.rows[known], lists.take(terms.values[known]), weights[known])
 
-    def _traverse(self, shard: Shard, chosen: np.ndarray, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
+    def _traverse(
+        self, shard: Shard, chosen: np.ndarray, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
+    ) -> None:
         long = shard.long_list[lists] >= 0
         long_weights = np.zeros((len(chosen), len(shard.block_maxima)))
         long_weights[owners[long], shard.long_list[lists[long]]] = weights[long]
@@ -139,7 +142,9 @@ class Search:
         return np.maximum(best.min(axis=1), RESOLUTION**2)
 
 
-def _walk_short_lists(shard: Shard, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _walk_short_lists(
+    shard: Shard, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Per query, block and document: the score from the given lists."""
     scores, sizes = np.zeros((n_queries, len(shard.blocks), _BLOCK_DOCS)), shard.sizes[lists]
     starts, rows = shard.starts[lists], owners * scores[0].size

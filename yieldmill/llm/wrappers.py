@@ -92,7 +92,9 @@ def dumps(wrapper: Wrapper) -> str:
 
 def loads(text: str) -> Wrapper:
     def revive(terms: list) -> Wrapper:
-        return tuple(Term(label, revive(inner), slot and Slot(*slot[:4]), *flags) for label, inner, slot, *flags in terms)
+        return tuple(
+            Term(label, revive(inner), slot and Slot(*slot[:4]), *flags) for label, inner, slot, *flags in terms
+        )
 
     return revive(json.loads(text))
 
