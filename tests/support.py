@@ -57,7 +57,11 @@ def in_order(rows):
             return True, [sortable(item) for item in value]
         return value is not None, float(f"{value:.7g}") if isinstance(value, float) else value
 
-    return sorted(rows, key=lambda row: [sortable(value) for value in row])
+    def exactly(row):
+        """Settles the order of rows that differ only beyond the seventh digit."""
+        return [value for value in row if isinstance(value, float)]
+
+    return sorted(rows, key=lambda row: ([sortable(value) for value in row], exactly(row)))
 
 
 def stored(data_dir, name):

@@ -1,6 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from decimal import Decimal
 from threading import Barrier
 
 import pytest

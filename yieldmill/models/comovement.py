@@ -27,8 +27,8 @@ from yieldmill.session import checkpoint, ship_by_value
 
 ship_by_value(__name__)
 
-# Stocks are compared in strips of this many, each only over the dates it spans.
-_STRIP = 128
+# A narrow strip of stocks meets a wider one, over just the dates that it spans. The narrower, the more is ruled out.
+_NARROW, _WIDE = 32, 512
 
 
 def comovement_groups(
@@ -84,10 +84,10 @@ def _links(tile: pa.Table, threshold: float, min_days: int, comparisons: Accumul
     by_start = np.lexsort((last, first))
     low, high = (by_start[blocks[by_start] == tile[side][0].as_py()] for side in ("low_block", "high_block"))
     labels = np.arange(tile.num_rows)
-    for strip in _strips(low):
+    for strip in _strips(low, _NARROW):
         span = slice(first[strip].min(), last[strip].max() + 1)
         overlap = np.minimum(last[high] + 1, span.stop) - np.maximum(first[high], span.start)
-        for others in _strips(high[overlap >= min_days]):
+        for others in _strips(high[overlap >= min_days], _WIDE):
             if np.ptp(labels[np.append(strip, others)]) == 0:
                 continue
             x, y = values[strip, span], values[others, span]
@@ -102,8 +102,8 @@ def _links(tile: pa.Table, threshold: float, min_days: int, comparisons: Accumul
     return pa.table({"a": tile["stock_code"].take(moved), "b": tile["stock_code"].take(labels[moved])})
 
 
-def _strips(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[start : start + _STRIP] for start in range(0, len(rows), _STRIP))
+def _strips(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
 def _correlated(
