@@ -11,7 +11,7 @@ from yieldmill.operators import merge
 from yieldmill.operators.components import connected_components
 from yieldmill.operators.filters import exclude_codes
 from yieldmill.operators.matrices import top_singular_vectors
-from yieldmill.operators.neighbours import nearest_neighbours
+from yieldmill.operators.neighbours import nearest_neighbours, split_crowded
 from yieldmill.operators.ordered import SLICE, OrderedGroups, exact_quantiles, value_positions
 from yieldmill.periods import Period
 from yieldmill.statements.status import period_range
@@ -99,8 +99,16 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert tuples(connected_components(spark.createDataFrame(links, "a int, b int")), "node", "root") == expected
 
 
-@pytest.mark.parametrize("size", [0, 1, 4, 900])
-def test_nearest_neighbours_match_brute_force(spark, many_partitions, size):
+def test_a_crowded_cell_is_split_if_it_is_searched_and_else_left_out(spark):
+    residents = spark.range(2010).selectExpr("id DIV 1000 AS cell", "id")
+    searches, residents = split_crowded(spark.range(1, 4).toDF("cell"), residents, ["cell"], 100)
+    sizes = tuples(residents.groupBy("cell", "part").count(), "cell", "count")
+    assert {cell for cell, _ in sizes} == {1, 2} and max(size for _, size in sizes) < 150
+    assert tuples(searches.join(residents, ["cell", "part"]), "id") == [(n,) for n in range(1000, 2010)]
+
+
+@pytest.mark.parametrize(("size", "cell_rows"), [(0, 1000), (1, 1000), (4, 1000), (900, 1000), (900, 10)])
+def test_nearest_neighbours_match_brute_force(spark, many_partitions, size, cell_rows):
     draw = np.random.default_rng(3)
     points = draw.random((size, 3))
     points[::3] = 1.0
@@ -113,7 +121,7 @@ def test_nearest_neighbours_match_brute_force(spark, many_partitions, size):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
         others = sorted((distance, other) for other, distance in enumerate(distances) if other != n)
         expected += [(n, place, other, distance) for place, (distance, other) in enumerate(others[:5], 1)]
-    assert tuples(nearest_neighbours(rows, "id", ["x", "y", "z"], 5)) == expected
+    assert tuples(nearest_neighbours(rows, "id", ["x", "y", "z"], 5, cell_rows)) == expected
 
 
 @pytest.mark.parametrize("shape", [(50, 7), (50, 70), (200, 5000)])

@@ -5,6 +5,7 @@
 3. Each point looks up the cells that this ball touches, in a grid whose cells are about as wide as its radius.
 
 Dense regions get fine grids and sparse ones coarse grids, so a point meets a bounded number of others on average.
+A coarse cell can still hold most points. It is dealt into parts if an outlier searches it, and else left out.
 """
 
 from __future__ import annotations
@@ -20,20 +21,48 @@ from yieldmill.session import checkpoint
 # Level L of the grid has cells of width 2^-L. Doubles tell apart nothing finer than the last level.
 _FINEST_LEVEL = 52
 
+# A level has at most this many crowded cells, which is what makes their list safe to broadcast.
+_CROWDS_PER_LEVEL = 4096
 
-def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k: int) -> DataFrame:
-    """For each id its `k` nearest others as `peer`, with `distance` and `place` from 1; ties go to the lower id."""
+
+def nearest_neighbours(
+    points: DataFrame, id_column: str, axes: Sequence[str], k: int, cell_rows: int = 1 << 14
+) -> DataFrame:
+    """For each id its `k` nearest others as `peer`, with `distance` and `place` from 1; ties go to the lower id.
+
+    Cells of up to `cell_rows` distinct points are never split. The result doesn't depend on it.
+    """
     points = points.select(F.col(id_column).alias("id"), *(F.col(axis).alias(f"x{n}") for n, axis in enumerate(axes)))
     axes = points.columns[1:]
     # One more than k, because each point also finds itself.
     wanted = k + 1
     sites = checkpoint(_with_radius(_sites(points, axes, wanted), axes, wanted))
     others = F.slice(F.filter("closest", lambda other: other["peer"] != F.col("id")), 1, k)
-    matched = join_summary(points, _closest(sites, axes, wanted), axes)
+    matched = join_summary(points, _closest(sites, axes, wanted, cell_rows), axes)
     found = matched.select("id", F.posexplode(others).alias("at", "other"))
     return found.select(F.col("id").alias(id_column), (F.col("at") + 1).alias("place"), "other.peer", "other.distance")
 
 
+def split_crowded(
+    searches: DataFrame, residents: DataFrame, cells: list[str], part_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `part` to join on besides `cells`, so that a key has at most about `part_rows` residents.
+
+    Cells are counted on the map side, so the residents of a crowded cell that nobody searches are never shuffled.
+    """
+    crowded = checkpoint(residents.groupBy(*cells).count().where(F.col("count") > part_rows))
+    searched = searches.join(F.broadcast(crowded), cells).withColumn("n_parts", F.ceil(F.col("count") / part_rows))
+    needs = searched.select(*cells, "n_parts").union(crowded.select(*cells, F.lit(0)))
+    parts = F.broadcast(checkpoint(needs.groupBy(*cells).agg(F.max("n_parts").alias("n_parts"))))
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        needed = rows.join(parts, cells, "left").fillna(1, "n_parts").where("n_parts > 0")
+        return needed.withColumn("part", part).drop("n_parts")
+
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    return dealt(searches, every_part), dealt(residents, F.pmod(F.xxhash64(*residents.columns), "n_parts"))
+
+
 def _sites(points: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
     """The distinct points, each with its lowest `ids`. The others lose every tie, so they are nobody's neighbour."""
     place = F.row_number().over(Window.partitionBy(*axes).orderBy("id"))
@@ -70,10 +99,10 @@ def _with_radius(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFram
     return nearby.select(*axes, "ids", radius.alias("radius")).withColumn("level", level.cast("int"))
 
 
-def _closest(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
+def _closest(sites: DataFrame, axes: Sequence[str], wanted: int, cell_rows: int) -> DataFrame:
     """For each site, the `wanted` nearest ids as a sorted array `closest` of `distance` and `peer`."""
-    levels = [level for (level,) in sites.select("level").distinct().collect()]
-    cells = [f"cell_{axis}" for axis in axes]
+    per_level = dict(sites.groupBy("level").count().collect())
+    levels, cells = sorted(per_level), ["level", *(f"cell_{axis}" for axis in axes)]
 
     def cell(coordinate: Column) -> Column:
         return F.floor(coordinate * F.pow(2.0, "level"))
@@ -85,8 +114,10 @@ def _closest(sites: DataFrame, axes: Sequence[str], wanted: int) -> DataFrame:
     for axis in axes:
         low, high = F.greatest(F.col(axis) - reach, F.lit(0.0)), F.least(F.col(axis) + reach, F.lit(1.0))
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(low), cell(high))))
+    part_rows = max(cell_rows, sum(per_level.values()) // _CROWDS_PER_LEVEL)
+    searches, residents = split_crowded(searches, residents, cells, part_rows)
     inside = (
-        searches.join(residents, ["level", *cells])
+        searches.join(residents, [*cells, "part"])
         .withColumn("distance", _distance(axes, F.col("other")))
         .where("distance <= radius")
         .select(*axes, "distance", F.explode("ids").alias("peer"))
