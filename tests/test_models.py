@@ -135,6 +135,21 @@ def test_comovement_follows_chains_across_blocks(spark, block_size):
     assert tuples(groups, "stock_code", "group_code", "group_size") == expected
 
 
+@pytest.mark.parametrize("gap_share", [0, 0.01, 0.2])
+def test_the_screen_keeps_every_correlated_pair_and_few_others(gap_share):
+    draw, stocks = np.random.default_rng(1), np.arange(300)
+    moves = draw.normal(size=(30, 400))[stocks % 30] + draw.normal(0, 0.5, (300, 400))
+    present = (draw.random(moves.shape) >= gap_share) & (np.arange(400) >= 2 * (stocks[:, None] % 7 == 0))
+    # A jump on a date that a partner lacks hides their correlation from the plain inner product.
+    moves[stocks % 11 == 0, 0] = 100
+    series = pd.DataFrame(np.where(present, moves, np.nan).T)
+    first, last = present.argmax(axis=1), 399 - present[:, ::-1].argmax(axis=1)
+    screen = comovement.Screen((series - series.mean()).fillna(0).to_numpy().T, present, first, last)
+    hopeful, linked = screen.may_reach(stocks, stocks, 0.8, 60), series.corr(min_periods=60).to_numpy() >= 0.8
+    assert linked.sum() > 1000 and hopeful[linked].all()
+    assert gap_share > 0.1 or hopeful.mean() < 0.2
+
+
 def test_pruned_comovement_equals_comparing_all_pairs_with_fewer_comparisons(spark):
     draw, n_stocks = np.random.default_rng(0), 600
     moves = draw.normal(0, 0.01, (40, 500))[draw.integers(40, size=n_stocks)] + draw.normal(0, 0.005, (n_stocks, 500))

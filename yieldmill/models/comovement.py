@@ -3,8 +3,9 @@
 Each pair is judged on the dates that both have, so no hashing or indexing can rule out with certainty two stocks that
 traded side by side, and the work is quadratic in their number. What can be ruled out is: stocks are ordered by the
 dates they span and cut into blocks, a stock meets only blocks with which it can share enough dates, and stocks that
-are already connected are not compared. A task compares two blocks with a few matrix products, and all that it emits
-is one link per stock, from that stock to the least member of its group within the two blocks.
+are already connected are not compared. A task bounds the correlations of two blocks with one matrix product, and
+calculates only those that may reach the threshold. All that it emits is one link per stock, from that stock to the
+least member of its group within the two blocks.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def comovement_groups(
     """Each stock with an industry and `min_days` returns, with the least code and the size of its group.
 
     Two stocks are linked if they share `min_days` dates and their correlation over those reaches `threshold`.
-    `comparisons` counts the pairs whose correlation had to be calculated.
+    `comparisons` counts the pairs whose series had to be multiplied.
     """
     series = return_series(prices).where(F.size("days") >= min_days)
     stocks = checkpoint(series.join(industry_of(companies), "stock_code"))
@@ -56,6 +57,38 @@ def comovement_groups(
     )
 
 
+class Screen:
+    """Rules out pairs of centred series by their inner product, and never one that is correlated enough.
+
+    For two series on the same dates that product settles the correlation. Where dates differ, it allows for the
+    worst case: that each series has its largest returns on just the dates that the other lacks.
+    """
+
+    def __init__(self, values: np.ndarray, present: np.ndarray, first: np.ndarray, last: np.ndarray):
+        self._values, self._first, self._last = values, first, last
+        self._n_days = np.count_nonzero(present, axis=1)
+        self._n_gaps = last - first + 1 - self._n_days
+        self._least_squares = np.sort(np.where(present, values * values, np.inf), axis=1).cumsum(axis=1)
+        self._squares = self._least_squares[np.arange(len(values)), self._n_days - 1]
+
+    def may_reach(self, rows: np.ndarray, columns: np.ndarray, threshold: float, min_days: int) -> np.ndarray:
+        span = slice(self._first[rows].min(), self._last[rows].max() + 1)
+        products, rows = self._values[rows, span] @ self._values[columns, span].T, rows[:, None]
+        ends = np.minimum(self._last[rows], self._last[columns])
+        overlap = ends - np.maximum(self._first[rows], self._first[columns]) + 1
+        n_shared = np.maximum(overlap - self._n_gaps[rows] - self._n_gaps[columns], max(min_days, 1))
+        (spread_x, drift_x), (spread_y, drift_y) = self._worst_case(rows, n_shared), self._worst_case(columns, n_shared)
+        rounding = 1e-6 * np.sqrt(self._squares[rows]) * np.sqrt(self._squares[columns])
+        covariance = products + np.sqrt(drift_x * drift_y) + rounding
+        return (covariance >= threshold * np.sqrt(spread_x * spread_y)) | (threshold < 0)
+
+    def _worst_case(self, stocks: np.ndarray, n_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Over any `n_shared` or more dates: the least sum of squares about their mean, and the most due to it."""
+        kept = self._least_squares[stocks, n_shared - 1]
+        drift = (self._n_days[stocks] - n_shared) * (self._squares[stocks] - kept) / n_shared
+        return np.maximum(kept - drift, 0), drift
+
+
 def _tiles(stocks: DataFrame, block_size: int, min_days: int) -> DataFrame:
     """Each stock once for its own `block` and for each other of its industry whose dates it overlaps enough."""
     spans = stocks.select(
@@ -83,19 +116,21 @@ def _links(tile: pa.Table, threshold: float, min_days: int, comparisons: Accumul
     first, last, blocks = (tile[name].to_numpy() for name in ("first", "last", "block"))
     by_start = np.lexsort((last, first))
     low, high = (by_start[blocks[by_start] == tile[side][0].as_py()] for side in ("low_block", "high_block"))
-    labels = np.arange(tile.num_rows)
+    labels, screen = np.arange(tile.num_rows), Screen(values, present, first, last)
     for strip in _strips(low, _NARROW):
         span = slice(first[strip].min(), last[strip].max() + 1)
         overlap = np.minimum(last[high] + 1, span.stop) - np.maximum(first[high], span.start)
         for others in _strips(high[overlap >= min_days], _WIDE):
             if np.ptp(labels[np.append(strip, others)]) == 0:
                 continue
-            x, y = values[strip, span], values[others, span]
-            linked = _correlated(x, present[strip, span], y, present[others, span], y * y, threshold, min_days)
-            rows, columns = np.nonzero(linked)
-            labels = _merged(labels, strip[rows], others[columns])
+            hopeful = screen.may_reach(strip, others, threshold, min_days)
             if comparisons:
-                comparisons.add(linked.size)
+                comparisons.add(hopeful.size)
+            ours, theirs = strip[hopeful.any(axis=1)], others[hopeful.any(axis=0)]
+            x, y = values[ours, span], values[theirs, span]
+            linked = _correlated(x, present[ours, span], y, present[theirs, span], y * y, threshold, min_days)
+            rows, columns = np.nonzero(linked)
+            labels = _merged(labels, ours[rows], theirs[columns])
         # Within one block, the strips that follow have now met this one.
         high = high[~np.isin(high, strip)]
     moved = np.flatnonzero(labels != np.arange(tile.num_rows))
