@@ -70,6 +70,22 @@ def test_blocks_whose_maximum_is_below_the_threshold_are_not_read():
     assert state.blocks_read == 2
 
 
+@pytest.mark.parametrize("shares", [[1, 0.5, 0.5, 0.3, 0.3], [1, 0.5, 0.5, 0.05, 0.01], [0.02] * 5])
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(shares):
+    draw, bm25 = np.random.default_rng(0), Bm25(1.2, 0, 1500, 1)
+    counts = draw.integers(1, 9, (1500, 5)) * (draw.random((1500, 5)) < shares)
+    counts[:, 0] = counts[:, 0] > 0
+    weights = draw.integers(1, 200, (700, 5)) * RESOLUTION + [20_000, 0, 0, 0, 0]
+    state = Search(np.arange(5), Ragged.of_lengths(np.tile(np.arange(5), 700), np.full(700, 5)), weights.ravel(), k=4)
+    for ids in np.split(draw.permutation(1500), 3):
+        rows, terms = np.nonzero(counts[ids])
+        state.visit(Shard(invert(ids, Ragged.of_rows(terms, rows, len(ids)), counts[ids][rows, terms]), bm25))
+    scores = weights @ np.where(counts, bm25.impacts(counts, 1), 0).T
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :4]
+    assert (state.doc_ids == expected).all()
+    assert (state.scores == np.take_along_axis(scores, expected, axis=1)).all()
+
+
 @pytest.mark.parametrize(("rows", "asked"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "")], [(1, "a")])])
 def test_nothing_is_found_without_texts_or_queries(spark, tmp_path, rows, asked):
     index = build_index(documents(spark, rows), str(tmp_path))

@@ -2,11 +2,13 @@
 
 The documents of a shard are numbered and cut into blocks. Each query has a *threshold*, its k-th best score so far,
 which rises from block to block and is carried from shard to shard. A document is scored only if it is a *pivot*:
-if the upper bounds of the query's lists, summed, reach the threshold. The bounds tighten in two steps:
+if the upper bounds of the query's lists, summed, reach the threshold. The bounds tighten in three steps:
 
 1. The maximum of each whole list decides whether a query opens the shard at all.
 2. A long list is bounded by its maximum in the current block. A short list has too few postings to form blocks,
    so each is its own bound. The long lists' postings in a block are read only for queries with a pivot there.
+3. Those postings are summed in single precision, with room for its rounding. The few documents that are still
+   pivots at the end of the shard are scored exactly.
 
 Instead of moving one cursor at a time, all cursors of all queries advance a block at a time, as array operations.
 """
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from yieldmill.llm.arrays import Ragged, best_per_group, positions_in, ranges, run_offsets, spans
+from yieldmill.llm.arrays import Ragged, best_per_group, offsets_of, positions_in, ranges, run_offsets
 
 SHARD = "doc_ids array<long>, lengths array<long>, terms array<long>, n_docs array<int>, postings binary, counts binary"
 
@@ -26,9 +28,11 @@ SHARD = "doc_ids array<long>, lengths array<long>, terms array<long>, n_docs arr
 RESOLUTION = 2.0**-16
 
 _BLOCK_DOCS = 128
-_LONG_LIST_SHARE = 16
-_QUERIES_AT_ONCE = 256
-_POSTINGS_AT_ONCE = 1 << 14
+_LONG_LIST_SHARE = 10
+_QUERIES_AT_ONCE = 512
+_FRAME_POSTINGS = 8
+
+_LIST = np.dtype([("maximum", "f4"), ("column", "i4"), ("first_frame", "i4"), ("n_frames", "i4")])
 
 
 @dataclass(frozen=True)
@@ -63,71 +67,84 @@ def invert(doc_ids: np.ndarray, terms: Ragged, counts: np.ndarray) -> pa.RecordB
 
 
 class Shard:
-    """A stored shard, with the impacts and maxima that follow from the statistics of the whole corpus."""
+    """A stored shard, with the impacts and maxima that follow from the statistics of the whole corpus.
+
+    A long list is a column of `long_impacts`. A short list is cut into *frames* of equal size, which are fetched
+    whole; the last one is filled up with postings of no impact. List -1 is empty, and stands for any absent term.
+    """
 
     def __init__(self, row: pa.RecordBatch, bm25: Bm25):
-        self.doc_ids, lengths, self.terms, self.sizes = (Ragged.from_lists(column).values for column in row.columns[:4])
-        docs = Ragged.of_lengths(Ragged.from_binary(row["postings"], "<u2").values, self.sizes)
-        impacts = bm25.impacts(Ragged.from_binary(row["counts"], "<u4").values, lengths.take(docs.values))
-        self.postings, self.starts = np.empty(len(impacts), [("doc", "i4"), ("impact", "f4")]), docs.offsets[:-1]
-        self.postings["doc"], self.postings["impact"] = docs.values, impacts
-        self.list_maxima = docs.with_values(impacts).reduce(np.maximum)
-
-        long = np.flatnonzero(self.sizes * _LONG_LIST_SHARE >= max(len(lengths), _BLOCK_DOCS))
-        self.long_list = np.full(len(self.sizes), -1, np.int32)
-        self.long_list[long] = np.arange(len(long))
-        entries = docs.with_values(self.postings).take(long)
-        block, place = np.divmod(entries.values["doc"], _BLOCK_DOCS)
-        self.blocks = np.zeros((-(-len(lengths) // _BLOCK_DOCS), len(long), _BLOCK_DOCS))
-        self.blocks[block, entries.rows, place] = entries.values["impact"]
-        self.block_maxima = self.blocks.max(axis=2).T
+        self.doc_ids, lengths, self.terms, sizes = (Ragged.from_lists(column).values for column in row.columns[:4])
+        sizes = np.append(sizes, 0)
+        docs = Ragged.of_lengths(Ragged.from_binary(row["postings"], "<u2").values, sizes)
+        counts = Ragged.from_binary(row["counts"], "<u4").values
+        impacts = bm25.impacts(counts, lengths.take(docs.values)).astype(np.float32)
+        maxima = docs.with_values(impacts).reduce(np.maximum)
+
+        long = sizes * _LONG_LIST_SHARE >= max(len(lengths), _BLOCK_DOCS)
+        in_long, n_long, n_blocks = np.repeat(long, sizes), long.sum(), -(-len(lengths) // _BLOCK_DOCS)
+        self.long_impacts = np.zeros((n_blocks * _BLOCK_DOCS, n_long), np.float32)
+        self.long_impacts[docs.values[in_long], np.repeat(np.arange(n_long), sizes[long])] = impacts[in_long]
+        self.blocks = self.long_impacts.reshape(n_blocks, _BLOCK_DOCS, n_long)
+        self.block_maxima = self.blocks.max(axis=1)
+
+        n_frames = np.where(long, 0, -(-sizes // _FRAME_POSTINGS))
+        first_frames = offsets_of(n_frames)
+        slots = ranges(first_frames[:-1][~long] * _FRAME_POSTINGS, sizes[~long])
+        self.frame_docs = np.tile(np.arange(_FRAME_POSTINGS, dtype=np.uint16), (first_frames[-1], 1))
+        self.frame_impacts = np.zeros(self.frame_docs.shape, np.float32)
+        self.frame_docs.ravel()[slots], self.frame_impacts.ravel()[slots] = docs.values[~in_long], impacts[~in_long]
+
+        columns = np.where(long, np.cumsum(long) - 1, -1)
+        self.directory = np.asarray(np.rec.fromarrays([maxima, columns, first_frames[:-1], n_frames], _LIST))
 
 
 class Search:
     """The `k` best documents so far of each query. Queries list places in the sorted `vocabulary`, with weights."""
 
     def __init__(self, vocabulary: np.ndarray, queries: Ragged, weights: np.ndarray, k: int):
-        self.vocabulary, self.queries, self.k = vocabulary, queries, k
-        # An unpickled array has a copy of its dtype, for which `np.add.at` takes a far slower path.
-        self.weights = queries.with_values(weights.view(np.float64))
+        self.vocabulary, self.queries, self.weights, self.k = vocabulary, queries, queries.with_values(weights), k
         self.scores, self.doc_ids = np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64)
         self.blocks_read = 0
 
     def visit(self, shard: Shard) -> None:
-        lists = positions_in(shard.terms, self.vocabulary)
-        maxima = np.append(shard.list_maxima, 0)[lists]
-        bounds = self.queries.with_values(maxima.take(self.queries.values) * self.weights.values).reduce(np.add)
-        hopeful = np.flatnonzero(bounds >= self._thresholds(self.scores))
-        for first in range(0, len(hopeful), _QUERIES_AT_ONCE):
-            chosen = hopeful[first : first + _QUERIES_AT_ONCE]
-            terms, weights = self.queries.take(chosen), self.weights.take(chosen).values
-            known = np.flatnonzero(lists.take(terms.values) >= 0)
-            self._traverse(shard, chosen, terms.rows[known], lists.take(terms.values[known]), weights[known])
-
-    def _traverse(
-        self, shard: Shard, chosen: np.ndarray, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
-    ) -> None:
-        long = shard.long_list[lists] >= 0
-        long_weights = np.zeros((len(chosen), len(shard.block_maxima)))
-        long_weights[owners[long], shard.long_list[lists[long]]] = weights[long]
-        scores = _walk_short_lists(shard, len(chosen), owners[~long], lists[~long], weights[~long])
-        bounds = scores.max(axis=2) + long_weights @ shard.block_maxima
-
-        best, passed = self.scores[chosen], []
-        thresholds = self._thresholds(best)
+        directory = shard.directory.take(positions_in(shard.terms, self.vocabulary))
+        for first in range(0, len(self.queries), _QUERIES_AT_ONCE):
+            terms, weights = (rows.slice(first, first + _QUERIES_AT_ONCE) for rows in (self.queries, self.weights))
+            self._traverse(shard, first + np.arange(len(terms)), directory.take(terms.values), weights)
+
+    def _traverse(self, shard: Shard, chosen: np.ndarray, lists: np.ndarray, weights: Ragged) -> None:
+        bounds = weights.with_values(lists["maximum"] * weights.values).reduce(np.add)
+        hopeful = np.flatnonzero(bounds >= _thresholds(self.scores[chosen]))
+        scores = _walk_short_lists(shard, hopeful, lists, weights)
+        long_weights = _long_weights(shard, lists, weights)[hopeful]
+        pivots = self._pivots(shard, self.scores[chosen[hopeful]], scores, long_weights.astype(np.float32))
+        for query in np.flatnonzero(pivots.lengths):
+            docs = pivots[query]
+            scores[query, docs] += shard.long_impacts[docs] @ long_weights[query]
+        self._admit(chosen[hopeful[pivots.rows]], scores[pivots.rows, pivots.values], shard.doc_ids[pivots.values])
+
+    def _pivots(self, shard: Shard, best: np.ndarray, short_scores: np.ndarray, long_weights: np.ndarray) -> Ragged:
+        """Per query, the documents of the shard that may be among its best."""
+        # A sum of n positive products errs by less than n + 1 epsilons of itself, and so may the threshold it meets.
+        leeway = 1 - 2 * (long_weights.shape[1] + 1) * float(np.finfo(np.float32).eps)
+        short_scores = short_scores.reshape(len(best), len(shard.blocks), _BLOCK_DOCS)
+        bounds = short_scores.max(axis=2) + long_weights @ shard.block_maxima.T
+        thresholds, passed = _thresholds(best * leeway), []
         for number, block in enumerate(shard.blocks):
             pivoting = np.flatnonzero(bounds[:, number] >= thresholds)
             self.blocks_read += len(pivoting)
-            exact = scores[pivoting, number] + long_weights[pivoting] @ block
-            improved = exact.max(axis=1) >= thresholds[pivoting]
-            rising, exact = pivoting[improved], exact[improved]
-            best[rising] = np.partition(np.hstack([best[rising], exact]), -self.k, axis=1)[:, -self.k :]
-            thresholds[rising] = self._thresholds(best[rising])
-            passed.append((rising, np.full(len(rising), number * _BLOCK_DOCS), exact))
-
-        rising, firsts, exact = (np.concatenate(parts) for parts in zip(*passed))
-        rows, places = np.nonzero(exact >= thresholds[rising, None])
-        self._admit(chosen[rising[rows]], exact[rows, places], shard.doc_ids[firsts[rows] + places])
+            rough = short_scores[pivoting, number] + long_weights[pivoting] @ block.T
+            improved = rough.max(axis=1) >= thresholds[pivoting]
+            rising, rough = pivoting[improved], rough[improved]
+            best[rising] = np.partition(np.hstack([best[rising], rough]), -self.k, axis=1)[:, -self.k :]
+            thresholds[rising] = _thresholds(best[rising] * leeway)
+            passed.append((rising, np.full(len(rising), number * _BLOCK_DOCS), rough))
+
+        rising, firsts, rough = (np.concatenate(parts) for parts in zip(*passed))
+        order = np.argsort(rising, kind="stable")
+        rows, places = np.nonzero((rough >= thresholds[rising, None])[order])
+        return Ragged.of_rows(firsts[order[rows]] + places, rising[order[rows]], len(best))
 
     def _admit(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
         changed = np.flatnonzero(np.bincount(queries))
@@ -136,25 +153,30 @@ class Search:
         best = best_per_group(queries, scores, doc_ids, self.k).reshape(len(changed), self.k)
         self.scores[changed], self.doc_ids[changed] = scores[best], doc_ids[best]
 
-    @staticmethod
-    def _thresholds(best: np.ndarray) -> np.ndarray:
-        """What a document must reach: the k-th best score, since it may win a tie, and in any case more than 0."""
-        return np.maximum(best.min(axis=1), RESOLUTION**2)
-
-
-def _walk_short_lists(
-    shard: Shard, n_queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """Per query, block and document: the score from the given lists."""
-    scores, sizes = np.zeros((n_queries, len(shard.blocks), _BLOCK_DOCS)), shard.sizes[lists]
-    starts, rows = shard.starts[lists], owners * scores[0].size
-    for start, stop in spans(sizes, _POSTINGS_AT_ONCE):
-        part = slice(start, stop)
-        postings = shard.postings.take(ranges(starts[part], sizes[part]))
-        cells, gains = np.repeat(rows[part], sizes[part]), np.repeat(weights[part], sizes[part])
-        cells += postings["doc"]
-        gains *= postings["impact"]
-        np.add.at(scores.ravel(), cells, gains)
+
+def _thresholds(best: np.ndarray) -> np.ndarray:
+    """What a document must reach: the k-th best score, since it may win a tie, and in any case more than 0."""
+    return np.maximum(best.min(axis=1), RESOLUTION**2)
+
+
+def _long_weights(shard: Shard, lists: np.ndarray, weights: Ragged) -> np.ndarray:
+    """Per query, its weight for each long list."""
+    matrix, long = np.zeros((len(weights), shard.long_impacts.shape[1])), np.flatnonzero(lists["column"] >= 0)
+    matrix[weights.rows[long], lists["column"][long]] = weights.values[long]
+    return matrix
+
+
+def _walk_short_lists(shard: Shard, queries: np.ndarray, lists: np.ndarray, weights: Ragged) -> np.ndarray:
+    """For each of the given queries and each document, the exact score from the short lists."""
+    scores, short = np.empty((len(queries), len(shard.long_impacts))), np.flatnonzero(lists["n_frames"] > 0)
+    n_frames, bounds = lists["n_frames"][short], np.searchsorted(short, weights.offsets)
+    frames, frame_bounds = ranges(lists["first_frame"][short], n_frames), offsets_of(n_frames)[bounds].tolist()
+    factors = np.repeat(weights.values[short], n_frames)
+    for row, query in enumerate(queries.tolist()):
+        own = slice(*frame_bounds[query : query + 2])
+        gains = factors[own].repeat(_FRAME_POSTINGS)
+        gains *= shard.frame_impacts.take(frames[own], axis=0).ravel()
+        scores[row] = np.bincount(shard.frame_docs.take(frames[own], axis=0).ravel(), gains, scores.shape[1])
     return scores
 
 
