@@ -15,6 +15,7 @@ from yieldmill.periods import Period
 from yieldmill.sinks.task_files import arrow_location
 from yieldmill.sources.directory import listings
 from yieldmill.sources.dividends import history_crawls
+from yieldmill.sources.statements import BALANCE_FORM, checked_tables
 from yieldmill.statements import stacked
 
 SLOPPY_TABLES = {
@@ -107,6 +108,12 @@ def test_a_snapshot_keeps_5000_headers_and_parses_no_superseded_page(spark, ware
     assert tuples(warehouse[schemas.status_table(snapshot.spec)].read(), "n_pages", "n_rows") == [(3, 1)]
 
 
+def test_a_typed_load_keeps_only_its_own_columns_but_every_row(spark):
+    page = made.statement(["other", made.CODE, "more", "負債總額"], ["x", "1101", "y", "5", "z"], ["x", "1102"], ["x"])
+    tables = checked_tables(made.statement_pages(spark, page), BALANCE_FORM)
+    assert tuples(tables, "headers", "rows", "n_rows") == [(["公司代號", "負債總額"], [["1101", "5"], ["1102"], []], 3)]
+
+
 def test_only_tolerant_decoding_reads_extension_characters_and_broken_bytes(spark):
     pages = made.directory_pages(spark, "listing", made.listing("2353　宏X").replace(b"X", b"\xf9\xd6\xff"))
     assert tuples(listings(pages), "securities", "fault") == [(None, "undecodable")]

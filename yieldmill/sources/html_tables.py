@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from itertools import compress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +15,23 @@ from yieldmill.functions.text import WHITE_SPACE, is_blank
 _NO_WHITE_SPACE = str.maketrans("", "", WHITE_SPACE)
 
 
-def parse_tables(pages: DataFrame, table_index: int) -> DataFrame:
+def parse_tables(pages: DataFrame, table_index: int, wanted: Collection[str] | None = None) -> DataFrame:
     """Swap each page's `body` for the `headers`, `rows` and `n_rows` of one of its tables, counted from 0.
 
     The first row holds the headers. They lose all white space, as the same header comes with a space, a line
     break or neither. Later rows count as data if they have a `td` cell, which leaves out repeated header rows.
+    If only some headers are `wanted`, the other columns are dropped before their cells are cleaned.
     """
 
     def read(page: str) -> list[list[str | None]] | None:
         if (rows := table_rows(page, table_index)) is None:
             return None
         headers = [cell.text().translate(_NO_WHITE_SPACE) for row in rows[:1] for cell in row]
-        return [headers, *([cell.cell() for cell in row] for row in rows[1:] if any(cell.name == "td" for cell in row))]
+        data = [row for row in rows[1:] if any(cell.name == "td" for cell in row)]
+        if wanted is not None:
+            picked = [header in wanted for header in headers]
+            headers, *data = (list(compress(row, picked)) for row in (headers, *data))
+        return [headers, *([cell.cell() for cell in row] for row in data)]
 
     keys = [name for name in pages.columns if name != "body"]
     body, grid = F.col("body"), F.col("grid")

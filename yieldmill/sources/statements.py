@@ -77,5 +77,7 @@ def statement_tables(
 def checked_tables(
     pages: DataFrame, form: StatementForm, first: Period | None = None, last: Period | None = None
 ) -> DataFrame:
-    """`statement_tables` of one form, with the pages that lack a required header rejected."""
-    return require_headers(statement_tables(pages, form.kind, first, last), form.required_headers)
+    """Like `statement_tables`, but only one form's columns; the pages that lack a required header are rejected."""
+    chosen = filter_periods(pages, first, last).where(F.col("kind") == form.kind)
+    wanted = {header for spellings in form.headers.values() for header in spellings}
+    return require_headers(parse_tables(chosen, DATA_TABLE_INDEX, wanted), form.required_headers)
