@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import in_order, table, tuples
+from yieldmill.files import Folder
 from yieldmill.periods import Period
 from yieldmill.schemas import DEBT_RATIOS, FILL_DIVIDEND, INDUSTRY, STOCK_PRICES
 from yieldmill.session import SHARED_FOLDER_SETTING, scratch_folder
@@ -93,6 +94,15 @@ def test_an_append_that_loses_a_race_goes_on_top_of_the_winner(spark, warehouse,
     assert contents(warehouse[DEBT_RATIOS].read()) == [("a", 1, 1), ("rival", 1, 1)]
 
 
+def test_a_written_file_keeps_its_name_and_leaves_no_draft(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_json("version", 1)
+    assert [path.name for path in tmp_path.iterdir()] == ["version"]
+    with pytest.raises(FileExistsError):
+        folder.write_json("version", 2)
+    assert folder.read_json("version") == 1
+
+
 def test_four_writers_that_commit_at_the_same_moment_lose_nothing(spark, warehouse):
     together, rows = Barrier(4, timeout=60), table(spark, INDUSTRY, [])
 

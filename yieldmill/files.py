@@ -52,9 +52,9 @@ class Folder:
         return self / f"_draft-{uuid.uuid4().hex}"
 
     def publish(self, draft: str, name: str) -> None:
-        """Make a finished file or folder visible under `name` in one step. Of rival files for a name, one gets it."""
+        """Make a finished file or folder visible under an unused `name` in one step."""
         source, target = self._hadoop_path(draft), self._hadoop_path(self / name)
-        if self._fs.exists(target) or not self._move(source, target):
+        if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(self / name) if self._fs.exists(target) else OSError(f"Could not publish {draft}")
 
     def read_json(self, name: str) -> Any:
@@ -65,23 +65,25 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
-        """Add a JSON file that readers see whole or not at all."""
+        """Add a JSON file that readers see whole or not at all. Of rival writers of a name, one gets it."""
         draft = self.draft_path()
         stream = self._fs.create(self._hadoop_path(draft), False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        self.publish(draft, name)
-
-    def _move(self, source, target) -> bool:
-        """HDFS refuses to rename a file onto another. A local rename replaces it, but a hard link doesn't."""
-        if self._fs.getUri().getScheme() != "file" or self._fs.getFileStatus(source).isDirectory():
-            return self._fs.rename(source, target)
+        # HDFS refuses to rename a file onto another. A local rename replaces it, but a hard link doesn't.
+        if self._fs.getUri().getScheme() == "file":
+            self._link(draft, name)
+            self._fs.delete(self._hadoop_path(draft), False)
+        else:
+            self.publish(draft, name)
+
+    def _link(self, draft: str, name: str) -> None:
+        source, target = self._hadoop_path(draft), self._hadoop_path(self / name)
         try:
             self._jvm.java.nio.file.Files.createLink(*(self._fs.pathToFile(path).toPath() for path in (target, source)))
-        except Py4JJavaError:
-            if not self._fs.exists(target):
-                raise
-            return False
-        return self._fs.delete(source, False)
+        except Py4JJavaError as error:
+            if self._fs.exists(target):
+                raise FileExistsError(self / name) from error
+            raise

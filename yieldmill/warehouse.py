@@ -145,9 +145,11 @@ class Table:
         self.append(merge.new_rows(rows, self.read(lineage=True), keys) if self.has_data() else rows)
 
     def upsert(
-        self, rows: DataFrame, order_by: Sequence[str] = (), within: Collection[int] | None = None, **rules: Sequence[
-            str
-        ]
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str] = (),
+        within: Collection[int] | None = None,
+        **rules: Sequence[str],
     ) -> None:
         """Insert or replace by key as `merge.upsert` does, rewriting only the partitions concerned.
 
