@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder, and the vocabulary that the ready-made jobs use."""
+"""The corpus tables of a data folder, and the vocabularies that the ready-made jobs use."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from yieldmill.llm.scoring import is_held_out
 
+WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -19,6 +21,6 @@ def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(kind).alias("label"))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word-level BPE vocabulary in `folder`, by default the one that `TOKENIZER_DIR` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
+    """A vocabulary in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
