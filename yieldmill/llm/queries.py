@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmill.llm.byte_pairs import BytePairCodec
 from yieldmill.llm.html_extraction import extract_main_text
 from yieldmill.llm.jaccard_join import jaccard_join
 from yieldmill.llm.line_dedup import dedup_lines
@@ -14,10 +15,12 @@ from yieldmill.llm.packing import pack_sequences
 from yieldmill.llm.quality import fit_quality
 from yieldmill.llm.scoring import Model, is_held_out, score_documents
 from yieldmill.llm.search import build_index, search
-from yieldmill.llm.tables import read_table, tokenizer_file, training_labels
+from yieldmill.llm.spelling import count_words, group_spellings, word_occurrences
+from yieldmill.llm.tables import BYTE_VOCABULARY, read_table, tokenizer_file, training_labels
 from yieldmill.llm.token_store import read_tokens, write_tokens
 from yieldmill.llm.toxicity import fit_toxicity
-from yieldmill.session import scratch_folder
+from yieldmill.llm.vector_codes import compress, fit_codebooks
+from yieldmill.session import scratch_folder, staged
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,34 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of six letters or more that occurs five times, with the commoner spelling that it is a variant of."""
+    return group_spellings(count_words(word_occurrences(read_table(spark, data_dir, "documents"), min_length=6)))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again, giving the digests of its ids and of that text."""
+    codec = BytePairCodec(spark, tokenizer_file(tokenizer_dir, BYTE_VOCABULARY))
+    decoded = codec.decode(codec.encode(read_table(spark, data_dir, "documents")))
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with its squared error and the total error of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors)
+    codes = staged(compress(vectors, codebooks))
+    totals = codes.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def _predictions(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_documents(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
