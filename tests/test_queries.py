@@ -133,5 +133,5 @@ def empty_dir(sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(result_of, empty_dir, name):
-    fixed_rows = {"full_refresh_run": 17, "fill_dividend_sensitivity": 6, "return_factors": 3}
+    fixed_rows = {"full_refresh_run": 17, "second_day_refresh": 34, "fill_dividend_sensitivity": 6, "return_factors": 3}
     assert len(result_of(name, empty_dir)) == fixed_rows.get(name, 0)

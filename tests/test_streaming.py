@@ -69,13 +69,12 @@ def test_only_a_newer_usable_crawl_replaces_a_history(spark, warehouse, deliver)
     assert rows == [("0050", "2"), ("0050", "2"), ("kept", None)]
 
 
-def test_a_small_batch_of_crawls_leaves_most_buckets_unwritten(spark, warehouse):
+def test_a_small_batch_of_crawls_leaves_every_stored_folder_unwritten(spark, warehouse):
     stored = warehouse[schemas.DIVIDEND_HISTORY]
     stored.append(table(spark, schemas.DIVIDEND_HISTORY, [{"stock_code": str(n)} for n in range(1000)]))
-    stored.rebucket(128)
     before, crawls = stored.version(), [{"stock_code": str(n), "body": made.history("1")} for n in range(10)]
     replace_histories(warehouse, made.dividend_pages(spark, "history", *crawls))
-    assert len(stored.changed_since(before.number)) <= 10 and len(before.folders) > 120
+    assert before.folders.keys() < stored.version().folders.keys()
     assert dict(stored.read().groupBy("rights_dividend_value").count().collect()) == {None: 990, "1": 10}
 
 

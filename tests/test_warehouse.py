@@ -87,9 +87,9 @@ def test_an_append_that_loses_a_race_goes_on_top_of_the_winner(spark, warehouse,
     def publish_after_a_rival(version):
         monkeypatch.undo()
         Warehouse(spark, warehouse.path)[DEBT_RATIOS].append(debts(spark, ("rival", 1, 1)))
-        warehouse[DEBT_RATIOS]._publish(version)
+        warehouse[DEBT_RATIOS]._log.publish(version)
 
-    monkeypatch.setattr(warehouse[DEBT_RATIOS], "_publish", publish_after_a_rival)
+    monkeypatch.setattr(warehouse[DEBT_RATIOS]._log, "publish", publish_after_a_rival)
     warehouse[DEBT_RATIOS].append(debts(spark, ("a", 1, 1)))
     assert contents(warehouse[DEBT_RATIOS].read()) == [("a", 1, 1), ("rival", 1, 1)]
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from yieldmill import catalog
 from yieldmill.operators.filters import filter_periods
 from yieldmill.periods import Period
+from yieldmill.plans.catch_up import catch_up
 from yieldmill.plans.in_database import publish_new_quotes
 from yieldmill.plans.refresh import CUMULATIVE_TABLES, DEPENDENCIES, REFRESHED_TABLES, SKIPPED, SUCCEEDED, refresh
 from yieldmill.schemas import STOCK_PRICES
@@ -68,6 +69,12 @@ def _refresh(args: argparse.Namespace) -> int:
     return int(not set(outcomes.values()) <= {SUCCEEDED, SKIPPED})
 
 
+def _replay(args: argparse.Namespace) -> None:
+    """Refresh once for each of several dates, with the archived documents that had been fetched by then."""
+    totals = catch_up(_warehouse(args), args.landing, args.run_dates)
+    totals.read().orderBy(*totals.spec.key).show(len(REFRESHED_TABLES) * len(args.run_dates), truncate=False)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from a landing folder."""
     STREAMS[args.name](Feed(_warehouse(args), args.landing, args.interval, args.max_batch_bytes)).awaitTermination()
@@ -92,11 +99,9 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _tidy(args: argparse.Namespace) -> None:
-    """Merge the folders that many appends have left in a table, and print those that it no longer reads."""
+    """Merge each partition of a table into one folder, and print the folders that it no longer reads."""
     table = Warehouse(build_session(), args.warehouse)[catalog.tables()[args.name]]
-    if args.buckets:
-        table.rebucket(args.buckets)
-    table.consolidate()
+    table.consolidate(max_folders=1)
     print(*table.unused_folders(), sep="\n")
 
 
@@ -130,9 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     query, run, stream = command(_query, catalog.queries()), command(_refresh), command(_stream, STREAMS)
     table, publish, tidy = (command(function, catalog.tables()) for function in (_table, _publish, _tidy))
-    for each in (run, stream, table, publish, tidy):
+    replay = command(_replay)
+    for each in (run, replay, stream, table, publish, tidy):
         each.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    for each in (run, stream):
+    for each in (run, replay, stream):
         each.add_argument("--landing", required=True, help="data folder with the landed tables")
         each.add_argument("--inherit", help="data folder with the rows that a new warehouse starts from")
     for each in (query, table):
@@ -142,10 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, required=True, help="business date, as YYYY-MM-DD")
     run.add_argument("--jobs", nargs="+", choices=DEPENDENCIES, metavar="JOB", help="only these of: %(choices)s")
     run.add_argument("--run", help="name under which progress is recorded; by default the run date")
+    replay.add_argument("--run-dates", type=date.fromisoformat, nargs="+", required=True, help="the business dates")
     stream.add_argument("--interval", help="keep running at this pace, such as '5 minutes'; else stop when caught up")
     stream.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches of about this size")
     publish.add_argument("--url", required=True, help="JDBC address of the database")
     publish.add_argument("--period", type=int, nargs=2, metavar=("YEAR", "QUARTER"), help="replace just this period")
     publish.add_argument("--since", type=date.fromisoformat, help="of the quotes, offer only those from this date on")
-    tidy.add_argument("--buckets", type=int, help="rewrite a bucketed table with this many buckets")
     return parser

@@ -11,10 +11,10 @@ from yieldmill.functions.dates import roc_compact_date
 from yieldmill.functions.text import dash_to_null, listed_code, listed_name, split_industry_label
 from yieldmill.operators.filters import exclude_codes
 from yieldmill.operators.merge import newest, stack
-from yieldmill.schemas import COMPANY_INDUSTRY, COMPANY_INFO, FETCH_ORDER, INDUSTRY
+from yieldmill.schemas import COMPANY_INDUSTRY, COMPANY_INFO, FETCH_ORDER, INDUSTRY, MARKET_LISTINGS
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sources.directory import company_rows, company_snapshots, industry_options
+from yieldmill.sources.directory import company_rows, company_snapshots, industry_options, listings
 from yieldmill.warehouse import Table, Warehouse
 
 # The companies and the industry (finance) that the analyses leave out.
@@ -43,9 +43,9 @@ def current_industries(options: DataFrame, excluded: Collection[str] = EXCLUDED_
     return exclude_codes(industries, "industry_code", excluded)
 
 
-def listed_shares(listings: DataFrame) -> DataFrame:
+def listed_shares(parsed: DataFrame) -> DataFrame:
     """The four-digit codes in each market's newest usable listing, each with the name on its first row."""
-    current = newest(listings.where("fault IS NULL"), ["market"], FETCH_ORDER)
+    current = newest(parsed.where("fault IS NULL"), ["market"], FETCH_ORDER)
     cells = current.select("market", F.posexplode("securities").alias("position", "cell"))
     shares = cells.withColumn("stock_code", listed_code(F.col("cell"))).where("stock_code IS NOT NULL")
     return shares.groupBy("market", "stock_code").agg(listed_name(F.min_by("cell", "position")).alias("stock_name"))
@@ -97,6 +97,17 @@ def load_industries(warehouse: Warehouse, pages: DataFrame) -> Table:
     return warehouse[INDUSTRY]
 
 
+def load_listings(warehouse: Warehouse, pages: DataFrame) -> Table:
+    """Take the pages' listings into `market_listings`, which shows the four-digit codes of each market's newest."""
+    stored = warehouse[MARKET_LISTINGS]
+    codes = F.array_distinct(F.array_compact(F.transform("securities", listed_code)))
+    with cached(listings(pages)) as parsed:
+        log_errors(warehouse, error_entries(parsed, MARKET_LISTINGS.name))
+        stored.append_new(parsed.where("fault IS NULL").withColumn("stock_codes", codes), FETCH_ORDER)
+    stored.consolidate()
+    return stored
+
+
 def store_company_industry(warehouse: Warehouse) -> Table:
     """Rebuild `company_industry` from the two stored dimensions."""
     warehouse[COMPANY_INDUSTRY].reload(join_industry(warehouse[COMPANY_INFO].read(), warehouse[INDUSTRY].read()))

@@ -33,10 +33,14 @@ _AMOUNTS = {
 
 
 def load_announcements(warehouse: Warehouse, pages: DataFrame) -> Table:
-    """Append every notice on the pages, also if another fetch has brought it. No page is appended twice."""
+    """Append every notice on the pages, also if another fetch has brought it.
+
+    No page is appended twice. To see to that, only the stored notices of the same span of fetches and ids are read.
+    """
     with cached(announcement_tables(pages)) as tables:
         log_errors(warehouse, error_entries(tables, DIVIDEND_ANNOUNCEMENTS.name))
-        warehouse[DIVIDEND_ANNOUNCEMENTS].append_new(ex_dividend_rows(tables), ["page_id"])
+        warehouse[DIVIDEND_ANNOUNCEMENTS].append_new(ex_dividend_rows(tables), FETCH_ORDER)
+    warehouse[DIVIDEND_ANNOUNCEMENTS].consolidate()
     return warehouse[DIVIDEND_ANNOUNCEMENTS]
 
 
@@ -49,6 +53,7 @@ def load_new_announcements(warehouse: Warehouse, pages: DataFrame) -> Table:
         notices = ex_dividend_rows(tables).dropna(subset=list(STOCK_EX_DATE))
         firsts = earliest(notices, STOCK_EX_DATE, [*FETCH_ORDER, "row_no"])
         warehouse[DIVIDEND_ANNOUNCEMENTS].append_new(firsts, STOCK_EX_DATE)
+    warehouse[DIVIDEND_ANNOUNCEMENTS].consolidate()
     return warehouse[DIVIDEND_ANNOUNCEMENTS]
 
 

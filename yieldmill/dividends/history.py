@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.companies.register import listed_shares
-from yieldmill.operators.merge import newest, stack
-from yieldmill.schemas import DIVIDEND_HISTORY, EXPORTED_PAGES, FETCH_ORDER
+from yieldmill.operators.merge import newest_ids, stack
+from yieldmill.schemas import DIVIDEND_HISTORY, EXPORTED_PAGES, FETCH_ORDER, MARKET_LISTINGS
 from yieldmill.session import cached
 from yieldmill.sinks.csv_folder import CsvFolder, new_export_name
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.directory import listings
 from yieldmill.sources.dividends import dividend_history_rows, history_crawls
+from yieldmill.sources.pending import note, unseen
 from yieldmill.warehouse import Table, Warehouse
 
 
@@ -22,59 +22,61 @@ def history_folder(warehouse: Warehouse) -> CsvFolder:
     return CsvFolder(warehouse.spark, f"{warehouse.path}/dividend_history_csv", DIVIDEND_HISTORY.columns)
 
 
-def listed_history_pages(pages: DataFrame, directory_pages: DataFrame) -> DataFrame:
-    """The history pages of the ordinary shares that any market lists."""
-    # Listed codes have four digits, so there are at most 10,000 of them and the pages need no shuffle.
-    codes = listed_shares(listings(directory_pages)).select("stock_code").distinct()
-    return pages.where("kind = 'history'").join(F.broadcast(codes), "stock_code", "left_semi")
-
+def export_history(warehouse: Warehouse, pages: DataFrame, directory_pages: DataFrame | None = None) -> CsvFolder:
+    """Append the entries of the listed stocks' pages to the CSV folder.
 
-def export_history(warehouse: Warehouse, pages: DataFrame, directory_pages: DataFrame) -> CsvFolder:
-    """Append the entries of the listed stocks' pages to the CSV folder, each page exactly once.
-
-    The pages are noted under the name of their export before it is written. A note counts only if that export
-    exists, so the pages of a run that stopped in between are taken up again by the next.
+    Each page is judged once, by the listings that are current when it is first seen: those among `directory_pages`,
+    or else the stored `market_listings`. Pages with entries are noted under the name of their export before it is
+    written. Such a note counts only if that export exists, so the next run takes up the pages of one that stopped.
     """
     folder, ledger = history_folder(warehouse), warehouse[EXPORTED_PAGES]
-    exported = ledger.read().join(_export_names(folder), "export", "left_semi")
-    pending = listed_history_pages(pages, directory_pages).join(exported, "page_id", "left_anti")
-    with cached(history_crawls(pending)) as crawls:
+    waiting = pages.where("kind = 'history'")
+    if ledger.has_data():
+        notes = ledger.read()
+        judged = stack(notes.where("export IS NULL"), notes.join(folder.exports(), "export", "left_semi"))
+        if (waiting := unseen(waiting, judged, "page_id")) is None:
+            return folder
+    # Listed codes have four digits, so there are at most 10,000 of them and the pages need no shuffle.
+    listed = waiting.join(F.broadcast(_listed_codes(warehouse, directory_pages)), "stock_code", "left_semi")
+    with cached(history_crawls(listed)) as crawls:
         _report(warehouse, crawls)
-        if not crawls.isEmpty():
-            name = new_export_name()
-            ledger.append(crawls.withColumn("export", F.lit(name)))
-            folder.export(dividend_history_rows(crawls), name)
+        usable, name = crawls.where("fault IS NULL"), new_export_name()
+        exported = usable.select("page_id", F.lit(name).alias("export"))
+        note(ledger, waiting.select(*FETCH_ORDER).join(exported, "page_id", "left"))
+        if not usable.isEmpty():
+            folder.export(dividend_history_rows(usable), name)
     return folder
 
 
 def load_exports(warehouse: Warehouse) -> Table:
     """Append to `dividend_history` the exports that it doesn't hold yet; there is at most one per run."""
     folder, history = history_folder(warehouse), warehouse[DIVIDEND_HISTORY]
-    loaded = history.read(lineage=True).select("export").distinct()
-    if waiting := _export_names(folder).join(loaded, "export", "left_anti").collect():
+    loaded = history.read(lineage=True).select("export").where("export IS NOT NULL").distinct()
+    if waiting := folder.exports().join(loaded, "export", "left_anti").collect():
         history.append(folder.read([name for (name,) in waiting]))
+        history.consolidate()
     return history
 
 
 def replace_histories(warehouse: Warehouse, pages: DataFrame) -> Table:
     """Give each stock the rows of its newest usable crawl, unless its stored rows come from a newer one.
 
-    Only the buckets of the crawled stocks are rewritten; `Table.rebucket` sets how many there are.
+    The crawls are only appended, so a batch costs the same however many stocks are stored. Readers of the table see
+    each stock's newest crawl, and the rows that it supersedes are dropped when their folders are merged.
     """
     history = warehouse[DIVIDEND_HISTORY]
     with cached(history_crawls(pages)) as crawls:
         _report(warehouse, crawls)
-        usable = crawls.where("fault IS NULL")
-        buckets = history.partitions_of(usable)
-        fresh = dividend_history_rows(newest(usable, ["stock_code"], FETCH_ORDER)).withColumn("is_fresh", F.lit(True))
-        rows = stack(history.read(buckets, lineage=True), fresh).withColumn("crawl", F.struct(*FETCH_ORDER, "is_fresh"))
-        winners = rows.groupBy("stock_code").agg(F.max("crawl").alias("crawl"))
-        history.replace_partitions(rows.join(winners, ["stock_code", "crawl"], "left_semi"), buckets)
+        winners = newest_ids(crawls.where("fault IS NULL"), ["stock_code"], FETCH_ORDER)
+        history.append_new(dividend_history_rows(crawls).join(winners, "page_id", "left_semi"), FETCH_ORDER)
+    history.consolidate()
     return history
 
 
-def _export_names(folder: CsvFolder) -> DataFrame:
-    return folder.spark.createDataFrame(pa.table({"export": pa.array(folder.exports(), pa.string())}))
+def _listed_codes(warehouse: Warehouse, directory_pages: DataFrame | None) -> DataFrame:
+    if directory_pages is None:
+        return warehouse[MARKET_LISTINGS].read().select(F.explode("stock_codes").alias("stock_code")).distinct()
+    return listed_shares(listings(directory_pages)).select("stock_code").distinct()
 
 
 def _report(warehouse: Warehouse, crawls: DataFrame) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -37,6 +38,13 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self / name))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))
 
@@ -47,6 +55,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path(self.path)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def fill_new(self, write: Callable[[str], Mapping]) -> Mapping:
+        """Have `write` make a subfolder of a new name and say what it put there. If that is nothing, it isn't kept."""
+        made = self / uuid.uuid4().hex
+        if not (written := write(made)):
+            self._fs.delete(self._hadoop_path(made), True)
+        return written
+
     def draft_path(self) -> str:
         """A new hidden path in this folder, to be filled and then handed to `publish`."""
         return self / f"_draft-{uuid.uuid4().hex}"
@@ -67,11 +82,7 @@ class Folder:
     def write_json(self, name: str, value: Any) -> None:
         """Add a JSON file that readers see whole or not at all. Of rival writers of a name, one gets it."""
         draft = self.draft_path()
-        stream = self._fs.create(self._hadoop_path(draft), False)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
+        self._dump(draft, value)
         # HDFS refuses to rename a file onto another. A local rename replaces it, but a hard link doesn't.
         if self._fs.getUri().getScheme() == "file":
             self._link(draft, name)
@@ -79,6 +90,17 @@ class Folder:
         else:
             self.publish(draft, name)
 
+    def overwrite_json(self, name: str, value: Any) -> None:
+        """Write in place. A reader may catch the file half written, so this suits only hints."""
+        self._dump(self / name, value)
+
+    def _dump(self, path: str, value: Any) -> None:
+        stream = self._fs.create(self._hadoop_path(path), True)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
     def _link(self, draft: str, name: str) -> None:
         source, target = self._hadoop_path(draft), self._hadoop_path(self / name)
         try:

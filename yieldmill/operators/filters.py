@@ -31,6 +31,19 @@ def filter_years(rows: DataFrame, column: str, first: int, last: int) -> DataFra
     return rows.where(F.col(column).between(date(first, 1, 1), date(last, 12, 31)))
 
 
+def span_of(rows: DataFrame, columns: Sequence[str]) -> Column | None:
+    """Whether each column lies between its least and greatest value in these rows; None if there are no rows."""
+    ends = (F.array(F.min(name), F.max(name)) for name in columns)
+    n_rows, *spans = (column[0].as_py() for column in rows.agg(F.count("*"), *ends).toArrow().columns)
+    if not n_rows:
+        return None
+    types, test = dict(rows.dtypes), F.lit(True)
+    for name, span in zip(columns, spans, strict=True):
+        # As text, a time keeps its offset or its lack of one, whatever the zone of this machine.
+        test &= F.col(name).between(*(F.lit(None if end is None else str(end)).cast(types[name]) for end in span))
+    return test
+
+
 def exclude_codes(rows: DataFrame, column: str, codes: Collection[str]) -> DataFrame:
     """Drop the rows with one of these codes. Unlike with NOT IN, rows without a code stay."""
     return rows.where(F.col(column).isNull() | ~F.col(column).isin(list(codes)))

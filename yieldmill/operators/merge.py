@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.operators.filters import in_periods
+from yieldmill.operators.joins import join_summary
 from yieldmill.periods import Period
 
 
@@ -36,6 +37,19 @@ def earliest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def newest_ids(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Like `newest`, but only the last column of `order_by`, which is unique. No other column is sorted or shuffled."""
+    return newest(rows.select(*keys, *order_by), keys, order_by).select(order_by[-1])
+
+
+def latest_snapshots(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """For each key, all rows that tie for last by `order_by`. Rows where that is null count until there are others."""
+    version = F.struct(*order_by)
+    latest = rows.where(F.isnotnull(order_by[0])).groupBy(*keys).agg(F.max(version).alias("_latest"))
+    marked = join_summary(rows, latest, keys, "left")
+    return marked.where(F.isnull("_latest") | (version == F.col("_latest"))).drop("_latest")
+
+
 def upsert(
     existing: DataFrame,
     incoming: DataFrame,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from yieldmill.dividends.recovery import newly_filled
@@ -10,7 +12,7 @@ from yieldmill.plans.refresh import Journal
 from yieldmill.prices.loads import load_quotes
 from yieldmill.schemas import FILL_DIVIDEND, LOADED_QUOTE_FILES, STOCK_PRICES
 from yieldmill.session import checkpoint
-from yieldmill.sources.pending import pending
+from yieldmill.sources.pending import load_unseen
 from yieldmill.warehouse import Warehouse
 
 
@@ -23,8 +25,7 @@ def evening_run(warehouse: Warehouse, files: DataFrame, run: str) -> DataFrame:
     journal = Journal(warehouse, run)
     if not journal.attempts("evening_run"):
         journal.record("evening_run", prices_version=warehouse[STOCK_PRICES].version().number)
-    with pending(files, warehouse[LOADED_QUOTE_FILES]) as new_files:
-        load_quotes(warehouse, new_files)
+    load_unseen(files, warehouse[LOADED_QUOTE_FILES], partial(load_quotes, warehouse))
     earlier, added = warehouse[STOCK_PRICES].read_around(journal.attempts("evening_run")[0]["prices_version"])
     results = checkpoint(newly_filled(store_dividend_yield(warehouse).read(), earlier, added))
     warehouse[FILL_DIVIDEND].reload(results)

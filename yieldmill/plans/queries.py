@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.operators.merge import stack
 from yieldmill.periods import DEFAULT_RUN_DATE, FIRST_PERIOD, Period
+from yieldmill.plans.catch_up import catch_up
 from yieldmill.plans.evening import evening_run
 from yieldmill.plans.in_database import append_quotes, rebuild_recovery
 from yieldmill.plans.refresh import CUMULATIVE_TABLES, REFRESHED_TABLES, leading_to, refresh
@@ -48,6 +49,15 @@ def full_refresh_run(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
     return warehouse.row_counts(REFRESHED_TABLES)
 
 
+def second_day_refresh(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Each table's row count and control total after the refresh of the day before, and after that of the run date.
+
+    The second run continues from the tables of the first, and loads only the documents fetched in between.
+    """
+    warehouse = scratch_warehouse(spark).inherit(data_dir, *CUMULATIVE_TABLES)
+    return catch_up(warehouse, data_dir, [run_date - timedelta(days=1), run_date]).read()
+
+
 def dimension_refresh(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Companies with their industry names, after both dimensions were reloaded from the landed documents."""
     warehouse = scratch_warehouse(spark)

@@ -1,7 +1,8 @@
 """The daily refresh: every load and calculation, each after the jobs that write its inputs.
 
-The cumulative loads parse only documents that they have not seen, and the quarterly ratios follow only the periods
-that changed, so a day costs what landed that day. Dimensions, stacked statements and yields are rebuilt whole.
+The cumulative loads open only the files that landed since they last ran, and rewrite only the periods that get rows;
+the quarterly ratios follow those periods. Dimensions, stacked statements and the dividend figures are rebuilt whole,
+but only if they have a new document or their input has changed. A day on which nothing landed writes no table.
 """
 
 from __future__ import annotations
@@ -12,19 +13,22 @@ from collections.abc import Callable, Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from yieldmill import schemas
 from yieldmill.companies import register
 from yieldmill.dividends import announcements, history, recovery, yields
 from yieldmill.faults import LoadRefused
 from yieldmill.files import Folder
+from yieldmill.operators.filters import in_periods
 from yieldmill.periods import FIRST_PERIOD, Period, backfill_cutoff
 from yieldmill.prices.loads import load_quotes
-from yieldmill.sources.pending import pending
-from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM
+from yieldmill.sources.pending import Load, load_arrivals, load_unseen
+from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM, StatementForm
 from yieldmill.sources.tables import scan_table
 from yieldmill.statements import ratios, stacked, typed
 from yieldmill.warehouse import Warehouse
@@ -59,12 +63,13 @@ REFRESHED_TABLES = (
 DEPENDENCIES = {
     "daily_prices_load": (),
     "balance_sheet_backfill": (),
-    "dividend_history_export": (),
+    "listings_load": (),
     "cashflow_statement_load": (),
     "income_statement_load": (),
     "company_info_load": (),
     "industry_load": (),
     "announcements_load": (),
+    "dividend_history_export": ("listings_load",),
     "balance_sheet_latest_load": ("balance_sheet_backfill",),
     "balance_sheet_raw_snapshot": (),
     "cashflow_raw_snapshot": (),
@@ -74,7 +79,7 @@ DEPENDENCIES = {
     "fill_dividend": ("dividend_yield", "daily_prices_load"),
     "consistent_yield": ("dividend_yield",),
     "cashflow_ratio": ("balance_sheet_latest_load", "cashflow_statement_load"),
-    "debt_ratios_backfill": ("balance_sheet_backfill",),
+    "debt_ratios_backfill": ("balance_sheet_latest_load",),
     "debt_ratios_latest": ("balance_sheet_latest_load",),
 }
 
@@ -94,34 +99,39 @@ class Jobs:
     run_date: date
 
     def company_info_load(self) -> None:
-        register.load_companies(self.warehouse, self._landed(schemas.DIRECTORY_PAGES))
+        self._reload_dimension(schemas.COMPANY_INFO, "companies", register.load_companies)
 
     def industry_load(self) -> None:
-        register.load_industries(self.warehouse, self._landed(schemas.DIRECTORY_PAGES))
+        self._reload_dimension(schemas.INDUSTRY, "industries", register.load_industries)
+
+    def listings_load(self) -> None:
+        load = partial(register.load_listings, self.warehouse)
+        self._on_new_pages(schemas.DIRECTORY_PAGES, schemas.MARKET_LISTINGS.name, F.col("kind") == "listing", load)
 
     def company_industry(self) -> None:
-        register.store_company_industry(self.warehouse)
+        sources = schemas.COMPANY_INFO, schemas.INDUSTRY
+        self._follow(schemas.COMPANY_INDUSTRY, sources, register.store_company_industry)
 
     def balance_sheet_backfill(self) -> None:
-        typed.load_statements(self.warehouse, self._pages, BALANCE_FORM, FIRST_PERIOD, backfill_cutoff(self.run_date))
+        self._upsert_statements(BALANCE_FORM, FIRST_PERIOD, backfill_cutoff(self.run_date))
 
     def balance_sheet_latest_load(self) -> None:
-        typed.load_statements(self.warehouse, self._pages, BALANCE_FORM, self._latest, self._latest)
+        self._upsert_statements(BALANCE_FORM, self._latest, self._latest)
 
     def cashflow_statement_load(self) -> None:
-        typed.load_statements(self.warehouse, self._pages, CASHFLOW_FORM, FIRST_PERIOD, self._latest)
+        self._upsert_statements(CASHFLOW_FORM, FIRST_PERIOD, self._latest)
 
     def income_statement_load(self) -> None:
-        stacked.load_income(self.warehouse, self._pages, *self._seasons)
+        self._restack(schemas.INCOME_STATEMENT, "income", stacked.load_income)
 
     def balance_sheet_raw_snapshot(self) -> None:
-        stacked.load_snapshot(self.warehouse, self._pages, BALANCE_FORM.kind, schemas.BALANCE_SHEET_RAW, *self._seasons)
+        self._retake_snapshot(schemas.BALANCE_SHEET_RAW, BALANCE_FORM.kind)
 
     def cashflow_raw_snapshot(self) -> None:
-        stacked.load_snapshot(self.warehouse, self._pages, CASHFLOW_FORM.kind, schemas.CASHFLOW_RAW, *self._seasons)
+        self._retake_snapshot(schemas.CASHFLOW_RAW, CASHFLOW_FORM.kind)
 
     def income_ratios(self) -> None:
-        ratios.store_income_ratios(self.warehouse)
+        self._follow(schemas.INCOME_RATIOS, [schemas.INCOME_STATEMENT], ratios.store_income_ratios)
 
     def debt_ratios_backfill(self) -> None:
         ratios.store_debt_ratios(self.warehouse, None, backfill_cutoff(self.run_date))
@@ -133,43 +143,81 @@ class Jobs:
         ratios.store_cashflow_ratio(self.warehouse)
 
     def daily_prices_load(self) -> None:
-        with pending(self._landed(schemas.QUOTE_FILES), self.warehouse[schemas.LOADED_QUOTE_FILES]) as files:
-            load_quotes(self.warehouse, files)
+        def load(files: DataFrame) -> None:
+            load_unseen(files, self.warehouse[schemas.LOADED_QUOTE_FILES], partial(load_quotes, self.warehouse))
+
+        self._on_new_files(schemas.QUOTE_FILES, schemas.STOCK_PRICES.name, load)
 
     def announcements_load(self) -> None:
-        landed = self._landed(schemas.DIVIDEND_PAGES).where("kind = 'announcements'")
-        with pending(landed, self.warehouse[schemas.LOADED_NOTICE_PAGES]) as pages:
-            announcements.load_announcements(self.warehouse, pages)
+        scope, load = schemas.DIVIDEND_ANNOUNCEMENTS.name, partial(announcements.load_announcements, self.warehouse)
+        self._on_new_pages(schemas.DIVIDEND_PAGES, scope, F.col("kind") == "announcements", load)
 
     def dividend_history_export(self) -> None:
-        pages = self._landed(schemas.DIVIDEND_PAGES), self._landed(schemas.DIRECTORY_PAGES)
-        history.export_history(self.warehouse, *pages)
-        history.load_exports(self.warehouse)
+        def load(pages: DataFrame) -> None:
+            history.export_history(self.warehouse, pages)
+            history.load_exports(self.warehouse)
+
+        self._on_new_files(schemas.DIVIDEND_PAGES, schemas.DIVIDEND_HISTORY.name, load)
 
     def dividend_yield(self) -> None:
-        yields.store_dividend_yield(self.warehouse)
+        self._follow(schemas.DIVIDEND_YIELD, [schemas.DIVIDEND_HISTORY], yields.store_dividend_yield)
 
     def consistent_yield(self) -> None:
-        yields.store_consistent_yield(self.warehouse, self.warehouse[schemas.DIVIDEND_YIELD].read(), self.run_date.year)
+        store = partial(yields.store_consistent_yield, yields=self._yields, last_year=self.run_date.year)
+        self._follow(schemas.CONSISTENT_YIELD, [schemas.DIVIDEND_YIELD], store, scope=str(self.run_date.year))
 
     def fill_dividend(self) -> None:
-        recovery.store_fill_dividend(self.warehouse, self.warehouse[schemas.DIVIDEND_YIELD].read())
+        store = partial(recovery.store_fill_dividend, events=self._yields)
+        self._follow(schemas.FILL_DIVIDEND, [schemas.DIVIDEND_YIELD, schemas.STOCK_PRICES], store)
+
+    def _on_new_files(self, landed: schemas.TableSpec, scope: str, load: Load) -> None:
+        load_arrivals(self.warehouse, self.landing_dir, landed, scope, load)
+
+    def _on_new_pages(self, landed: schemas.TableSpec, scope: str, wanted: Column, load: Load) -> None:
+        ledger = self.warehouse[schemas.LOADED_PAGES]
+        self._on_new_files(landed, scope, lambda pages: load_unseen(pages.where(wanted), ledger, load, scope))
+
+    def _rebuild(self, landed: schemas.TableSpec, scope: str, wanted: Column, load: Callable) -> None:
+        """Run a load over all landed pages, if one that it wants is new."""
+
+        def load_all(_: DataFrame) -> None:
+            load(self.warehouse, scan_table(self.warehouse.spark, self.landing_dir, landed))
 
-    def _landed(self, spec: schemas.TableSpec) -> DataFrame:
-        return scan_table(self.warehouse.spark, self.landing_dir, spec)
+        self._on_new_pages(landed, scope, wanted, load_all)
+
+    def _reload_dimension(self, target: schemas.TableSpec, kind: str, load: Callable) -> None:
+        self._rebuild(schemas.DIRECTORY_PAGES, target.name, F.col("kind") == kind, load)
+
+    def _restack(self, target: schemas.TableSpec, kind: str, load: Callable) -> None:
+        # The filing season steps back in April and returns in May, so its period alone wouldn't mark a new range.
+        season = Period.in_season(self.run_date)
+        scope = f"{target.name} to {season.code} after {self._latest.code}"
+        wanted = (F.col("kind") == kind) & in_periods(FIRST_PERIOD, season)
+        self._rebuild(schemas.STATEMENT_PAGES, scope, wanted, partial(load, first=FIRST_PERIOD, last=season))
+
+    def _retake_snapshot(self, target: schemas.TableSpec, kind: str) -> None:
+        self._restack(target, kind, partial(stacked.load_snapshot, kind=kind, target=target))
+
+    def _upsert_statements(self, form: StatementForm, first: Period, last: Period) -> None:
+        load = partial(typed.load_statements, self.warehouse, form=form, first=first, last=last)
+        self._on_new_files(schemas.STATEMENT_PAGES, f"{form.table.name} {first.code} to {last.code}", load)
+
+    def _follow(
+        self, target: schemas.TableSpec, sources: Collection[schemas.TableSpec], store: Callable, scope: str = "all"
+    ) -> None:
+        """Calculate a table again, unless its sources are as they were the last time."""
+        with self.warehouse[target].catching_up(scope, *(self.warehouse[spec] for spec in sources)) as changed:
+            if changed is None or changed:
+                store(self.warehouse)
 
     @property
-    def _pages(self) -> DataFrame:
-        return self._landed(schemas.STATEMENT_PAGES)
+    def _yields(self) -> DataFrame:
+        return self.warehouse[schemas.DIVIDEND_YIELD].read()
 
     @property
     def _latest(self) -> Period:
         return Period.last_finished(self.run_date)
 
-    @property
-    def _seasons(self) -> tuple[Period, Period]:
-        return FIRST_PERIOD, Period.in_season(self.run_date)
-
 
 class Journal:
     """The outcome of every attempt at a job in one run, as small JSON files under `<warehouse>/runs/<run>/<job>`."""
@@ -208,6 +256,8 @@ def refresh(
     chosen = set(DEPENDENCIES if only is None else only)
     if unknown := chosen - DEPENDENCIES.keys():
         raise ValueError(f"Unknown jobs: {', '.join(sorted(unknown))}")
+    for spec in REFRESHED_TABLES if only is None else ():
+        warehouse.ensure_table(spec)
     jobs, journal = Jobs(warehouse, landing_dir, run_date), Journal(warehouse, run or run_date.isoformat())
     futures: dict[str, Future[str]] = {}
 

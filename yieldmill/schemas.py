@@ -21,6 +21,9 @@ class TableSpec:
     `columns` maps names to SQL types. `lineage` columns are stored beside them but hidden from readers; they
     tell a load which document a row came from, which is what makes it safe to run again. `order` sorts the
     files, so that Parquet statistics can skip most of them.
+
+    If every page brings all the rows of one stock or market, `snapshot_of` names that column. Pages are then only
+    appended, and readers see for each value the rows of its newest page alone.
     """
 
     name: str
@@ -29,6 +32,7 @@ class TableSpec:
     lineage: Mapping[str, str] = field(default_factory=dict)
     partitioning: Partitioning | None = None
     order: tuple[str, ...] = ()
+    snapshot_of: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -62,6 +66,7 @@ def _typed(sql_type: str, names: str) -> dict[str, str]:
 
 
 AMOUNT = "decimal(20,2)"
+MENDED_AMOUNT = "decimal(22,2)"
 PRICE = "decimal(10,2)"
 DIVIDEND = "decimal(10,4)"
 DIVIDEND_SUM = "decimal(20,4)"
@@ -69,8 +74,6 @@ DIVIDEND_SUM = "decimal(20,4)"
 BY_PERIOD = Partitioning("period", "year * 10 + quarter")
 BY_MONTH = Partitioning("month", "year(record_date) * 100 + month(record_date)")
 BY_EX_YEAR = Partitioning("ex_year", "year(ex_dividend_date)")
-# The number of buckets is a property of each stored table; see `Table.rebucket`.
-BY_STOCK_BUCKET = Partitioning("bucket", "pmod(hash(stock_code), {buckets})")
 
 PERIOD = ("year", "quarter")
 COMPANY_PERIOD = ("stock_code", *PERIOD)
@@ -205,7 +208,7 @@ DIVIDEND_ANNOUNCEMENTS = TableSpec(
         latest_report_earnings
         """,
     ),
-    lineage={"page_id": "bigint"},
+    lineage=_SOURCE_PAGE,
 )
 DIVIDEND_HISTORY = TableSpec(
     "dividend_history",
@@ -217,8 +220,13 @@ DIVIDEND_HISTORY = TableSpec(
         """,
     ),
     lineage={**_SOURCE_PAGE, "export": "string"},
-    partitioning=BY_STOCK_BUCKET,
-    order=("stock_code",),
+    snapshot_of=("stock_code",),
+)
+MARKET_LISTINGS = TableSpec(
+    "market_listings",
+    {"market": "string", "stock_codes": "array<string>"},
+    lineage=_SOURCE_PAGE,
+    snapshot_of=("market",),
 )
 
 # Tables calculated from those.
@@ -257,6 +265,18 @@ INCOME_RATIOS = TableSpec(
 DEBT_RATIOS = TableSpec(
     "debt_ratios", {**_COMPANY_PERIOD, **_typed(AMOUNT, "debt_to_assets_ratio current_ratio")}, **_QUARTERLY
 )
+MENDED_BALANCE_SHEETS = TableSpec(
+    "mended_balance_sheets",
+    {
+        **_COMPANY_PERIOD,
+        **_typed(MENDED_AMOUNT, "current_assets non_current_assets total_assets"),
+        **_typed(MENDED_AMOUNT, "current_liabilities non_current_liabilities total_liabilities total_equity"),
+        "status": "string",
+        "n_changed": "int",
+        **DEBT_RATIOS.columns,
+    },
+    **_QUARTERLY,
+)
 CASHFLOW_RATIO = TableSpec(
     "cashflow_ratio",
     {
@@ -365,17 +385,29 @@ ERROR_LOG = TableSpec(
     },
     key=("table_name", "document_id", "reason"),
 )
-EXPORTED_PAGES = TableSpec("exported_pages", {"page_id": "bigint", "export": "string"}, key=("page_id",))
-LOADED_QUOTE_FILES = TableSpec("loaded_quote_files", {"file_id": "bigint"}, key=("file_id",))
-LOADED_NOTICE_PAGES = TableSpec("loaded_notice_pages", {"page_id": "bigint"}, key=("page_id",))
+FINISHED_FILES = TableSpec("finished_files", {**_typed("string", "scope path"), **_typed("bigint", "size modified")})
+LOADED_PAGES = TableSpec("loaded_pages", {"scope": "string", **_SOURCE_PAGE}, key=("scope", "page_id"))
+LOADED_QUOTE_FILES = TableSpec("loaded_quote_files", {"file_id": "bigint", "fetched_at": "timestamp"}, key=("file_id",))
+EXPORTED_PAGES = TableSpec("exported_pages", {**_SOURCE_PAGE, "export": "string"}, key=("page_id",))
+RUN_TOTALS = TableSpec(
+    "run_totals",
+    {"run_date": "date", "table_name": "string", "row_count": "bigint", "control_total": "double"},
+    key=("run_date", "table_name"),
+)
 QUARANTINED_ANNOUNCEMENTS = TableSpec(
     "quarantined_announcements", {**DIVIDEND_ANNOUNCEMENTS.columns, "reason": "string"}
 )
+QUARANTINED_BALANCE_SHEETS = TableSpec(
+    "quarantined_balance_sheets", {**BALANCE_SHEET.columns, "reason": "string"}, **_QUARTERLY
+)
 LOADED_BY_PERIOD = (BALANCE_SHEET, CASHFLOW_STATEMENT, INCOME_STATEMENT, BALANCE_SHEET_RAW, CASHFLOW_RAW)
 
 
 def status_table(loaded: TableSpec) -> TableSpec:
-    """The table that says for which markets and periods the load of `loaded` found a usable page."""
+    """The table that says for which markets and periods the load of `loaded` found a usable page.
+
+    It is kept by period if `loaded` is, and otherwise rebuilt with it.
+    """
     return TableSpec(
         f"{loaded.name}_status",
         {
@@ -386,6 +418,7 @@ def status_table(loaded: TableSpec) -> TableSpec:
             "n_rows": "bigint",
         },
         key=("market", "kind", *PERIOD),
+        partitioning=BY_PERIOD if loaded.partitioning else None,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.files import Folder
@@ -33,9 +33,10 @@ class CsvFolder:
         self._folder = Folder(spark, path)
         self._folder.create()
 
-    def exports(self) -> set[str]:
-        """The names of the finished exports."""
-        return {name for name in self._folder.names() if name.startswith(_PREFIX)}
+    def exports(self) -> DataFrame:
+        """The name of each finished `export` that has rows. No file is opened."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._folder.path)
+        return files.select(_export().alias("export")).where("export IS NOT NULL").distinct()
 
     def export(self, rows: DataFrame, name: str) -> None:
         """Add the rows under a name from `new_export_name`."""
@@ -47,11 +48,14 @@ class CsvFolder:
         """All files or some exports, with each row's `export`. Leading zeros stay; a byte order mark is skipped."""
         paths = [self._folder.path] if exports is None else [self._folder / name for name in exports]
         rows = self.spark.read.schema(ddl(dict.fromkeys(self.columns, "string"))).options(**_READ_OPTIONS).csv(paths)
-        export = first_match(F.col("_metadata.file_path"), f"/({_PREFIX}[^/]*)/[^/]*$", 1)
         # Detecting the line end would rewrite those inside cells, so the CR of other tools' files is removed here.
         last_cell = empty_to_null(F.regexp_replace(self.columns[-1], r"\r\z", ""))
-        return rows.withColumns({self.columns[-1]: last_cell, "export": export})
+        return rows.withColumns({self.columns[-1]: last_cell, "export": _export()})
 
 
 def new_export_name() -> str:
     return _PREFIX + uuid.uuid4().hex
+
+
+def _export() -> Column:
+    return first_match(F.col("_metadata.file_path"), f"/({_PREFIX}[^/]*)/[^/]*$", 1)

@@ -35,5 +35,9 @@ def error_entries(
 
 
 def log_errors(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Append entries to the stored log; one that is already there isn't repeated."""
-    warehouse[ERROR_LOG].append_new(entries, ERROR_LOG.key)
+    """Append the entries that the stored log lacks. Without any, it is neither read nor changed.
+
+    A document is always logged under the time of its fetch, so only that stretch of the log is searched for repeats.
+    """
+    warehouse[ERROR_LOG].append_new(entries, [*ERROR_LOG.key, "logged_at"])
+    warehouse[ERROR_LOG].consolidate()

@@ -8,14 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.schemas import TableSpec
-from yieldmill.warehouse import Warehouse, current_version
+from yieldmill.versions import VersionLog
+from yieldmill.warehouse import Warehouse
+
+
+def is_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether the folder is a warehouse that holds this table."""
+    return VersionLog(spark, f"{data_dir}/{spec.name}").newest() is not None
 
 
 def scan_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The table under its declared schema, so that no file is opened until a job runs."""
-    if current_version(spark, f"{data_dir}/{spec.name}"):
+    if is_stored(spark, data_dir, spec):
         return Warehouse(spark, data_dir)[spec].read()
-    return spark.read.schema(spec.ddl).parquet(spec.path_in(data_dir))
+    return spark.read.schema(spec.ddl).parquet(spec.path_in(data_dir)).selectExpr(*spec.columns)
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:

@@ -18,10 +18,10 @@ from yieldmill.functions.arrays import constant
 from yieldmill.functions.markup import has_table
 from yieldmill.operators.filters import filter_periods
 from yieldmill.operators.headers import map_headers, rename_positional, ungroup_cells
-from yieldmill.operators.merge import newest
+from yieldmill.operators.merge import newest_ids
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, status_table
-from yieldmill.session import cached
+from yieldmill.session import cached, staged
 from yieldmill.sources.statements import DATA_TABLE_INDEX, statement_tables
 from yieldmill.statements.status import period_status, requests
 from yieldmill.warehouse import Table, Warehouse
@@ -93,11 +93,11 @@ def _newest_tables(
 ) -> Iterator[DataFrame]:
     """The newest usable page of each market and period, after recording which periods have none.
 
-    Superseded pages are only counted; they are never split into cells.
+    The winners are chosen by their ids. Superseded pages are only counted; they are never split into cells.
     """
     due = filter_periods(pages, first, last).where(F.col("kind") == kind)
-    winners = newest(due.where(has_table(F.col("body"), DATA_TABLE_INDEX)), PAGE, FETCH_ORDER)
-    with cached(statement_tables(winners)) as tables:
+    winners = staged(newest_ids(due.where(has_table(F.col("body"), DATA_TABLE_INDEX)), PAGE, FETCH_ORDER))
+    with cached(statement_tables(due.join(winners, "page_id", "left_semi"))) as tables:
         warehouse[status_table(target)].reload(period_status(requests(pages, [kind], first, last), tables, fetched=due))
         yield tables
 

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import period_columns
+from yieldmill.operators.filters import span_of
 from yieldmill.operators.headers import require_headers
-from yieldmill.operators.merge import stack
+from yieldmill.operators.merge import new_rows, stack
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, PERIOD
+from yieldmill.session import cached
 from yieldmill.sources.statements import CASHFLOW_FORM, KINDS, statement_tables
+from yieldmill.warehouse import Table
 
 REQUEST = ["market", "kind", *PERIOD]
 
@@ -47,6 +50,20 @@ def period_status(requested: DataFrame, tables: DataFrame, fetched: DataFrame |
     )
 
 
+def update_status(status: Table, requested: DataFrame, earlier: DataFrame, parsed: DataFrame) -> None:
+    """Bring a stored `period_status` up to date with newly `parsed` pages, given the outcomes of the `earlier` ones.
+
+    Only requests that are new or have a new page are judged, and only their periods are rewritten.
+    """
+    if not status.has_data():
+        status.append(period_status(requested, stack(earlier, parsed)))
+        return
+    with cached(stack(new_rows(requested, status.read(), REQUEST), parsed.select(*REQUEST)).distinct()) as changed:
+        if (periods := span_of(changed, PERIOD)) is not None:
+            outcomes = period_status(changed, stack(earlier.where(periods), parsed))
+            status.upsert(outcomes, within=status.partitions_of(changed))
+
+
 def fetch_status(pages: DataFrame, first: Period, last: Period) -> DataFrame:
     """`period_status` for all three kinds of statement."""
     tables = require_headers(

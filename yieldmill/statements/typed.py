@@ -10,11 +10,11 @@ from yieldmill.operators.filters import filter_periods
 from yieldmill.operators.headers import header_positions, map_headers, rename_positional
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, PERIOD, page_ledger, status_table
-from yieldmill.session import cached
+from yieldmill.session import cached, side_by_side
 from yieldmill.sinks.error_log import error_entries, log_errors
-from yieldmill.sources.pending import unseen
+from yieldmill.sources.pending import note, unseen
 from yieldmill.sources.statements import COMPANY_HEADERS, StatementForm, checked_tables
-from yieldmill.statements.status import period_status, requests
+from yieldmill.statements.status import requests, update_status
 from yieldmill.warehouse import Table, Warehouse
 
 # What a code or name becomes if its page has no such column.
@@ -43,24 +43,44 @@ def typed_rows(tables: DataFrame, form: StatementForm) -> DataFrame:
 
 def merge_tables(warehouse: Warehouse, tables: DataFrame, form: StatementForm) -> Table:
     """Upsert parsed pages and log those that were rejected or had rows without a code."""
-    lacks_a_code = F.exists(
-        header_positions([form.headers["stock_code"]]),
-        lambda at: at.isNotNull() & F.exists("rows", lambda cells: F.get(cells, at).isNull()),
-    )
-    log_errors(warehouse, error_entries(tables, form.table.name, skipped_rows=lacks_a_code))
-    warehouse[form.table].upsert(typed_rows(tables, form), **MERGE_RULES)
-    return warehouse[form.table]
+    _report(warehouse, tables, form)
+    return _upsert(warehouse, tables, form)
 
 
 def load_statements(warehouse: Warehouse, pages: DataFrame, form: StatementForm, first: Period, last: Period) -> Table:
-    """Load a range of periods and record the outcome of each.
+    """Load a range of periods and record the outcome of each. The pages may be all that have landed, or the latest.
 
-    Only pages that no earlier load has parsed are read, however old their period, and only their periods rewritten.
+    Only pages that no earlier load has parsed are read, however old their period, and only their periods are rewritten,
+    in the table and in its status. Without new pages, markets or periods, no body is read and nothing is written.
     """
-    ledger = warehouse[page_ledger(form.table)]
-    due = filter_periods(pages, first, last).where(F.col("kind") == form.kind)
-    with cached(checked_tables(unseen(due, ledger), form)) as tables:
-        loaded = merge_tables(warehouse, tables, form)
-        ledger.append(tables)
-    warehouse[status_table(form.table)].upsert(period_status(requests(pages, [form.kind], first, last), ledger.read()))
-    return loaded
+    ledger, status = warehouse[page_ledger(form.table)], warehouse[status_table(form.table)]
+    earlier, due = ledger.read(), filter_periods(pages, first, last).where(F.col("kind") == form.kind)
+    requested = requests(pages.select("market").union(status.read().select("market")), [form.kind], first, last)
+    if (waiting := unseen(due, earlier, "page_id") if ledger.has_data() else due) is None:
+        update_status(status, requested, earlier, earlier.limit(0))
+        return warehouse[form.table]
+    with cached(checked_tables(waiting, form)) as tables:
+        # Filling the cache first keeps the writers from each parsing the same pages.
+        tables.count()
+        side_by_side(
+            warehouse.spark,
+            lambda: _upsert(warehouse, tables, form),
+            lambda: _report(warehouse, tables, form),
+            lambda: update_status(status, requested, earlier, tables),
+        )
+        # The ledger goes last: after a stop, the pages must still count as new.
+        note(ledger, tables)
+    return warehouse[form.table]
+
+
+def _upsert(warehouse: Warehouse, tables: DataFrame, form: StatementForm) -> Table:
+    warehouse[form.table].upsert(typed_rows(tables, form), **MERGE_RULES)
+    return warehouse[form.table]
+
+
+def _report(warehouse: Warehouse, tables: DataFrame, form: StatementForm) -> None:
+    lacks_a_code = F.exists(
+        header_positions([form.headers["stock_code"]]),
+        lambda at: at.isNotNull() & F.exists("rows", lambda cells: F.get(cells, at).isNull()),
+    )
+    log_errors(warehouse, error_entries(tables, form.table.name, skipped_rows=lacks_a_code))

@@ -113,4 +113,5 @@ def fold_into_breadth(warehouse: Warehouse, quotes: DataFrame) -> None:
     moves = warehouse[STOCK_MOVES]
     days = [day for (day,) in quotes.select("record_date").distinct().collect()]
     moves.append(market.stock_moves(quotes))
+    moves.consolidate()
     warehouse[MARKET_BREADTH].upsert(market.market_breadth(moves.read_days(days)))

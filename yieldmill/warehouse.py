@@ -8,19 +8,19 @@ doesn't concern are neither read nor rewritten.
     <warehouse>/<table>/versions/00000007.json
     <warehouse>/<table>/data/<write>/period=1133/part-....parquet
 
-Nothing is ever deleted here. Several processes may append to a table at once, wherever only one of them can claim
-a file name: locally, on HDFS and on stores with atomic renames, but not on S3. Any other change needs it alone.
+Nothing published is ever deleted, and a change that brings no rows publishes nothing. Several processes may append to
+a table and consolidate it at once, wherever only one of them can claim a file name: locally, on HDFS and on stores
+with atomic renames, but not on S3. Any other change needs the table alone.
 """
 
 from __future__ import annotations
 
 import sys
 import threading
-import uuid
 from collections import Counter
-from collections.abc import Collection, Container, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,40 +28,16 @@ from pyspark.sql import functions as F
 
 from yieldmill.files import Folder
 from yieldmill.operators import merge
-from yieldmill.operators.filters import filter_periods
+from yieldmill.operators.filters import filter_periods, span_of
 from yieldmill.periods import Period
-from yieldmill.schemas import BY_MONTH, BY_PERIOD, BY_STOCK_BUCKET, Partitioning, TableSpec, ddl, quoted
+from yieldmill.schemas import BY_MONTH, BY_PERIOD, FETCH_ORDER, Partitioning, TableSpec, ddl, quoted
 from yieldmill.session import cached, scratch_folder
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of at one time.
-
-    `folders` maps each data folder to its partition. `inherited` is Parquet data from before the table existed,
-    read where it lies; `superseded` lists the partitions that have been rewritten since. `sources` notes, for a
-    calculated table, the versions of the tables that it was last brought up to date with.
-    """
-
-    number: int
-    columns: Mapping[str, str]
-    folders: Mapping[str, int | None] = field(default_factory=dict)
-    inherited: str | None = None
-    superseded: Sequence[int] = ()
-    buckets: int = 16
-    sources: Mapping[str, int] = field(default_factory=dict)
-
-
-def current_version(spark: SparkSession, table_folder: str) -> Version | None:
-    """The newest version of the table in a folder, or None if there is no table."""
-    versions = Folder(spark, f"{table_folder}/versions")
-    names = versions.names()
-    return Version(**versions.read_json(names[-1])) if names else None
+from yieldmill.versions import Version, VersionLog
 
 
 def offered_version(spark: SparkSession, data_dir: str, spec: TableSpec) -> Version | None:
     """What a warehouse or data folder holds of a table, or None if it doesn't have it."""
-    if version := current_version(spark, f"{data_dir}/{spec.name}"):
+    if version := VersionLog(spark, f"{data_dir}/{spec.name}").newest():
         return version
     plain = Folder(spark, spec.path_in(data_dir))
     return Version(0, spec.stored_columns, inherited=plain.absolute_path()) if plain.exists() else None
@@ -72,10 +48,8 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, start: Version | None = None):
         self.spark, self.path, self.spec = spark, path, spec
-        self._lock = threading.RLock()
-        if current_version(spark, path) is None:
-            with suppress(FileExistsError):
-                self._publish(start or Version(0, spec.stored_columns))
+        self._lock, self._log = threading.RLock(), VersionLog(spark, path)
+        self._log.create(start or Version(0, spec.stored_columns))
 
     def read(self, partitions: Collection[int] | None = None, lineage: bool = False) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect the result."""
@@ -97,7 +71,7 @@ class Table:
         return self._read(set(map(self._month, days)), lineage).where(f"record_date IN ({listed})")
 
     def read_around(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of an earlier version, and those that were written since."""
+        """The rows of an earlier version, and those written since, among which `consolidate` may repeat some."""
         then, now = self.version(number), self.version()
         added = {folder: at for folder, at in now.folders.items() if folder not in then.folders}
         return self._read(None, version=then), self._read(None, version=Version(now.number, now.columns, added))
@@ -118,16 +92,12 @@ class Table:
         then = self.version().sources
         changes = [source.changed_since(then[name]) if name in then else None for name, source in zip(now, sources)]
         yield None if None in changes else set().union(*changes)
-        with self._lock:
-            old = self.version()
-            self._publish(replace(old, number=old.number + 1, sources={**old.sources, **now}))
+        self._log.commit(lambda old: replace(old, sources={**old.sources, **now}))
 
-    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Replace the rows and the schema."""
-        folders = self._write(rows, buckets)
-        with self._lock:
-            old = self.version()
-            self._publish(Version(old.number + 1, dict(rows.dtypes), folders, buckets=buckets or old.buckets))
+        written = self._write(rows, keep_empty=True)
+        self._log.commit(lambda old: Version(old.number, dict(rows.dtypes), written))
 
     def reload(self, rows: DataFrame) -> None:
         """Replace the rows, converting them to the table's schema."""
@@ -135,14 +105,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking for repeats. If another process publishes first, they go on top of its version."""
-        written = self._write(self._conform(rows))
-        while True:
-            with suppress(FileExistsError):
-                return self._swap((), written)
+        self.replace_partitions(rows, ())
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key isn't stored yet."""
-        self.append(merge.new_rows(rows, self.read(lineage=True), keys) if self.has_data() else rows)
+        """Add the rows whose key isn't stored yet. Stored keys are read only within the span of the incoming ones."""
+        if self.has_data():
+            if (span := span_of(rows, keys)) is None:
+                return
+            rows = merge.new_rows(rows, self._stored(None, self.version()).where(span), keys)
+        self.append(rows)
 
     def upsert(
         self,
@@ -160,16 +131,16 @@ class Table:
         with self._lock:
             if not self.has_data() and not order_by:
                 self.append(rows)
-            elif self.spec.partitioning:
-                touched = self.partitions_of(rows) if within is None else within
+            elif not self.spec.partitioning:
+                self.reload(merge.upsert(self.read(lineage=True), rows, self.spec.key, order_by, **rules))
+            elif touched := self.partitions_of(rows) if within is None else within:
                 merged = merge.upsert(self.read(touched, lineage=True), rows, self.spec.key, order_by, **rules)
                 self.replace_partitions(merged, touched)
-            else:
-                self.reload(merge.upsert(self.read(lineage=True), rows, self.spec.key, order_by, **rules))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Empty these partitions and add the rows, in one step."""
-        self._swap(partitions, self._write(self._conform(rows)))
+        written = self._write(self._conform(rows))
+        self._log.commit(lambda old: old.swapping(partitions, written))
 
     def replace_periods(self, rows: DataFrame, first: Period | None, last: Period) -> None:
         """Swap a range of periods for these rows; a period for which none come in ends up empty."""
@@ -179,23 +150,23 @@ class Table:
             stored = self.partitions_of(self.read()) if version.inherited else version.folders.values()
             self.replace_partitions(rows, {partition for partition in stored if partition in periods})
 
-    def consolidate(self, max_folders: int = 32) -> None:
-        """Rewrite as one folder each partition that appends have scattered over more than `max_folders`."""
-        with self._lock:
-            scattered = [at for at, n in Counter(self.version().folders.values()).items() if n > max_folders]
-            if scattered and self.spec.partitioning:
-                self.replace_partitions(self.read(scattered, lineage=True), scattered)
-            elif scattered:
-                self.reload(self.read(lineage=True).hint("rebalance"))
+    def consolidate(self, max_folders: int = 16) -> None:
+        """Merge the small folders of each partition that appends have scattered over more than `max_folders`.
 
-    def rebucket(self, buckets: int) -> None:
-        """Rewrite a bucketed table. A change rewrites the buckets it touches, so have far more than it has stocks."""
-        self._require(BY_STOCK_BUCKET)
-        self.replace(self.read(lineage=True), buckets)
+        Loads call this after every append; until a partition is that scattered, it opens no file.
+        """
+        version, small = self.version(), {}
+        for partition in (at for at, n in Counter(version.folders.values()).items() if n > max_folders):
+            sizes = {name: Folder(self.spark, name).size() for name, at in version.folders.items() if at == partition}
+            small |= dict.fromkeys(worth_merging(sizes, max_folders), partition)
+        if small:
+            rows = self._read(None, lineage=True, version=Version(version.number, version.columns, small))
+            written = self._write(rows if self.spec.partitioning else rows.hint("rebalance"))
+            self._log.commit(lambda old: old.merging(small, written))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong to: periods, months or buckets."""
-        return {value for (value,) in rows.selectExpr(self._partition()).distinct().collect()}
+        return {value for (value,) in rows.selectExpr(self.spec.partitioning.expression).distinct().collect()}
 
     def has_data(self) -> bool:
         """Whether anything was written or inherited; the files aren't opened, and may hold no rows."""
@@ -203,9 +174,7 @@ class Table:
         return bool(version.folders or version.inherited)
 
     def version(self, number: int | None = None) -> Version:
-        if number is None:
-            return current_version(self.spark, self.path)
-        return Version(**Folder(self.spark, f"{self.path}/versions").read_json(f"{number:08d}.json"))
+        return self._log.newest() if number is None else self._log.read(number)
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer reads, for whoever enforces retention."""
@@ -213,19 +182,23 @@ class Table:
         return [data / name for name in data.names() if not any(folder.startswith(data / name) for folder in used)]
 
     def _read(
-        self, partitions: Container[int] | None, lineage: bool = False, version: Version | None = None
+        self, partitions: Collection[int] | None, lineage: bool = False, version: Version | None = None
     ) -> DataFrame:
-        """The folders of these partitions, and all that is left of the inherited rows."""
-        version = version or self.version()
-        reader = self.spark.read.schema(ddl(version.columns))
-        parts = []
-        if version.inherited:
-            parts.append(reader.parquet(version.inherited).where(f"NOT {self._in_partitions(version.superseded)}"))
-        if folders := [folder for folder, at in version.folders.items() if partitions is None or at in partitions]:
-            parts.append(reader.parquet(*folders))
-        rows = merge.stack(*parts) if parts else self._no_rows(version)
+        rows = self._stored(partitions, version or self.version())
+        if self.spec.snapshot_of:
+            rows = merge.latest_snapshots(rows, self.spec.snapshot_of, FETCH_ORDER)
         return rows if lineage else rows.drop(*self.spec.lineage)
 
+    def _stored(self, partitions: Collection[int] | None, version: Version) -> DataFrame:
+        """The folders of these partitions, and what is left of the inherited rows, which have no lineage."""
+        folders = [folder for folder, at in version.folders.items() if partitions is None or at in partitions]
+        rows = self.spark.read.schema(ddl(version.columns)).parquet(*folders) if folders else self._no_rows(version)
+        if not version.inherited or partitions is not None and all(at in version.superseded for at in partitions):
+            return rows
+        columns = {name: sql_type for name, sql_type in version.columns.items() if name not in self.spec.lineage}
+        inherited = self.spark.read.schema(ddl(columns)).parquet(version.inherited)
+        return merge.stack(rows, inherited.where(f"NOT {self._in_partitions(version.superseded)}"))
+
     def _no_rows(self, version: Version) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in version.columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -242,12 +215,9 @@ class Table:
         if self.spec.partitioning != partitioning:
             raise ValueError(f"{self.spec.name} is not partitioned by {partitioning.name}")
 
-    def _partition(self, buckets: int | None = None) -> str:
-        return self.spec.partitioning.expression.format(buckets=buckets or self.version().buckets)
-
     def _in_partitions(self, partitions: Collection[int]) -> str:
         listed = ", ".join(map(str, sorted(partitions)))
-        return f"({self._partition()} IN ({listed}))" if partitions else "false"
+        return f"({self.spec.partitioning.expression} IN ({listed}))" if partitions else "false"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types. Only lineage columns may be left out."""
@@ -262,27 +232,33 @@ class Table:
             )
         )
 
-    def _write(self, rows: DataFrame, buckets: int | None = None) -> dict[str, int | None]:
+    def _write(self, rows: DataFrame, keep_empty: bool = False) -> Mapping[str, int | None]:
         """Write to a new folder and return what was made, as in `Version.folders`."""
-        target = Folder(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
-        if not self.spec.partitioning:
-            _write_in_order(rows, self.spec.order, target.path)
-            return {target.path: None}
-        column, expression = self.spec.partitioning.name, self._partition(buckets)
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        arranged = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
-        arranged.sortWithinPartitions(column, *self.spec.order).write.partitionBy(column).parquet(target.path)
-        return {target / name: int(name.removeprefix(f"{column}=")) for name in target.names()}
-
-    def _swap(self, partitions: Collection[int], written: Mapping[str, int | None]) -> None:
-        with self._lock:
-            old = self.version()
-            kept = {folder: partition for folder, partition in old.folders.items() if partition not in partitions}
-            superseded = sorted({*old.superseded, *partitions}) if old.inherited else ()
-            self._publish(replace(old, number=old.number + 1, folders=kept | written, superseded=superseded))
 
-    def _publish(self, version: Version) -> None:
-        Folder(self.spark, f"{self.path}/versions").write_json(f"{version.number:08d}.json", asdict(version))
+        def whole(path: str) -> dict[str, None]:
+            _write_in_order(rows, self.spec.order, path)
+            return {path: None} if keep_empty or not self.spark.read.schema(rows.schema).parquet(path).isEmpty() else {}
+
+        def by_partition(path: str) -> dict[str, int]:
+            column, expression = self.spec.partitioning
+            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+            arranged = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+            arranged.sortWithinPartitions(column, *self.spec.order).write.partitionBy(column).parquet(path)
+            return {f"{path}/{name}": int(name.removeprefix(f"{column}=")) for name in Folder(self.spark, path).names()}
+
+        return Folder(self.spark, f"{self.path}/data").fill_new(by_partition if self.spec.partitioning else whole)
+
+
+def worth_merging(sizes: Mapping[str, int], max_folders: int) -> list[str]:
+    """The folders to merge so that at most `max_folders` are left.
+
+    One that outweighs all smaller ones together is spared. A row is thus rewritten only when its folder can double,
+    that is, a number of times that grows with the logarithm of the number of appends.
+    """
+    folders = sorted(sizes, key=sizes.get)
+    while len(sizes) - len(folders) < max_folders - 1 and 2 * sizes[folders[-1]] > sum(map(sizes.get, folders)):
+        folders.pop()
+    return folders
 
 
 def _write_in_order(rows: DataFrame, order: Sequence[str], path: str) -> None:
