@@ -25,7 +25,7 @@ from yieldmill.schemas import (
 from yieldmill.sinks.database import Database, embedded_database_url
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM, KINDS, StatementForm
 from yieldmill.sources.tables import scan_table, scan_tables
-from yieldmill.statements import audits, fundamentals, ratios, stacked, status, typed
+from yieldmill.statements import audits, fundamentals, ratios, repair, stacked, status, typed
 from yieldmill.warehouse import scratch_warehouse
 
 log = logging.getLogger(__name__)
@@ -134,6 +134,11 @@ def statement_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.broken_identities(*scan_tables(spark, data_dir, BALANCE_SHEET, CASHFLOW_STATEMENT))
 
 
+def balance_sheet_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every balance sheet with its missing amounts restored where the others allow it, and its debt ratios."""
+    return repair.store_repairs(scratch_warehouse(spark).inherit(data_dir, BALANCE_SHEET)).read()
+
+
 def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters in which a company's set of three statements is incomplete."""
     return audits.coverage_gaps(dict(zip(KINDS, scan_tables(spark, data_dir, *_STATEMENTS), strict=True)))

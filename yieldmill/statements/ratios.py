@@ -48,15 +48,21 @@ def income_ratios(income: DataFrame) -> DataFrame:
 
 
 def debt_ratios(balance: DataFrame) -> DataFrame:
-    """Liabilities in percent of assets, and current assets in percent of current liabilities, to two places."""
+    """The two ratios of `with_debt_ratios` for each company and period."""
+    return with_debt_ratios(balance).select(*DEBT_RATIOS.columns)
+
+
+def with_debt_ratios(balance: DataFrame) -> DataFrame:
+    """Add liabilities in percent of assets, and current assets in percent of current liabilities, to two places."""
 
     def share(part: str, whole: str) -> Column:
         return decimal_or_zero(round_even(percent(F.col(part), F.col(whole)), 2), AMOUNT)
 
-    return balance.select(
-        *COMPANY_PERIOD,
-        share("total_liabilities", "total_assets").alias("debt_to_assets_ratio"),
-        share("current_assets", "current_liabilities").alias("current_ratio"),
+    return balance.withColumns(
+        {
+            "debt_to_assets_ratio": share("total_liabilities", "total_assets"),
+            "current_ratio": share("current_assets", "current_liabilities"),
+        }
     )
 
 
