@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.dividends.yields import dividend_yield
-from yieldmill.models import anomalies, comovement, factors, fill_probability, peers, revenue
+from yieldmill.models import anomalies, comovement, factors, fill_probability, peers, revenue, signals
 from yieldmill.periods import DEFAULT_RUN_DATE, Period, backfill_cutoff
 from yieldmill.schemas import (
     BALANCE_SHEET,
@@ -31,6 +31,12 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.extract_factors(scratch_warehouse(spark), scan_table(spark, data_dir, STOCK_PRICES))
 
 
+def ratio_return_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how well debt, liquidity, cash cover and dividend yield ranked the next month's returns."""
+    history, *tables = scan_tables(spark, data_dir, DIVIDEND_HISTORY, STOCK_PRICES, BALANCE_SHEET, CASHFLOW_STATEMENT)
+    return signals.signal_strength(signals.monthly_signals(dividend_yield(history), *tables))
+
+
 def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each company, the five whose balance sheets are built most like its own."""
     return peers.similar_companies(scan_table(spark, data_dir, BALANCE_SHEET))
