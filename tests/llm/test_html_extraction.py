@@ -3,11 +3,14 @@ import random
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tests.llm.corpus import CLASHING, documents, words
+from tests.llm.corpus import CLASHING, WORDS, documents, words
 from yieldmill.llm import queries, wrappers
 from yieldmill.llm.html_extraction import extract_main_text, infer_wrappers
 from yieldmill.llm.page_tokens import read_page
+from yieldmill.llm.sequences import common_subsequence
 from yieldmill.llm.tables import read_table
 
 SCHEMA = "page_id long, url string, html string"
@@ -99,6 +102,94 @@ def test_odd_pages_have_their_stated_results(spark):
     assert texts(spark, rows + rows[-1:]) == [(row[0], cases[row[0]][2]) for row in rows + rows[-1:]]
 
 
+def check(spark, cases):
+    """Each case is an address, a page and the blocks of its article."""
+    rows = [(number, url, page) for number, (url, page, _) in enumerate(cases)]
+    assert [text.split("\n\n") for _, text in texts(spark, rows)] == [blocks for *_, blocks in cases]
+
+
+def test_nothing_of_an_article_is_lost_to_names_links_depth_or_unknown_tags(spark):
+    story, blocks = "<h1>Title</h1><p>First words.</p><p>Last words.</p>", ["Title", "First words.", "Last words."]
+    framed = "<nav><a href=/>Home</a></nav>{}<div class=comments><p>So wrong, all of it.</p></div><footer>Us</footer>"
+    pages = {
+        "<div>" * 3000 + framed.format(f"<article>{story}</article>"): blocks,
+        "<div>" * 3000 + framed.format(f"<div class=text>{story}</div>"): blocks,
+        framed.format(f"<div class=content-sidebar-wrap><div>{story}</div><div class=sidebar>More</div></div>"): blocks,
+        "<div class=sidebar-wrap><p>First words.<p>Last words.</div>": blocks[1:],
+        "<article><p>Now.<section id=social-history><p>Then.</section></article>": ["Now.", "Then."],
+        "<article><p>See<ul><li><a href=a>this</a><li><a href=b>that</a></ul></article>": ["See", "this", "that"],
+        "<p>Let <math><mi>x</mi></math> be <my-note>small</my-note>.": ["Let x be small."],
+        "<h1>T</h1><section id=a><p>Much the longer one.</section><section id=b><p>Short.</section>": [
+            *("T", "Much the longer one.", "Short.")
+        ],
+        f"<div><ul><li><a href=/>Home</a></ul></div><div>{story}</div><div><p>Us</p></div>": blocks,
+        "<footer><p>All rights<p>reserved</footer>": [""],
+    }
+    check(spark, [(f"http://site{number}.example/", *case) for number, case in enumerate(pages.items())])
+
+
+def test_constant_prose_stays_and_fetching_a_page_again_changes_no_text(spark):
+    def recipe(host, number, advert=""):
+        blocks = [f"Dish {number}", "Ingredients", f"{number} eggs", f"Said cook {number}.", f"Stir {number} times."]
+        text = "<h1>{}</h1><h2>{}</h2><ul><li>{}</ul><blockquote>{}</blockquote><p>{}</p>".format(*blocks)
+        if number:
+            text = text.replace(f"<blockquote>{blocks.pop(3)}</blockquote>", "")
+        page = f"<div class=x>Welcome</div><{host} class=y>{text}</{host}><div class=z>Buy {advert}</div>"
+        return f"http://{host}.example/{number}", page, blocks
+
+    cases = [recipe(host, number) for host in ("article", "div") for number in [*range(8), *[0] * 8]]
+    check(spark, [*cases, *(recipe("section", 0, advert) for advert in range(8))])
+
+
+def test_the_wrapper_decides_where_names_and_tags_say_nothing_or_mislead(spark):
+    draw, about = random.Random(1), "<p>We are a small team.</p><p>" + "We write about everything. " * 40
+    stories = [[words(draw, 8), words(draw, 8)] for _ in range(3)]
+    pages = [f"<article>{about}</article><div class=k><p>{first}<p>{second}</div>" for first, second in stories]
+    cases = [(f"http://a.example/{number}", *case) for number, case in enumerate(zip(pages, stories))]
+    check(spark, cases)
+    alone = documents(spark, [(0, *cases[0][:2])], schema=SCHEMA)
+    assert extract_main_text(alone, infer_wrappers(alone.limit(0))).first().text.startswith("We are a small team.")
+
+
+def test_a_wrapper_of_thousands_of_slots_stays_whole(spark):
+    names = [f"{a}{b}" for a in WORDS[:50] for b in WORDS[:50]]
+    chrome = "".join(f"<div class={name}>{name}</div>" for name in names)
+    page = chrome + "<div class=text><p>Story {0}.</p><div class=line>Follow us</div><p>End {0}.</p></div>"
+    check(spark, [(f"http://a.example/{n}", page.format(n), [f"Story {n}.", f"End {n}."]) for n in range(5)])
+
+
+def test_a_host_without_a_common_template_gets_a_wrapper_per_layout(spark):
+    page = "<div class={0}><p>Story {1}.</p></div><div class=x{0}>The same long notice under both stories.</div>"
+    made = [(name, n) for name in WORDS[:60] for n in range(2)]
+    cases = [(f"http://a.example/{name}/{n}", page.format(name, n), [f"Story {n}."]) for name, n in made]
+    check(spark, [*cases, ("http://b.example/", "<p>Other", ["Other"])])
+    found = infer_wrappers(documents(spark, [(0, *case[:2]) for case in cases], schema=SCHEMA)).collect()
+    assert len(found) == 61 and [template for template, wrapper in found if wrapper is None] == ["a.example"]
+
+
+def test_records_of_any_length_repeat_and_free_order_does_not_grow_a_wrapper():
+    def folded(tags):
+        return wrappers.fold(read_page("".join(f"<{tag}>x</{tag.split()[0]}>" for tag in tags)).tokens)
+
+    (record,) = folded([f"div class={name}" for name in WORDS[:250]] * 3)
+    assert record.repeated and len(record.inner) == 250
+    draw, merged = random.Random(0), ()
+    for _ in range(300):
+        merged = wrappers.merge(merged, folded(["h1", *draw.choices(["p", "h2", "pre", "blockquote"], k=40)]))
+    assert len(wrappers.take_apart(merged)[0]) < 30
+
+
+@given(st.text("abc", max_size=12), st.text("abc", max_size=12))
+def test_common_subsequences_are_longest(ours, theirs):
+    lengths = [0] * (len(theirs) + 1)
+    for key in ours:
+        above = list(lengths)
+        for at, other in enumerate(theirs):
+            lengths[at + 1] = above[at] + 1 if key == other else max(lengths[at], above[at + 1])
+    pairs = list(common_subsequence(ours, theirs))
+    assert len(pairs) == lengths[-1] and all(ours[a] == theirs[b] for a, b in pairs)
+
+
 def test_an_empty_table_keeps_its_other_columns(spark):
     result = extract_main_text(documents(spark, [], schema=SCHEMA))
     assert result.columns == ["page_id", "url", *CLASHING, "text"] and result.collect() == []

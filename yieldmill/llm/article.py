@@ -1,124 +1,177 @@
-"""Tell which slots of a site's wrapper hold the article of one page."""
+"""Tell which slots of a site's wrapper hold the article of one page.
+
+The wrapper decides: the *body* is the element in whose own paragraphs the site's pages have the most text that
+varies and is not linked. The names of elements only weigh that evidence, and never cut off the way to the body.
+"""
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterable, Iterator
-
-from yieldmill.llm.page_tokens import TEXT, remembered
-from yieldmill.llm.wrappers import GROUP, Slot, Term, Wrapper, slots_in
-
-# Tags, and words in classes, ids and roles, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
-# Classes like `has-sidebar` describe a layout or a topic rather than the element itself.
-_DESCRIBING = re.compile(r"\s(?:category|has|no|tag|with|without)[-_]\S*")
-# The elements that running text is made of.
-_PROSE_TAGS = frozenset([TEXT, GROUP, *"blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
-
-# A text belongs to the site's template if it never varies and is on half of the pages, and on at least this many.
-_TEMPLATE_PAGES = 4
-
-Path = tuple[Term, ...]
+from dataclasses import dataclass
+
+from yieldmill.llm.furniture import Naming, naming_of
+from yieldmill.llm.page_tokens import TEXT
+from yieldmill.llm.wrappers import Term, Wrapper
+
+# The elements that running text is made of. Any other is a *box*.
+_PROSE = frozenset([TEXT, *"blockquote dd dl dt h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()])
+
+# How much text counts towards making a box the body, by where it stands. The last applies only to a page that had
+# no other to be compared with, for which the markup is all there is to go by.
+_IN_TEMPLATE, _IN_FURNITURE, _IN_RECORD, _WITH_HEADLINE, _MARKED_UP = 1 / 1024, 1 / 64, 1 / 8, 4, 64
+
+
+@dataclass(eq=False, slots=True)
+class _Node:
+    """A term in its place. `box` is the nearest box, itself included."""
+
+    term: Term
+    parent: _Node | None
+    tag: str = ""
+    naming: Naming = Naming.PLAIN
+    box: _Node | None = None
+    # Inherited from above.
+    article: _Node | None = None
+    is_marked_up: bool = False
+    in_repeat: bool = False
+    in_record: bool = False
+    in_margin: bool = False
+    headline: _Node | None = None
+    trust: float = 1
+    is_dropped: bool = False
+    # Summed from below. *Fresh* text is neither template nor linked.
+    n_chars: int = 0
+    n_varying: int = 0
+    n_fresh: int = 0
+    has_headline: bool = False
+    has_main: bool = False
+    # Of a box's own prose.
+    evidence: float = 0
+    n_blocks: int = 0
+    has_paragraphs: bool = False
+
+    def upwards(self) -> Iterator[_Node]:
+        node = self
+        while node:
+            yield node
+            node = node.parent
 
 
 def article_blocks(wrapper: Wrapper) -> list[int]:
-    """The article's blocks, given the site's wrapper after a page with numbered blocks was merged into it.
+    """The numbers of the article's blocks, given the site's wrapper after one `filled` page was merged into it.
 
-    The body is the element whose own paragraphs have the most text that is neither linked nor template, judged over
-    all the site's pages. The article is the `article` element around the body, or else what runs from the headline
-    to the body's end. Furniture, template text and lists of links within it are left out.
+    The article is the `article` element around the body, or else what runs from the headline to the body's end.
+    Furniture within it is left out, and so are boxes that are the same on different pages. Its prose all stays, also
+    a heading that every page has and a list of links.
     """
-    # Where no slot varies, the pages are all copies and show nothing about the template.
-    n_pages = max((slot.n_texts for slot in _single_slots(wrapper) if slot.constant is None), default=math.inf)
-    page = Term("html", _pruned(wrapper, max(n_pages / 2, _TEMPLATE_PAGES)))
-    bodies = [path for path in _paths((page,)) if any(slot.blocks for slot in _prose(path[-1]))]
-    marked = [path for path in bodies if any(_tag(term) in ("article", "main") for term in path)]
-    path = max(marked or bodies, key=_promise, default=(page,))
-    if articles := [term for term in path if _tag(term) == "article"]:
-        return sorted(_content(articles[-1:], path))
-    # A repeated body, such as a run of sections, is one article together with its siblings.
-    body = _content([next((term for term in path[-2:] if term.repeated), path[-1])], path) or [-1]
-    headlines = [number for number in _content(_find(page.inner, "h1"), path) if number <= min(body)]
-    first, last = max(headlines, default=min(body)), max(body)
-    return sorted(number for number in _content([page], path) if first <= number <= last)
-
-
-def _tag(term: Term) -> str:
-    return term.label.partition(" ")[0]
-
-
-@remembered
-def _names_furniture(label: str) -> bool:
-    tag, _, names = _DESCRIBING.sub("", label).partition(" ")
-    return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(re.split(r"[\W_]+", names))
-
-
-def _is_furniture(term: Term) -> bool:
-    """Whatever it is called, an element that wraps the page's content is not; some sites put it all in a form."""
-    if not _names_furniture(term.label) or any(_find([term], "main")):
+    nodes = _nodes(wrapper)
+    if not (body := _body(nodes)):
+        return []
+    way = set(body.upwards())
+    for node in nodes[1:]:
+        node.is_dropped = node not in way and (node.parent.is_dropped or _is_furniture(node, body))
+        if node.headline is node and "header" in node.box.term.label and (node.is_marked_up or node.has_headline):
+            node.is_dropped = node.box.parent.is_dropped
+    slots = [node for node in nodes if node.term.slot and not node.is_dropped]
+    if body.article:
+        inside = _below(nodes, {body.article})
+        return _blocks(node for node in slots if node in inside)
+
+    # The body may go on in boxes beside it, as in a run of sections.
+    kin = {node for node in nodes if node.parent is body.parent and node.has_paragraphs and _are_alike(node, body)}
+    inside = _below(nodes, {body, *kin})
+    own = [node for node in slots if node in inside and node.in_record == body.in_record]
+    if not (text := _blocks(node for node in own if node.n_varying or node.is_marked_up) or _blocks(own)):
+        return []
+    titles = _blocks(node for node in slots if node.headline and (node.n_varying or node in inside))
+    start = min(_blocks(node for node in own if node.n_fresh), default=text[0])
+    first, last = max((number for number in titles if number <= start), default=text[0]), text[-1]
+    return [n for n in _blocks(node for node in slots if node in inside or node.n_fresh) if first <= n <= last]
+
+
+def _nodes(wrapper: Wrapper) -> list[_Node]:
+    """The boxes in which the page has text, with all the prose that any page has in them; parents come first."""
+    nodes = [root := _Node(Term("html", wrapper), None)]
+    root.box = root
+    for parent in nodes:
+        children = (_child(parent, term) for term in parent.term.inner)
+        nodes += [node for node in children if node.term.filled or node.box is not node]
+    for node in nodes[:0:-1]:
+        if node.term.slot:
+            _weigh(node)
+        node.parent.n_chars += node.n_chars
+        node.parent.n_varying += node.n_varying
+        node.parent.n_fresh += node.n_fresh
+        node.parent.has_headline |= node.has_headline
+        node.parent.has_main |= node.has_main
+    return nodes
+
+
+def _child(parent: _Node, term: Term) -> _Node:
+    tag, naming = ("", Naming.PLAIN) if term.is_group else (term.label.partition(" ")[0], naming_of(term.label))
+    node = _Node(term, parent, tag, naming, has_main=tag == "main")
+    node.box = parent.box if term.is_group or tag in _PROSE else node
+    node.article = node if tag == "article" else parent.article
+    node.headline = node if tag == "h1" else parent.headline
+    node.is_marked_up = parent.is_marked_up or tag in ("article", "main")
+    node.in_margin = parent.in_margin or tag in ("aside", "footer", "nav")
+    node.in_repeat = term.repeated or parent.in_repeat and parent.box is not parent
+    node.in_record = parent.in_record or node.in_repeat and tag in ("article", "div")
+    return node
+
+
+def _weigh(node: _Node) -> None:
+    slot, box = node.term.slot, node.box
+    weight = _IN_TEMPLATE if slot.is_template else _MARKED_UP if node.is_marked_up and not slot.is_compared else 1
+    box.evidence += weight * slot.n_unlinked
+    box.n_blocks += len(slot.blocks)
+    node.n_chars = slot.n_chars * node.term.filled
+    if node.term.filled and not slot.is_template:
+        node.n_varying, node.n_fresh, node.has_headline = slot.n_chars, slot.n_unlinked, bool(node.headline)
+        box.has_paragraphs |= node.parent.tag == "p" and slot.n_unlinked > 0
+
+
+def _body(nodes: list[_Node]) -> _Node | None:
+    def promise(box: _Node) -> float:
+        is_doubtful = box.trust < 1 or not box.n_fresh
+        if is_doubtful and not box.is_marked_up and (box.n_blocks < 2 or box.in_margin):
+            return 0
+        return box.evidence * box.trust * _IN_RECORD**box.in_record * _WITH_HEADLINE**box.has_headline
+
+    for node in nodes[1:]:
+        # Whatever it is called, an element around the main part or the headline is the page's frame.
+        is_frame = node.has_main or node.has_headline and "header" not in node.term.label
+        node.trust = node.parent.trust * (_IN_FURNITURE if node.naming == Naming.FURNITURE and not is_frame else 1)
+    body = max((node for node in nodes if node.evidence and promise(node)), key=promise, default=None)
+    # A box amid paragraphs, such as a long quotation or one section of several, is part of a larger body.
+    while body and body.parent and (outer := body.parent.box).parent and outer.has_paragraphs and body.tag != "article":
+        body = outer
+    return body
+
+
+def _is_furniture(node: _Node, body: _Node) -> bool:
+    """A name alone must be unmistakable; a suspect one needs the wrapper to agree."""
+    if node.naming == Naming.FURNITURE:
+        return True
+    if node.tag not in ("div", "section"):
         return False
-    articles = list(_find([term], "article"))
-    return not (articles or any(_find([term], "h1"))) if _tag(term) == "form" else not any(_find(articles, "h1"))
-
-
-def _single_slots(terms: Wrapper) -> Iterator[Slot]:
-    """The slots outside of furniture that a page has at most once."""
-    for term in terms:
-        if not term.repeated and not _names_furniture(term.label):
-            yield from [term.slot] if term.slot else _single_slots(term.inner)
-
-
-def _find(terms: Iterable[Term], tag: str) -> Iterator[Term]:
-    for term in terms:
-        yield from [term] if _tag(term) == tag else _find(term.inner, tag)
-
-
-def _pruned(terms: Iterable[Term], template_pages: float, in_article: bool = False) -> Wrapper:
-    """The terms less furniture and template text. A header keeps a headline that is the article's or varies."""
-    kept = []
-    for term in terms:
-        if term.slot:
-            kept += [term] if term.slot.constant is None or term.slot.n_texts < template_pages else []
-        elif _is_furniture(term):
-            headlines = _pruned(_find(term.inner, "h1"), template_pages) if "header" in term.label else ()
-            kept += (h1 for h1 in headlines if in_article or all(slot.constant is None for slot in slots_in(h1.inner)))
-        elif inner := _pruned(term.inner, template_pages, in_article or _tag(term) in ("article", "main")):
-            kept.append(term._replace(inner=inner))
-    return tuple(kept)
-
-
-def _paths(path: Path) -> Iterator[Path]:
-    """The way down to each element that could hold paragraphs."""
-    if _tag(path[-1]) not in _PROSE_TAGS:
-        yield path
-    for term in path[-1].inner:
-        yield from _paths((*path, term))
+    is_stale = 5 * node.n_fresh < node.n_chars
+    if body.article:
+        return is_stale and node.naming == Naming.SUSPECT or not node.n_varying and node.term.inner[0].slot is not None
+    return is_stale and (node.naming == Naming.SUSPECT or 5 * node.n_fresh <= node.n_varying)
 
 
-def _prose(element: Term) -> Iterator[Slot]:
-    for term in element.inner:
-        if _tag(term) in _PROSE_TAGS:
-            yield from [term.slot] if term.slot else _prose(term)
+def _are_alike(node: _Node, body: _Node) -> bool:
+    return node.tag == body.tag == "section" or node.term.label == body.term.label != body.tag
 
 
-def _promise(path: Path) -> float:
-    """An element's unlinked prose. Inside a repeated record, such as a reader's comment, it counts far less."""
-    n_chars = sum(slot.n_chars - slot.n_linked for slot in _prose(path[-1]))
-    return n_chars / (8 if any(term.repeated for term in path) else 1)
+def _below(nodes: list[_Node], tops: set[_Node]) -> set[_Node]:
+    found = set(tops)
+    for node in nodes:
+        if node.parent in found:
+            found.add(node)
+    return found
 
 
-def _content(terms: Iterable[Term], body: Path) -> list[int]:
-    """The page's blocks under the terms, less those of boxes and lists that are nearly all links."""
-    blocks = []
-    for term in terms:
-        is_box = _tag(term) in ("div", "section", "ul", "ol") and not any(term is above for above in body)
-        if not (is_box and sum(slot.n_linked - 0.8 * slot.n_chars for slot in slots_in(term.inner)) > 0):
-            blocks += term.slot.blocks if term.slot else _content(term.inner, body)
-    return blocks
+def _blocks(slots: Iterable[_Node]) -> list[int]:
+    return sorted(number for node in slots for number in node.term.slot.blocks)

@@ -1,32 +1,43 @@
-"""Extract the main text of web pages with one inferred wrapper per host.
+"""Extract the main text of web pages with inferred wrappers, one per template.
 
-Every page of a host takes part in its wrapper, but no page is shuffled for that: each task aligns the pages that it
-reads into partial wrappers, and those are merged in two steps, so a host may hold any share of the pages.
+A host's pages are taken to share a *template*. If they don't, which shows in a wrapper many times the size of any
+one of them, they are grouped by their layout instead and each group gets a wrapper. No wrapper is ever cut down.
+
+Every page takes part in its wrapper, but none is shuffled for that: each task aligns the pages that it reads into
+partial wrappers, and those are merged in two steps, so a host may hold any share of the pages.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest as digest
 
 from yieldmill.llm import wrappers
 from yieldmill.llm.article import article_blocks
 from yieldmill.llm.frames import unused_name
-from yieldmill.llm.page_tokens import Page, read_page, remembered
+from yieldmill.llm.page_tokens import CLOSE, TEXT, Page, read_page, remembered
 from yieldmill.llm.words import text_chunks
-from yieldmill.llm.wrappers import Slot, Wrapper
+from yieldmill.llm.wrappers import Shape, Slot, Wrapper
 from yieldmill.session import staged
 
-_WRAPPERS = "host string, wrapper string"
+_PARTS = "template string, wrapper string, largest_page long"
 _MERGED_AT_ONCE = 256
 
-# Pages without a common template would make a wrapper grow for ever. Beyond this many slots it sheds its rarest
-# optional terms; a page that has them brings them back when it is aligned for extraction.
-_MAX_SLOTS = 2048
+# A host has no common template if its wrapper has this many times the terms of its largest page.
+_WITHOUT_TEMPLATE = 16
+
+
+class _Learnt(NamedTuple):
+    """A wrapper, or None for pages that share no template, and the number of terms of the largest page."""
+
+    wrapper: Wrapper | None
+    largest_page: int
 
 
 def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None) -> DataFrame:
@@ -34,70 +45,125 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None)
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an
-    empty line. Every row is returned, and null or empty `html` gives an empty text. A page whose host has no wrapper,
-    or whose `url` is null or has no host, is its own wrapper. Repeated rows get the same text.
+    empty line. Pages are read whole, however long or deeply nested.
+
+    Every row is returned with its other columns, and null or empty `html` gives an empty text. A page whose host has
+    no wrapper, or whose `url` is null or has no host, is its own wrapper. Repeated rows get the same text, and change
+    that of no page. An empty table gives an empty result.
     """
-    site_wrappers = infer_wrappers(pages) if site_wrappers is None else site_wrappers
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    joined = pages.join(site_wrappers.select("host", "wrapper").toDF(host, wrapper), _host() == F.col(host), "left")
-    text = F.arrow_udf(_extract, "string")(F.col("html").cast("string"), wrapper)
-    return joined.withColumn("text", text).drop("html", host, wrapper)
+    known = (infer_wrappers(pages) if site_wrappers is None else site_wrappers).select("template", "wrapper")
+    host, wrapper, layout, own = (unused_name(pages, name) for name in ("host", "wrapper", "layout", "own_wrapper"))
+    markup = F.col("html").cast("string")
+    joined = pages.join(known.toDF(host, wrapper), _host() == F.col(host), "left")
+    if not known.where("wrapper IS NULL").isEmpty():
+        key = _layout_key(F.col(host), F.when(F.isnotnull(host) & F.isnull(wrapper), markup))
+        joined = joined.withColumn(host, key).join(known.toDF(layout, own), F.col(host) == F.col(layout), "left")
+        joined = joined.withColumn(wrapper, F.coalesce(wrapper, own))
+    text = F.arrow_udf(_extract, "string")(markup, _address(), wrapper)
+    return joined.withColumn("text", text).drop("html", host, wrapper, layout, own)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` with its `wrapper`, which `wrappers.loads` reads. Being staged, it is broadcast only if small."""
-    hosted = pages.select(_host().alias("host"), F.col("html").cast("string").alias("text")).where("host != ''")
-    partial = hosted.mapInArrow(_learn, _WRAPPERS).withColumn("part", F.floor(F.spark_partition_id() / _MERGED_AT_ONCE))
-    parts = partial.groupBy("host", "part").applyInArrow(_merge_group, _WRAPPERS)
-    return staged(parts.groupBy("host").applyInArrow(_merge_group, _WRAPPERS))
+    """Each `template` with its `wrapper`, which `wrappers.loads` reads. Being staged, it is broadcast only if small.
+
+    A template is a host. One whose wrapper is null has further rows, named `<host>/<layout>`.
+    """
+    columns = _host().alias("template"), _address().alias("address"), F.col("html").cast("string").alias("text")
+    hosted = pages.select(*columns).where("template != ''")
+    of_hosts = _wrappers_of(hosted)
+    mixed = of_hosts.where("wrapper IS NULL")
+    if mixed.isEmpty():
+        return of_hosts
+    key = _layout_key(F.col("template"), F.col("text"))
+    return of_hosts.union(_wrappers_of(hosted.join(mixed, "template", "left_semi").withColumn("template", key)))
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def _slots(page: Page) -> list[Slot]:
-    return [Slot(1, len(text), n_linked, zlib.crc32(text.encode())) for text, n_linked in page.blocks]
+def _address() -> Column:
+    return F.xxhash64(F.substring_index("url", "#", 1))
 
 
-def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages with the same token stream differ in their texts alone, so each stream is aligned once."""
-    for chunk in text_chunks(batches, 32 << 20):
-        streams: dict[tuple[str, tuple[str, ...]], list[Slot]] = {}
-        for host, markup in zip(chunk["host"].to_pylist(), chunk["text"]):
-            page = read_page(markup.as_py())
-            slots, seen = _slots(page), streams.get((host, page.tokens))
-            streams[host, page.tokens] = list(map(Slot.joined, seen, slots)) if seen else slots
-        learnt: dict[str, Wrapper] = {}
-        for (host, tokens), slots in sorted(streams.items()):
-            learnt[host] = _generalized(learnt.get(host), wrappers.wrapper_of(iter(tokens), iter(slots)))
-        yield pa.record_batch({"host": list(learnt), "wrapper": [wrappers.dumps(found) for found in learnt.values()]})
+def _layout_key(host: Column, markup: Column) -> Column:
+    @F.arrow_udf("string")
+    def layouts(markups: pa.Array) -> pa.Array:
+        return pa.array([_layout(read_page(x.as_py())) if x.is_valid else None for x in markups], pa.string())
+
+    return F.concat(host, F.lit("/"), layouts(markup))
+
 
+def _layout(page: Page) -> str:
+    """A digest of the set of ways from the top of the page down to an element."""
+    way, ways = [0], set()
+    for token in page.tokens:
+        if token == CLOSE:
+            ways.add(way.pop())
+        elif token != TEXT:
+            way.append(digest(token.encode(), way[-1]))
+    return f"{sum(ways):x}"
 
-def _merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = None
-    for batch in batches:
-        for text in sorted(batch["wrapper"].to_pylist()):
-            merged = _generalized(merged, wrappers.loads(text))
-    yield pa.record_batch({"host": batch["host"][:1], "wrapper": [wrappers.dumps(merged)]})
 
+def _wrappers_of(pages: DataFrame) -> DataFrame:
+    partial = pages.mapInArrow(_learn, _PARTS).withColumn("part", F.floor(F.spark_partition_id() / _MERGED_AT_ONCE))
+    parts = partial.groupBy("template", "part").applyInArrow(_merge_group, _PARTS)
+    return staged(parts.groupBy("template").applyInArrow(_merge_group, _PARTS).select("template", "wrapper"))
 
-def _generalized(known: Wrapper | None, new: Wrapper) -> Wrapper:
-    merged = wrappers.merge(known, new) if known and new else known or new
-    counts = sorted((slot.n_texts for slot in wrappers.slots_in(merged)), reverse=True)
-    return _seen_more_than(merged, counts[_MAX_SLOTS]) if len(counts) > _MAX_SLOTS else merged
 
+_folded = remembered(lambda tokens: wrappers.take_apart(wrappers.fold(tokens)), 1024)
 
-def _seen_more_than(wrapper: Wrapper, n_texts: int) -> Wrapper:
-    terms = (term._replace(inner=_seen_more_than(term.inner, n_texts)) for term in wrapper)
-    return tuple(term for term in terms if term.inner or term.slot and term.slot.n_texts > n_texts)
 
+def _observed(page: Page, address: int) -> tuple[Shape, list[Slot]]:
+    """The page as a wrapper of its own."""
+    shape, places = _folded(page.tokens)
+    whole, slots = digest("\n".join([block.text for block in page.blocks]).encode()), []
+    for place in places:
+        texts, n_linked = zip(*[page.blocks[number] for number in place.blocks])
+        size = sum(map(len, texts))
+        slots.append(Slot(size, size - sum(n_linked), digest("\n".join(texts).encode()), address, whole, place.blocks))
+    return shape, slots
 
-def _extract(markups: pa.Array, site_wrappers: pa.Array) -> pa.Array:
+
+def _learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages of the same shape differ in their slots alone, so each shape is aligned once."""
+    for chunk in text_chunks(batches, 32 << 20):
+        found: dict[str, dict[Shape, list[Slot]]] = {}
+        for template, address, markup in zip(chunk["template"].to_pylist(), chunk["address"], chunk["text"]):
+            shape, slots = _observed(read_page(markup.as_py()), address.as_py())
+            shapes, slots = found.setdefault(template, {}), [Slot(*slot[:-1]) for slot in slots]
+            shapes[shape] = list(map(Slot.joined, shapes.get(shape, slots), slots))
+        yield pa.concat_batches(
+            _merged(name, (_Learnt(wrappers.assemble(shape, shapes[shape]), len(shape)) for shape in sorted(shapes)))
+            for name, shapes in found.items()
+        )
+
+
+def _merge_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.sort_by("wrapper").to_pylist())
+    parts = (_Learnt(row["wrapper"] and wrappers.loads(row["wrapper"]), row["largest_page"]) for row in rows)
+    yield _merged(key[0].as_py(), parts)
+
+
+def _merged(template: str, parts: Iterable[_Learnt]) -> pa.RecordBatch:
+    def generalized(known: _Learnt, new: _Learnt) -> _Learnt:
+        largest = max(known.largest_page, new.largest_page)
+        if known.wrapper is None or new.wrapper is None:
+            return _Learnt(None, largest)
+        merged = wrappers.merge(known.wrapper, new.wrapper)
+        is_shared = "/" in template or len(wrappers.take_apart(merged)[0]) <= _WITHOUT_TEMPLATE * largest
+        return _Learnt(merged if is_shared else None, largest)
+
+    wrapper, largest = reduce(generalized, parts)
+    text = pa.array([None if wrapper is None else wrappers.dumps(wrapper)], pa.string())
+    return pa.record_batch({"template": [template], "wrapper": text, "largest_page": [largest]})
+
+
+def _extract(markups: pa.Array, addresses: pa.Array, site_wrappers: pa.Array) -> pa.Array:
     loads, texts = remembered(wrappers.loads, 256), []
-    for markup, wrapper in zip(markups, site_wrappers):
+    for markup, address, wrapper in zip(markups, addresses.to_pylist(), site_wrappers):
         page = read_page(markup.as_py())
-        numbered = (slot._replace(n_texts=0, blocks=(number,)) for number, slot in enumerate(_slots(page)))
-        aligned = wrappers.merge(loads(wrapper.as_py() or "[]"), wrappers.wrapper_of(iter(page.tokens), numbered))
+        own = wrappers.assemble(*_observed(page, address), filled=True)
+        aligned = wrappers.merge(loads(wrapper.as_py()), own) if wrapper.is_valid else own
         texts.append("\n\n".join(page.blocks[number].text for number in article_blocks(aligned)))
     return pa.array(texts, pa.string())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -10,13 +11,14 @@ from yieldmill.functions.markup import decode_entities
 
 TEXT, CLOSE = "#", "/"
 
-# Tags that don't interrupt a block of text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr picture source svg circle g path rect use".split()
+# The elements that hold blocks of text. Any other tag, known or not, is part of the running text.
+_BLOCKS = frozenset(
+    "address article aside audio blockquote button canvas caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav object ol optgroup "
+    "option p pre search section select summary table td tfoot th thead tr ul video".split()
 )
 # Tags that end a block but hold nothing, or that a page may leave out.
-_BREAKS = frozenset("area base body col embed head hr html input link meta param tbody track".split())
+_BREAKS = frozenset("body col colgroup frame frameset head hr html tbody".split())
 # For a start tag, the open elements that it ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
@@ -31,9 +33,6 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:=["']?\w*["']?)?(?=\s+[\w-]+=|\s*$)|display\s*:\s*none""", re.IGNORECASE)
 
-# Deeper elements still part their texts, but count as part of the ancestor at this depth.
-_NESTED_LEVELS = 100
-
 
 def remembered(function: Callable, size: int = 4096) -> Callable:
     """A bounded cache. Unlike `lru_cache`, it can be sent to executors that don't have this package."""
@@ -80,6 +79,7 @@ class _Reader:
         self.parts: list[str] = []
         self.names: list[str] = []
         self.labels: list[str] = []
+        self.n_open: Counter[str] = Counter()
         # An element enters the stream with its first text; this many of the open ones have.
         self.n_announced = 0
         self.n_linked, self.link_depth, self.line_is_empty = 0, None, True
@@ -94,14 +94,15 @@ class _Reader:
             self.link_depth = None if closes or "href" not in attributes.lower() else len(self.names)
         elif name == "br":
             self._break_line()
-        elif name not in _INLINE:
+        elif name in _BLOCKS or name in _BREAKS:
             self._end_block()
-            if closes and name in self.names:
-                self._close_down_to(len(self.names) - 1 - self.names[::-1].index(name))
-            elif not closes and name not in _BREAKS:
+            if closes and self.n_open[name]:
+                self._close_down_to(next(at for at in reversed(range(len(self.names))) if self.names[at] == name))
+            elif not closes and name in _BLOCKS:
                 while self.names and (self.names[-1] == "p" or self.names[-1] in _ENDS.get(name, ())):
                     self._close_down_to(len(self.names) - 1)
                 self.names.append(name)
+                self.n_open[name] += 1
                 self.labels.append(_label(name, attributes))
 
     def finish(self) -> Page:
@@ -118,12 +119,14 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.tokens += [*self.labels[self.n_announced : _NESTED_LEVELS], TEXT]
-            self.n_announced = min(len(self.labels), _NESTED_LEVELS)
+            self.tokens += [*self.labels[self.n_announced :], TEXT]
+            self.n_announced = len(self.labels)
             self.blocks.append(Block(text, min(self.n_linked, len(text))))
         self.parts, self.n_linked = [], 0
 
     def _close_down_to(self, depth: int) -> None:
+        for name in self.names[depth:]:
+            self.n_open[name] -= 1
         del self.names[depth:], self.labels[depth:]
         if depth < (self.link_depth or 0):
             self.link_depth = None

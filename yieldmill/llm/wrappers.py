@@ -4,149 +4,247 @@ A *wrapper* is a sequence of terms, each a text slot, an element around a sequen
 be optional, repeated or both; there are no alternatives. The first page is the first wrapper, and every other page
 is aligned with it: differing texts make a slot a field, and differing tags make terms repeated or optional.
 Wrappers align with one another in the same way, so parts of a site can be learnt apart and merged.
+
+Pages may nest to any depth, so nothing here uses Python's own stack to descend.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from yieldmill.llm.page_tokens import CLOSE, TEXT
+from yieldmill.llm.sequences import common_subsequence, tandem_repeats
 
-GROUP = "()"
-
-# Longer runs of terms that repeat are matched as optional terms instead.
-_LONGEST_GROUP = 4
+# A group's label lists those of its terms in parentheses. This one is for terms that come in any order.
+_ANY_ORDER = "(*)"
 
 
 class Slot(NamedTuple):
-    """What was seen in a text slot. `constant` is the hash of its text while that has always been the same."""
-
-    n_texts: int
-    n_chars: int
-    n_linked: int
-    constant: int | None
+    """What was seen in a text slot. Seeing a page once more changes none of it.
+
+    The two sizes are the most that one page had. `text`, `address` and `page` are hashes of the slot's text, and of
+    its page's address and whole text, for as long as each has been the same; then they are None. `blocks` numbers the
+    texts of the one page that is being read.
+    """
+
+    n_chars: int = 0
+    n_unlinked: int = 0
+    text: int | None = None
+    address: int | None = None
+    page: int | None = None
     blocks: tuple[int, ...] = ()
 
+    @property
+    def is_compared(self) -> bool:
+        """Whether it was seen on different pages. Copies and further fetches of one address are not different."""
+        return self.address is None and self.page is None
+
+    @property
+    def is_template(self) -> bool:
+        return self.text is not None and self.is_compared
+
     def joined(self, other: Slot) -> Slot:
-        sums = (ours + theirs for ours, theirs in zip(self[:3], other[:3]))
-        return Slot(*sums, self.constant if self.constant == other.constant else None, self.blocks + other.blocks)
+        hashes = (ours if ours == theirs else None for ours, theirs in zip(self[2:5], other[2:5]))
+        return Slot(*map(max, self[:2], other[:2]), *hashes, self.blocks + other.blocks)
 
 
 class Term(NamedTuple):
+    """`filled` tells that the page which is being read has text in this term."""
+
     label: str
     inner: tuple[Term, ...] = ()
     slot: Slot | None = None
     optional: bool = False
     repeated: bool = False
+    filled: bool = False
+
+    @property
+    def is_group(self) -> bool:
+        return self.label[0] == "("
 
 
 Wrapper = tuple[Term, ...]
 
+# A wrapper without its slots: each term's label, number of inner terms and two flags, parents first.
+Shape = tuple[tuple[str, int, bool, bool], ...]
+
+# A function that yields the calls it would make to itself, and is sent their results.
+_Descent = Generator["_Descent", object, object]
+
 
-def wrapper_of(tokens: Iterator[str], slots: Iterator[Slot]) -> Wrapper:
-    """The wrapper of a single token stream, with its tandem repeats folded."""
-    terms = []
+def fold(tokens: Iterable[str]) -> Wrapper:
+    """The wrapper of a single token stream, with its tandem repeats folded. Its slots hold nothing but `blocks`."""
+    labels, sequences, n_blocks = [], [[]], 0
     for token in tokens:
-        if token == CLOSE:
-            break
-        terms.append(Term(TEXT, slot=next(slots)) if token == TEXT else Term(token, wrapper_of(tokens, slots)))
-    return _fold_repeats(terms)
+        if token == TEXT:
+            sequences[-1].append(Term(TEXT, slot=Slot(blocks=(n_blocks,))))
+            n_blocks += 1
+        elif token == CLOSE:
+            element = Term(labels.pop(), _fold_repeats(sequences.pop()))
+            sequences[-1].append(element)
+        else:
+            labels.append(token)
+            sequences.append([])
+    return _fold_repeats(sequences[0])
 
 
 def merge(ours: Wrapper, theirs: Wrapper) -> Wrapper:
     """A wrapper that matches all that either matches."""
-    if _keys(ours) == _keys(theirs):
-        return tuple(map(_unify, ours, theirs))
-    ours, theirs = _find_single_turns(ours, theirs), _find_single_turns(theirs, ours)
-    pairs = _align(ours, theirs)
-    return tuple(_unify(a, b) if a and b else (a or b)._replace(optional=True) for a, b in pairs)
+    return _run(_merge(ours, theirs))
 
 
-def slots_in(wrapper: Wrapper) -> Iterator[Slot]:
-    for term in wrapper:
-        yield from [term.slot] if term.slot else slots_in(term.inner)
+def take_apart(wrapper: Wrapper) -> tuple[Shape, list[Slot]]:
+    shape, slots, waiting = [], [], list(reversed(wrapper))
+    while waiting:
+        term = waiting.pop()
+        shape.append((term.label, len(term.inner), term.optional, term.repeated))
+        slots += [term.slot] if term.slot else []
+        waiting += reversed(term.inner)
+    return tuple(shape), slots
 
 
-def render(wrapper: Wrapper) -> str:
-    """The expression as text, such as `<h1>#field</h1>(<p>#field</p>)+`."""
-
-    def of_term(term: Term) -> str:
-        if term.slot:
-            body = "#field" if term.slot.constant is None else "#constant"
-        elif term.label == GROUP:
-            body = render(term.inner)
-        else:
-            body = f"<{term.label}>{render(term.inner)}</{term.label.split()[0]}>"
-        quantifier = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
-        return f"({body}){quantifier}" if quantifier else body
-
-    return "".join(map(of_term, wrapper))
+def assemble(shape: Shape, slots: Sequence[Slot], filled: bool = False) -> Wrapper:
+    later, slots = [], reversed(slots)
+    for label, n_inner, optional, repeated in reversed(shape):
+        inner = tuple(later.pop() for _ in range(n_inner))
+        later.append(Term(label, inner, None if inner else next(slots), optional, repeated, filled))
+    return tuple(reversed(later))
 
 
 def dumps(wrapper: Wrapper) -> str:
-    return json.dumps(wrapper, separators=(",", ":"))
+    return json.dumps(take_apart(wrapper), separators=(",", ":"))
 
 
 def loads(text: str) -> Wrapper:
-    def revive(terms: list) -> Wrapper:
-        return tuple(
-            Term(label, revive(inner), slot and Slot(*slot[:4]), *flags) for label, inner, slot, *flags in terms
-        )
+    shape, slots = json.loads(text)
+    return assemble(shape, [Slot(*slot[:5]) for slot in slots])
 
-    return revive(json.loads(text))
 
+def render(wrapper: Wrapper) -> str:
+    """The expression as text, such as `<h1>#field</h1>(<p>#field</p>)+`."""
+    parts, waiting = [], list(reversed(wrapper))
+    while waiting:
+        if isinstance(term := waiting.pop(), str):
+            parts.append(term)
+            continue
+        pieces = ["#field" if term.slot.text is None else "#constant"] if term.slot else term.inner
+        if term.inner and not term.is_group:
+            pieces = [f"<{term.label}>", *pieces, f"</{term.label.split()[0]}>"]
+        if quantifier := ("", "?", "+", "*")[term.optional + 2 * term.repeated]:
+            pieces = ["(", *pieces, ")", quantifier]
+        waiting += reversed(pieces)
+    return "".join(parts)
+
+
+def _run(descent: _Descent):
+    calls, result = [descent], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as end:
+            calls.pop()
+            result = end.value
+    return result
+
+
+def _merge(ours: Wrapper, theirs: Wrapper) -> _Descent:
+    if is_same := _labels(ours) == _labels(theirs):
+        pairs = zip(ours, theirs)
+    else:
+        pairs = _align(_find_single_turns(ours, theirs), _find_single_turns(theirs, ours), (_opening, _label))
+    merged = []
+    for a, b in pairs:
+        merged.append((yield from _unify(a, b)) if a and b else (a or b)._replace(optional=True))
+    return tuple(merged) if is_same else (yield _loosened(merged))
+
+
+def _unify(a: Term, b: Term) -> _Descent:
+    inner, slot = ((), a.slot.joined(b.slot)) if a.slot else ((yield _merge(a.inner, b.inner)), None)
+    return Term(a.label, inner, slot, a.optional or b.optional, a.repeated or b.repeated, a.filled or b.filled)
+
+
+def _unify_all(terms: Sequence[Term]) -> _Descent:
+    if not (middle := len(terms) // 2):
+        return terms[0]
+    return (yield _unify((yield _unify_all(terms[:middle])), (yield _unify_all(terms[middle:]))))
+
+
+def _loosened(terms: list[Term]) -> _Descent:
+    """Turn a long run of optional terms with few labels into `(a?b?c?)*`.
+
+    Headings, paragraphs and lists follow one another in any order, and spelling out all orders would never end.
+    """
+    result = []
+    for optional, run in groupby(terms, lambda term: term.optional):
+        run, alike = list(run), {}
+        waiting = list(reversed(run)) if optional else []
+        while waiting:
+            if (term := waiting.pop()).is_group:
+                waiting += reversed(term.inner)
+            else:
+                alike.setdefault(term.label, []).append(term)
+        if optional and (len(run) > 2 * len(alike) or len(run) > 1 and _ANY_ORDER in _labels(run)):
+            inner = []
+            for label in sorted(alike):
+                inner.append((yield _unify_all(alike[label]))._replace(optional=True))
+            run = [Term(_ANY_ORDER, tuple(inner), None, True, True, any(term.filled for term in inner))]
+        result += run
+    return tuple(result)
 
-def _keys(terms: Wrapper | list[Term]) -> list:
-    """What must be equal for terms to be aligned."""
-    return [_keys(term.inner) if term.label == GROUP else term.label for term in terms]
 
+def _label(term: Term) -> str:
+    return term.label
 
-def _unify(a: Term, b: Term) -> Term:
-    slot = a.slot and a.slot.joined(b.slot)
-    return Term(a.label, merge(a.inner, b.inner), slot, a.optional or b.optional, a.repeated or b.repeated)
 
+def _labels(terms: Sequence[Term]) -> list[str]:
+    return [term.label for term in terms]
 
-def _unify_all(terms: list[Term]) -> Term:
-    middle = len(terms) // 2
-    return _unify(_unify_all(terms[:middle]), _unify_all(terms[middle:])) if middle else terms[0]
+
+def _opening(term: Term) -> Hashable:
+    """Boxes without a name are told apart by what they begin with."""
+    return (term.label, term.inner[0].label) if term.label in ("div", "td") else term.label
 
 
 def _fold_repeats(terms: list[Term]) -> Wrapper:
-    for size in range(1, min(_LONGEST_GROUP, len(terms) // 2) + 1):
-        keys, folded, start = _keys(terms), [], 0
-        while start < len(terms):
-            stop = start + size
-            while keys[stop : stop + size] == keys[start : start + size]:
-                stop += size
-            if stop == start + size:
-                folded.append(terms[start])
-                start += 1
-            else:
-                turn = tuple(_unify_all(terms[start + place : stop : size]) for place in range(size))
-                folded.append((Term(GROUP, turn) if size > 1 else turn[0])._replace(repeated=True))
-                start = stop
-        terms = folded
+    """Fold the shortest repeats first, as folding them can make longer stretches equal."""
+    keys, period = list(map(_opening, terms)), 1
+    while 2 * period <= len(terms):
+        stretches = list(tandem_repeats(keys, period))
+        for start, stop in reversed(stretches):
+            turn = [_run(_unify_all(terms[start + place : stop : period])) for place in range(period)]
+            terms[start:stop] = [(_group(turn) if period > 1 else turn[0])._replace(repeated=True)]
+        keys, period = (list(map(_opening, terms)), 1) if stretches else (keys, period + 1)
     return tuple(terms)
 
 
+def _group(turn: Sequence[Term]) -> Term:
+    return Term(f"({','.join(_labels(turn))})", tuple(turn), filled=any(term.filled for term in turn))
+
+
 def _find_single_turns(terms: Wrapper, other: Wrapper) -> Wrapper:
     """Group the runs of terms that the other side has as a repeated group."""
-    for turn in (_keys(term.inner) for term in other if term.label == GROUP):
-        for start in range(len(terms)):
-            if _keys(run := terms[start : start + len(turn)]) == turn:
-                terms = (*terms[:start], Term(GROUP, run), *terms[start + len(turn) :])
-    return terms
-
-
-def _align(ours: Wrapper, theirs: Wrapper) -> Iterator[tuple[Term | None, Term | None]]:
-    """Pair equal terms in order, longest runs first; a term without a partner is paired with None."""
-    matcher = SequenceMatcher(None, *([str(key) for key in _keys(side)] for side in (ours, theirs)))
-    for change, a_start, a_stop, b_start, b_stop in matcher.get_opcodes():
-        if change == "equal":
-            yield from zip(ours[a_start:a_stop], theirs[b_start:b_stop])
-        else:
-            yield from ((term, None) for term in ours[a_start:a_stop])
-            yield from ((None, term) for term in theirs[b_start:b_stop])
+    turns = dict.fromkeys(tuple(_labels(term.inner)) for term in other if term.is_group and term.label != _ANY_ORDER)
+    labels, grouped, start = tuple(_labels(terms)), [], 0
+    sizes = sorted({len(turn) for turn in turns}, reverse=True)
+    while start < len(terms):
+        size = next((size for size in sizes if labels[start : start + size] in turns), 0)
+        grouped.append(_group(terms[start : start + size]) if size else terms[start])
+        start += size or 1
+    return tuple(grouped)
+
+
+def _align(ours: Wrapper, theirs: Wrapper, keys: Sequence[Callable]) -> Iterator[tuple[Term | None, Term | None]]:
+    """Pair terms in order by the first key, and those left between them by the next. The rest is paired with None."""
+    if not (keys and ours and theirs):
+        yield from [*((term, None) for term in ours), *((None, term) for term in theirs)]
+        return
+    a_done = b_done = 0
+    for a, b in common_subsequence(list(map(keys[0], ours)), list(map(keys[0], theirs))):
+        yield from _align(ours[a_done:a], theirs[b_done:b], keys[1:])
+        yield ours[a], theirs[b]
+        a_done, b_done = a + 1, b + 1
+    yield from _align(ours[a_done:], theirs[b_done:], keys[1:])
