@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, documents, labels, words
 from yieldmill.llm import queries
 from yieldmill.llm.arrays import Ragged
-from yieldmill.llm.factorization import FactorizationMachine
-from yieldmill.llm.quality import FourierFeatures, fit_quality, isotonic
+from yieldmill.llm.factorization import FactorizationMachine, fit_machine
+from yieldmill.llm.quality import FourierFeatures, _statistics, fit_quality, isotonic
 from yieldmill.llm.scoring import is_held_out, keep_below, score_documents
 from yieldmill.llm.statistics import text_statistics
 from yieldmill.llm.tables import training_labels
@@ -69,6 +69,16 @@ def test_quality_is_learnt_and_calibrated_to_noisy_labels(spark):
     assert model(pa.array([text for text, label in examples[:500] if label])).mean() == pytest.approx(0.8, abs=0.04)
 
 
+def test_the_partition_summed_fit_equals_a_direct_ridge_solution(spark):
+    draw = random.Random(3)
+    examples = [(prose(draw), 1) if number % 3 else (junk(draw), 0) for number in range(300)]
+    model = fitted(spark, fit_quality, examples, n_frequencies=16, penalty=0.1)
+    texts, marks = zip(*examples)
+    design = np.vstack([model.features(_statistics(pa.array(texts))), np.sqrt(0.1) * np.eye(32)])
+    direct = np.linalg.lstsq(design, np.append(marks - np.mean(marks), np.zeros(32)))[0]
+    assert model.weights == pytest.approx(direct, abs=1e-4)
+
+
 def test_the_machine_scores_every_pair_and_its_gradients_are_right():
     draw = np.random.default_rng(0)
     machine = FactorizationMachine(0.3, draw.normal(size=5), draw.normal(size=(2, 5)))
@@ -91,6 +101,30 @@ def test_an_insult_with_a_group_is_learnt_where_weights_alone_fail(spark):
     assert accuracy(fitted(spark, fit_toxicity, examples[800:], rank=0), hard) < 0.8
 
 
+@pytest.mark.parametrize("n_words", [10, 400])
+def test_a_label_that_depends_only_on_a_pair_is_learnt(spark, n_words):
+    draw, examples = random.Random(0), []
+    for _ in range(1200):
+        insult, group = draw.randrange(2), draw.randrange(2)
+        examples.append((f"{INSULTS[insult]} {words(draw, n_words)} {GROUPS[group]}", int(insult == group)))
+    assert accuracy(fitted(spark, fit_toxicity, examples[300:]), examples[:300]) > 0.95
+
+
+def test_the_fit_gives_each_set_of_features_its_own_share_of_positive_rows():
+    sets, shares = np.array([[0, 2], [0, 3], [1, 2], [1, 3]]), np.array([0.8, 0.3, 0.1, 0.6])
+    marks = (np.arange(1000) < 1000 * shares[:, None]).ravel().astype(int)
+    machine = fit_machine(Ragged(sets.repeat(1000, axis=0).ravel(), np.arange(0, 8001, 2)), marks, 4, 4)
+    assert machine.forward(Ragged(sets.ravel(), np.arange(0, 9, 2)))[0] == pytest.approx(shares, abs=0.04)
+
+
+def test_a_term_of_two_documents_is_learnt_among_forty_thousand_commoner_ones(spark):
+    draw, common = random.Random(0), [f"{number}x" for number in range(40_000)]
+    examples = [(" ".join(draw.sample(common, 100)), 0) for _ in range(2000)]
+    examples += [(f"{text} {INSULTS[number % 4]}", 1) for number, (text, _) in enumerate(examples[:8])]
+    model = fitted(spark, fit_toxicity, examples[8:])
+    assert (model(pa.array(INSULTS)) > 10 * model(pa.array([""]))).all()
+
+
 def test_a_few_words_at_the_end_of_a_very_long_text_are_caught(spark):
     draw = random.Random(1)
     examples = [

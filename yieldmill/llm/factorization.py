@@ -6,7 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from yieldmill.llm.arrays import Ragged
+from yieldmill.llm.arrays import Ragged, spans
+
+_N_STEPS, _BATCH_ROWS = 400, 512
+_WORKING_CELLS = 1 << 20
+
+# The two lasso penalties set the parameters of idle features to exactly 0.
+_WEIGHT_LASSO, _FACTOR_LASSO, _FACTOR_RIDGE = 0.5, 0.1, 3.0
 
 
 @dataclass(frozen=True)
@@ -36,40 +42,107 @@ class FactorizationMachine:
         return errors.sum(), spread[0], np.reshape(spread[1:], self.factors.shape) - self.factors * spread[0]
 
 
-def fit_machine(
+def fit_machine(rows: Ragged, labels: np.ndarray, rank: int, n_screened: int, seed: int = 0) -> FactorizationMachine:
+    """Fit on rows of distinct features, which are numbered from 0 without gaps.
+
+    Thousands of neutral features, and millions of their pairs, would drown the few telling ones. So parameters are
+    penalized the less, the more evidence there is that their feature matters, alone or in a pair. What the first fit
+    leaves unexplained is searched for pairs that tell although neither half does. That needs frequent features, and
+    all pairs of the `n_screened` most frequent are tried.
+    """
+    n_rows, n_positive = np.zeros((2, rows.values.max(initial=-1) + 1), np.float32)
+    for start, stop in spans(rows.lengths, _WORKING_CELLS):
+        part = rows.slice(start, stop)
+        np.add.at(n_rows, part.values, np.float32(1))
+        np.add.at(n_positive, part.values, np.repeat(labels[start:stop].astype(np.float32), part.lengths))
+    base_rate = float(labels.sum() + 1) / (len(labels) + 2)
+    scales = 0.05 + np.clip(_evidence(n_rows, n_positive, base_rate) / 2 - 1, 0, 2)
+    machine = _descend(rows, labels, n_rows, scales, scales, rank, seed)
+
+    paired = _in_telling_pairs(machine, rows, labels, np.argsort(-n_rows, kind="stable")[: n_screened if rank else 0])
+    if not len(paired):
+        return machine
+    factor_scales = scales.copy()
+    factor_scales[paired] = np.maximum(scales[paired], 1)
+    # From another start, in case it was a poor local optimum that left those pairs unexplained.
+    return _descend(rows, labels, n_rows, scales, factor_scales, rank, seed + 1)
+
+
+def _evidence(n_rows: np.ndarray, n_positive: np.ndarray, base_rate: float) -> np.ndarray:
+    """By how many standard errors each feature leans to a label."""
+    sides = (n_positive, base_rate), (n_rows - n_positive, 1 - base_rate)
+    return np.sqrt(np.maximum(sum(2 * n * np.log(np.maximum(n, 1) / (n_rows * rate)) for n, rate in sides), 0))
+
+
+def _in_telling_pairs(
+    machine: FactorizationMachine, rows: Ragged, labels: np.ndarray, screened: np.ndarray
+) -> np.ndarray:
+    """The features of those pairs that go with the machine's errors more than any of so many would by chance."""
+    width = len(screened)
+    columns = np.full(len(machine.weights), width, np.int32)
+    columns[screened] = np.arange(width)
+    parts = list(spans(rows.lengths + width, _WORKING_CELLS))
+
+    def presence(part: Ragged) -> np.ndarray:
+        matrix = np.zeros((len(part), width + 1), np.float32)
+        matrix[part.rows, columns[part.values]] = 1
+        return matrix[:, :width]
+
+    shares = sum(presence(rows.slice(*span)).sum(axis=0) / len(rows) for span in parts)
+    sums, variances = np.zeros((2, width, width), np.float32)
+    for start, stop in parts:
+        part = rows.slice(start, stop)
+        centred, chances = presence(part) - shares, machine.forward(part)[0].astype(np.float32)
+        errors = labels[start:stop].astype(np.float32) - chances
+        sums += centred.T * errors @ centred
+        variances += centred.T**2 * np.maximum(errors**2, chances * (1 - chances)) @ centred**2
+    np.fill_diagonal(sums, 0)
+    return screened[(sums**2 > 4 * np.log(width + 2) * variances).any(axis=1)]
+
+
+def _descend(
     rows: Ragged,
     labels: np.ndarray,
-    values: np.ndarray,
+    n_rows: np.ndarray,
+    weight_scales: np.ndarray,
+    factor_scales: np.ndarray,
     rank: int,
-    weight_penalty: float = 0.5,
-    factor_penalty: float = 3.0,
-    n_steps: int = 400,
-    batch_rows: int = 512,
-    seed: int = 0,
+    seed: int,
 ) -> FactorizationMachine:
-    """Fit by AdaGrad on random batches, with a lasso penalty on the weights and a ridge penalty on the factors.
+    """AdaGrad on random batches. Parameters are learnt, and penalized, in units of their scales.
 
-    A feature that is present has its entry of `values` as its value; the result has those multiplied in.
+    A step moves only the features of its batch, each with the share of its penalty that its rows there stand for.
     """
-    random, batch_rows = np.random.default_rng(seed), min(batch_rows, len(rows))
+    random, batch_rows = np.random.default_rng(seed), min(_BATCH_ROWS, len(rows))
     bias = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 2)))
-    weights, factors = np.zeros(len(values)), random.normal(0, 0.05, (rank, len(values)))
-    bias_squares, weight_squares, factor_squares = 1.0, np.ones(len(values)), np.ones(len(values))
-    for _ in range(n_steps if len(rows.values) else 0):
-        batch, share = random.choice(len(rows), batch_rows, replace=False), batch_rows / len(rows)
-        machine = FactorizationMachine(bias, weights * values, factors * values)
-        of_bias, of_weights, of_factors = machine.gradients(rows.take(batch), labels[batch])
-        of_weights, of_factors = of_weights * values, of_factors * values
+    weights, factors = np.zeros_like(n_rows), random.standard_normal((rank, len(n_rows)), np.float32)
+    factors *= 0.05
+    bias_squares, weight_squares, factor_squares = 1.0, np.ones_like(n_rows), np.ones_like(n_rows)
+    for _ in range(_N_STEPS if len(rows.values) else 0):
+        chosen = random.choice(len(rows), batch_rows, replace=False)
+        batch = rows.take(chosen)
+        met, places, counts = np.unique(batch.values, return_inverse=True, return_counts=True)
+        shares, weight_scale, factor_scale = counts / n_rows[met], weight_scales[met], factor_scales[met]
+        machine = FactorizationMachine(bias, weights[met] * weight_scale, factors[:, met] * factor_scale)
+        of_bias, of_weights, of_factors = machine.gradients(batch.with_values(places), labels[chosen])
+        of_weights, of_factors = of_weights * weight_scale, of_factors * factor_scale
 
         bias_squares += of_bias**2
         bias -= 0.5 * of_bias / np.sqrt(bias_squares)
 
-        weight_squares += of_weights**2
-        rates = 0.5 / np.sqrt(weight_squares)
-        weights -= rates * of_weights
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates * weight_penalty * share, 0)
+        weight_squares[met] += of_weights**2
+        rates = 0.5 / np.sqrt(weight_squares[met])
+        moved = weights[met] - rates * of_weights
+        weights[met] = _shrunk(moved, np.abs(moved), rates * shares * _WEIGHT_LASSO)
+
+        factor_squares[met] += (of_factors**2).sum(axis=0) / max(rank, 1)
+        rates = 0.2 / np.sqrt(factor_squares[met])
+        moved = (factors[:, met] - rates * of_factors) / (1 + rates * shares * _FACTOR_RIDGE)
+        factors[:, met] = _shrunk(moved, np.sqrt((moved**2).sum(axis=0)), rates * shares * _FACTOR_LASSO)
+    weights *= weight_scales
+    factors *= factor_scales
+    return FactorizationMachine(bias, weights, factors)
+
 
-        factor_squares += (of_factors**2).sum(axis=0) / max(rank, 1)
-        rates = 0.2 / np.sqrt(factor_squares)
-        factors = (factors - rates * of_factors) / (1 + rates * factor_penalty * share)
-    return FactorizationMachine(bias, weights * values, factors * values)
+def _shrunk(values: np.ndarray, sizes: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return values * (1 - by / np.maximum(sizes, by))

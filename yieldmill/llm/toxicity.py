@@ -13,21 +13,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldmill.llm.arrays import Ragged, positions_in
+from yieldmill.llm.arrays import Ragged, positions_in, sorted_distinct
 from yieldmill.llm.factorization import FactorizationMachine, fit_machine
 from yieldmill.llm.frames import binary_labels, ids_and_texts
 from yieldmill.llm.words import count_distinct, hashes_of, split_terms, text_chunks
-from yieldmill.session import staged
 
 _STEM_LETTERS = 4
-_FEWEST_DOCUMENTS = 3
+_BUCKET_BITS = 24
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The sorted buckets whose parameters are not all 0, and the machine over just those."""
+
     features: np.ndarray
     machine: FactorizationMachine
 
@@ -40,7 +41,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rank: int = 4,
-    max_features: int = 1 << 14,
+    n_screened: int = 1024,
     max_examples: int = 50_000,
     max_text_bytes: int = 96 << 20,
     seed: int = 0,
@@ -48,32 +49,29 @@ def fit_toxicity(
     """Learn from the documents that have a `label` of 0 or 1; `scoring.score_documents` applies the model.
 
     The fit uses a random sample of at most `max_examples` labelled documents with at most `max_text_bytes` of text,
-    each of them whole. Copies count once. Without labels every text scores 1/3, so that none is rejected.
-    """
-    examples = _examples(_sample(ids_and_texts(docs), binary_labels(labels), max_examples, max_text_bytes, seed))
-    chosen = _choose_features(examples, max_features)
-    features = chosen["feature"].to_numpy()
-
-    def renumber(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = _known(Ragged.from_lists(batch["features"]), features)
-            yield batch.set_column(2, "features", known.with_values(known.values.astype(number_type)).to_binary())
+    each of them whole. Copies count once, and a document with both labels is toxic. Without labels, as in an empty
+    table, every text scores 1/3, so that none is rejected.
 
-    number_type = np.min_scalar_type(len(features))
-    sample = examples.mapInArrow(renumber, "digest long, label int, features binary").toArrow()
-    sample = sample.sort_by([("digest", "ascending"), ("label", "ascending")])
-    # Thousands of neutral terms would drown the few telling ones, so a feature's value grows with its evidence.
-    values = 0.05 + np.clip(chosen["evidence"].to_numpy() / 2 - 1, 0, 2)
-    rows = Ragged.from_binary(sample["features"], number_type)
-    return ToxicityModel(features, fit_machine(rows, sample["label"].to_numpy(), values, rank, seed=seed))
+    Every term, however rare, is hashed to one of 2**24 buckets, and each bucket has a weight and `rank` factors.
+    `n_screened` leaves out none; see `fit_machine`.
+    """
+    rows, marks = _examples(_sample(ids_and_texts(docs), binary_labels(labels), max_examples, max_text_bytes, seed))
+    # A bucket that no example has would stay at 0, so only the others are numbered; in place, to save memory.
+    buckets = sorted_distinct(rows.values)
+    for part in np.array_split(rows.values, 64):
+        part[:] = np.searchsorted(buckets, part)
+    machine = fit_machine(rows, marks, rank, n_screened, seed)
+    used = (machine.weights != 0) | machine.factors.any(axis=0)
+    parameters = (values[..., used].astype(float) for values in (machine.weights, machine.factors))
+    return ToxicityModel(buckets[used], FactorizationMachine(machine.bias, *parameters))
 
 
 def _features(texts: pa.Array, known: np.ndarray | None = None) -> Ragged:
-    """Each text's distinct 31-bit hashes of terms and of their first letters, or their places among those `known`."""
+    """Each text's distinct buckets of terms and of their first letters, or their places among those `known`."""
     terms = split_terms(texts)
     stems = pc.utf8_slice_codeunits(terms.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
     hashes = np.column_stack([hashes_of(terms.vocabulary), ~hashes_of(stems.dictionary)[stems.indices.to_numpy()]])
-    per_term = Ragged((hashes.ravel() >> 33).astype(np.int32), np.arange(len(hashes) + 1) * 2)
+    per_term = Ragged((hashes.ravel() >> 64 - _BUCKET_BITS).astype(np.int32), np.arange(len(hashes) + 1) * 2)
     return count_distinct(terms.texts.expand(per_term if known is None else _known(per_term, known)))[0]
 
 
@@ -91,27 +89,16 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_text_byte
     return docs.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "doc_id").select("text", "label")
 
 
-def _examples(sample: DataFrame) -> DataFrame:
+def _examples(sample: DataFrame) -> tuple[Ragged, np.ndarray]:
+    """The buckets and labels of the distinct examples, in an order that doesn't depend on their partitioning."""
+
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             found = _features(chunk["text"])
-            yield pa.record_batch({"label": chunk["label"], "features": found.to_lists().cast(pa.list_(pa.int32()))})
-
-    described = sample.mapInArrow(describe, "label int, features array<int>")
-    return staged(described.select(F.xxhash64("features").alias("digest"), "label", "features").distinct())
-
-
-def _choose_features(examples: DataFrame, max_features: int) -> pa.Table:
-    """The features with the most `evidence`, in standard errors, of leaning to a label, and the commonest ones."""
-    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    base_rate = ((n_toxic or 0) + 1) / (n_examples + 2)
-    held = examples.select("label", F.explode("features").alias("feature")).groupBy("feature")
-    counts = held.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where(F.col("n") >= _FEWEST_DOCUMENTS)
-
-    def surprise(seen: Column, rate: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (F.col("n") * rate))).otherwise(0.0)
+            packed = found.with_values(found.values.astype(np.int32)).to_binary()
+            yield pa.record_batch({"label": chunk["label"], "features": packed})
 
-    deviance = 2 * (surprise(F.col("toxic"), base_rate) + surprise(F.col("n") - F.col("toxic"), 1 - base_rate))
-    counts = staged(counts.withColumn("evidence", F.sqrt(F.greatest(deviance, F.lit(0.0)))))
-    telling, common = (counts.orderBy(F.desc(by), "feature").limit(max_features // 2) for by in ("evidence", "n"))
-    return telling.union(common).select("feature", "evidence").distinct().toArrow().sort_by("feature")
+    described = sample.mapInArrow(describe, "label int, features binary").distinct()
+    examples = described.toArrow().sort_by([("features", "ascending"), ("label", "ascending")])
+    rows, marks = Ragged.from_binary(examples["features"], np.int32), examples["label"].to_numpy()
+    return rows.with_values(rows.values.copy()), marks
