@@ -1,11 +1,14 @@
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, words
+from tests.support import stored
 from yieldmill.llm import queries
 from yieldmill.llm.packing import difference, fit_windows, pack_sequences, with_padded_ids
 from yieldmill.llm.tables import tokenizer_file
@@ -23,14 +26,32 @@ def test_differencing_gives_the_textbook_partitions():
 
 def test_the_window_count_rises_when_capacity_is_exceeded():
     sizes = np.array([8, 7, 6, 5, 4])
-    assert loads(sizes, fit_windows(sizes, 16)) == [14, 16]
-    assert loads(sizes, fit_windows(sizes, 15)) == [8, 11, 11]
+    assert loads(sizes, fit_windows(sizes, 16, max_padding=1).windows) == [14, 16]
+    assert loads(sizes, fit_windows(sizes, 15, max_padding=1).windows) == [8, 11, 11]
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 100), min_size=1, max_size=200))
-def test_no_window_overflows_or_stays_empty(sizes):
-    assert all(0 < load <= 100 for load in loads(sizes, fit_windows(np.array(sizes), 100)))
+@given(st.lists(st.integers(1, 250), min_size=1, max_size=200), st.sampled_from([0, 0.015, 1]))
+def test_no_window_overflows_or_stays_empty_and_their_number_is_near_the_least_possible(sizes, max_padding):
+    pieces = fit_windows(np.array(sizes), 100, max_padding)
+    found = loads(pieces.lengths, pieces.windows)
+    assert all(0 < load <= 100 for load in found)
+    assert len(found) == -(-sum(sizes) // 100) or sum(sizes) >= (1 - max_padding) * 100 * len(found) - 1e-6
+    covered = [(item, place) for item, start, n, _ in zip(*pieces) for place in range(start, start + n)]
+    assert covered == [(item, place) for item, size in enumerate(sizes) for place in range(size)]
+
+
+@pytest.mark.parametrize(("least", "most"), [(2049, 2300), (1366, 1500), (2049, 4000), (3000, 3000)])
+def test_documents_of_awkward_lengths_are_cut_until_they_need_little_padding(least, most):
+    sizes = np.random.default_rng(0).integers(least, most + 1, 800)
+    pieces = fit_windows(sizes, 4096)
+    assert sizes.sum() > 0.98 * 4096 * (pieces.windows.max() + 1) and len(pieces.items) < 2 * len(sizes)
+
+
+def test_documents_that_fit_well_are_not_cut_and_equal_ones_are_merged_in_their_order():
+    sizes = np.random.default_rng(0).integers(1, 1000, 2000)
+    assert fit_windows(sizes, 4096).lengths.tolist() == sizes.tolist()
+    assert difference(np.full(4, 5), 2).tolist() == [1, 0, 0, 1]
 
 
 def test_every_id_lies_in_exactly_one_piece(spark, token_ids):
@@ -45,7 +66,7 @@ def test_every_id_lies_in_exactly_one_piece(spark, token_ids):
         (1, "a " * 255),
     ]
     rows += [(number, words(draw, draw.randrange(150))) for number in range(2, 300)]
-    packed = pack_sequences(documents(spark, rows), tokenizer_file(), 2, capacity=256, pool_windows=40)
+    packed = pack_sequences(documents(spark, rows), tokenizer_file(), 2, capacity=256, pool_windows=40, max_padding=1)
     sequences = with_padded_ids(packed, pad_id=9, capacity=256).collect()
 
     expected = Counter()
@@ -68,3 +89,14 @@ def test_an_empty_table_gives_no_sequences(spark):
 def test_the_query_needs_little_padding(spark, data_dir):
     sizes = [size for _, size in queries.packed_pieces(spark, data_dir).groupBy("sequence_id").sum("length").collect()]
     assert max(sizes) <= 4096 and sum(sizes) > 0.98 * 4096 * len(sizes)
+
+
+def test_the_querys_pieces_have_the_checksums_of_the_librarys_ids(spark, data_dir, token_ids):
+    ids = {doc["doc_id"]: np.array([*token_ids(doc["text"]), 2], "<u4") for doc in stored(data_dir, "documents")}
+    done = Counter()
+    for piece in sorted(queries.packed_pieces(spark, data_dir).collect()):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        done[piece.doc_id] += piece.length
+    assert done == {doc_id: len(own) for doc_id, own in ids.items()}

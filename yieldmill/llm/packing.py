@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldmill.llm.arrays import Ragged, offsets_of, ranges, run_offsets
+from yieldmill.llm.arrays import Ragged, best_per_group, offsets_of, ranges, run_offsets
 from yieldmill.llm.frames import ids_and_texts
 from yieldmill.llm.tokens import SharedTokenizer, pooled
 
@@ -23,21 +23,29 @@ _SEQUENCES = f"sequence_id long, n_tokens long, pieces array<struct<{_PIECE}>>"
 
 
 def pack_sequences(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, pool_windows: int = 512
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 4096,
+    pool_windows: int = 512,
+    max_padding: float = 0.015,
 ) -> DataFrame:
     """Sequences of at most `capacity` tokens that together hold every id of every document exactly once.
 
     Each has a unique `sequence_id`, `n_tokens`, and its `pieces` in order. A piece is `length` of the `doc_tokens`
     ids of document `doc_id`, from `start` on; it lies at `offset` in the sequence, and its `ids` are little-endian
-    unsigned 32-bit numbers. Only documents longer than `capacity` are cut.
+    unsigned 32-bit numbers. Documents longer than `capacity` are cut; others only as far as it takes to keep the
+    padding of a pool within the share `max_padding`, or within one sequence.
 
     Neighbouring rows are packed in pools of about `pool_windows` sequences, so nothing is shuffled and the order of
     a mixture survives from pool to pool. A task that is run again gives the same sequences if its rows come in the
     same order, as those of files and of sorted data do. Every row is a document of its own, even with a null or
-    repeated id, and a null or empty text is `end_id` alone.
+    repeated id, and a null or empty text is `end_id` alone. Of pieces of one size, the earlier is merged first.
+    Other columns are ignored, and an empty table gives no sequences.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file, end_id)
-    return ids_and_texts(docs).mapInArrow(partial(_pack_partition, tokenizer, capacity, pool_windows), _SEQUENCES)
+    pack = partial(_pack_partition, tokenizer, capacity, pool_windows, max_padding)
+    return ids_and_texts(docs).mapInArrow(pack, _SEQUENCES)
 
 
 def with_padded_ids(sequences: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -49,15 +57,40 @@ def with_padded_ids(sequences: DataFrame, pad_id: int, capacity: int = 4096) ->
     return sequences.withColumn("ids", F.concat(joined, padding))
 
 
-def fit_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each item. The number of windows starts at its lower bound and rises until none overflows."""
-    n_windows = max(-(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
+class Pieces(NamedTuple):
+    """For each piece, in order: the item that it is cut from, its start there, its length and its window."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    windows: np.ndarray
+
+
+def fit_windows(sizes: np.ndarray, capacity: int, max_padding: float = 0.015) -> Pieces:
+    """Deal items into windows by differencing.
+
+    The number of windows starts at its lower bound and rises whenever one overflows. Once a further rise would pad more
+    than `max_padding`, the longest piece of each overflowing window loses the excess as a piece of its own instead.
+    Such small pieces are what the next differencing evens the windows out with.
+    """
+    offsets, n_parts = offsets_of(sizes), -(-sizes // capacity)
+    cuts = np.append(np.repeat(offsets[:-1], n_parts) + ranges(np.zeros_like(sizes), n_parts) * capacity, offsets[-1])
+    n_windows = -(-int(offsets[-1]) // capacity)
     while True:
-        windows = difference(sizes, n_windows)
-        excess = int(np.maximum(np.bincount(windows, sizes) - capacity, 0).sum())
-        if not excess:
-            return windows
-        n_windows += -(-excess // capacity)
+        lengths = np.diff(cuts)
+        full = lengths == capacity
+        windows = np.cumsum(full) - 1
+        windows[~full] = full.sum() + difference(lengths[~full], n_windows - int(full.sum()))
+        excess = np.maximum(np.bincount(windows, lengths).astype(int) - capacity, 0)
+        if not excess.any():
+            items = np.searchsorted(offsets, cuts[:-1], "right") - 1
+            return Pieces(items, cuts[:-1] - offsets[items], lengths, windows)
+        more = np.arange(n_windows, n_windows + -(-excess.sum() // capacity)) + 1
+        if len(allowed := more[more * capacity * (1 - max_padding) <= offsets[-1]]):
+            n_windows = int(allowed[-1])
+        else:
+            longest = best_per_group(windows, lengths, np.arange(len(lengths)), 1)
+            cuts = np.union1d(cuts, cuts[longest + 1] - np.minimum(excess, lengths[longest] // 2))
 
 
 class _Partial(NamedTuple):
@@ -97,24 +130,17 @@ def difference(sizes: np.ndarray, n_windows: int) -> np.ndarray:
 
 
 def _pack_partition(
-    tokenizer: SharedTokenizer, capacity: int, pool_windows: int, batches: Iterable[pa.RecordBatch]
+    tokenizer: SharedTokenizer, capacity: int, pool_windows: int, max_padding: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() << 32
     for doc_ids, ids in pooled(tokenizer.encode(batches), pool_windows * capacity, max_rows=1 << 17):
-        sequences = _pack_pool(doc_ids, ids, capacity, next_id)
+        sequences = _pack_pool(doc_ids, ids, fit_windows(ids.lengths, capacity, max_padding), next_id)
         next_id += len(sequences)
         yield sequences
 
 
-def _pack_pool(doc_ids: pa.Array, ids: Ragged, capacity: int, first_id: int) -> pa.RecordBatch:
-    n_pieces = -(-ids.lengths // capacity)
-    docs, starts = np.repeat(np.arange(len(ids)), n_pieces), ranges(np.zeros(len(ids), int), n_pieces) * capacity
-    lengths = np.minimum(ids.lengths[docs] - starts, capacity)
-
-    full = lengths == capacity
-    windows = np.cumsum(full) - 1
-    windows[~full] = full.sum() + fit_windows(lengths[~full], capacity)
-
+def _pack_pool(doc_ids: pa.Array, ids: Ragged, fitted: Pieces, first_id: int) -> pa.RecordBatch:
+    docs, starts, lengths, windows = fitted
     # Windows follow their first piece, which keeps them from being sorted by what they hold.
     first_pieces = np.unique(windows, return_index=True)[1]
     order = np.argsort(first_pieces[windows], kind="stable")
