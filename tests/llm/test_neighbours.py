@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents
 from yieldmill.llm import queries
 from yieldmill.llm.hilbert import hilbert_index
-from yieldmill.llm.neighbours import nearest_neighbours
+from yieldmill.llm.neighbours import bands, nearest_neighbours
 from yieldmill.llm.tables import read_table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -53,6 +53,23 @@ def test_a_window_measured_on_few_queries_holds_for_the_others(spark):
     assert recall(found, compare_all_vectors(rows, 5)) > 0.92
 
 
+def test_each_length_of_vector_is_searched_among_its_own(spark):
+    draw = np.random.default_rng(2)
+    rows = [(number, draw.normal(size=3 if number % 3 else 8).tolist()) for number in range(300)]
+    found = nearest_neighbours(documents(spark, rows, schema=SCHEMA), F.col("vec_id") % 10 == 0)
+    short, long = (compare_all_vectors([row for row in rows if len(row[1]) == width], 10) for width in (3, 8))
+    assert recall(found, short | long) > 0.9
+
+
+@pytest.mark.parametrize("window", [0, 5, 105, 2000])
+def test_a_query_is_multiplied_with_its_window_and_little_more(window):
+    places, origins = np.arange(1000, 5096), np.sort(np.random.default_rng(0).integers(0, 7000, 900))
+    multiplied, due = np.zeros((len(origins), len(places)), int), np.abs(origins[:, None] - places) <= window
+    for block in bands(origins, places, window):
+        multiplied[block] += 1
+    assert (multiplied[due] == 1).all() and (multiplied.sum(axis=1) <= due.sum(axis=1) + window // 8).all()
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     rows = [(number, [1.0, 0.0]) for number in range(100, 400)] + [(7, [1e300, 1e300]), (7, [1e300, 1e300])]
     rows += [

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmill.llm.arrays import best_per_group, lists_of, matrix_of
+from yieldmill.llm.arrays import best_per_group, lists_of, matrix_of, run_offsets
 from yieldmill.llm.hilbert import Curves
+from yieldmill.operators.merge import stack
 from yieldmill.operators.ordered import OrderedGroups
 from yieldmill.session import staged
 
@@ -44,34 +46,54 @@ def nearest_neighbours(
     the narrowest that finds the share `recall` of the true neighbours of `sample_size` queries. The grid of the
     curves is fitted on a sample of that size too.
 
-    Rows without an id take no part, nor do vectors that are null, all zero, hold a null or non-finite component or
-    have another length than most. Of rows that share an id, the one with the greatest vector counts.
+    Rows without an id take no part, nor do vectors that are null, all zero, or hold a null or non-finite component.
+    Vectors of different lengths have no cosine, so each length is searched on its own. Of rows that share an id, the
+    one with the greatest vector counts. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows, width = _usable(vectors, is_query)
-    if not width:
-        return vectors.sparkSession.createDataFrame([], _RESULT)
-    points = staged(_points(rows, k))
-    curves = Curves.fit(_units(_sample(points, sample_size, seed)["embedding"], width), n_curves, seed)
-    places = staged(_places(points, curves, width))
-    if window is None:
-        probes = _sample(points.where("asks"), sample_size, seed)
-        window = _window_for(recall, _exact_hits(points, probes, width, k + 1), places)
-    hits = _best(_window_hits(points, places, window, segment_size, width, k + 1).distinct(), "query", "point", k + 1)
 
+    def search(width: int) -> DataFrame:
+        rows = usable.where(F.size("embedding") == width)
+        points = staged(_points(rows, k))
+        curves = Curves.fit(_units(_sample(points, sample_size, seed)["embedding"], width), n_curves, seed)
+        places = staged(_places(points, curves, width))
+        if (reach := window) is None:
+            probes = _sample(points.where("asks"), sample_size, seed)
+            reach = _window_for(recall, _exact_hits(points, probes, width, k + 1), places)
+        hits = _window_hits(points, places, reach, segment_size, width, k + 1).distinct()
+        return _answers(rows, points, _best(hits, "query", "point", k + 1), k)
+
+    usable = _usable(vectors, is_query)
+    widths = usable.where("asks").select(F.size("embedding")).distinct().collect()
+    found = [search(width) for (width,) in widths]
+    return stack(*found) if found else vectors.sparkSession.createDataFrame([], _RESULT)
+
+
+def bands(origins: np.ndarray, places: np.ndarray, window: int) -> Iterator[tuple[slice, slice]]:
+    """Blocks of queries at sorted `origins`, each with the stretch of the sorted `places` that their windows cover.
+
+    A block's windows nearly coincide, so a query is multiplied with at most `window / 8` points outside its own.
+    """
+    lows, highs = np.searchsorted(places, origins - window), np.searchsorted(places, origins + window, "right")
+    for start, stop in pairwise(run_offsets((lows + highs) // (window // 8 + 1))):
+        if size := highs[stop - 1] - lows[start]:
+            for first in range(start, stop, step := max(1, _WORKING_CELLS // size)):
+                yield slice(first, min(first + step, stop)), slice(lows[start], highs[stop - 1])
+
+
+def _answers(rows: DataFrame, points: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """From hits between points to those between rows."""
     askers = rows.where("asks").selectExpr("vec_id AS query_id", "embedding").join(points, "embedding")
     found = hits.join(points.select("point", F.explode("ids").alias("vec_id")), "point")
     found = askers.selectExpr("query_id", "point AS query").join(found, "query").where("vec_id != query_id")
     return _best(found, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
 
 
-def _usable(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, int | None]:
-    """The rows that take part, with `asks` for the queries, and the length of their vectors."""
+def _usable(vectors: DataFrame, is_query: Column) -> DataFrame:
+    """The rows that take part, with `asks` for the queries."""
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    rows = staged(rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"), F.max("asks").alias("asks")))
-    width = rows.agg(F.mode(F.size("embedding"), True)).first()[0]
-    return rows.where(F.size("embedding") == width), width
+    return staged(rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"), F.max("asks").alias("asks")))
 
 
 def _points(rows: DataFrame, k: int) -> DataFrame:
@@ -141,18 +163,22 @@ def _window_hits(points: DataFrame, places: DataFrame, window: int, segment_size
 
 def _rerank(width: int, k: int, window: int | None, queries: pa.Table, members: pa.Table) -> pa.Table:
     """Each query's `k` nearest among the members, or among those within `window` places of it."""
+    if window is None:
+        blocks = bands(np.zeros(len(queries)), np.zeros(len(members)), 0)
+    else:
+        queries, members = queries.sort_by("place"), members.sort_by("place")
+        blocks = bands(queries["place"].to_numpy(), members["place"].to_numpy(), window)
     asking, offered = _units(queries["embedding"], width), _units(members["embedding"], width)
     query_ids, member_ids = queries["point"].to_numpy(), members["point"].to_numpy()
     found = [pa.table({"query": query_ids[:0], "point": member_ids[:0], "score": np.empty(0)})]
-    step = max(1, _WORKING_CELLS // max(len(offered), 1))
-    for first in range(0, len(asking) if len(offered) else 0, step):
-        rough = asking[first : first + step] @ offered.T
+    for block, band in blocks:
+        rough = asking[block] @ offered[band].T
         if window is not None:
-            origins = queries["place"].to_numpy()[first : first + step, None]
-            rough[np.abs(members["place"].to_numpy() - origins) > window] = -np.inf
-        cut = np.partition(rough, -min(k, len(offered)), axis=1)[:, -min(k, len(offered)), None]
+            origins = queries["place"][block].to_numpy()[:, None]
+            rough[np.abs(members["place"][band].to_numpy() - origins) > window] = -np.inf
+        cut = np.partition(rough, -min(k, rough.shape[1]), axis=1)[:, -min(k, rough.shape[1]), None]
         # A matrix product rounds differently from block to block, so it only shortlists, with some room.
-        asked, met = shortlist = np.array(np.nonzero(rough > cut - 1e-12)) + [[first], [0]]
+        asked, met = shortlist = np.array(np.nonzero(rough > cut - 1e-12)) + [[block.start], [band.start]]
         parts = np.array_split(shortlist, len(asked) * width // _WORKING_CELLS + 1, axis=1)
         scores = np.concatenate([(asking[ours] * offered[theirs]).sum(axis=1) for ours, theirs in parts])
         best = best_per_group(asked, scores, member_ids[met], k)
