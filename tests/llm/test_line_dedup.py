@@ -4,6 +4,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import CLASHING, documents, words
+from tests.support import stored, tuples
+from yieldmill.llm import queries
 from yieldmill.llm.line_dedup import dedup_lines
 
 
@@ -60,5 +62,11 @@ def test_odd_rows_have_their_stated_results(spark):
     assert {row[name] for row in found for name in CLASHING} == {"mine"}
 
 
+def test_the_query_equals_comparing_all_lines(spark, sample_dir):
+    expected = compare_all_lines([(doc["doc_id"], doc["text"]) for doc in stored(sample_dir, "documents")], 1)
+    found = tuples(queries.deduplicated_lines(spark, sample_dir), "doc_id", "text", "n_removed_lines", "n_chars")
+    assert found == [(*row, len(row[1])) for row in expected]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

@@ -2,9 +2,12 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents
+from yieldmill.llm import queries
 from yieldmill.llm.mixing import mix_sources, repetition_rates
+from yieldmill.llm.tables import read_table
 
 SCHEMA = "doc_id long, text string, source string"
 ROWS = [(number, "x" * 10, "web" if number < 9000 else "books") for number in range(10_000)]
@@ -32,6 +35,20 @@ def test_counts_are_poisson_and_sources_reach_their_weights(spark):
     assert sum(a.doc_id == b.doc_id for a, b in zip(mixed, mixed[1:])) < 30
 
 
+def test_the_query_gives_each_document_the_poisson_quantile_of_its_hash(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents").withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    sizes, expected = Counter(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len((doc.text or "").encode())
+    for doc in docs:
+        rate = sizes.total() / math.sqrt(sizes[doc.source]) / sum(map(math.sqrt, sizes.values()))
+        count, left = 0, doc.draw % 2**64 / 2**64
+        while (left := left - math.exp(-rate) * rate**count / math.factorial(count)) >= 0:
+            count += 1
+        expected[doc[:-1]] += count
+    assert Counter(map(tuple, queries.source_mixture(spark, data_dir).collect())) == expected
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitioning(spark):
     def order(partitions, seed):
         return mix_sources(documents(spark, ROWS[8900:9100], partitions, SCHEMA), seed=seed).select("doc_id").collect()

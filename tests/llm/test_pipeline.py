@@ -45,3 +45,12 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path, token_ids):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], set())).collect() == []
+
+
+def test_a_whole_run_carries_repeated_rows_through_every_stage(spark, tmp_path, token_ids):
+    draw = random.Random(1)
+    rows = [(number, words(draw, 50), None, "a", None) for number in range(60)]
+    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows * 3, set()))
+    drawn = Counter(row.doc_id for row in corpus_pipeline.mix(spark, frame(spark, rows, SCHEMA), "").collect())
+    expected = {number: 3 * n * (len(token_ids(rows[number][1])) + 1) for number, n in drawn.items()}
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected

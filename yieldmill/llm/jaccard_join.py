@@ -46,7 +46,8 @@ def jaccard_join(
     is quadratic in its size, whereas the components alone need no tile of rows that are already connected.
 
     A null or blank text has an empty set and links with nothing. Rows without an id are left out. Rows that repeat
-    an id are compared and returned as separate documents.
+    an id are compared and returned as separate documents. Texts are shingled whole, however long. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be 1 or more, and the threshold above 0 and at most 1.")

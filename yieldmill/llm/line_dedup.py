@@ -29,10 +29,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, count_column: str = "n_remo
     A line goes if any earlier one, kept or not, is within `max_edits` insertions, deletions or substitutions of
     characters; each edit beyond the first multiplies the work by the length of a line. Lines end at "\\n" and are
     compared without ASCII white space at their ends. Blank lines stay. Earlier means a smaller `doc_id`, null being
-    the smallest, and then a smaller line number.
+    the smallest, and then a smaller line number. All lines of up to `max_edits` characters, such as a lone brace, are
+    that close to one another, so only the first stays; for source code, set `max_edits` to 0.
 
     Every row is returned: a null text stays null, and a text that loses all lines becomes empty. Rows with the
-    same id and text are one document and get the same result; other texts under one id come in a fixed order.
+    same id and text are one document and get the same result; other texts under one id come in a fixed order. Texts and
+    lines are compared whole, however long. Other columns are handed on, and an empty table gives an empty result.
     """
     if max_edits < 0:
         raise ValueError("max_edits can't be negative.")

@@ -26,7 +26,8 @@ def mix_sources(
     hash, so neither the rows nor their order depend on partitioning or on retries.
 
     Null and empty texts have no size but are drawn like other rows of their source. Rows with the same id and text
-    draw the same count. Null ids are allowed, and null is a source like any other.
+    draw the same count. Null ids are allowed, and null is a source like any other. A very long text is drawn as often
+    as a short one, and copied whole. Other columns are handed on, and an empty table gives an empty result.
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
     # Staging gives the planner the true size of this table, so it is broadcast only if that is small.

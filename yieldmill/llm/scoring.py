@@ -17,7 +17,10 @@ _ROWS_AT_ONCE = 4096
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """Add the `score` of every row, which depends on its whole text and on nothing else."""
+    """Add the `score` of every row, which depends on its whole text, however long, and on nothing else.
+
+    Other columns are handed on, and an empty table gives an empty result.
+    """
     return docs.withColumn("score", _score(model))
 
 

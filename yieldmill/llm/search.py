@@ -47,7 +47,7 @@ def build_index(docs: DataFrame, path: str, shard_docs: int = 2048) -> Index:
     """Index every whole text in a new folder. Terms are runs of letters and digits in lower case, as 64-bit hashes.
 
     Rows without an id are left out. A null or empty text is a document of length 0 that no query finds, and a
-    repeated row is one more document.
+    repeated row is one more document. Other columns are ignored, and an empty table gives an index without hits.
     """
     if not 0 < shard_docs <= 1 << 16:
         raise ValueError("A shard holds from 1 to 65,536 documents.")

@@ -46,7 +46,7 @@ def write_tokens(
     """Make a new store at `path` from every whole text, each followed by `end_id`.
 
     A null or empty text is the end id alone. Every row is stored: rows without an id come first, and rows that
-    share an id follow one another in a fixed order.
+    share an id follow one another in a fixed order. Other columns are ignored, and an empty table makes an empty store.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file, end_id)
