@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of `documents`. What becomes of odd rows is stated by the operator that a stage calls.
+return the columns of `documents`, and hand on any others whatever their names. Every stage reads texts whole, however
+long, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -21,29 +22,45 @@ from yieldmill.session import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are more likely toxic than not.
+
+    Null and empty texts score as a text without a known term, and repeated rows stay or go together.
+    """
     return keep_below(docs, fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")), 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that held nothing else. Texts that were null or blank before stay."""
+    """Remove repeated lines, and the documents that held nothing else.
+
+    Texts that were null or blank before stay. Repeated rows are one document, so they take no lines from one another.
+    """
     removed = unused_name(docs, "removed")
     cleaned = dedup_lines(docs, count_column=removed).where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).drop(removed)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Rows without an id or without words all stay, and so do the repeats of a row that stays. A near copy that has lost
+    its shared lines to the stage before is judged by what is left of it.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that favours small sources. The copies of a document keep its id."""
+    """Draw one shuffled epoch that favours small sources. The copies of a document keep its id.
+
+    Null is a source like any other, null and empty texts are drawn like the rest, and repeated rows draw alike.
+    """
     return mix_sources(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids, in the order in which they are to be read."""
+    """The pieces of the training sequences, with their token ids, in the order in which they are to be read.
+
+    Every row is a document of its own, also a repeated one, and a null or empty text is the end id alone.
+    """
     return pack_sequences(docs, tokenizer_file(), end_id=2).select("sequence_id", F.inline("pieces"))
 
 
