@@ -57,6 +57,10 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def with_merges(definition, merges):
     """A vocabulary of the 256 bytes and these merges."""
     file = json.loads(definition)
@@ -109,9 +113,11 @@ def test_odd_rows_are_encoded_and_come_back(spark, codec, library):
     texts = [None, "", " ", "copy", "copy", "a" * 200_001, words(random.Random(0), 400_000), "it'", "s", "<|endof"]
     texts += ["text|>", END_MARK, f"a  {END_MARK}{END_MARK}'s <{END_MARK}>\n\n{END_MARK} b"]
     docs = documents(spark, list(enumerate(texts)), 1).withColumnsRenamed({"row": "ids", "key": "n_tokens"})
-    rows = tuples(codec.decode(codec.encode(docs)), "doc_id", "n_tokens", "ids", "text", "line")
     expected = [(text or "", ids_by(library, text)) for text in texts]
-    assert rows == [(n, len(ids), packed(ids), text, "mine") for n, (text, ids) in enumerate(expected)]
+    for result in (codec.round_trip(docs), codec.decode(codec.encode(docs))):
+        rows = tuples(result, "doc_id", "n_tokens", "ids", "text", "line")
+        assert rows == [(n, len(ids), packed(ids), text, "mine") for n, (text, ids) in enumerate(expected)]
+    assert plan_of(result).count("ids_of(") == 1
     assert codec.decode(codec.encode(documents(spark, []))).collect() == []
     assert tuples(codec.decode(codec.encode(documents(spark, [(1, None)]))), "ids", "text") == [(b"", "")]
 
@@ -132,5 +138,4 @@ def test_the_query_matches_the_library_and_encodes_once_without_a_shuffle(spark,
         expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     result = byte_pair_round_trip(spark, data_dir)
     assert tuples(result) == sorted(expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ids_of(") == 1 and "Exchange" not in plan
+    assert plan_of(result).count("there_and_back(") == 1 and "Exchange" not in plan_of(result)

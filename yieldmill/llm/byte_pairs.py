@@ -41,8 +41,7 @@ class BytePairCodec:
             return pa.concat_arrays([self._encode(chunk).to_binary() for chunk in _chunks(texts)])
 
         # Catalyst would copy the call into a later function of the ids and run it twice, but not past a generator.
-        encoded = docs.withColumn("ids", F.explode(F.array(ids_of(F.col("text").cast("string")))))
-        return encoded.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+        return _counted(docs.withColumn("ids", F.explode(F.array(ids_of(F.col("text").cast("string"))))))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the `text` that each row's `ids` spell; null ids spell an empty one.
@@ -56,6 +55,17 @@ class BytePairCodec:
 
         return rows.withColumn("text", text_of("ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as `decode(encode(docs))`, in one Python worker per task instead of two."""
+
+        @F.arrow_udf("ids binary, text string")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            columns = ([ids.to_binary(), self._decode(ids)] for ids in map(self._encode, _chunks(texts)))
+            return pa.concat_arrays([pa.StructArray.from_arrays(both, ["ids", "text"]) for both in columns])
+
+        both = docs.withColumn("ids", there_and_back(F.col("text").cast("string")))
+        return _counted(both.withColumns({"ids": F.col("ids.ids"), "text": F.col("ids.text")}))
+
     def _encode(self, texts: pa.Array) -> Ragged:
         # A worker keeps a broadcast's value from task to task, and with it what these two have looked up.
         shared = self._shared.value
@@ -79,5 +89,9 @@ class BytePairCodec:
             return pa.array([text.decode(errors="replace") for text in spelt.to_pylist()], pa.string())
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+
+
 def _chunks(column: pa.Array) -> list[pa.Array]:
     return [chunk["text"] for chunk in text_chunks([pa.record_batch({"text": column})])] or [column]

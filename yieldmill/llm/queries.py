@@ -90,7 +90,7 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving the digests of its ids and of that text."""
     codec = BytePairCodec(spark, tokenizer_file(tokenizer_dir, BYTE_VOCABULARY))
-    decoded = codec.decode(codec.encode(read_table(spark, data_dir, "documents")))
+    decoded = codec.round_trip(read_table(spark, data_dir, "documents"))
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
