@@ -12,7 +12,7 @@ _N_STEPS, _BATCH_ROWS = 400, 512
 _WORKING_CELLS = 1 << 20
 
 # The two lasso penalties set the parameters of idle features to exactly 0.
-_WEIGHT_LASSO, _FACTOR_LASSO, _FACTOR_RIDGE = 0.5, 0.1, 3.0
+_WEIGHT_LASSO, _FACTOR_LASSO, _FACTOR_RIDGE = 0.05, 0.1, 3.0
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,10 @@ class FactorizationMachine:
         return errors.sum(), spread[0], np.reshape(spread[1:], self.factors.shape) - self.factors * spread[0]
 
 
-def fit_machine(rows: Ragged, labels: np.ndarray, rank: int, n_screened: int, seed: int = 0) -> FactorizationMachine:
-    """Fit on rows of distinct features, which are numbered from 0 without gaps.
+def fit_machine(
+    rows: Ragged, labels: np.ndarray, rank: int, n_screened: int, n_trusted: int = 0, seed: int = 0
+) -> FactorizationMachine:
+    """Fit on rows of distinct features, numbered from 0 without gaps. The first `n_trusted` are known to matter.
 
     Thousands of neutral features, and millions of their pairs, would drown the few telling ones. So parameters are
     penalized the less, the more evidence there is that their feature matters, alone or in a pair. What the first fit
@@ -57,6 +59,7 @@ def fit_machine(rows: Ragged, labels: np.ndarray, rank: int, n_screened: int, se
         np.add.at(n_positive, part.values, np.repeat(labels[start:stop].astype(np.float32), part.lengths))
     base_rate = float(labels.sum() + 1) / (len(labels) + 2)
     scales = 0.05 + np.clip(_evidence(n_rows, n_positive, base_rate) / 2 - 1, 0, 2)
+    scales[:n_trusted] = 2
     machine = _descend(rows, labels, n_rows, scales, scales, rank, seed)
 
     paired = _in_telling_pairs(machine, rows, labels, np.argsort(-n_rows, kind="stable")[: n_screened if rank else 0])
@@ -115,33 +118,47 @@ def _descend(
     """
     random, batch_rows = np.random.default_rng(seed), min(_BATCH_ROWS, len(rows))
     bias = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 2)))
-    weights, factors = np.zeros_like(n_rows), random.standard_normal((rank, len(n_rows)), np.float32)
-    factors *= 0.05
-    bias_squares, weight_squares, factor_squares = 1.0, np.ones_like(n_rows), np.ones_like(n_rows)
-    for _ in range(_N_STEPS if len(rows.values) else 0):
+    bias_squares, stamps = 1.0, np.empty(len(n_rows), np.int32)
+    # All that is kept of a feature lies in one row, so that a step fetches and stores it in one go.
+    state = np.zeros((len(n_rows), 6 + rank), np.float32)
+    for column, values in enumerate((n_rows, weight_scales, factor_scales, 1, 1, 0)):
+        state[:, column] = values
+    for column in range(6, 6 + rank):
+        state[:, column] = random.normal(0, 0.05, len(n_rows))
+    # Steps shorten over the last quarter, so that the last batches leave no mark of their own.
+    for pace in np.minimum(np.linspace(4, 0, _N_STEPS if len(rows.values) else 0, endpoint=False), 1).tolist():
         chosen = random.choice(len(rows), batch_rows, replace=False)
         batch = rows.take(chosen)
-        met, places, counts = np.unique(batch.values, return_inverse=True, return_counts=True)
-        shares, weight_scale, factor_scale = counts / n_rows[met], weight_scales[met], factor_scales[met]
-        machine = FactorizationMachine(bias, weights[met] * weight_scale, factors[:, met] * factor_scale)
+        met, places = _distinct(batch.values, stamps)
+        local = np.ascontiguousarray(state.take(met, axis=0).T)
+        (counts, weight_scale, factor_scale, weight_squares, factor_squares, weights), factors = local[:6], local[6:]
+        shares = np.bincount(places).astype(np.float32) / counts
+        machine = FactorizationMachine(bias, weights * weight_scale, factors * factor_scale)
         of_bias, of_weights, of_factors = machine.gradients(batch.with_values(places), labels[chosen])
-        of_weights, of_factors = of_weights * weight_scale, of_factors * factor_scale
+        of_weights, of_factors = np.float32(of_weights) * weight_scale, np.float32(of_factors) * factor_scale
 
         bias_squares += of_bias**2
-        bias -= 0.5 * of_bias / np.sqrt(bias_squares)
-
-        weight_squares[met] += of_weights**2
-        rates = 0.5 / np.sqrt(weight_squares[met])
-        moved = weights[met] - rates * of_weights
-        weights[met] = _shrunk(moved, np.abs(moved), rates * shares * _WEIGHT_LASSO)
-
-        factor_squares[met] += (of_factors**2).sum(axis=0) / max(rank, 1)
-        rates = 0.2 / np.sqrt(factor_squares[met])
-        moved = (factors[:, met] - rates * of_factors) / (1 + rates * shares * _FACTOR_RIDGE)
-        factors[:, met] = _shrunk(moved, np.sqrt((moved**2).sum(axis=0)), rates * shares * _FACTOR_LASSO)
-    weights *= weight_scales
-    factors *= factor_scales
-    return FactorizationMachine(bias, weights, factors)
+        bias -= 0.5 * pace * of_bias / np.sqrt(bias_squares)
+
+        weight_squares += of_weights**2
+        rates = 0.5 * pace / np.sqrt(weight_squares)
+        moved = weights - rates * of_weights
+        weights[:] = _shrunk(moved, np.abs(moved), rates * shares * _WEIGHT_LASSO)
+
+        factor_squares += (of_factors**2).sum(axis=0) / max(rank, 1)
+        rates = 0.2 * pace / np.sqrt(factor_squares)
+        moved = (factors - rates * of_factors) / (1 + rates * shares * _FACTOR_RIDGE)
+        factors[:] = _shrunk(moved, np.sqrt((moved**2).sum(axis=0)), rates * shares * _FACTOR_LASSO)
+        state[met] = local.T
+    return FactorizationMachine(bias, state[:, 5] * weight_scales, state[:, 6:].T * factor_scales)
+
+
+def _distinct(values: np.ndarray, stamps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each one's place among them, without sorting. `stamps` is room for a number each."""
+    stamps[values] = numbers = np.arange(len(values), dtype=np.int32)
+    standing = stamps.take(values)
+    stands = standing == numbers
+    return values[stands], (np.cumsum(stands) - 1).take(standing)
 
 
 def _shrunk(values: np.ndarray, sizes: np.ndarray, by: np.ndarray) -> np.ndarray:

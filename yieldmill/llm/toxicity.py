@@ -2,7 +2,8 @@
 
 Besides a weight per term, it learns a score for every pair of terms, so that an insult together with the mention of
 a group can be toxic although neither is alone, however often it occurs. Features are present or absent, never
-averaged, so a few words weigh the same in a book as in a sentence.
+averaged, so a few words weigh the same in a book as in a sentence. A long text has more words by mere chance, which
+features for its length let the model allow for.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldmill.llm.arrays import Ragged, positions_in, sorted_distinct
+from yieldmill.llm.arrays import Ragged, positions_in
 from yieldmill.llm.factorization import FactorizationMachine, fit_machine
 from yieldmill.llm.frames import binary_labels, ids_and_texts
 from yieldmill.llm.words import count_distinct, hashes_of, split_terms, text_chunks
@@ -24,6 +25,9 @@ from yieldmill.llm.words import count_distinct, hashes_of, split_terms, text_chu
 _STEM_LETTERS = 4
 _BUCKET_BITS = 24
 
+# The first buckets say that a text has at least this many terms.
+_LENGTH_STEPS = 64 << np.arange(24)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -56,23 +60,38 @@ def fit_toxicity(
     `n_screened` leaves out none; see `fit_machine`.
     """
     rows, marks = _examples(_sample(ids_and_texts(docs), binary_labels(labels), max_examples, max_text_bytes, seed))
-    # A bucket that no example has would stay at 0, so only the others are numbered; in place, to save memory.
-    buckets = sorted_distinct(rows.values)
-    for part in np.array_split(rows.values, 64):
-        part[:] = np.searchsorted(buckets, part)
-    machine = fit_machine(rows, marks, rank, n_screened, seed)
+    buckets = _renumber(rows.values)
+    machine = fit_machine(rows, marks, rank, n_screened, np.searchsorted(buckets, len(_LENGTH_STEPS)), seed)
     used = (machine.weights != 0) | machine.factors.any(axis=0)
     parameters = (values[..., used].astype(float) for values in (machine.weights, machine.factors))
     return ToxicityModel(buckets[used], FactorizationMachine(machine.bias, *parameters))
 
 
 def _features(texts: pa.Array, known: np.ndarray | None = None) -> Ragged:
-    """Each text's distinct buckets of terms and of their first letters, or their places among those `known`."""
+    """Each text's buckets for its terms, their first letters and its length, or their places among those `known`."""
     terms = split_terms(texts)
     stems = pc.utf8_slice_codeunits(terms.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
     hashes = np.column_stack([hashes_of(terms.vocabulary), ~hashes_of(stems.dictionary)[stems.indices.to_numpy()]])
-    per_term = Ragged((hashes.ravel() >> 64 - _BUCKET_BITS).astype(np.int32), np.arange(len(hashes) + 1) * 2)
-    return count_distinct(terms.texts.expand(per_term if known is None else _known(per_term, known)))[0]
+    n_steps = len(_LENGTH_STEPS)
+    buckets = (n_steps + hashes.ravel() % ((1 << _BUCKET_BITS) - n_steps)).astype(np.int32)
+    # A text's length counts as one more term, whose buckets are the steps that it has reached.
+    of_lengths = Ragged.of_lengths(np.tril_indices(n_steps)[1].astype(np.int32), np.arange(n_steps + 1))
+    table = Ragged.stack([Ragged(buckets, np.arange(len(hashes) + 1) * 2), of_lengths])
+    reached = len(hashes) + np.searchsorted(_LENGTH_STEPS, terms.texts.lengths, "right")
+    rows = Ragged.of_lengths(np.insert(terms.texts.values, terms.texts.offsets[1:], reached), terms.texts.lengths + 1)
+    return count_distinct(rows.expand(table if known is None else _known(table, known)))[0]
+
+
+def _renumber(values: np.ndarray) -> np.ndarray:
+    """Turn buckets, in place, into their places among those that occur, which are returned. Others would stay at 0."""
+    places, parts = np.zeros(1 << _BUCKET_BITS, np.int32), np.array_split(values, 64)
+    for part in parts:
+        places[part] = 1
+    buckets = np.flatnonzero(places).astype(np.int32)
+    places[buckets] = np.arange(len(buckets))
+    for part in parts:
+        part[:] = places[part]
+    return buckets
 
 
 def _known(rows: Ragged, known: np.ndarray) -> Ragged:
