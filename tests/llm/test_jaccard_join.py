@@ -6,10 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpus import CLASHING, WORDS, documents, words
+from tests.llm.corpus import CLASHING, WORDS, documents, frame, words
 from yieldmill.llm import queries
 from yieldmill.llm.arrays import Ragged
-from yieldmill.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from yieldmill.llm.jaccard_join import drop_near_duplicates, jaccard_join, sized_strips
 from yieldmill.llm.overlap import overlaps
 from yieldmill.llm.tables import read_table
 
@@ -65,6 +65,21 @@ def test_skipping_tiles_of_connected_rows_loses_no_component(spark, tile_rows):
     assert sorted(map(tuple, found.collect())) == [row[:3] for row in compare_all_pairs(rows)]
 
 
+def test_tiles_of_sizes_that_cannot_link_are_skipped_and_no_others(spark):
+    draw = random.Random(0)
+    rows = [(0, f"{n}".encode(), b"", int(5 * 2000 ** draw.random()), n % 4 > 0) for n in range(1000)]
+    members = frame(spark, rows, "anchor long, pattern binary, columns binary, n_shingles long, is_open boolean")
+    placed = sized_strips(members, 20, Fraction(3, 4)).collect()
+    assert len(placed) == 1000
+    for a, b in combinations(placed, 2):
+        small, large = sorted((a.n_shingles, b.n_shingles))
+        if 4 * small >= 3 * large and (a.is_open or b.is_open):
+            assert a.strip in b.partners and b.strip in a.partners
+    n_strips = len({row.strip for row in placed})
+    n_tiles = len({frozenset((row.strip, other)) for row in placed for other in row.partners})
+    assert n_strips <= 51 and n_tiles < 0.2 * n_strips * (n_strips + 1) / 2
+
+
 def test_other_widths_and_thresholds(spark):
     draw = random.Random(2)
     rows = [(number, " ".join(draw.choices("abcd", k=draw.randrange(9)))) for number in range(120)]

@@ -2,16 +2,18 @@
 
 `incidence` reduces the matrix and names the *anchors* under which rows can link. The rows of an anchor are dealt
 into *strips* of bounded size, and a task multiplies two strips, a *tile*. It keeps the overlaps that reach what the
-two sizes call for, and emits one edge per row, never the pairs.
+two sizes call for, and emits one edge per row, never the pairs. Strips follow the sizes of the sets, so a row is not
+even sent to a strip whose sets are all too small or too large to link with it.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged
@@ -63,7 +65,10 @@ def jaccard_join(
     patterns = staged(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")))
 
     members = patterns.withColumn("anchor", F.explode("anchors"))
-    found = _products(_strips(members, tile_rows), bound) if count_links else _connect(members, tile_rows, bound)
+    if count_links:
+        found = _products(sized_strips(members.withColumn("is_open", F.lit(True)), tile_rows, bound), bound)
+    else:
+        found = _connect(members, tile_rows, bound)
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
     grouped = patterns.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
     added = ["component_id"]
@@ -82,6 +87,46 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return without_ids(docs, jaccard_join(docs, width, threshold).where("doc_id != component_id"))
 
 
+def sized_strips(members: DataFrame, tile_rows: int, bound: Fraction) -> DataFrame:
+    """Give each row a `strip` of its anchor, in the order of size, and as `partners` the strips that it must meet.
+
+    Those are the strips with a set whose size allows a link. Rows for which `is_open` is false have strips of their
+    own, which don't meet one another. A row that is alone within its range of sizes is left out.
+    """
+    kinds = {"open": F.col("is_open"), "settled": ~F.col("is_open")}
+    rooms = (F.sum(chosen.cast("long") * _room()).alias(kind) for kind, chosen in kinds.items())
+    sizes = members.groupBy("anchor", "n_shingles").agg(F.count("*").alias("n_rows"), *rooms)
+
+    # An anchor has one row here per size. A frame needs constant bounds, so it runs over logarithms, rounded outwards.
+    anchor, reach = Window.partitionBy("anchor"), math.ceil(-1e6 * math.log(bound)) + 1
+    by_ratio = anchor.orderBy(F.floor(1e6 * F.ln("n_shingles")))
+    too_small, small_enough = (by_ratio.rangeBetween(Window.unboundedPreceding, end) for end in (-reach - 1, reach))
+
+    def in_range(name: str) -> tuple[Column, Column]:
+        return F.zeroifnull(F.sum(name).over(too_small)), F.sum(name).over(small_enough)
+
+    def layout(kind: str, base: Column) -> Column:
+        low, high = (base + place for place in in_range(kind))
+        strips = F.when(low < high, F.sequence(F.floor(low / tile_rows), F.floor((high - 1) / tile_rows)))
+        start = base + F.sum(kind).over(anchor.orderBy("n_shingles")) - F.col(kind)
+        return F.struct(start.alias("start"), F.col(kind).alias("room"), strips.otherwise(F.array()).alias("strips"))
+
+    bases = {"open": F.lit(0), "settled": F.ceil(F.sum("open").over(anchor) / tile_rows) * tile_rows}
+    n_below, n_up_to = in_range("n_rows")
+    layouts = (layout(kind, base).alias(f"{kind}_layout") for kind, base in bases.items())
+    plans = sizes.select("anchor", "n_shingles", (n_up_to - n_below).alias("n_near"), *layouts).where("n_near > 1")
+
+    own = F.expr("if(is_open, open_layout, settled_layout)")
+    strip = F.floor((own["start"] + F.pmod(F.xxhash64("pattern"), own["room"])) / tile_rows)
+    partners = F.expr("concat(open_layout.strips, if(is_open, settled_layout.strips, array()))")
+    placed = join_summary(members, plans, ["anchor", "n_shingles"])
+    return placed.select(*members.columns, strip.alias("strip"), partners.alias("partners"))
+
+
+def _room() -> Column:
+    return F.expr(f"1 + octet_length(columns) DIV {_ROW_BYTES}")
+
+
 def _links(overlap, size, other_size, bound: Fraction):
     """Whether an overlap reaches what the two sizes call for; of columns or of arrays."""
     return overlap * (bound.numerator + bound.denominator) >= (size + other_size) * bound.numerator
@@ -90,38 +135,26 @@ def _links(overlap, size, other_size, bound: Fraction):
 def _connect(members: DataFrame, tile_rows: int, bound: Fraction) -> DataFrame:
     """Edges that connect the rows just as all their links would.
 
-    Every row first meets the first strip of its anchor, which attaches most of a large group to one root. Those rows
-    are *settled* among themselves, and only the others have to meet all.
+    Every row first meets one strip of rows drawn from all over its anchor, which attaches most of a large group to one
+    root. Those rows are *settled* among themselves, and only the others, which are *open*, have to meet all.
     """
-    strips = _strips(members, tile_rows)
-    first = _products(strips.withColumn("n_open", F.lit(1)), bound)
+    counts = members.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.sum(_room()).alias("room"))
+    strips = join_summary(members, counts.where("n_rows > 1"), ["anchor"])
+    n_strips = F.ceil(F.col("room") / tile_rows)
+    strips = strips.withColumn("strip", F.pmod(F.hash("pattern"), n_strips))
+    partners = F.sequence(F.lit(0), F.when(F.col("strip") == 0, n_strips - 1).otherwise(0))
+    first = _products(strips.withColumn("partners", partners), bound)
     sizes = first.groupBy("anchor", "root").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     settled = first.join(largest, ["anchor", "root"]).select("anchor", "pattern", F.lit(True).alias("settled"))
     rest = strips.where("strip > 0").select(*members.columns).join(settled, ["anchor", "pattern"], "left")
-    return first.union(_products(_strips(staged(rest), tile_rows, F.isnull("settled")), bound))
-
-
-def _strips(members: DataFrame, tile_rows: int, is_open: Column | None = None) -> DataFrame:
-    """Give each row a `strip` among the `n_strips` of its anchor. The first `n_open` hold the rows that are open."""
-    is_open = F.lit(True) if is_open is None else is_open
-
-    def needed_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(chosen.cast("int") * (1 + F.octet_length("columns") / _ROW_BYTES)) / tile_rows)
-
-    blocks = members.groupBy("anchor").agg(
-        F.count("*").alias("n_rows"), needed_for(is_open).alias("n_open"), needed_for(~is_open).alias("n_closed")
-    )
-    draw = F.xxhash64("pattern")
-    strip = F.when(is_open, F.pmod(draw, "n_open")).otherwise(F.col("n_open") + F.pmod(draw, "n_closed"))
-    placed = join_summary(members, blocks.where("n_rows > 1 AND n_open > 0"), ["anchor"])
-    return placed.withColumns({"strip": strip, "n_strips": F.col("n_open") + F.col("n_closed")})
+    rest = staged(rest.withColumn("is_open", F.isnull("settled")).drop("settled"))
+    return first.union(_products(sized_strips(rest, tile_rows, bound), bound))
 
 
 def _products(strips: DataFrame, bound: Fraction) -> DataFrame:
-    """Multiply every two strips of an anchor, `low` and `high`, of which at least one is open."""
-    n_partners = F.when(F.col("strip") < F.col("n_open"), F.col("n_strips")).otherwise(F.col("n_open"))
-    tiles = strips.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1))).select(
+    """Multiply each strip with its partners; a tile is named by its two strips, `low` and `high`."""
+    tiles = strips.withColumn("other", F.explode("partners")).select(
         "anchor",
         F.least("strip", "other").alias("low"),
         F.greatest("strip", "other").alias("high"),
