@@ -7,8 +7,7 @@ first appearance. The raw snapshots keep those headers; the income statement ren
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from yieldmill.operators.headers import map_headers, rename_positional, ungroup_
 from yieldmill.operators.merge import newest_ids
 from yieldmill.periods import Period
 from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, status_table
-from yieldmill.session import cached, staged
+from yieldmill.session import cached, side_by_side, staged
 from yieldmill.sources.statements import DATA_TABLE_INDEX, statement_tables
 from yieldmill.statements.status import period_status, requests
 from yieldmill.warehouse import Table, Warehouse
@@ -75,34 +74,39 @@ def snapshot_cells(snapshot: DataFrame) -> DataFrame:
 
 def load_income(warehouse: Warehouse, pages: DataFrame, first: Period, last: Period) -> Table:
     """Rebuild `income_statement`. If the load is refused, the stored table stays."""
-    with _newest_tables(warehouse, pages, "income", INCOME_STATEMENT, first, last) as tables:
-        return _replace(warehouse[INCOME_STATEMENT], income_statements(tables))
+    return _rebuild(warehouse, pages, "income", INCOME_STATEMENT, first, last, income_statements)
 
 
 def load_snapshot(
     warehouse: Warehouse, pages: DataFrame, kind: str, target: TableSpec, first: Period, last: Period
 ) -> Table:
     """Rebuild the raw snapshot of one kind of statement, with whatever columns its pages have."""
-    with _newest_tables(warehouse, pages, kind, target, first, last) as tables:
-        return _replace(warehouse[target], raw_statements(tables))
+    return _rebuild(warehouse, pages, kind, target, first, last, raw_statements)
 
 
-@contextmanager
-def _newest_tables(
-    warehouse: Warehouse, pages: DataFrame, kind: str, target: TableSpec, first: Period, last: Period
-) -> Iterator[DataFrame]:
-    """The newest usable page of each market and period, after recording which periods have none.
+def _rebuild(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    kind: str,
+    target: TableSpec,
+    first: Period,
+    last: Period,
+    arrange: Callable[[DataFrame], DataFrame],
+) -> Table:
+    """Fill the table from the newest usable page of each market and period, and record which periods have none.
 
     The winners are chosen by their ids. Superseded pages are only counted; they are never split into cells.
     """
-    due = filter_periods(pages, first, last).where(F.col("kind") == kind)
+    table, due = warehouse[target], filter_periods(pages, first, last).where(F.col("kind") == kind)
     winners = staged(newest_ids(due.where(has_table(F.col("body"), DATA_TABLE_INDEX)), PAGE, FETCH_ORDER))
     with cached(statement_tables(due.join(winners, "page_id", "left_semi"))) as tables:
-        warehouse[status_table(target)].reload(period_status(requests(pages, [kind], first, last), tables, fetched=due))
-        yield tables
-
-
-def _replace(table: Table, rows: DataFrame) -> Table:
-    table.replace(rows)
-    log.info("%s now holds %d rows", table.spec.name, table.read().count())
+        # This fills the cache, which keeps the two writers from each parsing the same pages.
+        n_rows = tables.agg(F.sum("n_rows")).first()[0]
+        status = period_status(requests(pages, [kind], first, last), tables, fetched=due)
+        side_by_side(
+            warehouse.spark,
+            lambda: table.replace(arrange(tables)),
+            lambda: warehouse[status_table(target)].reload(status),
+        )
+    log.info("%s now holds %d rows", target.name, n_rows or 0)
     return table

@@ -109,10 +109,11 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet. Stored keys are read only within the span of the incoming ones."""
-        if self.has_data():
+        version = self.version()
+        if version.folders or version.inherited and self.spec.lineage.keys().isdisjoint(keys):
             if (span := span_of(rows, keys)) is None:
                 return
-            rows = merge.new_rows(rows, self._stored(None, self.version()).where(span), keys)
+            rows = merge.new_rows(rows, self._stored(None, version).where(span), keys)
         self.append(rows)
 
     def upsert(
