@@ -17,8 +17,8 @@ _WORDS = frozenset(
 )
 # Words that only say where a piece of furniture stands or what form it has.
 _FILLERS = frozenset(
-    "area article articles bar block body bottom box button buttons container entry form global icons inline inner item "
-    "items left link links list main media page post posts primary reader right section signup site slot stories "
+    "area article articles bar block body bottom box button buttons container entry form global icons inline inner "
+    "item items left link links list main media page post posts primary reader right section signup site slot stories "
     "thread top unit user wrap wrapper".split()
 )
 # Classes like `has-sidebar` describe a layout or a topic rather than the element itself.
