@@ -17,12 +17,14 @@ WITH RECURSIVE steps AS (
     SELECT *, list_count(known) = 7
               AND greatest(abs(known[3] - known[1] - known[2]), abs(known[6] - known[4] - known[5]),
                            abs(known[3] - known[6] - known[7])) <= 1
-              AND len([1 FOR place IN range(1, 7) IF coalesce(stored[place], 0) = 0 AND known[place] < 0]) = 0 AS settled
+              AND len([1 FOR place IN range(1, 7) IF coalesce(stored[place], 0) = 0 AND known[place] < 0]) = 0
+              AS settled
     FROM steps
     QUALIFY step = max(step) OVER (PARTITION BY stock_code, year, quarter)
 ), mended AS (
     SELECT *, len([1 FOR place IN range(1, 8) IF a[place] IS DISTINCT FROM stored[place]])::INTEGER AS n_changed,
-           a[6]::DOUBLE / nullif(a[3], 0)::DOUBLE * 100 AS debt, a[1]::DOUBLE / nullif(a[4], 0)::DOUBLE * 100 AS liquidity
+           a[6]::DOUBLE / nullif(a[3], 0)::DOUBLE * 100 AS debt,
+           a[1]::DOUBLE / nullif(a[4], 0)::DOUBLE * 100 AS liquidity
     FROM (SELECT *, if(settled, known, stored) AS a FROM judged)
 )
 SELECT stock_code, year, quarter, a[1] AS current_assets, a[2] AS non_current_assets, a[3] AS total_assets,
