@@ -70,8 +70,8 @@ def fit_windows(sizes: np.ndarray, capacity: int, max_padding: float = 0.015) ->
     """Deal items into windows by differencing.
 
     The number of windows starts at its lower bound and rises whenever one overflows. Once a further rise would pad more
-    than `max_padding`, the longest piece of each overflowing window loses the excess as a piece of its own instead.
-    Such small pieces are what the next differencing evens the windows out with.
+    than `max_padding`, each overflowing window is instead cut down to the mean load, at the end of its longest piece.
+    The offcuts are what the next differencing evens the windows out with.
     """
     offsets, n_parts = offsets_of(sizes), -(-sizes // capacity)
     cuts = np.append(np.repeat(offsets[:-1], n_parts) + ranges(np.zeros_like(sizes), n_parts) * capacity, offsets[-1])
@@ -81,7 +81,8 @@ def fit_windows(sizes: np.ndarray, capacity: int, max_padding: float = 0.015) ->
         full = lengths == capacity
         windows = np.cumsum(full) - 1
         windows[~full] = full.sum() + difference(lengths[~full], n_windows - int(full.sum()))
-        excess = np.maximum(np.bincount(windows, lengths).astype(int) - capacity, 0)
+        loads = np.bincount(windows, lengths).astype(int)
+        excess = np.maximum(loads - capacity, 0)
         if not excess.any():
             items = np.searchsorted(offsets, cuts[:-1], "right") - 1
             return Pieces(items, cuts[:-1] - offsets[items], lengths, windows)
@@ -90,7 +91,8 @@ def fit_windows(sizes: np.ndarray, capacity: int, max_padding: float = 0.015) ->
             n_windows = int(allowed[-1])
         else:
             longest = best_per_group(windows, lengths, np.arange(len(lengths)), 1)
-            cuts = np.union1d(cuts, cuts[longest + 1] - np.minimum(excess, lengths[longest] // 2))
+            offcuts = np.minimum(loads - offsets[-1] // n_windows, lengths[longest] // 2)
+            cuts = np.union1d(cuts, (cuts[longest + 1] - offcuts)[excess > 0])
 
 
 class _Partial(NamedTuple):
