@@ -28,5 +28,6 @@ def tables() -> dict[str, schemas.TableSpec]:
     """Every table that a warehouse may hold; landed tables, which have a `body`, are not among them."""
     specs = [spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)]
     specs += map(schemas.status_table, schemas.LOADED_BY_PERIOD)
-    specs += map(schemas.page_ledger, (schemas.BALANCE_SHEET, schemas.CASHFLOW_STATEMENT))
+    specs += map(schemas.page_ledger, schemas.LOADED_BY_PERIOD)
+    specs += map(schemas.parsed_tables, (schemas.INCOME_STATEMENT, schemas.BALANCE_SHEET_RAW, schemas.CASHFLOW_RAW))
     return {spec.name: spec for spec in specs if "body" not in spec.columns}

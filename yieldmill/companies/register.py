@@ -11,7 +11,16 @@ from yieldmill.functions.dates import roc_compact_date
 from yieldmill.functions.text import dash_to_null, listed_code, listed_name, split_industry_label
 from yieldmill.operators.filters import exclude_codes
 from yieldmill.operators.merge import newest, stack
-from yieldmill.schemas import COMPANY_INDUSTRY, COMPANY_INFO, FETCH_ORDER, INDUSTRY, MARKET_LISTINGS
+from yieldmill.schemas import (
+    COMPANY_INDUSTRY,
+    COMPANY_INFO,
+    FETCH_ORDER,
+    INDUSTRY,
+    INDUSTRY_MENUS,
+    MARKET_LISTINGS,
+    MARKET_REGISTERS,
+    TableSpec,
+)
 from yieldmill.session import cached
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.directory import company_rows, company_snapshots, industry_options, listings
@@ -97,18 +106,37 @@ def load_industries(warehouse: Warehouse, pages: DataFrame) -> Table:
     return warehouse[INDUSTRY]
 
 
-def load_listings(warehouse: Warehouse, pages: DataFrame) -> Table:
-    """Take the pages' listings into `market_listings`, which shows the four-digit codes of each market's newest."""
-    stored = warehouse[MARKET_LISTINGS]
+def update_companies(warehouse: Warehouse, pages: DataFrame) -> Table:
+    """Like `load_companies`, but from new pages alone: each market's newest snapshot is kept from call to call."""
+    snapshots = _with_earlier(warehouse, company_snapshots(pages), MARKET_REGISTERS, COMPANY_INFO)
+    warehouse[COMPANY_INFO].reload(current_companies(snapshots))
+    return warehouse[COMPANY_INFO]
+
+
+def update_industries(warehouse: Warehouse, pages: DataFrame) -> Table:
+    """Like `load_industries`, but from new pages alone: each market's newest menu is kept from call to call."""
+    menus = _with_earlier(warehouse, industry_options(pages), INDUSTRY_MENUS, INDUSTRY)
+    warehouse[INDUSTRY].reload(current_industries(menus))
+    return warehouse[INDUSTRY]
+
+
+def update_listings(warehouse: Warehouse, pages: DataFrame) -> Table:
+    """Take new pages into `market_listings`, which shows the four-digit codes of each market's newest listing."""
     codes = F.array_distinct(F.array_compact(F.transform("securities", listed_code)))
-    with cached(listings(pages)) as parsed:
-        log_errors(warehouse, error_entries(parsed, MARKET_LISTINGS.name))
-        stored.append_new(parsed.where("fault IS NULL").withColumn("stock_codes", codes), FETCH_ORDER)
-    stored.consolidate()
-    return stored
+    _with_earlier(warehouse, listings(pages).withColumn("stock_codes", codes), MARKET_LISTINGS, MARKET_LISTINGS)
+    return warehouse[MARKET_LISTINGS]
 
 
 def store_company_industry(warehouse: Warehouse) -> Table:
     """Rebuild `company_industry` from the two stored dimensions."""
     warehouse[COMPANY_INDUSTRY].reload(join_industry(warehouse[COMPANY_INFO].read(), warehouse[INDUSTRY].read()))
     return warehouse[COMPANY_INDUSTRY]
+
+
+def _with_earlier(warehouse: Warehouse, documents: DataFrame, kept: TableSpec, logged_as: TableSpec) -> DataFrame:
+    """Keep the usable ones of some parsed documents, report the others, and return each market's newest so far."""
+    with cached(documents) as parsed:
+        log_errors(warehouse, error_entries(parsed, logged_as.name))
+        warehouse[kept].append_new(parsed.where("fault IS NULL"), FETCH_ORDER)
+    warehouse[kept].consolidate()
+    return warehouse[kept].read(lineage=True).withColumn("fault", F.lit(None))

@@ -1,8 +1,8 @@
 """The daily refresh: every load and calculation, each after the jobs that write its inputs.
 
-The cumulative loads open only the files that landed since they last ran, and rewrite only the periods that get rows;
-the quarterly ratios follow those periods. Dimensions, stacked statements and the dividend figures are rebuilt whole,
-but only if they have a new document or their input has changed. A day on which nothing landed writes no table.
+Every load opens only the files that landed since it last ran. The cumulative ones rewrite only the periods that get
+rows, and the quarterly ratios follow those periods. Dimensions, stacked statements and the dividend figures are written
+whole, from stored tables, and only if their input has changed. A day on which nothing landed writes no table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from datetime import date
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill import schemas
@@ -24,12 +24,10 @@ from yieldmill.companies import register
 from yieldmill.dividends import announcements, history, recovery, yields
 from yieldmill.faults import LoadRefused
 from yieldmill.files import Folder
-from yieldmill.operators.filters import in_periods
 from yieldmill.periods import FIRST_PERIOD, Period, backfill_cutoff
 from yieldmill.prices.loads import load_quotes
 from yieldmill.sources.pending import Load, load_arrivals, load_unseen
 from yieldmill.sources.statements import BALANCE_FORM, CASHFLOW_FORM, StatementForm
-from yieldmill.sources.tables import scan_table
 from yieldmill.statements import ratios, stacked, typed
 from yieldmill.warehouse import Warehouse
 
@@ -99,14 +97,13 @@ class Jobs:
     run_date: date
 
     def company_info_load(self) -> None:
-        self._reload_dimension(schemas.COMPANY_INFO, "companies", register.load_companies)
+        self._on_new_pages(schemas.DIRECTORY_PAGES, "companies", register.update_companies)
 
     def industry_load(self) -> None:
-        self._reload_dimension(schemas.INDUSTRY, "industries", register.load_industries)
+        self._on_new_pages(schemas.DIRECTORY_PAGES, "industries", register.update_industries)
 
     def listings_load(self) -> None:
-        load = partial(register.load_listings, self.warehouse)
-        self._on_new_pages(schemas.DIRECTORY_PAGES, schemas.MARKET_LISTINGS.name, F.col("kind") == "listing", load)
+        self._on_new_pages(schemas.DIRECTORY_PAGES, "listing", register.update_listings)
 
     def company_industry(self) -> None:
         sources = schemas.COMPANY_INFO, schemas.INDUSTRY
@@ -122,13 +119,13 @@ class Jobs:
         self._upsert_statements(CASHFLOW_FORM, FIRST_PERIOD, self._latest)
 
     def income_statement_load(self) -> None:
-        self._restack(schemas.INCOME_STATEMENT, "income", stacked.load_income)
+        self._restack(schemas.INCOME_STATEMENT, "income")
 
     def balance_sheet_raw_snapshot(self) -> None:
-        self._retake_snapshot(schemas.BALANCE_SHEET_RAW, BALANCE_FORM.kind)
+        self._restack(schemas.BALANCE_SHEET_RAW, BALANCE_FORM.kind)
 
     def cashflow_raw_snapshot(self) -> None:
-        self._retake_snapshot(schemas.CASHFLOW_RAW, CASHFLOW_FORM.kind)
+        self._restack(schemas.CASHFLOW_RAW, CASHFLOW_FORM.kind)
 
     def income_ratios(self) -> None:
         self._follow(schemas.INCOME_RATIOS, [schemas.INCOME_STATEMENT], ratios.store_income_ratios)
@@ -149,8 +146,7 @@ class Jobs:
         self._on_new_files(schemas.QUOTE_FILES, schemas.STOCK_PRICES.name, load)
 
     def announcements_load(self) -> None:
-        scope, load = schemas.DIVIDEND_ANNOUNCEMENTS.name, partial(announcements.load_announcements, self.warehouse)
-        self._on_new_pages(schemas.DIVIDEND_PAGES, scope, F.col("kind") == "announcements", load)
+        self._on_new_pages(schemas.DIVIDEND_PAGES, "announcements", announcements.load_announcements)
 
     def dividend_history_export(self) -> None:
         def load(pages: DataFrame) -> None:
@@ -173,30 +169,18 @@ class Jobs:
     def _on_new_files(self, landed: schemas.TableSpec, scope: str, load: Load) -> None:
         load_arrivals(self.warehouse, self.landing_dir, landed, scope, load)
 
-    def _on_new_pages(self, landed: schemas.TableSpec, scope: str, wanted: Column, load: Load) -> None:
-        ledger = self.warehouse[schemas.LOADED_PAGES]
-        self._on_new_files(landed, scope, lambda pages: load_unseen(pages.where(wanted), ledger, load, scope))
+    def _on_new_pages(self, landed: schemas.TableSpec, kind: str, load: Callable) -> None:
+        def load_new(pages: DataFrame) -> None:
+            ledger = self.warehouse[schemas.LOADED_PAGES]
+            load_unseen(pages.where(F.col("kind") == kind), ledger, partial(load, self.warehouse), scope=kind)
 
-    def _rebuild(self, landed: schemas.TableSpec, scope: str, wanted: Column, load: Callable) -> None:
-        """Run a load over all landed pages, if one that it wants is new."""
+        self._on_new_files(landed, kind, load_new)
 
-        def load_all(_: DataFrame) -> None:
-            load(self.warehouse, scan_table(self.warehouse.spark, self.landing_dir, landed))
-
-        self._on_new_pages(landed, scope, wanted, load_all)
-
-    def _reload_dimension(self, target: schemas.TableSpec, kind: str, load: Callable) -> None:
-        self._rebuild(schemas.DIRECTORY_PAGES, target.name, F.col("kind") == kind, load)
-
-    def _restack(self, target: schemas.TableSpec, kind: str, load: Callable) -> None:
+    def _restack(self, target: schemas.TableSpec, kind: str) -> None:
         # The filing season steps back in April and returns in May, so its period alone wouldn't mark a new range.
         season = Period.in_season(self.run_date)
-        scope = f"{target.name} to {season.code} after {self._latest.code}"
-        wanted = (F.col("kind") == kind) & in_periods(FIRST_PERIOD, season)
-        self._rebuild(schemas.STATEMENT_PAGES, scope, wanted, partial(load, first=FIRST_PERIOD, last=season))
-
-    def _retake_snapshot(self, target: schemas.TableSpec, kind: str) -> None:
-        self._restack(target, kind, partial(stacked.load_snapshot, kind=kind, target=target))
+        load = partial(stacked.restack, self.warehouse, kind=kind, target=target, first=FIRST_PERIOD, last=season)
+        self._on_new_files(schemas.STATEMENT_PAGES, f"{target.name} to {season.code} after {self._latest.code}", load)
 
     def _upsert_statements(self, form: StatementForm, first: Period, last: Period) -> None:
         load = partial(typed.load_statements, self.warehouse, form=form, first=first, last=last)

@@ -22,7 +22,7 @@ class TableSpec:
     tell a load which document a row came from, which is what makes it safe to run again. `order` sorts the
     files, so that Parquet statistics can skip most of them.
 
-    If every page brings all the rows of one stock or market, `snapshot_of` names that column. Pages are then only
+    If every page brings all the rows of one stock or market, `snapshot_of` names that key. Pages are then only
     appended, and readers see for each value the rows of its newest page alone.
     """
 
@@ -222,12 +222,15 @@ DIVIDEND_HISTORY = TableSpec(
     lineage={**_SOURCE_PAGE, "export": "string"},
     snapshot_of=("stock_code",),
 )
-MARKET_LISTINGS = TableSpec(
-    "market_listings",
-    {"market": "string", "stock_codes": "array<string>"},
-    lineage=_SOURCE_PAGE,
-    snapshot_of=("market",),
-)
+
+# The parsed contents of each market's newest usable directory pages, which spare the daily refresh their bodies.
+
+_OF_MARKET = {"lineage": _SOURCE_PAGE, "snapshot_of": ("market",)}
+_COMPANIES = f"array<struct<{','.join(f'{name}:string' for name in COMPANY_INFO.columns)}>>"
+
+MARKET_LISTINGS = TableSpec("market_listings", {"market": "string", "stock_codes": "array<string>"}, **_OF_MARKET)
+MARKET_REGISTERS = TableSpec("market_registers", {"market": "string", "companies": _COMPANIES}, **_OF_MARKET)
+INDUSTRY_MENUS = TableSpec("industry_menus", {"market": "string", "labels": "array<string>"}, **_OF_MARKET)
 
 # Tables calculated from those.
 
@@ -422,7 +425,18 @@ def status_table(loaded: TableSpec) -> TableSpec:
     )
 
 
+def parsed_tables(loaded: TableSpec) -> TableSpec:
+    """The cells of the newest usable page of each market and period, from which `loaded` is stacked."""
+    columns = {"market": "string", **_typed("int", "year quarter"), "headers": "array<string>"}
+    return TableSpec(
+        f"{loaded.name}_cells",
+        {**columns, "rows": "array<array<string>>"},
+        lineage=_SOURCE_PAGE,
+        snapshot_of=("market", *PERIOD),
+    )
+
+
 def page_ledger(loaded: TableSpec) -> TableSpec:
-    """The table of the statement pages that the load of `loaded` has parsed, each with its outcome."""
+    """The table of the statement pages that the load of `loaded` has seen, each with its outcome."""
     keys = {name: sql_type for name, sql_type in STATEMENT_PAGES.columns.items() if name != "body"}
     return TableSpec(f"{loaded.name}_pages", {**keys, "fault": "string", "n_rows": "int"}, key=("page_id",))

@@ -7,7 +7,8 @@ first appearance. The raw snapshots keep those headers; the income statement ren
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from yieldmill.operators.filters import filter_periods
 from yieldmill.operators.headers import map_headers, rename_positional, ungroup_cells
 from yieldmill.operators.merge import newest_ids
 from yieldmill.periods import Period
-from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, status_table
+from yieldmill.schemas import FETCH_ORDER, INCOME_STATEMENT, PERIOD, TableSpec, page_ledger, parsed_tables, status_table
 from yieldmill.session import cached, side_by_side, staged
+from yieldmill.sources.pending import note, unseen
 from yieldmill.sources.statements import DATA_TABLE_INDEX, statement_tables
-from yieldmill.statements.status import period_status, requests
+from yieldmill.statements.status import period_status, requests, standing_requests, update_status
 from yieldmill.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,39 +76,59 @@ def snapshot_cells(snapshot: DataFrame) -> DataFrame:
 
 def load_income(warehouse: Warehouse, pages: DataFrame, first: Period, last: Period) -> Table:
     """Rebuild `income_statement`. If the load is refused, the stored table stays."""
-    return _rebuild(warehouse, pages, "income", INCOME_STATEMENT, first, last, income_statements)
+    return _rebuild(warehouse, pages, "income", INCOME_STATEMENT, first, last)
 
 
 def load_snapshot(
     warehouse: Warehouse, pages: DataFrame, kind: str, target: TableSpec, first: Period, last: Period
 ) -> Table:
     """Rebuild the raw snapshot of one kind of statement, with whatever columns its pages have."""
-    return _rebuild(warehouse, pages, kind, target, first, last, raw_statements)
+    return _rebuild(warehouse, pages, kind, target, first, last)
 
 
-def _rebuild(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    kind: str,
-    target: TableSpec,
-    first: Period,
-    last: Period,
-    arrange: Callable[[DataFrame], DataFrame],
-) -> Table:
-    """Fill the table from the newest usable page of each market and period, and record which periods have none.
+def restack(warehouse: Warehouse, pages: DataFrame, kind: str, target: TableSpec, first: Period, last: Period) -> Table:
+    """Like `load_income` and `load_snapshot`, but the pages may be just the latest, and only unseen ones are read.
 
-    The winners are chosen by their ids. Superseded pages are only counted; they are never split into cells.
+    The cells of each market's and period's newest page are kept from call to call. The table is stacked anew from
+    them if they or the range have changed.
     """
+    ledger, kept, status = (warehouse[spec(target)] for spec in (page_ledger, parsed_tables, status_table))
+    earlier, requested = ledger.read(), standing_requests(status, pages, kind, first, last)
+    if (due := unseen(pages.where(F.col("kind") == kind), earlier, "page_id")) is None:
+        update_status(status, requested, earlier, earlier.limit(0))
+    else:
+        with cached(_newest_tables(due)) as tables:
+            kept.append_new(tables.where("fault IS NULL"), FETCH_ORDER)
+            outcomes = due.drop("body").join(tables.select("page_id", "fault", "n_rows"), "page_id", "left")
+            update_status(status, requested, earlier, filter_periods(outcomes, first, last))
+            note(ledger, outcomes)
+        kept.consolidate()
+    with warehouse[target].catching_up(f"{first.code}-{last.code}", kept) as changed:
+        if changed is None or changed:
+            _replace(warehouse[target], filter_periods(kept.read(), first, last).withColumn("fault", F.lit(None)))
+    return warehouse[target]
+
+
+def _rebuild(
+    warehouse: Warehouse, pages: DataFrame, kind: str, target: TableSpec, first: Period, last: Period
+) -> Table:
+    """Fill the table from these pages alone, and record which periods have no usable one."""
     table, due = warehouse[target], filter_periods(pages, first, last).where(F.col("kind") == kind)
-    winners = staged(newest_ids(due.where(has_table(F.col("body"), DATA_TABLE_INDEX)), PAGE, FETCH_ORDER))
-    with cached(statement_tables(due.join(winners, "page_id", "left_semi"))) as tables:
+    with cached(_newest_tables(due)) as tables:
         # This fills the cache, which keeps the two writers from each parsing the same pages.
         n_rows = tables.agg(F.sum("n_rows")).first()[0]
         status = period_status(requests(pages, [kind], first, last), tables, fetched=due)
-        side_by_side(
-            warehouse.spark,
-            lambda: table.replace(arrange(tables)),
-            lambda: warehouse[status_table(target)].reload(status),
-        )
+        writers = partial(_replace, table, tables), partial(warehouse[status_table(target)].reload, status)
+        side_by_side(warehouse.spark, *writers)
     log.info("%s now holds %d rows", target.name, n_rows or 0)
     return table
+
+
+def _newest_tables(pages: DataFrame) -> DataFrame:
+    """The newest usable page of each market and period. They are chosen by id; no other is split into cells."""
+    winners = staged(newest_ids(pages.where(has_table(F.col("body"), DATA_TABLE_INDEX)), PAGE, FETCH_ORDER))
+    return statement_tables(pages.join(winners, "page_id", "left_semi"))
+
+
+def _replace(table: Table, tables: DataFrame) -> None:
+    table.replace(income_statements(tables) if table.spec == INCOME_STATEMENT else raw_statements(tables))

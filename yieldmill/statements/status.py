@@ -33,6 +33,11 @@ def requests(pages: DataFrame, kinds: Sequence[str], first: Period, last: Period
     return period_range(markets.withColumn("kind", F.explode(F.lit(list(kinds)))), first, last)
 
 
+def standing_requests(status: Table, pages: DataFrame, kind: str, first: Period, last: Period) -> DataFrame:
+    """The `requests` of one kind, for the markets of some pages and those that a stored status already has."""
+    return requests(pages.select("market").union(status.read().select("market")), [kind], first, last)
+
+
 def period_status(requested: DataFrame, tables: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
     """For each request: its number of pages, `success` if one is usable, and the rows of the newest such page.
 
@@ -61,7 +66,7 @@ def update_status(status: Table, requested: DataFrame, earlier: DataFrame, parse
     with cached(stack(new_rows(requested, status.read(), REQUEST), parsed.select(*REQUEST)).distinct()) as changed:
         if (periods := span_of(changed, PERIOD)) is not None:
             outcomes = period_status(changed, stack(earlier.where(periods), parsed))
-            status.upsert(outcomes, within=status.partitions_of(changed))
+            status.upsert(outcomes, within=status.partitions_of(changed) if status.spec.partitioning else None)
 
 
 def fetch_status(pages: DataFrame, first: Period, last: Period) -> DataFrame:

@@ -14,7 +14,7 @@ from yieldmill.session import cached, side_by_side
 from yieldmill.sinks.error_log import error_entries, log_errors
 from yieldmill.sources.pending import note, unseen
 from yieldmill.sources.statements import COMPANY_HEADERS, StatementForm, checked_tables
-from yieldmill.statements.status import requests, update_status
+from yieldmill.statements.status import standing_requests, update_status
 from yieldmill.warehouse import Table, Warehouse
 
 # What a code or name becomes if its page has no such column.
@@ -55,7 +55,7 @@ def load_statements(warehouse: Warehouse, pages: DataFrame, form: StatementForm,
     """
     ledger, status = warehouse[page_ledger(form.table)], warehouse[status_table(form.table)]
     earlier, due = ledger.read(), filter_periods(pages, first, last).where(F.col("kind") == form.kind)
-    requested = requests(pages.select("market").union(status.read().select("market")), [form.kind], first, last)
+    requested = standing_requests(status, pages, form.kind, first, last)
     if (waiting := unseen(due, earlier, "page_id") if ledger.has_data() else due) is None:
         update_status(status, requested, earlier, earlier.limit(0))
         return warehouse[form.table]
