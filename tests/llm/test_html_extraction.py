@@ -151,6 +151,12 @@ def test_the_wrapper_decides_where_names_and_tags_say_nothing_or_mislead(spark):
     assert extract_main_text(alone, infer_wrappers(alone.limit(0))).first().text.startswith("We are a small team.")
 
 
+def test_boxes_that_serve_as_paragraphs_stay_and_the_posts_after_them_go(spark):
+    post = "<div class=k><div class=who>Reader {0}</div><p>No {0}</p></div>"
+    page = "<div class=c><h1>Title {0}</h1><div>First {0}</div><div>Last {0}</div>" + post * 2 + "</div>"
+    check(spark, [(f"http://a.example/{n}", page.format(n), [f"Title {n}", f"First {n}", f"Last {n}"]) for n in "abc"])
+
+
 def test_a_wrapper_of_thousands_of_slots_stays_whole(spark):
     names = [f"{a}{b}" for a in WORDS[:50] for b in WORDS[:50]]
     chrome = "".join(f"<div class={name}>{name}</div>" for name in names)

@@ -30,11 +30,12 @@ class _Node:
     tag: str = ""
     naming: Naming = Naming.PLAIN
     box: _Node | None = None
-    # Inherited from above.
+    # Inherited from above. A *record* is a repeated box; a *post* is one with several parts, as a comment has.
     article: _Node | None = None
     is_marked_up: bool = False
     in_repeat: bool = False
     in_record: bool = False
+    in_post: bool = False
     in_margin: bool = False
     headline: _Node | None = None
     trust: float = 1
@@ -80,7 +81,7 @@ def article_blocks(wrapper: Wrapper) -> list[int]:
     # The body may go on in boxes beside it, as in a run of sections.
     kin = {node for node in nodes if node.parent is body.parent and node.has_paragraphs and _are_alike(node, body)}
     inside = _below(nodes, {body, *kin})
-    own = [node for node in slots if node in inside and node.in_record == body.in_record]
+    own = [node for node in slots if node in inside and (body.in_post or not node.in_post)]
     if not (text := _blocks(node for node in own if node.n_varying or node.is_marked_up) or _blocks(own)):
         return []
     titles = _blocks(node for node in slots if node.headline and (node.n_varying or node in inside))
@@ -117,6 +118,7 @@ def _child(parent: _Node, term: Term) -> _Node:
     node.in_margin = parent.in_margin or tag in ("aside", "footer", "nav")
     node.in_repeat = term.repeated or parent.in_repeat and parent.box is not parent
     node.in_record = parent.in_record or node.in_repeat and tag in ("article", "div")
+    node.in_post = parent.in_post or node.in_record and node.box is node and len(term.inner) > 1
     return node
 
 
