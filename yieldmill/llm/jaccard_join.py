@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from yieldmill.llm.arrays import Ragged
 from yieldmill.llm.frames import ids_and_texts, without_ids
 from yieldmill.llm.incidence import reduced_rows
+from yieldmill.llm.memory import release_memory
 from yieldmill.llm.overlap import least_reachable, overlaps
 from yieldmill.operators.components import connected_components
 from yieldmill.operators.joins import join_summary
@@ -27,6 +28,7 @@ from yieldmill.session import staged
 
 # A row of this many bytes takes the room of one more row in a tile.
 _ROW_BYTES = 8 << 10
+_LARGE_TILE_ROWS = 32
 
 _FOUND = {"anchor": "long", "pattern": "binary", "node": "long", "root": "long", "n_links": "long"}
 
@@ -161,7 +163,14 @@ def _products(strips: DataFrame, bound: Fraction) -> DataFrame:
         F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier_anchors"),
         *("strip", "pattern", "node", "n_copies", "n_shingles", "columns", "weights"),
     )
-    return staged(tiles.groupBy("anchor", "low", "high").applyInArrow(lambda tile: _multiply(tile, bound), ddl(_FOUND)))
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        found = _multiply(tile, bound)
+        if len(tile) >= _LARGE_TILE_ROWS:
+            release_memory()
+        return found
+
+    return staged(tiles.groupBy("anchor", "low", "high").applyInArrow(multiply, ddl(_FOUND)))
 
 
 def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:

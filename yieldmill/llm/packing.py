@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged, best_per_group, offsets_of, ranges, run_offsets
 from yieldmill.llm.frames import ids_and_texts
+from yieldmill.llm.memory import release_memory
 from yieldmill.llm.tokens import SharedTokenizer, pooled
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, offset long, ids binary"
@@ -134,8 +135,10 @@ def difference(sizes: np.ndarray, n_windows: int) -> np.ndarray:
 def _pack_partition(
     tokenizer: SharedTokenizer, capacity: int, pool_windows: int, max_padding: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    release_memory()
     next_id = TaskContext.get().partitionId() << 32
     for doc_ids, ids in pooled(tokenizer.encode(batches), pool_windows * capacity, max_rows=1 << 17):
+        release_memory()
         sequences = _pack_pool(doc_ids, ids, fit_windows(ids.lengths, capacity, max_padding), next_id)
         next_id += len(sequences)
         yield sequences

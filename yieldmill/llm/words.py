@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from yieldmill.llm.arrays import Ragged, offsets_of, spans
+from yieldmill.llm.memory import release_memory
 
 # A task's working arrays are some twenty times the size of the text that it handles at once.
 CHUNK_BYTES = 2 << 20
@@ -31,6 +32,8 @@ def text_chunks(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in spans(sizes, max_bytes, max_rows):
             yield batch.slice(start, stop - start)
+        if sizes.sum() > max_bytes:
+            release_memory()
 
 
 def split_words(texts: pa.Array) -> Words:
