@@ -38,8 +38,11 @@ def score_every_document(rows, asked, k):
     return sorted(result)
 
 
-@pytest.mark.parametrize(("shard_docs", "batch_terms"), [(2048, 1 << 20), (150, 400)])
-def test_hits_equal_scoring_every_document(spark, tmp_path, shard_docs, batch_terms):
+@pytest.mark.parametrize(
+    ("shard_docs", "batch_terms", "shards_per_scout"),
+    [(2048, 1 << 20, 16), (150, 400, 16), (40, 900, 3), (2048, 900, 1)],
+)
+def test_hits_equal_scoring_every_document(spark, tmp_path, shard_docs, batch_terms, shards_per_scout):
     draw, zipf = random.Random(0), [1 / rank for rank in range(1, len(WORDS) + 1)]
     texts = [" ".join(draw.choices(WORDS, zipf, k=draw.randrange(60))) for _ in range(900)]
     texts += ["Tied, tied TEXT!"] * 300 + [None, "", "?!", words(draw, 50_000) + " needle"]
@@ -56,7 +59,8 @@ def test_hits_equal_scoring_every_document(spark, tmp_path, shard_docs, batch_te
     ]
     build_index(documents(spark, [*rows, (None, "needle")]), str(tmp_path), shard_docs)
     questions = documents(spark, [*asked, asked[0], (None, "needle")], schema=QUERIES)
-    found = search(Index.open(spark, str(tmp_path)), questions, k=7, batch_terms=batch_terms)
+    index = Index.open(spark, str(tmp_path))
+    found = search(index, questions, k=7, batch_terms=batch_terms, shards_per_scout=shards_per_scout)
     assert sorted(map(tuple, found.collect())) == score_every_document(rows, asked, 7)
 
 
@@ -70,6 +74,35 @@ def test_blocks_whose_maximum_is_below_the_threshold_are_not_read():
     assert state.blocks_read == 2
 
 
+def test_a_floor_prunes_from_the_first_block_and_lets_ties_in():
+    counts, bm25 = np.ones(2048, int), Bm25(1.2, 0, 2048, 1)
+    counts[[3, 700, 1500]] = 5, 6, 7
+    stored = invert(np.arange(2048), Ragged(np.zeros(2048, np.int64), np.arange(2049)), counts)
+    floors = bm25.impacts(np.array([6]), 1)
+    state = Search(np.array([0]), Ragged(np.array([0]), np.array([0, 1])), np.array([1.0]), 5, floors)
+    state.visit(Shard(stored, bm25))
+    assert state.doc_ids[state.scores > state.vacant].tolist() == [1500, 700]
+    assert state.blocks_read == 2
+
+
+def test_queries_are_neither_collected_nor_broadcast(spark, tmp_path, monkeypatch):
+    rows = [(number, f"common own{number} pair{number // 2}") for number in range(60)]
+    index, questions = build_index(documents(spark, rows), str(tmp_path), 8), documents(spark, rows, schema=QUERIES)
+    frame, sizes = type(questions), []
+    collect = frame.collect
+
+    def counting_collect(self):
+        sizes.append(len(collected := collect(self)))
+        return collected
+
+    monkeypatch.setattr(frame, "collect", counting_collect)
+    for owner, name in ((frame, "toArrow"), (frame, "toPandas"), (type(spark.sparkContext), "broadcast")):
+        monkeypatch.setattr(owner, name, None)
+    found = search(index, questions, k=3, batch_terms=100, shards_per_scout=2)
+    assert max(sizes) == 1
+    assert sorted(map(tuple, found.collect())) == score_every_document(rows, rows, 3)
+
+
 @pytest.mark.parametrize("shares", [[1, 0.5, 0.5, 0.3, 0.3], [1, 0.5, 0.5, 0.05, 0.01], [0.02] * 5])
 def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(shares):
     draw, bm25 = np.random.default_rng(0), Bm25(1.2, 0, 1500, 1)

@@ -1,7 +1,11 @@
 """Exact top-k BM25 search over a sharded inverted index.
 
-Shards are built where the documents lie, and stay there. Queries come to them in batches of bounded size, weighted
-by the statistics of the whole corpus, so scores from different shards compare and their best hits merge exactly.
+Shards are built where the documents lie, and stay there. Queries are packed into batches of bounded size, and each
+task takes one batch through one partition of the index. Terms are weighted by the statistics of the whole corpus, so
+scores from different shards compare and their best hits merge exactly.
+
+A share of the shards, the *scouts*, is searched first. A query's k-th best score there is its *floor* in all others.
+Their tasks start at that threshold and report nothing below it, so the hits to merge don't grow with the index.
 """
 
 from __future__ import annotations
@@ -9,23 +13,28 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged, positions_in
 from yieldmill.llm.frames import ids_and_texts
+from yieldmill.llm.memory import release_memory
 from yieldmill.llm.wand import SHARD, Bm25, Search, Shard, invert
 from yieldmill.llm.words import count_distinct, hashes_of, split_terms, text_chunks
 from yieldmill.operators.ordered import OrderedGroups
-from yieldmill.session import scratch_folder, staged
+from yieldmill.session import staged
 
 # Hits sort best first: by their negated score, then by id.
 _HITS = "query_id long, hits array<struct<negated double, doc_id long>>"
 
+# A packed batch is one row, which holds the bytes of these arrays.
+_PACKED = {"ids": "<i8", "floors": "<f8", "lengths": "<i4", "places": "<i4", "weights": "<f8", "vocabulary": "<i8"}
+_BATCH = "batch int, " + ", ".join(f"{name} binary" for name in _PACKED)
+
 _POOL_BYTES = 32 << 20
 _MERGED_AT_ONCE = 1024
 
@@ -61,7 +70,13 @@ def build_index(docs: DataFrame, path: str, shard_docs: int = 2048) -> Index:
 
 
 def search(
-    index: Index, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_terms: int = 1 << 21
+    index: Index,
+    queries: DataFrame,
+    k: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
+    batch_terms: int = 1 << 21,
+    shards_per_scout: int = 16,
 ) -> DataFrame:
     """For each `query_id` and `text`, the `k` best documents: `query_id`, `rank` (from 1), `doc_id` and `score`.
 
@@ -69,24 +84,28 @@ def search(
     `ln(1 + (N - n + 0.5) / (n + 0.5))` times its saturated count, each rounded to `wand.RESOLUTION`. Ties go to the
     smaller id. Only documents that share a term are listed, so a null or empty query has no rows. Queries without
     an id are left out, and of several under one id a fixed one is answered. No more than `batch_terms` query terms
-    and hits, plus those of one query, are broadcast at a time.
+    and hits, plus those of one query, reach a task. Neither that nor `shards_per_scout` changes the result.
     """
-    spark = queries.sparkSession
     totals = index.shards.select(F.explode("lengths").alias("length")).agg(F.count("*"), F.sum("length")).first()
     bm25 = Bm25(k1, b, totals[0], totals[1] / totals[0] if totals[1] else 1.0)
     batches = _query_batches(queries, k, batch_terms)
     asked = batches.select("batch", F.explode("terms").alias("term")).distinct()
-    vocabularies = staged(asked.join(index.terms, "term").sortWithinPartitions("batch"))
-
-    folder = scratch_folder(spark)
-    for number in range((batches.agg(F.max("batch")).first()[0] or 0) + 1):
-        rows, vocabulary = (table.where(F.col("batch") == number).toArrow() for table in (batches, vocabularies))
-        batch = spark.sparkContext.broadcast(_weighted(rows, vocabulary.sort_by("term"), bm25))
-        found = index.shards.mapInArrow(partial(_search_partition, batch, bm25, k), _HITS)
-        found = found.withColumn("group", F.floor(F.spark_partition_id() / _MERGED_AT_ONCE))
-        _merged(_merged(found, k, "group"), k).write.mode("append").parquet(folder)
-        batch.destroy()
-    hits = spark.read.schema(_HITS).parquet(folder).select("query_id", F.posexplode("hits").alias("place", "hit"))
+    vocabularies = staged(asked.join(index.terms, "term"))
+    n_batches = (batches.agg(F.max("batch")).first()[0] or 0) + 1
+
+    def best_hits(shards: DataFrame, floored: DataFrame) -> DataFrame:
+        by_batch = floored.groupBy("batch").cogroup(vocabularies.groupBy("batch"))
+        paired = _paired(shards, by_batch.applyInArrow(lambda rows, terms: _pack(rows, terms, bm25), _BATCH), n_batches)
+        found = paired.mapInArrow(partial(_search_partition, bm25, k), _HITS)
+        found = found.withColumn("group", F.floor(F.spark_partition_id() / (n_batches * _MERGED_AT_ONCE)))
+        return _merged(found, k, "group").drop("group")
+
+    is_scout = F.xxhash64("doc_ids") % shards_per_scout == 0
+    scouts = staged(index.shards.where(is_scout))
+    scouted = staged(_merged(best_hits(scouts, batches.withColumn("floor", F.lit(0.0))), k))
+    floors = scouted.select("query_id", (-F.get("hits", k - 1)["negated"]).alias("floor"))
+    others = best_hits(index.shards.where(~is_scout), batches.join(floors, "query_id", "left"))
+    hits = _merged(scouted.unionByName(others), k).select("query_id", F.posexplode("hits").alias("place", "hit"))
     return hits.selectExpr("query_id", "place + 1 AS rank", "hit.doc_id", "-hit.negated AS score")
 
 
@@ -137,36 +156,52 @@ def _query_batches(queries: DataFrame, k: int, batch_terms: int) -> DataFrame:
     texts = texts.groupBy("query_id").agg(F.max("text").alias("text"))
     parsed = staged(texts.mapInArrow(parse, "query_id long, terms array<long>, counts array<int>"))
     counted = OrderedGroups(parsed, [], ["query_id"]).with_running_total(F.size("terms") + k, "before", "total").rows
-    return staged(counted.select(F.floor(F.col("before") / batch_terms).alias("batch"), *parsed.columns))
+    return staged(counted.select(F.floor(F.col("before") / batch_terms).cast("int").alias("batch"), *parsed.columns))
 
 
-def _weighted(queries: pa.Table, vocabulary: pa.Table, bm25: Bm25) -> dict[str, np.ndarray]:
-    """A batch of queries, less the terms that no document has."""
+def _pack(queries: pa.Table, vocabulary: pa.Table, bm25: Bm25) -> pa.Table:
+    """A batch of queries as one row, less the terms that no document has."""
+    vocabulary = vocabulary.sort_by("term")
     terms, known = Ragged.from_lists(queries["terms"]), vocabulary["term"].to_numpy()
-    places = positions_in(known, terms.values).astype(np.int32)
+    places = positions_in(known, terms.values)
     found, idf = places >= 0, bm25.idf(vocabulary["n_docs"].to_numpy())
-    return {
+    arrays = {
         "ids": queries["query_id"].to_numpy(),
-        "vocabulary": known,
+        "floors": queries["floor"].fill_null(0.0).to_numpy(),
         "lengths": terms.with_values(found).reduce(np.add),
         "places": places[found],
         "weights": Ragged.from_lists(queries["counts"]).values[found] * idf[places[found]],
+        "vocabulary": known,
     }
+    cells = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in _PACKED.items()}
+    return pa.table({"batch": queries["batch"][:1], **cells})
+
 
+def _paired(shards: DataFrame, packed: DataFrame, n_batches: int) -> DataFrame:
+    """A partition for each batch and each partition of the shards. Its first row brings the batch's `queries`.
 
-def _search_partition(
-    batch: Broadcast, bm25: Bm25, k: int, shards: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    queries = batch.value
-    state = Search(
-        queries["vocabulary"], Ragged.of_lengths(queries["places"], queries["lengths"]), queries["weights"], k
-    )
-    for rows in shards:
-        for number in range(len(rows)):
-            state.visit(Shard(rows.slice(number, 1), bm25))
-    found = state.scores > 0
+    The shards are read from their files and the batch from the shuffle, so nothing is collected or broadcast.
+    """
+    batches = packed.repartitionById(n_batches, "batch").select(F.struct(*_PACKED).alias("queries"))
+    # The lower 33 bits of this id count the rows of a partition.
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    return shards.join(batches.hint("shuffle_replicate_nl")).withColumn("queries", F.when(is_first, F.col("queries")))
+
+
+def _search_partition(bm25: Bm25, k: int, paired: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shards = (rows.slice(number, 1) for rows in paired for number in range(len(rows)))
+    if (first := next(shards, None)) is None:
+        return
+    batch = {name: Ragged.from_binary(first["queries"].field(name), dtype).values for name, dtype in _PACKED.items()}
+    terms = Ragged.of_lengths(batch["places"], batch["lengths"])
+    state = Search(batch["vocabulary"], terms, batch["weights"], k, batch["floors"])
+    for shard in chain([first], shards):
+        state.visit(Shard(shard, bm25))
+    release_memory()
+    found = state.scores > state.vacant
     hits = pa.StructArray.from_arrays([-state.scores[found], state.doc_ids[found]], ["negated", "doc_id"])
-    yield pa.record_batch({"query_id": queries["ids"], "hits": Ragged.of_lengths(hits, found.sum(axis=1)).to_lists()})
+    lists = Ragged.of_lengths(hits, found.sum(axis=1)).to_lists()
+    yield pa.record_batch({"query_id": batch["ids"], "hits": lists}).filter(found.any(axis=1))
 
 
 def _merged(found: DataFrame, k: int, *keys: str) -> DataFrame:

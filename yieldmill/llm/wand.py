@@ -100,11 +100,18 @@ class Shard:
 
 
 class Search:
-    """The `k` best documents so far of each query. Queries list places in the sorted `vocabulary`, with weights."""
+    """The `k` best documents so far of each query. Queries list places in the sorted `vocabulary`, with weights.
 
-    def __init__(self, vocabulary: np.ndarray, queries: Ragged, weights: np.ndarray, k: int):
+    A query's floor is a score that `k` documents elsewhere are known to reach. Its places start out `vacant`, at
+    just less than that, so lower scores are pruned from the first block on while ties still get in.
+    """
+
+    def __init__(
+        self, vocabulary: np.ndarray, queries: Ragged, weights: np.ndarray, k: int, floors: np.ndarray | float = 0.0
+    ):
         self.vocabulary, self.queries, self.weights, self.k = vocabulary, queries, queries.with_values(weights), k
-        self.scores, self.doc_ids = np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64)
+        self.vacant = np.nextafter(floors, np.zeros(len(queries)))[:, None]
+        self.scores, self.doc_ids = np.repeat(self.vacant, k, axis=1), np.zeros((len(queries), k), np.int64)
         self.blocks_read = 0
 
     def visit(self, shard: Shard) -> None:
