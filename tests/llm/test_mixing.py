@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents
-from yieldmill.llm import queries
+from yieldmill.llm import mixing, queries
 from yieldmill.llm.mixing import mix_sources, repetition_rates
 from yieldmill.llm.tables import read_table
 
@@ -66,6 +66,23 @@ def test_odd_rows_and_a_very_high_rate(spark):
     assert copies[3] % 2 == 0
 
 
+def test_making_copies_in_steps_changes_neither_rows_nor_order(spark, monkeypatch):
+    docs = documents(spark, [*ROWS[:600], (-1, "y", "tiny"), (-2, "z" * 100, "small")], schema=SCHEMA)
+    weights = {"web": 1, "tiny": 1, "small": 1}
+    in_steps = mix_sources(docs, weights).collect()
+    assert Counter(row.source for row in in_steps)["tiny"] == pytest.approx(2000, rel=0.1)
+    monkeypatch.setattr(mixing, "_FAN_OUT", math.inf)
+    assert in_steps == mix_sources(docs, weights).collect()
+
+
+def test_the_copies_of_one_document_are_made_by_many_tasks(spark):
+    counted = spark.createDataFrame([("only", 7, 1e5, 100_003)], "row string, draw long, rate double, n_copies long")
+    copies = mixing._copies(counted, 1e5).select("copy", F.spark_partition_id().alias("task")).toArrow()
+    assert sorted(copies["copy"].to_pylist()) == list(range(100_003))
+    fair_share = 100_003 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(Counter(copies["task"].to_pylist()).values()) < 1.2 * fair_share
+
+
 def test_an_empty_table_and_impossible_weights(spark):
     assert mix_sources(documents(spark, [], schema=SCHEMA)).collect() == []
     with pytest.raises(ValueError):

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from yieldmill.functions.arrays import all_but_first, let
 from yieldmill.session import staged
 
+# A task makes about this many rows at most out of each that it reads.
+_FAN_OUT = 16
+
 
 def mix_sources(
     docs: DataFrame,
@@ -31,16 +34,17 @@ def mix_sources(
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
     # Staging gives the planner the true size of this table, so it is broadcast only if that is small.
-    laws = staged(rates.where("rate > 0").select("source", _poisson_law(F.col("rate")).alias("law")))
+    laws = staged(rates.where("rate > 0").select("source", "rate", _poisson_law(F.col("rate")).alias("law")))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(F.struct("*").alias("row"), _source().alias("origin"), draw.alias("draw"))
     rows = rows.join(laws, F.col("origin").eqNullSafe(F.col("source")))
 
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     n_copies = F.col("law.lowest") + F.size(F.filter("law.cdf", lambda below: below <= uniform))
-    counted = rows.select("row", "draw", n_copies.cast("int").alias("n_copies"))
-    copies = counted.select("row", F.posexplode(F.array_repeat("draw", F.col("n_copies"))).alias("copy", "draw"))
-    return copies.select("row", F.xxhash64("draw", "copy").alias("key")).orderBy("key").select("row.*")
+    counted = rows.select("row", "draw", "rate", n_copies.alias("n_copies"))
+    copies = _copies(counted, laws.agg(F.max("rate")).first()[0] or 0.0)
+    key = F.xxhash64("draw", F.col("copy").cast("int"))
+    return copies.select("row", key.alias("key")).orderBy("key").select("row.*")
 
 
 def repetition_rates(
@@ -70,6 +74,31 @@ def repetition_rates(
     return sources.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
+def _copies(counted: DataFrame, top_rate: float) -> DataFrame:
+    """Each row `n_copies` times, numbered by `copy`.
+
+    A tiny source with a large weight may fill much of the mixture from one file. Its copies are therefore made in
+    steps: a row stands for a run of copies, which is split into shorter runs that are dealt out to other tasks.
+    """
+    runs = counted.withColumn("first", F.lit(0))
+    if top_rate > _FAN_OUT:
+        # The rows are few until they are copied, so adaptive execution would merge partitions whose number is open.
+        n_tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = F.col("rate") > _FAN_OUT
+        hot = runs.where(is_hot)
+        for _ in range(math.ceil(math.log(top_rate, _FAN_OUT)) - 1):
+            hot = _split(hot, F.ceil(F.col("n_copies") / _FAN_OUT)).repartition(n_tasks, "draw", "first")
+        runs = runs.where(~is_hot).unionByName(hot)
+    return _split(runs, F.lit(1)).select("row", "draw", F.col("first").alias("copy"))
+
+
+def _split(runs: DataFrame, length: Column) -> DataFrame:
+    """Cut each run of `n_copies` from `first` on into runs of at most the given length."""
+    skips = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1, length))
+    shorter = {"first": F.col("first") + F.col("skip"), "n_copies": F.least(length, F.col("n_copies") - F.col("skip"))}
+    return runs.withColumn("skip", F.explode(skips)).withColumns(shorter).drop("skip")
+
+
 def _source() -> Column:
     return F.col("source").cast("string")
 
