@@ -2,12 +2,14 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import CLASHING, WORDS, documents, frame, words
-from yieldmill.llm import queries
+from yieldmill.llm import incidence, queries
 from yieldmill.llm.arrays import Ragged
 from yieldmill.llm.jaccard_join import drop_near_duplicates, jaccard_join, sized_strips
 from yieldmill.llm.overlap import overlaps
@@ -51,13 +53,39 @@ def awkward_corpus():
     return rows + rows[:5]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 20_000, "tile_rows": 16}])
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 20_000, "tile_rows": 16}, {"block_bytes": 5000}])
 def test_every_link_is_found_whatever_the_size_of_blocks(spark, sizes):
     rows = awkward_corpus()
     found = jaccard_join(documents(spark, [*rows, (None, "a")]), count_links=True, **sizes)
     assert sorted(map(tuple, found.collect())) == compare_all_pairs(rows)
 
 
+def test_relays_deliver_the_same_shingles_in_far_fewer_messages(monkeypatch):
+    monkeypatch.setattr(incidence.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    draw, n_blocks, n_addresses = random.Random(3), 400, 20
+    docs = pa.record_batch({"doc_id": range(1200), "text": [f"a b c d e {words(draw, 200)}" for _ in range(1200)]})
+
+    def sent(n_receivers):
+        return pa.Table.from_batches(incidence._send_shingles(5, n_receivers, docs.nbytes // n_blocks, [docs]))
+
+    def delivered(column_block, message):
+        return column_block, message["row_block"], message["singles"], message["crowds"]
+
+    direct, first_leg = sent(n_blocks), sent(n_addresses).combine_chunks()
+    relays = first_leg["column_block"].to_numpy() * n_addresses + first_leg["row_block"].to_numpy() % n_addresses
+    second_leg = pa.concat_tables(incidence._relay(first_leg.filter(relays == at), n_blocks) for at in set(relays))
+    arrived = [
+        (column_block, message)
+        for at, column_block in enumerate(second_leg["column_block"].to_pylist())
+        for message in incidence._unbundled(second_leg.slice(at, 1)).to_pylist()
+    ]
+    expected = [delivered(row["column_block"], row) for row in direct.to_pylist() if row["singles"] or row["crowds"]]
+    assert sorted(delivered(to, row) for to, row in arrived if row["singles"] or row["crowds"]) == sorted(expected)
+    rosters = sorted(row["roster"] for _, row in arrived if row["roster"])
+    assert rosters == sorted(filter(None, direct["roster"].to_pylist()))
+    assert len(first_leg) + len(second_leg) < len(direct) / 5
+
+
 @pytest.mark.parametrize("tile_rows", [3, 16])
 def test_skipping_tiles_of_connected_rows_loses_no_component(spark, tile_rows):
     rows = awkward_corpus()

@@ -7,19 +7,26 @@ one column with a weight. Finding them takes a transposition and its reverse, of
    of the corpus has thus arrives once per row block. Who holds it stays in a *roster*, which travels alongside.
 2. Each column block counts its shingles, and answers only for those that several documents have.
 3. Each row block puts the answers and its roster together into short rows.
+
+Messages from every row block to every column block grow with the square of the corpus, until each holds only a few
+shingles. They then go by *relays*: a row block writes to groups of column blocks, and a relay takes one group's
+messages from some row blocks and sends a *bundle* to each of its column blocks. Of `n` blocks, each sender at either
+level addresses about the square root of `n`, and a relay holds about as much as a block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yieldmill.llm.arrays import Ragged, offsets_of, ranges, run_offsets, scrambled, sorted_distinct
@@ -35,7 +42,14 @@ _ANSWER = np.dtype([("column", "u8"), ("leader", "u8"), ("n_rows", "u8"), ("part
 
 _BLOCKS_PER_TASK = 16
 
+# Messages for less text than this, some forty shingles, are worth a second shuffle that bundles them.
+_MESSAGE_TEXT_BYTES = 256
+
+_CONTENTS = {"singles": np.uint64, "crowds": _CROWD, "roster": np.int64}
+_BUNDLED = pa.schema({"row_block": pa.int64(), **dict.fromkeys(_CONTENTS, pa.binary())})
+
 _MESSAGES = "column_block long, row_block long, singles binary, crowds binary, roster binary"
+_BUNDLES = "column_block long, bundle binary"
 _ANSWERS = "row_block long, answers binary, roster binary"
 _ROWS = "row_id long, doc_id long, n_shingles long, n_shared long, columns binary, weights binary, anchors array<long>"
 
@@ -49,12 +63,22 @@ def reduced_rows(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     """
     n_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     n_tasks = max(n_blocks // _BLOCKS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+    relayed = block_bytes < n_blocks * _MESSAGE_TEXT_BYTES
+    n_addresses = math.isqrt(n_blocks) if relayed else n_blocks
     # Sorting makes a task that is run again form the same row blocks.
     ordered = docs.sortWithinPartitions("doc_id", "text")
-    messages = ordered.mapInArrow(partial(_send_shingles, width, n_blocks, block_bytes), _MESSAGES)
-    answers = messages.repartition(n_tasks, "column_block").groupBy("column_block").applyInArrow(_answer, _ANSWERS)
-    by_row_block = answers.repartition(n_tasks, "row_block").groupBy("row_block")
-    return by_row_block.applyInArrow(lambda table: _assemble(table, threshold), _ROWS)
+    messages = ordered.mapInArrow(partial(_send_shingles, width, n_addresses, block_bytes), _MESSAGES)
+    if relayed:
+        messages = messages.withColumn("relay", F.pmod(F.xxhash64("row_block"), F.lit(n_addresses)))
+        bundles = grouped(messages, "column_block", "relay").applyInArrow(lambda mail: _relay(mail, n_blocks), _BUNDLES)
+        answers = grouped(bundles, "column_block").applyInArrow(lambda mail: _answer(_unbundled(mail)), _ANSWERS)
+    else:
+        answers = grouped(messages, "column_block").applyInArrow(_answer, _ANSWERS)
+    return grouped(answers, "row_block").applyInArrow(lambda table: _assemble(table, threshold), _ROWS)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> Ragged:
@@ -90,7 +114,7 @@ def _send_shingles(
         roster = _pack_roster(chunk["doc_id"], np.bincount(holders.values, minlength=len(chunk)), shared.take(examples))
 
         # Column blocks are ranges of hashes, so each one's entries already lie together.
-        blocks = ((firsts >> 32) * n_blocks >> 32).view(np.int64)
+        blocks = _column_blocks(firsts, n_blocks)
         escort = int(scrambled(np.array([row_block]))[0]) % n_blocks
         to = np.union1d(blocks[run_offsets(blocks)[:-1]], [escort])
         singles = Ragged(firsts[n_holders == 1], np.searchsorted(blocks[n_holders == 1], np.append(to, n_blocks)))
@@ -106,6 +130,34 @@ def _send_shingles(
         )
 
 
+def _column_blocks(entries: np.ndarray, n_blocks: int) -> np.ndarray:
+    return ((entries >> 32) * n_blocks >> 32).view(np.int64)
+
+
+def _relay(messages: pa.Table, n_blocks: int) -> pa.Table:
+    """Cut the messages to a group of column blocks into one per block, and bundle those that go to the same block."""
+    row_blocks = messages["row_block"].to_numpy()
+    singles, crowds, rosters = contents = [Ragged.from_binary(messages[name], kind) for name, kind in _CONTENTS.items()]
+    hashes = singles.values, crowds.values["entry"], scrambled(row_blocks)[rosters.rows]
+    # A route is a column block and a sender, as one number that sorts by the former.
+    routes = [_column_blocks(own, n_blocks) * len(messages) + part.rows for own, part in zip(hashes, contents)]
+    used = sorted_distinct(np.concatenate(routes))
+
+    def recut(part: Ragged, route: np.ndarray) -> pa.Array:
+        order = np.argsort(route, kind="stable")
+        return Ragged.of_rows(part.values[order], np.searchsorted(used, route[order]), len(used)).to_binary()
+
+    to, senders = np.divmod(used, len(messages))
+    cut = pa.record_batch([row_blocks[senders], *map(recut, contents, routes)], schema=_BUNDLED)
+    bounds = run_offsets(to)
+    bundles = [cut[start:stop].serialize().to_pybytes() for start, stop in pairwise(bounds)]
+    return pa.table({"column_block": to[bounds[:-1]], "bundle": bundles})
+
+
+def _unbundled(bundles: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(pa.ipc.read_record_batch(cell.as_py(), _BUNDLED) for cell in bundles["bundle"])
+
+
 def _answer(messages: pa.Table) -> pa.Table:
     """Tell each row block, per party and merged column, how many shingles it stands for and how common they are."""
     row_blocks = messages["row_block"].to_numpy().astype(np.uint64)
