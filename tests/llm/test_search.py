@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import WORDS, documents, words
@@ -12,6 +13,7 @@ from yieldmill.llm.arrays import Ragged
 from yieldmill.llm.search import Index, build_index, search
 from yieldmill.llm.tables import read_table
 from yieldmill.llm.wand import RESOLUTION, Bm25, Search, Shard, invert
+from yieldmill.session import overridden
 
 QUERIES = "query_id long, text string"
 
@@ -103,6 +105,38 @@ def test_queries_are_neither_collected_nor_broadcast(spark, tmp_path, monkeypatc
     assert sorted(map(tuple, found.collect())) == score_every_document(rows, rows, 3)
 
 
+def test_shards_and_scouts_are_stored_one_to_a_row_group(spark, tmp_path, monkeypatch):
+    rows = [(number, f"common own{number}") for number in range(40)]
+    monkeypatch.setattr("yieldmill.session.shared_folder", lambda _: str(tmp_path))
+    index = build_index(documents(spark, rows, partitions=1), str(tmp_path / "index"), 8)
+    search(index, documents(spark, rows[:2], schema=QUERIES), shards_per_scout=1).collect()
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    stored = [file for file in files if "postings" in file.schema.names]
+    assert sum(file.num_row_groups for file in stored) == sum(file.num_rows for file in stored) == 10
+
+
+def test_large_shards_reach_python_one_at_a_time(spark, tmp_path, monkeypatch):
+    rows = [(doc, " ".join(f"w{number}" for number in range(doc, 70_000 + 2 * doc))) for doc in range(4)]
+    index, asked = build_index(documents(spark, rows, partitions=1), str(tmp_path), 1), [(1, "w1 w1 w70003 w500")]
+    frame, n_batches = type(index.shards), spark.sparkContext.accumulator(0)
+    map_in_arrow, settings = frame.mapInArrow, spark.conf.getAll
+
+    def counting_map(self, function, schema):
+        def counted(batches):
+            for batch in batches:
+                n_batches.add(int("postings" in batch.schema.names))
+                yield batch
+
+        return map_in_arrow(self, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting_map)
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        found = search(index, documents(spark, asked, schema=QUERIES), k=3).collect()
+    assert sorted(map(tuple, found)) == score_every_document(rows, asked, 3)
+    assert n_batches.value == len(rows)
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("shares", [[1, 0.5, 0.5, 0.3, 0.3], [1, 0.5, 0.5, 0.05, 0.01], [0.02] * 5])
 def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(shares):
     draw, bm25 = np.random.default_rng(0), Bm25(1.2, 0, 1500, 1)
