@@ -48,6 +48,13 @@ def test_recovery_reads_three_price_columns(spark, sample_dir, plan_of):
     assert scans == {"record_date:date", "record_date:date,stock_code:string,highest_price:double"}
 
 
+def test_event_study_broadcasts_nothing_that_grows_with_the_stocks(spark, sample_dir, plan_of):
+    study = QUERIES["ex_date_event_study"](spark, sample_dir)
+    assert study.collect()
+    keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys (.*)", plan_of(study))
+    assert keys and not any("stock_code" in key for key in keys)
+
+
 def test_pages_are_chosen_in_the_scan_and_parsed_once(spark, sample_dir, plan_of):
     pages, period = scan_table(spark, sample_dir, schemas.STATEMENT_PAGES), Period(113, 3)
     plan = plan_of(typed_rows(checked_tables(pages, BALANCE_FORM, period, period), BALANCE_FORM))

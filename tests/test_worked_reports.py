@@ -85,6 +85,13 @@ def test_event_study_starts_on_the_first_market_date_from_the_ex_date(spark):
     assert found == [approx((0, 1, -0.1, -0.05)), approx((1, 1, 0.1, 0.05))]
 
 
+def test_event_study_counts_overlapping_events_and_both_ends_of_the_window(spark):
+    prices = closes(spark, *zip("aaaaaa", map(july, (3, 4, 5, 8, 9, 10)), (1, 2, 6, 24, 120, 720)))
+    paid = dividends(spark, *(("a", july(day), 100, 10) for day in (2, 6, 7, 7, 9, 11)), (None, july(8), 100, 10))
+    found = tuples(studies.event_study(paid, prices, days_before=1, days_after=1))
+    assert found == [approx((-1, 3, 7 / 3, 0)), approx((0, 3, 10 / 3, 0)), approx((1, 3, 13 / 3, 0))]
+
+
 def test_adjustment_multiplies_the_later_dividends_that_are_due(spark):
     paid = dividends(
         spark, ("a", july(2), 100, 10), ("a", july(2), 100, 10), ("a", july(3), 90, 45), ("a", july(9), 45, 9)

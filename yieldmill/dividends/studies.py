@@ -100,16 +100,22 @@ def sensitivity(
 def event_study(yields: DataFrame, prices: DataFrame, days_before: int = 5, days_after: int = 20) -> DataFrame:
     """The mean return, plain and above the market's, on each market date around an ex-date.
 
-    Day 0 is the first market date on or after the ex-date.
+    Day 0 is the first market date on or after the ex-date. The events are merged into each stock's returns, which
+    are already sorted by stock. Neither side has more rows for a stock than the calendar has days.
     """
     events = yields.select(*STOCK_EX_DATE).distinct()
-    wanted = (
+    placed = (
         with_calendar_day(events, market_days(prices), "ex_dividend_date", "ex_day")
         .where("ex_day IS NOT NULL")
-        .withColumn("day_offset", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
-        .withColumn("day_index", F.expr("ex_day.day_index + int(NOT ex_day.is_market_date) + day_offset"))
+        .selectExpr("stock_code", "ex_day.day_index + int(NOT ex_day.is_market_date) AS day_zero")
+    )
+    # The events compress so well that Spark would broadcast them long after they have outgrown a task's memory.
+    moves = (
+        with_market_return(daily_returns(prices))
+        .join(placed.hint("merge"), "stock_code")
+        .withColumn("day_offset", F.col("day_index") - F.col("day_zero"))
+        .where(F.col("day_offset").between(*sorted((-days_before, days_after))))
     )
-    moves = wanted.join(with_market_return(daily_returns(prices)), ["stock_code", "day_index"])
     return moves.groupBy("day_offset").agg(
         F.count("*").alias("n_events"),
         F.avg("stock_return").alias("mean_return"),
